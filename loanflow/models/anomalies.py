@@ -10,6 +10,7 @@ scores far below a combination never seen before, or a familiar one with an outl
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanflow.operators.calendar import Period
 from loanflow.operators.frames import derive, join_on, project, summarize
 from loanflow.operators.movements import MOVEMENTS, with_movements
 from loanflow.operators.ordering import number_rows
@@ -23,18 +24,18 @@ PRIOR_VARIANCE = 1.0
 MIN_VARIANCE = 0.05
 
 
-def rank_anomalies(book: DataFrame, output_dir: str) -> DataFrame:
+def rank_anomalies(book: DataFrame, period: Period, output_dir: str) -> DataFrame:
     """Score and `rank` every account-month with a movement. Writes `cases` and `model`."""
-    cases = store(movement_patterns(book), f"{output_dir}/cases")
+    cases = store(movement_patterns(book, period), f"{output_dir}/cases")
     model = store(learn_patterns(cases), f"{output_dir}/model")
     return number_rows(score(cases, model), [F.desc("score"), "cust", "date"], "rank")
 
 
-def movement_patterns(book: DataFrame) -> DataFrame:
+def movement_patterns(book: DataFrame, period: Period) -> DataFrame:
     """Past the base month, each moving account-month's `pattern` and log relative `sizes`."""
     positions = [f"{balance}_{side}" for balance in BALANCES for side in ("op", "cl")]
     months = project(
-        with_movements(active_months(book).where("NOT is_base")),
+        with_movements(active_months(book, period).where("NOT is_base")),
         "date",
         cust="account",
         exposure=f"double(greatest({', '.join(f'abs({name})' for name in positions)}, 0.01))",

@@ -4,6 +4,7 @@ from itertools import product
 
 from pyspark.sql import DataFrame
 
+from loanflow.functions.windows import EARLIER
 from loanflow.models.training import (
     ABSOLUTE_ERROR,
     COVERAGE,
@@ -13,9 +14,8 @@ from loanflow.models.training import (
     train_and_test,
     with_master_data,
 )
-from loanflow.operators.calendar import with_period
+from loanflow.operators.calendar import Period, with_month
 from loanflow.operators.frames import derive
-from loanflow.operators.panel import EARLIER, with_month
 
 STAGES = (1, 2, 3)
 
@@ -35,7 +35,9 @@ FEATURES = {
 }
 
 
-def coverage_challenger(book: DataFrame, accounts: DataFrame, output_dir: str) -> Evaluation:
+def coverage_challenger(
+    book: DataFrame, period: Period, accounts: DataFrame, output_dir: str
+) -> Evaluation:
     """Learn coverage from all earlier months and estimate it for every loan of the latest.
 
     No predictor uses an allowance of the case's own or a later month, so loans whose allowance is
@@ -51,7 +53,7 @@ def coverage_challenger(book: DataFrame, accounts: DataFrame, output_dir: str) -
     )
     rated = "if(label IS NULL, NULL, struct(present_stage AS stage, label AS coverage))"
     cases = derive(cases, earlier=f"last({rated}, true) {EARLIER}")
-    cases = derive(with_period(cases, book), is_test="month_id = period.last")
+    cases = derive(cases, is_test=f"month_id = {period.last}")
     return train_and_test(
         with_master_data(cases, accounts),
         output_dir,

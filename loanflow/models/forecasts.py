@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from loanflow.functions.amounts import clamp, ratio
 from loanflow.functions.codes import IMPAIRED, PERFORMING
 from loanflow.functions.months import month_of
+from loanflow.functions.windows import IN_ORDER, SO_FAR, next_months
 from loanflow.models.training import (
     COVERAGE,
     LOAN_FEATURES,
@@ -18,9 +19,9 @@ from loanflow.models.training import (
     train_and_test,
     with_master_data,
 )
-from loanflow.operators.calendar import with_period
+from loanflow.operators.calendar import Period, with_month
 from loanflow.operators.frames import derive
-from loanflow.operators.panel import IN_ORDER, SO_FAR, over_account, reported_months, with_month
+from loanflow.operators.panel import reported_months
 
 IMPAIRMENT_HORIZON = 12
 REPAYMENT_HORIZON = 6
@@ -55,15 +56,17 @@ REPAYMENT_FEATURES = {
 }
 
 
-def impairment_forecast(book: DataFrame, accounts: DataFrame, output_dir: str) -> Evaluation:
+def impairment_forecast(
+    book: DataFrame, period: Period, accounts: DataFrame, output_dir: str
+) -> Evaluation:
     """The chance that a performing loan becomes credit-impaired within twelve months."""
     months = derive(
         reported_months(book, look_ahead=False),
-        label=f"(bool_or(ctgy_cl IN {IMPAIRED}) {_ahead(IMPAIRMENT_HORIZON)}) IS TRUE",
+        label=f"(bool_or(ctgy_cl IN {IMPAIRED}) {next_months(IMPAIRMENT_HORIZON)}) IS TRUE",
         was_impaired=f"bool_or(ctgy_cl IN {IMPAIRED}) {SO_FAR}",
         coverage=COVERAGE,
     )
-    cases = _split(months.where(f"bal > 0 AND ctgy_cl IN {PERFORMING}"), book, IMPAIRMENT_HORIZON)
+    cases = _split(months.where(f"bal > 0 AND ctgy_cl IN {PERFORMING}"), period, IMPAIRMENT_HORIZON)
     return train_and_test(
         with_master_data(cases, accounts),
         output_dir,
@@ -75,15 +78,17 @@ def impairment_forecast(book: DataFrame, accounts: DataFrame, output_dir: str) -
     )
 
 
-def repayment_forecast(book: DataFrame, accounts: DataFrame, output_dir: str) -> Evaluation:
+def repayment_forecast(
+    book: DataFrame, period: Period, accounts: DataFrame, output_dir: str
+) -> Evaluation:
     """The chance that a term loan reaches a zero balance within six months, without a write-off."""
-    ahead = _ahead(REPAYMENT_HORIZON)
+    ahead = next_months(REPAYMENT_HORIZON)
     months = derive(
         with_month(book),
         label=f"count_if(bal = 0) {ahead} > 0 AND count_if(wof <> 0) {ahead} = 0",
         last_payment=f"lag(bal) {IN_ORDER} - bal",
     )
-    cases = _split(months.where("type = 'term' AND bal > 0"), book, REPAYMENT_HORIZON)
+    cases = _split(months.where("type = 'term' AND bal > 0"), period, REPAYMENT_HORIZON)
     cases = derive(
         with_master_data(cases, accounts),
         months_left=f"{month_of('matures_on')} - month_id",
@@ -100,10 +105,7 @@ def repayment_forecast(book: DataFrame, accounts: DataFrame, output_dir: str) ->
     )
 
 
-def _ahead(horizon: int) -> str:
-    return over_account(f"RANGE BETWEEN 1 FOLLOWING AND {horizon} FOLLOWING")
-
-
-def _split(cases: DataFrame, book: DataFrame, horizon: int) -> DataFrame:
-    dated = derive(with_period(cases, book), is_test=f"month_id = period.last - {horizon}")
-    return dated.where(f"is_test OR month_id <= period.last - {2 * horizon}")
+def _split(cases: DataFrame, period: Period, horizon: int) -> DataFrame:
+    test_month = period.last - horizon
+    dated = derive(cases, is_test=f"month_id = {test_month}")
+    return dated.where(f"is_test OR month_id <= {test_month - horizon}")

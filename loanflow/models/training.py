@@ -74,7 +74,7 @@ def train_and_test(
     values = {name: f"nvl(CAST({formula} AS double), 0)" for name, formula in features.items()}
     cases = project(cases, *shown, "is_test", label="double(label)", peer=baseline_group, **values)
     cases = store(cases, f"{output_dir}/cases")
-    training, test = cases.where("NOT is_test"), cases.where("is_test")
+    training, test = cases.where("NOT is_test AND label IS NOT NULL"), cases.where("is_test")
 
     if training.isEmpty():
         scored = derive(test.where("false"), prediction="0D")

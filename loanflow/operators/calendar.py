@@ -16,10 +16,18 @@ class Period(NamedTuple):
     last: int
 
 
-def period_of(book: DataFrame) -> Period | None:
-    """Find the book's earliest and latest month; None for an empty book."""
-    first, last = _bounds(book).first().period
-    return None if first is None else Period(first, last)
+NO_MONTHS = Period(first=0, last=-1)
+
+
+def period_of(rows: DataFrame, month: str = SNAPSHOT_MONTH) -> Period:
+    """Find the earliest and latest `month` of the rows; `NO_MONTHS` if there are none."""
+    first, last = summarize(rows, [], first=f"min({month})", last=f"max({month})").first()
+    return NO_MONTHS if first is None else Period(first, last)
+
+
+def with_month(snapshots: DataFrame) -> DataFrame:
+    """Add the `month_id` and first day (`date`) of each snapshot's month."""
+    return derive(snapshots, month_id=SNAPSHOT_MONTH, date="make_date(year, mth, 1)")
 
 
 def rows_within(book: DataFrame, period: Period) -> DataFrame:
@@ -28,14 +36,7 @@ def rows_within(book: DataFrame, period: Period) -> DataFrame:
     return book.where(f"{years} AND {SNAPSHOT_MONTH} BETWEEN {period.first} AND {period.last}")
 
 
-def with_period(frame: DataFrame, period: Period | DataFrame) -> DataFrame:
-    """Add a `period` struct: the given one or, lazily as a scalar subquery, that of a book."""
-    if isinstance(period, Period):
-        return derive(frame, period=f"struct({period.first} AS first, {period.last} AS last)")
-    return frame.withColumn("period", _bounds(period).scalar())
-
-
-def repeat_until_next(monthly: DataFrame, keys: Sequence[str], last: str) -> DataFrame:
+def repeat_until_next(monthly: DataFrame, keys: Sequence[str], last: int | str) -> DataFrame:
     """Repeat each row for the months up to its key's next row, and a key's final row up to `last`.
 
     `monthly` has at most one row per key and `month_id`. `as_of` is the month a row came from.
@@ -46,26 +47,15 @@ def repeat_until_next(monthly: DataFrame, keys: Sequence[str], last: str) -> Dat
     return derive(rows, month_id=months).drop("following")
 
 
-def calendar_months(book: DataFrame) -> DataFrame:
-    """Every month of the book's period, empty ones too, with the number of accounts reported."""
-    months = project(book, month_id=SNAPSHOT_MONTH)
-    # At most 1,200 months are valid, so their counts fit in one map.
-    period = summarize(
-        summarize(months, ["month_id"], accounts="count(*)"),
-        [],
-        months="sequence(min(month_id), max(month_id))",
-        accounts="map_from_entries(collect_list(struct(month_id, accounts)))",
-    )
+def calendar_months(book: DataFrame, period: Period) -> DataFrame:
+    """Every month of the period, empty ones too, with the number of accounts reported."""
+    months = project(book.sparkSession.range(period.first, period.last + 1), month_id="int(id)")
+    reported = summarize(with_month(book), ["month_id"], accounts="count(*)")
     return project(
-        period.selectExpr("accounts", "posexplode(months) AS (position, month_id)"),
+        months.join(reported, "month_id", "left"),
         date=first_day(),
         month_end=f"last_day({first_day()})",
-        month_no="position + 1",
-        is_base="position = 0",
-        accounts_reported="coalesce(accounts[month_id], 0)",
+        month_no=f"month_id - {period.first} + 1",
+        is_base=f"month_id = {period.first}",
+        accounts_reported="coalesce(accounts, 0)",
     )
-
-
-def _bounds(book: DataFrame) -> DataFrame:
-    bounds = f"struct(min({SNAPSHOT_MONTH}) AS first, max({SNAPSHOT_MONTH}) AS last)"
-    return summarize(book, [], period=bounds)

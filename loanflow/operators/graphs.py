@@ -59,7 +59,8 @@ def chain_ends(parents: DataFrame) -> DataFrame:
         if left == unfinished:
             break
         unfinished = left
-    return project(pointers, "node", root="if(finished, root, NULL)", hops="if(finished, hops, NULL)")
+    ends = {name: f"if(finished, {name}, NULL)" for name in ("root", "hops")}
+    return project(pointers, "node", **ends)
 
 
 def components(links: DataFrame) -> DataFrame:

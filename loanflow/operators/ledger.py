@@ -37,10 +37,8 @@ MEASURES = tuple(
 )
 
 
-def derive_ledger(
-    book: DataFrame, period: Period | None = None, carry: Sequence[str] = ()
-) -> DataFrame:
-    """The ledger of a book of accepted snapshots."""
+def derive_ledger(book: DataFrame, period: Period, carry: Sequence[str] = ()) -> DataFrame:
+    """The ledger of a book of accepted snapshots, over a period that covers them."""
     return ledger_entries(with_movements(active_months(book, period)), carry)
 
 

@@ -12,30 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanflow.functions.codes import ACCOUNT_LABEL, OWN_CATEGORY, STARTING_CATEGORY
-from loanflow.functions.months import SNAPSHOT_MONTH, first_day
-from loanflow.operators.calendar import Period, with_period
+from loanflow.functions.months import first_day
+from loanflow.functions.windows import EARLIER, IN_ORDER, SO_FAR, WHOLE_LIFE
+from loanflow.operators.calendar import Period, with_month
 from loanflow.operators.frames import derive
 from loanflow.schemas import FLOW, SNAPSHOT_AMOUNTS
 
 BALANCES = ("gca", "bal", "ecl")
 
 
-def over_account(frame: str = "") -> str:
-    """The window clause for an account's rows in month order, with an optional frame."""
-    return f"OVER (PARTITION BY cust, unit ORDER BY month_id {frame})"
-
-
-IN_ORDER = over_account()
-SO_FAR = over_account("ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW")
-EARLIER = over_account("ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
-WHOLE_LIFE = over_account("ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
-
-
-def with_month(book: DataFrame) -> DataFrame:
-    """Add the `month_id` and first day (`date`) of each snapshot's month."""
-    return derive(book, month_id=SNAPSHOT_MONTH, date="make_date(year, mth, 1)")
-
-
 def reported_months(book: DataFrame, *, look_ahead: bool = True) -> DataFrame:
     """The book's rows with zero-filled amounts, their category and their account's history.
 
@@ -70,31 +55,31 @@ def reported_months(book: DataFrame, *, look_ahead: bool = True) -> DataFrame:
     )
 
 
-def all_months(book: DataFrame, period: Period | None = None) -> DataFrame:
-    """A row for every account and every month of the period, by default the book's own."""
+def all_months(book: DataFrame, period: Period) -> DataFrame:
+    """A row for every account and every month of a period that covers the book."""
     return _spread(
-        with_period(reported_months(book), period or book),
-        start="if(month_before IS NULL, period.first, reported_in)",
-        stop="coalesce(month_after - 1, period.last)",
+        reported_months(book),
+        period,
+        start=f"if(month_before IS NULL, {period.first}, reported_in)",
+        stop=f"coalesce(month_after - 1, {period.last})",
     )
 
 
-def active_months(
-    book: DataFrame, period: Period | None = None, *, look_ahead: bool = True
-) -> DataFrame:
+def active_months(book: DataFrame, period: Period, *, look_ahead: bool = True) -> DataFrame:
     """The rows of `all_months` in which anything can move: reported months and those just after.
 
     Every other month opens and closes at zero in one category. Leaving them out keeps the work at
     no more than two rows per snapshot, however long the period is.
     """
     return _spread(
-        with_period(reported_months(book, look_ahead=look_ahead), period or book),
+        reported_months(book, look_ahead=look_ahead),
+        period,
         start="reported_in",
-        stop="least(reported_in + 1, month_after - 1, period.last)",
+        stop=f"least(reported_in + 1, month_after - 1, {period.last})",
     )
 
 
-def _spread(reported: DataFrame, start: str, stop: str) -> DataFrame:
+def _spread(reported: DataFrame, period: Period, start: str, stop: str) -> DataFrame:
     """Let each reported row stand for the months from `start` to `stop` around its own."""
     months = reported.withColumnRenamed("month_id", "reported_in").withColumn(
         "month_id", F.expr(f"explode(sequence({start}, {stop}))")
@@ -103,7 +88,7 @@ def _spread(reported: DataFrame, start: str, stop: str) -> DataFrame:
         months,
         observed="month_id = reported_in",
         not_yet_open="month_id < reported_in",
-        is_base="month_id = period.first",
+        is_base=f"month_id = {period.first}",
     )
     openings = {
         f"{amount}_op": f"""
@@ -126,7 +111,7 @@ def _spread(reported: DataFrame, start: str, stop: str) -> DataFrame:
         **openings,
         ctgy_cl="if(not_yet_open, ctgy_before, ctgy_cl)",
         ctgy_op="if(is_base, NULL, if(month_id > reported_in, ctgy_cl, ctgy_before))",
-        bal_pr="if(first_month = period.first, first_bal, 0)",
+        bal_pr=f"if(first_month = {period.first}, first_bal, 0)",
         wof_to_date="if(not_yet_open, 0, wof_to_date)",
     )
     return months.drop(

@@ -4,30 +4,46 @@ A row needs an account and a plausible month. A missing unit is taken from the l
 row that has one. Exact repeats count once, and an account-month whose rows differ is rejected
 whole, because nothing says which version is right.
 
-Raw rows only ever meet in aggregations with a fixed-size state, so an account or a resent row
-that makes up much of the input collapses before the shuffle.
+The snapshots are shuffled once, and come out partitioned and sorted by account, so the panel and
+the ledger need no further shuffle. Loans with very many rows are condensed before it.
 """
 
 from pyspark.sql import DataFrame
 
 from loanflow.functions.months import SNAPSHOT_MONTH, VALID_MONTH
+from loanflow.functions.windows import IN_ORDER, SAME_MONTH
+from loanflow.operators.calendar import Period, period_of
 from loanflow.operators.frames import derive, join_on, project, summarize
 from loanflow.schemas import ACCOUNT, SNAPSHOT, SNAPSHOT_KEY, SNAPSHOT_VALUES, conform
+from loanflow.sources.workspace import checkpoint
 
 IDENTIFIED = f"(cust IS NOT NULL AND {VALID_MONTH})"
 
+# A loan is crowded if it has far more rows than there are months. A sample finds such loans; it
+# only chooses their route, and both routes give the same result.
+CROWDED_ROWS = 5_000
+SAMPLED_SHARE = 0.004
+MAX_LISTED_LOANS = 1_000
+
 
 def screen(snapshots: DataFrame) -> DataFrame:
     """One row per reported account-month, with a `verdict` of 'accepted' or 'conflict'."""
-    rows = conform(snapshots, SNAPSHOT, "snapshots").where(IDENTIFIED)
     version = f"struct({', '.join(SNAPSHOT_VALUES)})"
-    versions = project(rows, *SNAPSHOT_KEY, lowest=version, highest=version)
-    placed = _fill_unit(_extreme_versions(versions.where("unit IS NULL")), rows)
-    merged = _extreme_versions(versions.where("unit IS NOT NULL").unionByName(placed))
+    rows = project(_identified(snapshots), *SNAPSHOT_KEY, version=version)
+    if crowded := _crowded_loans(rows):
+        condensed = checkpoint(_extreme_versions(rows.where(crowded)))
+        placed = _fill_units_by_join(rows.where(f"NOT {crowded}").unionByName(condensed))
+    else:
+        placed = _fill_units_by_window(rows)
+    judged = derive(
+        placed,
+        is_repeat=f"lag({SNAPSHOT_MONTH}) {IN_ORDER} <=> {SNAPSHOT_MONTH}",
+        agreed=f"min(version) {SAME_MONTH} = max(version) {SAME_MONTH}",
+    )
     return project(
-        merged,
-        *(name if name in SNAPSHOT_KEY else f"lowest.{name}" for name in SNAPSHOT),
-        verdict="if(lowest = highest, 'accepted', 'conflict')",
+        judged.where("NOT is_repeat"),
+        *(name if name in SNAPSHOT_KEY else f"version.{name}" for name in SNAPSHOT),
+        verdict="if(agreed, 'accepted', 'conflict')",
     )
 
 
@@ -41,17 +57,26 @@ def accept(snapshots: DataFrame) -> DataFrame:
     return accepted_rows(screen(snapshots))
 
 
+def accepted_period(snapshots: DataFrame) -> Period:
+    """The period of `accept(snapshots)`, as a rule without validating them.
+
+    A loan's only row in a month is always accepted. If the earliest and the latest reported month
+    each have such a row, they bound the book too.
+    """
+    rows = _identified(snapshots)
+    reported = period_of(rows)
+    edges = rows.where(f"{SNAPSHOT_MONTH} IN ({reported.first}, {reported.last})")
+    certain = summarize(edges, ["cust", "year", "mth"], sent="count(*)").where("sent = 1")
+    return reported if period_of(certain) == reported else period_of(accept(snapshots))
+
+
 def rejected_rows(snapshots: DataFrame, screened: DataFrame) -> DataFrame:
     """Each distinct raw row kept out of the book, as received, with `reason` and `copies`."""
-    rows = conform(snapshots, SNAPSHOT, "snapshots")
     unidentified = derive(
-        rows.where(f"{IDENTIFIED} IS NOT TRUE"),
+        project(snapshots.where(f"{IDENTIFIED} IS NOT TRUE"), *SNAPSHOT),
         reason="if(cust IS NULL, 'no_account', 'bad_month')",
     )
-    identified = derive(rows.where(IDENTIFIED), sent_unit="unit")
-    placed = identified.where("unit IS NOT NULL").unionByName(
-        _fill_unit(identified.where("unit IS NULL"), identified)
-    )
+    placed = _fill_units_by_join(derive(_identified(snapshots), sent_unit="unit"))
     contested = project(screened.where("verdict = 'conflict'"), *SNAPSHOT_KEY)
     conflicting = derive(
         join_on(placed, contested, SNAPSHOT_KEY, "semi"), unit="sent_unit", reason="'conflict'"
@@ -60,19 +85,43 @@ def rejected_rows(snapshots: DataFrame, screened: DataFrame) -> DataFrame:
     return summarize(rejected, [*SNAPSHOT, "reason"], copies="count(*)")
 
 
-def _extreme_versions(versions: DataFrame) -> DataFrame:
-    """All versions of an account-month are equal exactly if its lowest and highest are."""
-    return summarize(versions, SNAPSHOT_KEY, lowest="min(lowest)", highest="max(highest)")
+def _identified(snapshots: DataFrame) -> DataFrame:
+    return conform(snapshots, SNAPSHOT, "snapshots").where(IDENTIFIED)
+
+
+def _crowded_loans(rows: DataFrame) -> str | None:
+    """A condition that selects the crowded loans, if any; all loans if too many to list."""
+    sampled = summarize(rows.sample(SAMPLED_SHARE, seed=0), ["cust"], seen="count(*)")
+    crowded = sampled.where(f"seen >= {CROWDED_ROWS * SAMPLED_SHARE}").take(MAX_LISTED_LOANS + 1)
+    if len(crowded) > MAX_LISTED_LOANS:
+        return "true"
+    return f"cust IN ({', '.join(str(loan.cust) for loan in crowded)})" if crowded else None
+
+
+def _extreme_versions(rows: DataFrame) -> DataFrame:
+    """Only the lowest and highest version of each account-month, which decide its verdict."""
+    ends = summarize(rows, SNAPSHOT_KEY, ends="array(min(version), max(version))")
+    return project(ends, *SNAPSHOT_KEY, version="explode(ends)")
+
+
+def _fill_units_by_window(rows: DataFrame) -> DataFrame:
+    """Give rows without a unit their loan's earliest. This gathers each loan in one task."""
+    earliest = """
+        first(unit, true) OVER (
+            PARTITION BY cust ORDER BY year, mth, unit
+            ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING
+        )"""
+    return derive(rows, unit=f"coalesce(unit, {earliest})")
 
 
-def _fill_unit(unitless: DataFrame, rows: DataFrame) -> DataFrame:
-    """Give rows without a unit the one in which their loan first appears among `rows`."""
-    accounts = summarize(rows, ACCOUNT, since=f"min({SNAPSHOT_MONTH})")
+def _fill_units_by_join(rows: DataFrame) -> DataFrame:
+    """The same for loans of any size: only aggregates and the rows without a unit are moved."""
     loans = summarize(
-        accounts,
+        summarize(rows, ACCOUNT, since=f"min({SNAPSHOT_MONTH})"),
         ["cust"],
         earliest="min(struct(since, unit)) FILTER (WHERE unit IS NOT NULL)",
         needs_unit="bool_or(unit IS NULL)",
     )
-    first_units = project(loans.where("needs_unit"), "cust", "earliest.unit")
-    return join_on(unitless.drop("unit"), first_units, ["cust"], "left")
+    earliest = project(loans.where("needs_unit"), "cust", "earliest.unit")
+    filled = join_on(rows.where("unit IS NULL").drop("unit"), earliest, ["cust"], "left")
+    return rows.where("unit IS NOT NULL").unionByName(filled)

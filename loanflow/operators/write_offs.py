@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 
 from loanflow.functions.amounts import or_zero
+from loanflow.functions.windows import EARLIER
+from loanflow.operators.calendar import with_month
 from loanflow.operators.frames import derive, join_on, project
-from loanflow.operators.panel import EARLIER, with_month
 from loanflow.schemas import FLOW
 
 

@@ -5,8 +5,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from loanflow.operators.validation import accepted_rows, rejected_rows, screen
+from loanflow.schemas import SNAPSHOT
 from loanflow.sources import servicer_files
-from loanflow.sources.tables import store
+from loanflow.sources.tables import read_table, store
 
 
 class Intake(NamedTuple):
@@ -28,6 +29,12 @@ def load_files(spark: SparkSession, input_dir: str, output_dir: str) -> Intake:
 
 def validate_snapshots(snapshots: DataFrame, output_dir: str) -> Intake:
     """Write the book to `snapshots/verdict=accepted` and the rest to `rejected_snapshots`."""
-    screened = store(screen(snapshots), f"{output_dir}/snapshots", ["verdict", "year"])
+    screened = store(screen(snapshots), f"{output_dir}/snapshots", ["verdict"])
     rejected = store(rejected_rows(snapshots, screened), f"{output_dir}/rejected_snapshots")
     return Intake(accepted_rows(screened), rejected)
+
+
+def stored_book(spark: SparkSession, validated_dir: str) -> DataFrame:
+    """The book that `validate_snapshots` wrote under a folder."""
+    layout = {**SNAPSHOT, "verdict": "string"}
+    return accepted_rows(read_table(spark, f"{validated_dir}/snapshots", layout))

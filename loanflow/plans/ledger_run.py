@@ -4,6 +4,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanflow.operators.calendar import period_of
 from loanflow.operators.ledger import derive_ledger
 from loanflow.operators.movements import wide_table, with_movements
 from loanflow.operators.panel import all_months
@@ -30,7 +31,7 @@ def run_ledger(spark: SparkSession, snapshots_path: str, output_dir: str) -> Led
     `ledger_csv`, and `unreconciled`: the account-months whose entries do not add up.
     """
     book, rejected = validate_snapshots(spark.read.parquet(snapshots_path), output_dir)
-    ledger, ledger_csv = _publish(derive_ledger(book), output_dir)
+    ledger, ledger_csv = _publish(derive_ledger(book, period_of(book)), output_dir)
     findings = store(unreconciled_months(ledger), f"{output_dir}/unreconciled")
     return LedgerRun(ledger, ledger_csv, rejected, findings)
 
@@ -45,7 +46,8 @@ def run_ledger_from_files(
     """
     loaded = load_files(spark, input_dir, output_dir).accepted
     book, rejected = validate_snapshots(loaded, output_dir)
-    ledger, ledger_csv = _publish(derive_ledger(replicate(book, copies)), output_dir)
+    entries = derive_ledger(replicate(book, copies), period_of(book))
+    ledger, ledger_csv = _publish(entries, output_dir)
     findings = store(continuity_breaks(ledger), f"{output_dir}/continuity_breaks")
     return LedgerRun(ledger, ledger_csv, rejected, findings)
 
@@ -53,7 +55,8 @@ def run_ledger_from_files(
 def run_wide_table(snapshots: DataFrame, output_dir: str) -> DataFrame:
     """Validate raw snapshots and write `wide_movements`, a row for every account and month."""
     book = validate_snapshots(snapshots, output_dir).accepted
-    return store(wide_table(with_movements(all_months(book))), f"{output_dir}/wide_movements")
+    movements = with_movements(all_months(book, period_of(book)))
+    return store(wide_table(movements), f"{output_dir}/wide_movements")
 
 
 def _publish(entries: DataFrame, output_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanflow.queries.inputs import read_book, read_snapshots
+from loanflow.queries.inputs import book_and_period, read_book, read_snapshots
 from loanflow.reports import ledger_audits, sign_off, submissions
 from loanflow.sources.tables import read_source
 
@@ -29,7 +29,8 @@ def snapshot_quality_profile(spark: SparkSession, book_dir: str) -> DataFrame:
 
 def unit_submission_status(spark: SparkSession, book_dir: str) -> DataFrame:
     """Whether each unit's monthly submission is missing, thin or complete."""
-    return submissions.submission_status(read_book(spark, book_dir))
+    book, period = book_and_period(spark, book_dir)
+    return submissions.submission_status(book, period)
 
 
 def reporting_gaps(spark: SparkSession, book_dir: str) -> DataFrame:
@@ -56,7 +57,8 @@ def write_off_tie_out(spark: SparkSession, book_dir: str) -> DataFrame:
 
 def remeasurement_outliers(spark: SparkSession, book_dir: str) -> DataFrame:
     """Accounts whose remeasurement is far from that of their peers."""
-    return sign_off.remeasurement_outliers(read_book(spark, book_dir))
+    book, period = book_and_period(spark, book_dir)
+    return sign_off.remeasurement_outliers(book, period)
 
 
 def audit_sample(spark: SparkSession, book_dir: str) -> DataFrame:

@@ -2,19 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanflow.queries.inputs import read_book
+from loanflow.queries.inputs import book_and_period, read_book
 from loanflow.reports import currency, disclosures, networks
 from loanflow.sources.tables import read_source
 
 
 def category_roll_forward(spark: SparkSession, book_dir: str) -> DataFrame:
     """The monthly opening-to-closing report by currency, category and movement."""
-    return disclosures.roll_forward(read_book(spark, book_dir))
+    book, period = book_and_period(spark, book_dir)
+    return disclosures.roll_forward(book, period)
 
 
 def annual_disclosure_note(spark: SparkSession, book_dir: str) -> DataFrame:
     """The yearly IFRS 9 note, with the categories as columns."""
-    return disclosures.annual_note(read_book(spark, book_dir))
+    book, period = book_and_period(spark, book_dir)
+    return disclosures.annual_note(book, period)
 
 
 def month_end_rates(spark: SparkSession, book_dir: str) -> DataFrame:
@@ -35,21 +37,25 @@ def closing_position_cube(spark: SparkSession, book_dir: str) -> DataFrame:
 
 def stage_change_since_year_start(spark: SparkSession, book_dir: str) -> DataFrame:
     """How each account's category has changed since the financial year began."""
-    return disclosures.stage_changes(read_book(spark, book_dir))
+    book, period = book_and_period(spark, book_dir)
+    return disclosures.stage_changes(book, period)
 
 
 def regulatory_allowance_return(spark: SparkSession, book_dir: str) -> DataFrame:
     """Year-to-date movements in loss allowances by stage and counterparty sector."""
     accounts = read_source(spark, book_dir, "loan_accounts")
-    return disclosures.allowance_return(read_book(spark, book_dir), accounts)
+    book, period = book_and_period(spark, book_dir)
+    return disclosures.allowance_return(book, period, accounts)
 
 
 def account_count_roll_forward(spark: SparkSession, book_dir: str) -> DataFrame:
     """The number of active accounts from opening to closing, by unit and month."""
-    return disclosures.account_counts(read_book(spark, book_dir))
+    book, period = book_and_period(spark, book_dir)
+    return disclosures.account_counts(book, period)
 
 
 def unit_consolidation(spark: SparkSession, book_dir: str) -> DataFrame:
     """The roll-forward of every unit together with all units below it."""
     units = read_source(spark, book_dir, "reporting_units")
-    return networks.consolidate(read_book(spark, book_dir), units)
+    book, period = book_and_period(spark, book_dir)
+    return networks.consolidate(book, period, units)

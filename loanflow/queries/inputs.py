@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanflow.operators.validation import accept
+from loanflow.operators.calendar import Period
+from loanflow.operators.validation import accept, accepted_period
 from loanflow.schemas import SNAPSHOT, conform
 from loanflow.sources.tables import source_path
 
@@ -16,3 +17,9 @@ def read_snapshots(spark: SparkSession, book_dir: str) -> DataFrame:
 def read_book(spark: SparkSession, book_dir: str) -> DataFrame:
     """The accepted snapshots: one row per account and month."""
     return accept(read_snapshots(spark, book_dir))
+
+
+def book_and_period(spark: SparkSession, book_dir: str) -> tuple[DataFrame, Period]:
+    """The accepted snapshots and the months they span."""
+    snapshots = read_snapshots(spark, book_dir)
+    return accept(snapshots), accepted_period(snapshots)

@@ -5,12 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from loanflow.operators.calendar import Period, period_of
 from loanflow.operators.ledger import derive_ledger
 from loanflow.operators.replication import replicate
-from loanflow.operators.validation import rejected_rows, screen
 from loanflow.plans import financial_years, intake, ledger_run
 from loanflow.plans.export import export_sorted
 from loanflow.plans.monthly_close import MonthlyClose
 from loanflow.plans.restatement import CorrectedBook, RestatedLedger
-from loanflow.queries.inputs import read_book, read_snapshots
+from loanflow.queries.inputs import book_and_period, read_book, read_snapshots
 from loanflow.sources.servicer_files import lay_out_files
 from loanflow.sources.tables import read_source, source_path, store
 from loanflow.sources.workspace import run_folder
@@ -54,8 +53,7 @@ def accepted_snapshots(spark: SparkSession, book_dir: str, output_dir: str = "")
 def rejected_snapshots(spark: SparkSession, book_dir: str, output_dir: str = "") -> DataFrame:
     """The snapshots kept out of the book, with their reasons, for the senders to fix."""
     output_dir = output_dir or run_folder(spark, "quarantine")
-    snapshots = read_snapshots(spark, book_dir)
-    return store(rejected_rows(snapshots, screen(snapshots)), f"{output_dir}/rejected_snapshots")
+    return intake.validate_snapshots(read_snapshots(spark, book_dir), output_dir).rejected
 
 
 def replicated_book(
@@ -72,10 +70,10 @@ def monthly_close(spark: SparkSession, book_dir: str, output_dir: str = "") -> D
     output_dir = output_dir or run_folder(spark, "monthly-close")
     book = store(read_book(spark, book_dir), f"{output_dir}/book", ["year"])
     close = MonthlyClose(spark, output_dir)
-    if period := period_of(book):
-        if period.first < period.last:
-            close.close_months(book, Period(period.first, period.last - 1))
-        close.close_months(book, Period(period.last, period.last))
+    first, last = period_of(book)
+    for months in (Period(first, last - 1), Period(max(first, last), last)):
+        if months.first <= months.last:
+            close.close_months(book, months)
     return close.ledger()
 
 
@@ -109,7 +107,8 @@ def ledger_restatement(spark: SparkSession, book_dir: str, output_dir: str = "")
 def sorted_ledger_export(spark: SparkSession, book_dir: str, output_dir: str = "") -> DataFrame:
     """The ledger in account order with a running row number, as read back from its CSV."""
     output_dir = output_dir or run_folder(spark, "export")
-    return export_sorted(derive_ledger(read_book(spark, book_dir)), output_dir)
+    book, period = book_and_period(spark, book_dir)
+    return export_sorted(derive_ledger(book, period), output_dir)
 
 
 def _restore_files(spark: SparkSession, book_dir: str) -> str:

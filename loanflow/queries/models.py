@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanflow.models import anomalies, challenger, forecasts, segments
 from loanflow.operators.frames import project
-from loanflow.queries.inputs import read_book
+from loanflow.queries.inputs import book_and_period, read_book
 from loanflow.sources.tables import read_source
 from loanflow.sources.workspace import run_folder
 
@@ -13,7 +13,8 @@ def impairment_model(spark: SparkSession, book_dir: str, output_dir: str = "") -
     """The chance of impairment within twelve months, tested on a later period."""
     output_dir = output_dir or run_folder(spark, "impairment-model")
     accounts = read_source(spark, book_dir, "loan_accounts")
-    test = forecasts.impairment_forecast(read_book(spark, book_dir), accounts, output_dir).scored
+    book, period = book_and_period(spark, book_dir)
+    test = forecasts.impairment_forecast(book, period, accounts, output_dir).scored
     return project(test, "account", "date", "ctgy_cl", impaired="label = 1", probability="estimate")
 
 
@@ -21,7 +22,8 @@ def final_repayment_model(spark: SparkSession, book_dir: str, output_dir: str =
     """The chance that a term loan is repaid within six months, tested on a later period."""
     output_dir = output_dir or run_folder(spark, "repayment-model")
     accounts = read_source(spark, book_dir, "loan_accounts")
-    test = forecasts.repayment_forecast(read_book(spark, book_dir), accounts, output_dir).scored
+    book, period = book_and_period(spark, book_dir)
+    test = forecasts.repayment_forecast(book, period, accounts, output_dir).scored
     return project(test, "cust", "unit", "date", repaid="label = 1", probability="estimate")
 
 
@@ -31,7 +33,8 @@ def coverage_challenger_model(
     """The latest month's reported coverage beside an independent estimate of it."""
     output_dir = output_dir or run_folder(spark, "coverage-model")
     accounts = read_source(spark, book_dir, "loan_accounts")
-    test = challenger.coverage_challenger(read_book(spark, book_dir), accounts, output_dir).scored
+    book, period = book_and_period(spark, book_dir)
+    test = challenger.coverage_challenger(book, period, accounts, output_dir).scored
     return project(test, "cust", "unit", "stage", coverage="label", predicted="estimate")
 
 
@@ -44,4 +47,5 @@ def revolver_segments(spark: SparkSession, book_dir: str) -> DataFrame:
 def movement_anomaly_scores(spark: SparkSession, book_dir: str, output_dir: str = "") -> DataFrame:
     """Account-months ranked by how unusual their movements are."""
     output_dir = output_dir or run_folder(spark, "anomaly-model")
-    return anomalies.rank_anomalies(read_book(spark, book_dir), output_dir)
+    book, period = book_and_period(spark, book_dir)
+    return anomalies.rank_anomalies(book, period, output_dir)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanflow.queries.inputs import read_book, read_snapshots
+from loanflow.queries.inputs import book_and_period, read_book, read_snapshots
 from loanflow.reports import estimates, migration, networks, performance
 from loanflow.sources.tables import read_source, store
 from loanflow.sources.workspace import run_folder
@@ -10,18 +10,21 @@ from loanflow.sources.workspace import run_folder
 
 def cost_of_risk(spark: SparkSession, book_dir: str) -> DataFrame:
     """Each unit's monthly impairment charge and trailing twelve-month cost of risk."""
-    return performance.cost_of_risk(read_book(spark, book_dir))
+    book, period = book_and_period(spark, book_dir)
+    return performance.cost_of_risk(book, period)
 
 
 def top_ecl_movers(spark: SparkSession, book_dir: str) -> DataFrame:
     """The ten largest allowance changes per month and currency, with their main causes."""
-    return performance.top_ecl_movers(read_book(spark, book_dir))
+    book, period = book_and_period(spark, book_dir)
+    return performance.top_ecl_movers(book, period)
 
 
 def allowance_backtest(spark: SparkSession, book_dir: str) -> DataFrame:
     """Month-end allowances against the write-offs of the following twelve months."""
     units = read_source(spark, book_dir, "reporting_units")
-    return performance.allowance_backtest(read_book(spark, book_dir), units)
+    book, period = book_and_period(spark, book_dir)
+    return performance.allowance_backtest(book, period, units)
 
 
 def borrower_concentration(spark: SparkSession, book_dir: str) -> DataFrame:
@@ -32,34 +35,40 @@ def borrower_concentration(spark: SparkSession, book_dir: str) -> DataFrame:
 
 def revolver_gross_versus_net(spark: SparkSession, book_dir: str) -> DataFrame:
     """The drawing and repaying of revolving loans that netting hides."""
-    return performance.revolver_gross_versus_net(read_book(spark, book_dir))
+    book, period = book_and_period(spark, book_dir)
+    return performance.revolver_gross_versus_net(book, period)
 
 
 def migration_matrix(spark: SparkSession, book_dir: str) -> DataFrame:
     """Monthly moves between categories, by accounts and by amounts transferred."""
-    return migration.migration_matrix(read_book(spark, book_dir))
+    book, period = book_and_period(spark, book_dir)
+    return migration.migration_matrix(book, period)
 
 
 def account_history(spark: SparkSession, book_dir: str, output_dir: str = "") -> DataFrame:
     """The stored validity periods of each account's category, loan type and currency."""
     output_dir = output_dir or run_folder(spark, "account-history")
-    history = migration.account_history(read_book(spark, book_dir))
+    book, period = book_and_period(spark, book_dir)
+    history = migration.account_history(book, period)
     return store(history, f"{output_dir}/account_history")
 
 
 def cure_and_relapse(spark: SparkSession, book_dir: str) -> DataFrame:
     """Loans that left the impaired categories, and whether they fell back within a year."""
-    return migration.cures(read_book(spark, book_dir))
+    book, period = book_and_period(spark, book_dir)
+    return migration.cures(book, period)
 
 
 def vintage_impairment_curves(spark: SparkSession, book_dir: str) -> DataFrame:
     """The share of each monthly cohort that has become credit-impaired, by age."""
-    return migration.vintage_curves(read_book(spark, book_dir))
+    book, period = book_and_period(spark, book_dir)
+    return migration.vintage_curves(book, period)
 
 
 def impairment_term_structure(spark: SparkSession, book_dir: str) -> DataFrame:
     """The chance of being impaired or repaid within 1 to 60 months."""
-    return migration.impairment_term_structure(read_book(spark, book_dir))
+    book, period = book_and_period(spark, book_dir)
+    return migration.impairment_term_structure(book, period)
 
 
 def refinancing_chains(spark: SparkSession, book_dir: str) -> DataFrame:
@@ -68,9 +77,10 @@ def refinancing_chains(spark: SparkSession, book_dir: str) -> DataFrame:
 
 
 def connected_borrowers(spark: SparkSession, book_dir: str) -> DataFrame:
-    """Groups of borrowers linked by guarantees, and the loans in them that need a staging review."""
+    """Groups of borrowers linked by guarantees, and their loans that need a staging review."""
     accounts = read_source(spark, book_dir, "loan_accounts")
-    return networks.connected_borrowers(read_book(spark, book_dir), accounts)
+    book, period = book_and_period(spark, book_dir)
+    return networks.connected_borrowers(book, period, accounts)
 
 
 def approx_active_accounts(spark: SparkSession, book_dir: str, output_dir: str = "") -> DataFrame:

@@ -7,14 +7,15 @@ from loanflow.operators.frames import project
 from loanflow.operators.movements import FLOWS, with_movements
 from loanflow.operators.panel import all_months
 from loanflow.operators.write_offs import with_monthly_write_offs
-from loanflow.queries.inputs import read_book
+from loanflow.queries.inputs import book_and_period, read_book
 from loanflow.schemas import ACCOUNT, SNAPSHOT
 from loanflow.sources.tables import read_source
 
 
 def reporting_calendar(spark: SparkSession, book_dir: str) -> DataFrame:
     """Every month of the period, with the base month marked and the accounts reported."""
-    return calendar_months(read_book(spark, book_dir))
+    book, period = book_and_period(spark, book_dir)
+    return calendar_months(book, period)
 
 
 def dense_panel(spark: SparkSession, book_dir: str) -> DataFrame:
@@ -103,5 +104,6 @@ def monthly_write_offs(spark: SparkSession, book_dir: str) -> DataFrame:
 
 
 def _workings(spark: SparkSession, book_dir: str, *columns: str) -> DataFrame:
-    movements = with_movements(all_months(read_book(spark, book_dir)))
+    book, period = book_and_period(spark, book_dir)
+    movements = with_movements(all_months(book, period))
     return project(movements, "account", "date", *columns)

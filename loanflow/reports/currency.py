@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from loanflow.functions.amounts import total
 from loanflow.functions.codes import tidy
 from loanflow.functions.months import first_day, month_of
-from loanflow.operators.calendar import repeat_until_next
+from loanflow.operators.calendar import period_of, repeat_until_next
 from loanflow.operators.frames import derive, join_on, project, summarize
 from loanflow.schemas import ENTRY, MONEY_TOTAL
 
@@ -19,8 +19,7 @@ def month_end_rates(fx_rates: DataFrame) -> DataFrame:
     quoted = summarize(
         usable, ["ccy", "month_id"], quote="max(struct(rate_date, published_at, eur_rate))"
     )
-    feed_end = summarize(fx_rates, [], month_id=month_of("max(rate_date)")).scalar()
-    months = repeat_until_next(quoted.withColumn("feed_end", feed_end), ["ccy"], "feed_end")
+    months = repeat_until_next(quoted, ["ccy"], period_of(fx_rates, month_of("rate_date")).last)
     return project(
         derive(months, date=first_day()),
         *("ccy", "date", "quote.eur_rate", "quote.rate_date"),

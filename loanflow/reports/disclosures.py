@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from loanflow.functions.amounts import ratio, total
 from loanflow.functions.codes import CATEGORIES, known_sector, tidy
 from loanflow.functions.months import first_day, month_of, year_of
-from loanflow.operators.calendar import repeat_until_next, with_period
+from loanflow.operators.calendar import Period, repeat_until_next
 from loanflow.operators.frames import derive, join_on, project, summarize
 from loanflow.operators.ledger import derive_ledger
 from loanflow.operators.panel import all_months, reported_months
@@ -18,12 +18,10 @@ from loanflow.schemas import ENTRY_TOTAL
 ROLL_FORWARD_KEY = ("ccy", "date", "bal_type", "ctgy", "m_type")
 
 TRANSFERS = "startswith(m_type, 'tfr.')"
-YEAR_START = "greatest(year * 12, period.first + 1)"
-YEAR_END = "least(year * 12 + 11, period.last)"
 
 # The entries behind each line that leads from the opening to the closing balance.
 NOTE_LINES = {
-    "opening": f"m_type = 'op' AND month_id = {YEAR_START}",
+    "opening": "m_type = 'op' AND month_id = year_start",
     "drawdowns": "m_type IN ('m.dd.r', 'm.dd.t')",
     "repayments": "m_type IN ('m.rd.r', 'm.rd.t', 'm.rd.t.f')",
     "transfers": TRANSFERS,
@@ -44,23 +42,24 @@ RETURN_LINES = {
 }
 
 
-def roll_forward(book: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def roll_forward(book: DataFrame, period: Period, by: Sequence[str] = ()) -> DataFrame:
     """The ledger summed by currency, month, balance, category and movement, and `by` more."""
-    ledger = derive_ledger(book, carry=["ccy", *by])
+    ledger = derive_ledger(book, period, carry=["ccy", *by])
     amount = total("tran_ccy", kind=ENTRY_TOTAL)
     return summarize(ledger, [*by, *ROLL_FORWARD_KEY], amount=amount, entries="count(*)")
 
 
-def annual_note(book: DataFrame) -> DataFrame:
+def annual_note(book: DataFrame, period: Period) -> DataFrame:
     """The yearly note: ten lines from opening to closing, with the categories as columns.
 
     The base month only supplies the first opening. What the movements leave open is shown as
     'unexplained' rather than absorbed into another line.
     """
     note = ["year", "ccy", "bal_type"]
-    lines = {**NOTE_LINES, "closing": f"m_type = 'cl' AND month_id = {YEAR_END}"}
+    lines = {**NOTE_LINES, "closing": "m_type = 'cl' AND month_id = year_end"}
+    totals = _by_year(roll_forward(book, period), period)
     categories = derive(
-        summarize(_after_base_month(roll_forward(book), book), [*note, "ctgy"], **_sums(lines)),
+        summarize(totals, [*note, "ctgy"], **_sums(lines)),
         unexplained=f"closing - ({' + '.join(NOTE_LINES)})",
     )
     items = categories.unpivot([*note, "ctgy"], [*lines, "unexplained"], "line_item", "amount")
@@ -68,7 +67,7 @@ def annual_note(book: DataFrame) -> DataFrame:
     return summarize(items, [*note, "line_item"], **_sums(columns))
 
 
-def allowance_return(book: DataFrame, accounts: DataFrame) -> DataFrame:
+def allowance_return(book: DataFrame, period: Period, accounts: DataFrame) -> DataFrame:
     """Year-to-date movements in the loss allowance by month, currency, stage and sector.
 
     Both POCI categories form the stage 'poci'. Currencies and sectors are tidied of case and
@@ -79,7 +78,7 @@ def allowance_return(book: DataFrame, accounts: DataFrame) -> DataFrame:
     sectors = project(accounts, "cust", "sector")
     loans = derive(join_on(book, sectors, ["cust"], "left"), sector=known_sector())
     entries = derive(
-        _after_base_month(roll_forward(loans, ["sector"]).where("bal_type = 'ecl'"), book),
+        _by_year(roll_forward(loans, period, ["sector"]).where("bal_type = 'ecl'"), period),
         ccy=tidy("ccy"),
         stage="if(ctgy > 3, 'poci', concat('stage_', ctgy))",
     )
@@ -89,11 +88,11 @@ def allowance_return(book: DataFrame, accounts: DataFrame) -> DataFrame:
         "other_adjustments": total("if(m_type = 'cl', amount, -amount)", kind=ENTRY_TOTAL),
     }
     closing = total("amount", "m_type = 'cl'", ENTRY_TOTAL)
-    months = summarize(entries, [*line, "month_id", "period"], **accruing, closing=closing)
+    months = summarize(entries, [*line, "month_id", "year_end"], **accruing, closing=closing)
     to_date = f"OVER (PARTITION BY {', '.join(line)} ORDER BY month_id)"
     months = derive(months, **{name: f"sum({name}) {to_date}" for name in accruing})
     months = derive(
-        repeat_until_next(months, line, YEAR_END),
+        repeat_until_next(months, line, "year_end"),
         date=first_day(),
         closing="if(month_id = as_of, closing, 0)",
     )
@@ -124,11 +123,11 @@ def closing_position_cube(book: DataFrame) -> DataFrame:
     )
 
 
-def stage_changes(book: DataFrame) -> DataFrame:
+def stage_changes(book: DataFrame, period: Period) -> DataFrame:
     """How each account's category compares with the one it started the financial year in."""
     this_year = f"OVER (PARTITION BY cust, unit, {year_of()} ORDER BY month_id)"
     months = derive(
-        all_months(book).where("NOT is_base"),
+        all_months(book, period).where("NOT is_base"),
         ctgy_start=f"first(ctgy_op) {this_year}",
         changes=f"CAST(count_if(ctgy_cl <> ctgy_op) {this_year} AS int)",
     )
@@ -139,13 +138,15 @@ def stage_changes(book: DataFrame) -> DataFrame:
             WHEN changes > 0 THEN 'round_trip'
             ELSE 'unchanged'
         END"""
-    return project(months, "account", "date", "ctgy_start", "ctgy_cl", "changes", indicator=indicator)
+    return project(
+        months, "account", "date", "ctgy_start", "ctgy_cl", "changes", indicator=indicator
+    )
 
 
-def account_counts(book: DataFrame) -> DataFrame:
+def account_counts(book: DataFrame, period: Period) -> DataFrame:
     """Per unit and month, the number of accounts with a balance, from opening to closing."""
     months = derive(
-        all_months(book), was="gca_op <> 0 OR bal_op <> 0", now="gca_cl <> 0 OR bal_cl <> 0"
+        all_months(book, period), was="gca_op <> 0 OR bal_op <> 0", now="gca_cl <> 0 OR bal_cl <> 0"
     )
     months = derive(months, since="min(if(now, month_id, NULL)) OVER (PARTITION BY cust, unit)")
     return summarize(
@@ -161,9 +162,16 @@ def account_counts(book: DataFrame) -> DataFrame:
     )
 
 
-def _after_base_month(totals: DataFrame, book: DataFrame) -> DataFrame:
-    dated = derive(with_period(totals, book), month_id=month_of("date"), year="year(date)")
-    return dated.where("month_id > period.first")
+def _by_year(totals: DataFrame, period: Period) -> DataFrame:
+    """The totals after the base month, with the first and last such month of their `year`."""
+    dated = derive(
+        totals,
+        month_id=month_of("date"),
+        year="year(date)",
+        year_start=f"greatest(year(date) * 12, {period.first + 1})",
+        year_end=f"least(year(date) * 12 + 11, {period.last})",
+    )
+    return dated.where(f"month_id > {period.first}")
 
 
 def _sums(lines: dict[str, str]) -> dict[str, str]:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 
 from loanflow.functions.amounts import ratio
 from loanflow.functions.months import SNAPSHOT_MONTH, first_day
+from loanflow.operators.calendar import with_month
 from loanflow.operators.frames import derive, project, summarize
-from loanflow.operators.panel import with_month
 from loanflow.operators.validation import IDENTIFIED
 
 # 2^14 HyperLogLog registers take about 8 KB and have a standard error of 0.8%.

@@ -5,20 +5,21 @@ from pyspark.sql import DataFrame
 from loanflow.functions.amounts import ratio, total
 from loanflow.functions.codes import ACCOUNT_LABEL, IMPAIRED, OWN_CATEGORY, PERFORMING
 from loanflow.functions.months import first_day
-from loanflow.operators.calendar import repeat_until_next, with_period
+from loanflow.functions.windows import IN_ORDER, SO_FAR
+from loanflow.operators.calendar import Period, repeat_until_next, with_month
 from loanflow.operators.frames import derive, project, summarize
 from loanflow.operators.movements import with_movements
-from loanflow.operators.panel import IN_ORDER, SO_FAR, active_months, reported_months, with_month
+from loanflow.operators.panel import active_months, reported_months
 from loanflow.schemas import ACCOUNT, ENTRY_TOTAL
 
 LOAN_TYPES = ("term", "rvlv")
 PROBATION_MONTHS = 12
 
 
-def migration_matrix(book: DataFrame) -> DataFrame:
+def migration_matrix(book: DataFrame, period: Period) -> DataFrame:
     """Monthly moves between categories of the accounts that opened with a carrying amount."""
     cells = summarize(
-        with_movements(active_months(book).where("gca_op > 0")),
+        with_movements(active_months(book, period).where("gca_op > 0")),
         ["date", "ccy", "ctgy_op", "ctgy_cl"],
         accounts="count(*)",
         exits="count_if(gca_cl = 0)",
@@ -29,7 +30,7 @@ def migration_matrix(book: DataFrame) -> DataFrame:
     return derive(cells, share="accounts / sum(accounts) OVER (PARTITION BY date, ccy, ctgy_op)")
 
 
-def account_history(book: DataFrame) -> DataFrame:
+def account_history(book: DataFrame, period: Period) -> DataFrame:
     """The periods in which an account kept its category, loan type and currency.
 
     An unreported month ends a period. `valid_to` is exclusive, and null while a period lasts.
@@ -44,16 +45,16 @@ def account_history(book: DataFrame) -> DataFrame:
         until="max(month_id)",
     )
     runs = derive(
-        with_period(runs, book),
+        runs,
         account=ACCOUNT_LABEL,
         valid_from=first_day("since"),
-        valid_to=f"if(until = period.last, NULL, {first_day('until + 1')})",
+        valid_to=f"if(until = {period.last}, NULL, {first_day('until + 1')})",
         months="until - since + 1",
     )
     return project(runs, "account", "version_no", "valid_from", "valid_to", "months", *traits)
 
 
-def cures(book: DataFrame) -> DataFrame:
+def cures(book: DataFrame, period: Period) -> DataFrame:
     """Live loans that left the impaired categories: after how long, and whether they fell back."""
     # Crossings alternate between entering and leaving, so a cure's neighbours are both entries.
     crossings = derive(
@@ -62,7 +63,7 @@ def cures(book: DataFrame) -> DataFrame:
         relapsed=f"lead(month_id) {IN_ORDER}",
     )
     return project(
-        with_period(crossings.where(f"ctgy_before IN {IMPAIRED} AND bal > 0"), book),
+        crossings.where(f"ctgy_before IN {IMPAIRED} AND bal > 0"),
         "account",
         cure_date="date",
         months_impaired="month_id - entered",
@@ -70,13 +71,13 @@ def cures(book: DataFrame) -> DataFrame:
         outcome=f"""
             CASE
                 WHEN relapsed - month_id <= {PROBATION_MONTHS} THEN 'relapsed'
-                WHEN period.last - month_id >= {PROBATION_MONTHS} THEN 'held'
+                WHEN {period.last} - month_id >= {PROBATION_MONTHS} THEN 'held'
                 ELSE 'too_recent'
             END""",
     )
 
 
-def vintage_curves(book: DataFrame) -> DataFrame:
+def vintage_curves(book: DataFrame, period: Period) -> DataFrame:
     """For each monthly cohort of new, performing accounts, the share ever impaired, by age."""
     accounts = summarize(
         with_month(book),
@@ -92,12 +93,12 @@ def vintage_curves(book: DataFrame) -> DataFrame:
     counts = summarize(events.where("month_id IS NOT NULL"), ["cohort", "month_id"], n="count(*)")
     by_age = "OVER (PARTITION BY cohort ORDER BY month_id)"
     curves = derive(
-        with_period(counts, book).where("cohort > period.first"),
+        counts.where(f"cohort > {period.first}"),
         accounts=f"first(n) {by_age}",
         impaired=f"sum(if(month_id > cohort, n, 0)) {by_age}",
     )
     curves = derive(
-        repeat_until_next(curves, ["cohort"], "period.last"),
+        repeat_until_next(curves, ["cohort"], period.last),
         cohort=first_day("cohort"),
         age_months="month_id - cohort",
         impaired_share=ratio("impaired", "accounts"),
@@ -105,7 +106,7 @@ def vintage_curves(book: DataFrame) -> DataFrame:
     return project(curves, "cohort", "age_months", "accounts", "impaired", "impaired_share")
 
 
-def impairment_term_structure(book: DataFrame, horizons: int = 60) -> DataFrame:
+def impairment_term_structure(book: DataFrame, period: Period, horizons: int = 60) -> DataFrame:
     """The chance of being impaired, or repaid, after each number of months, as a Markov chain.
 
     Its states are the three performing categories, impaired and repaid, and its steps are each
@@ -125,7 +126,7 @@ def impairment_term_structure(book: DataFrame, horizons: int = 60) -> DataFrame:
 
     live = f"type IN {LOAN_TYPES} AND bal_op > 0 AND ctgy_op IN {PERFORMING}"
     seen = project(
-        active_months(book).where(live),
+        active_months(book, period).where(live),
         "type",
         source=state_of("ctgy_op"),
         target=f"""
@@ -135,10 +136,10 @@ def impairment_term_structure(book: DataFrame, horizons: int = 60) -> DataFrame:
                 ELSE {state_of("ctgy_cl")}
             END""",
     )
+    # A row without a move keeps a loan type in the result even if the book has none of it.
     types = project(book.sparkSession.range(1), type=f"explode(array{LOAN_TYPES})")
-    counts = summarize(
-        seen.unionByName(types, allowMissingColumns=True), ["type", "source", "target"], n="count(*)"
-    )
+    seen = seen.unionByName(types, allowMissingColumns=True)
+    counts = summarize(seen, ["type", "source", "target"], n="count(*)")
     share = ratio(count_of("move.source = i AND move.target = j"), count_of("move.source = i"))
     chains = derive(
         summarize(counts, ["type"], moves="collect_list(struct(source, target, n))"),

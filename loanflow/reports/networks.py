@@ -2,15 +2,14 @@
 
 from pyspark.sql import DataFrame
 
-from loanflow.functions.months import SNAPSHOT_MONTH
-from loanflow.operators.calendar import with_period
+from loanflow.operators.calendar import Period, rows_within
 from loanflow.operators.frames import derive, join_on, project, summarize
 from loanflow.operators.graphs import ancestors, chain_ends, components
 from loanflow.reports.disclosures import ROLL_FORWARD_KEY, roll_forward
 from loanflow.sources.workspace import checkpoint, lookup_side
 
 
-def consolidate(book: DataFrame, units: DataFrame) -> DataFrame:
+def consolidate(book: DataFrame, period: Period, units: DataFrame) -> DataFrame:
     """Each unit's roll-forward including all units below it, without eliminations.
 
     Loans of a null or unlisted unit appear once, under a null unit. The ledger is summed per unit
@@ -18,7 +17,7 @@ def consolidate(book: DataFrame, units: DataFrame) -> DataFrame:
     """
     covering = ancestors(project(units, node="unit", parent="parent_unit"))
     covering = lookup_side(project(covering, "ancestor", unit="node"))
-    shares = join_on(roll_forward(book, ["unit"]), covering, ["unit"], "left")
+    shares = join_on(roll_forward(book, period, ["unit"]), covering, ["unit"], "left")
     return summarize(
         derive(shares, unit="ancestor"),
         ["unit", *ROLL_FORWARD_KEY],
@@ -44,25 +43,15 @@ def refinancing_chains(accounts: DataFrame) -> DataFrame:
     )
 
 
-def connected_borrowers(book: DataFrame, accounts: DataFrame) -> DataFrame:
+def connected_borrowers(book: DataFrame, period: Period, accounts: DataFrame) -> DataFrame:
     """Each loan's group of parties linked by guarantees, named by its smallest party id.
 
     A loan `needs_review` if it is performing in the latest month while another loan of its group
     is in stage 3.
     """
     groups = components(project(accounts, a="borrower_id", b="guarantor_id"))
-    latest = summarize(
-        book,
-        ["cust"],
-        reported_in=f"max({SNAPSHOT_MONTH})",
-        impaired_in=f"max({SNAPSHOT_MONTH}) FILTER (WHERE stage = 3)",
-    )
-    standing = project(
-        with_period(latest, book),
-        "cust",
-        is_current="reported_in = period.last",
-        impaired="impaired_in = period.last",
-    )
+    latest = rows_within(book, Period(period.last, period.last))
+    standing = summarize(latest, ["cust"], in_stage_3="count_if(stage = 3) > 0")
     loans = project(accounts.where("borrower_id IS NOT NULL"), "cust", "borrower_id")
     loans = join_on(loans, project(groups, "root", borrower_id="node"), ["borrower_id"], "left")
     loans = checkpoint(
@@ -70,13 +59,13 @@ def connected_borrowers(book: DataFrame, accounts: DataFrame) -> DataFrame:
             join_on(loans, standing, ["cust"], "left"),
             *("cust", "borrower_id"),
             group_id="coalesce(root, borrower_id)",
-            is_current="is_current IS TRUE",
-            impaired="impaired IS TRUE",
+            performing="in_stage_3 IS FALSE",
+            impaired="in_stage_3 IS TRUE",
         )
     )
     totals = summarize(loans, ["group_id"], group_loans="count(*)", tainted="bool_or(impaired)")
     return project(
         join_on(loans, totals, ["group_id"], "inner"),
         *("cust", "borrower_id", "group_id", "group_loans", "impaired"),
-        needs_review="is_current AND NOT impaired AND tainted",
+        needs_review="performing AND tainted",
     )

@@ -4,17 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanflow.functions.amounts import or_zero, ratio, total
-from loanflow.operators.calendar import with_period
+from loanflow.functions.windows import next_months
+from loanflow.operators.calendar import Period, with_month
 from loanflow.operators.frames import derive, join_on, project, summarize
 from loanflow.operators.movements import FLOWS, with_movements
 from loanflow.operators.ordering import split_into_ranges, systematic_hits, top_rows
-from loanflow.operators.panel import (
-    active_months,
-    all_months,
-    over_account,
-    reported_months,
-    with_month,
-)
+from loanflow.operators.panel import active_months, all_months, reported_months
 from loanflow.operators.write_offs import with_monthly_write_offs
 from loanflow.schemas import ENTRY, FLOW
 
@@ -28,10 +23,10 @@ CAUSES = {
 }
 
 
-def cost_of_risk(book: DataFrame) -> DataFrame:
+def cost_of_risk(book: DataFrame, period: Period) -> DataFrame:
     """Each unit's monthly impairment charge, and twelve months of it over the mean exposure."""
     months = summarize(
-        all_months(book).where("NOT is_base"),
+        all_months(book, period).where("NOT is_base"),
         ["unit", "ccy", "month_id", "date"],
         charge=total("ecl_op - ecl_cl + wof_cl"),
         gca=total("gca_cl"),
@@ -43,16 +38,17 @@ def cost_of_risk(book: DataFrame) -> DataFrame:
         charge_12m=f"sum(charge) {trailing}",
         gca_12m=f"sum(gca) {trailing}",
     )
+    yearly_rate = ratio("12 * charge_12m", "gca_12m")
     return project(
         months,
         *("unit", "ccy", "date", "charge", "gca", "months", "charge_12m"),
-        cost_of_risk=f"if(months = 12 AND gca_12m > 0, {ratio('12 * charge_12m', 'gca_12m')}, NULL)",
+        cost_of_risk=f"if(months = 12 AND gca_12m > 0, {yearly_rate}, NULL)",
     )
 
 
-def top_ecl_movers(book: DataFrame, count: int = 10) -> DataFrame:
+def top_ecl_movers(book: DataFrame, period: Period, count: int = 10) -> DataFrame:
     """The largest allowance changes per month and currency, each with its main cause."""
-    moved = with_movements(active_months(book).where("ecl_cl <> ecl_op"))
+    moved = with_movements(active_months(book, period).where("ecl_cl <> ecl_op"))
     candidates = project(
         moved,
         "date",
@@ -74,23 +70,20 @@ def top_ecl_movers(book: DataFrame, count: int = 10) -> DataFrame:
     )
 
 
-def allowance_backtest(book: DataFrame, units: DataFrame) -> DataFrame:
+def allowance_backtest(book: DataFrame, period: Period, units: DataFrame) -> DataFrame:
     """The allowance held at each month end against the next twelve months' write-offs."""
-    ahead = over_account("RANGE BETWEEN 1 FOLLOWING AND 12 FOLLOWING")
-    months = derive(
-        reported_months(with_monthly_write_offs(book, units)), loss=f"sum(wof_month) {ahead}"
-    )
+    months = reported_months(with_monthly_write_offs(book, units))
+    months = derive(months, loss=f"sum(wof_month) {next_months(12)}")
     tested = summarize(
-        months.where("bal > 0"),
-        ["month_id", "date", "ccy", "ctgy_cl"],
+        months.where(f"bal > 0 AND month_id + 12 <= {period.last}"),
+        ["date", "ccy", "ctgy_cl"],
         accounts="count(*)",
         accounts_with_loss="count_if(loss > 0)",
         allowance=total("-ecl"),
         written_off=total("loss"),
     )
-    matured = with_period(tested, book).where("month_id + 12 <= period.last")
     used_share = f"if(allowance > 0, {ratio('written_off', 'allowance')}, NULL)"
-    return derive(matured, used_share=used_share).drop("month_id", "period")
+    return derive(tested, used_share=used_share)
 
 
 def borrower_concentration(book: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -131,9 +124,9 @@ def borrower_concentration(book: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
-def revolver_gross_versus_net(book: DataFrame) -> DataFrame:
+def revolver_gross_versus_net(book: DataFrame, period: Period) -> DataFrame:
     """Revolving loans' actual monthly drawing and repaying beside what netting lets be booked."""
-    months = with_movements(all_months(book).where("type = 'rvlv' AND NOT is_base"))
+    months = with_movements(all_months(book, period).where("type = 'rvlv' AND NOT is_base"))
     return summarize(
         derive(months, year="year(date)"),
         ["year", "unit", "ccy"],

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from loanflow.functions.amounts import total
+from loanflow.operators.calendar import Period
 from loanflow.operators.frames import derive, join_on, project, summarize
 from loanflow.operators.movements import with_movements
 from loanflow.operators.ordering import lower_medians, split_into_ranges, systematic_hits
@@ -37,14 +38,16 @@ def write_off_tie_out(book: DataFrame, units: DataFrame, approvals: DataFrame) -
     return derive(months, status=status)
 
 
-def remeasurement_outliers(book: DataFrame, spreads: int = 10, min_peers: int = 20) -> DataFrame:
+def remeasurement_outliers(
+    book: DataFrame, period: Period, spreads: int = 10, min_peers: int = 20
+) -> DataFrame:
     """Accounts whose remeasurement, per unit of opening balance, is far from that of their peers.
 
     Peers stayed in the same category in the same month. Distance is from their median rate, in
     multiples of the median absolute deviation (`spread`). Both medians are exact.
     """
     peers = ["date", "ctgy_cl"]
-    stayed = with_movements(active_months(book).where("ctgy_cl = ctgy_op AND bal_op > 0"))
+    stayed = with_movements(active_months(book, period).where("ctgy_cl = ctgy_op AND bal_op > 0"))
     # Every remeasurement fits the narrower type, which leaves the quotient more decimal places.
     rate = f"CAST(CAST(ecl_m_rem AS decimal(21,4)) / bal_op AS {RATE})"
     rates = checkpoint(project(stayed, *peers, "ecl_m_rem", cust="account", rate=rate))

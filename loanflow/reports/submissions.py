@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 
 from loanflow.functions.amounts import ratio, total
 from loanflow.functions.months import VALID_MONTH, first_day, on_time
-from loanflow.operators.calendar import repeat_until_next, with_period
+from loanflow.operators.calendar import Period, repeat_until_next, with_month
 from loanflow.operators.frames import derive, join_on, project, summarize
-from loanflow.operators.panel import reported_months, with_month
+from loanflow.operators.panel import reported_months
 from loanflow.operators.validation import accept
 from loanflow.schemas import ACCOUNT
 
@@ -36,7 +36,7 @@ def quality_profile(snapshots: DataFrame) -> DataFrame:
     return project(checks, "unit", "check_name", "total_rows", "failed_rows", failed_share=share)
 
 
-def submission_status(book: DataFrame) -> DataFrame:
+def submission_status(book: DataFrame, period: Period) -> DataFrame:
     """Whether each unit's monthly submission is 'missing', 'thin' or 'ok'.
 
     An account is expected if it had a balance the month before. Any that have vanished would be
@@ -50,7 +50,7 @@ def submission_status(book: DataFrame) -> DataFrame:
         leaving="count_if(bal <> 0 AND NOT month_after <=> month_id + 1)",
     )
     months = derive(
-        repeat_until_next(with_period(sent, book), ["unit"], "period.last"),
+        repeat_until_next(sent, ["unit"], period.last),
         **{count: f"if(month_id = as_of, {count}, 0)" for count in ("accounts", "live", "leaving")},
     )
     by_unit = "OVER (PARTITION BY unit ORDER BY month_id)"

@@ -141,7 +141,7 @@ def _matches(text: str, pattern: str) -> str:
 
 
 def _without_bom(text: str) -> str:
-    return rf"if(startswith({text}, '﻿'), substr({text}, 2), {text})"
+    return rf"if(startswith({text}, '\ufeff'), substr({text}, 2), {text})"
 
 
 def _without_cr(text: str) -> str:
@@ -153,8 +153,11 @@ def _typed(at: int, kind: str) -> str:
     field = f"get(fields, {at})"
     if kind == "string":
         return f"nullif({field}, '{NULL_TOKEN}')"
-    fits = _matches(field, AMOUNT if kind == MONEY else INTEGER)
-    return f"if({fits}, try_cast({field} AS {kind}), NULL)"
+    value = f"try_cast({field} AS {kind})"
+    if kind != MONEY:
+        return f"if({_matches(field, INTEGER)}, {value}, NULL)"
+    # An exact cast would write out every digit of an amount like 1e-999999999 before rounding it.
+    return f"if({_matches(field, AMOUNT)}, if(abs(double({field})) < 1e-3, 0, {value}), NULL)"
 
 
 _COLUMNS = tuple(enumerate(SNAPSHOT.items()))

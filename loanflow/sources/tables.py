@@ -43,7 +43,7 @@ def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -
 
 
 def store(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write a Parquet table and return it as stored, so that later steps do not compute it again."""
+    """Write a Parquet table and return it as stored, so later steps do not compute it again."""
     write_table(frame, path, partition_by)
     return read_table(frame.sparkSession, path, dict(frame.dtypes))
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from loanflow.functions.amounts import total
+from loanflow.operators.calendar import with_month
 from loanflow.operators.frames import derive, join_on, project, summarize
-from loanflow.operators.panel import with_month
 from loanflow.operators.validation import IDENTIFIED
 from loanflow.schemas import MONEY_TOTAL, SNAPSHOT, Layout
 from loanflow.session import unless_configured

@@ -88,7 +88,7 @@ def _lines(rng, raw):
     quoted_header = ",".join(f'"{name}"' for name in SNAPSHOT)
     first_lines = {
         "plain.csv": HEADER,
-        "_marked 100% + é.csv": f"﻿{HEADER}\r",
+        "_marked 100% + é.csv": f"\ufeff{HEADER}\r",
         "../a=b/quoted.csv": quoted_header,
         "": HEADER,
         "swapped.csv": HEADER.replace("gca,bal", "bal,gca"),
@@ -101,7 +101,7 @@ def _lines(rng, raw):
         at = rng.randrange(len(fields))
         fields[at] = rng.choice((fields[at], f'"{fields[at]}"', rng.choice(odd_fields)))
         line = ",".join(fields)
-        line = _mostly(rng, line, "", "\r", HEADER, f"{line},", f"﻿{line}\r", line[:20], "END,9")
+        line = _mostly(rng, line, "", "\r", HEADER, f"{line},", f"\ufeff{line}\r", line[:20], "END")
         rng.choice(list(files.values())).append(line)
     return [
         (name, 3 * number - 7, line)
@@ -138,7 +138,7 @@ def _archive(rng):
                 "cust": rng.choice(("1_1", "1_2", "2_NA", "10_1", "3_1", "4_1", "5_1")),
                 "ctgy": _mostly(rng, rng.choice((1, 2)), None, 3),
                 "bal_type": _mostly(rng, rng.choice(("gca", "ecl")), "GCA"),
-                "m_type": rng.choice(("op", "cl", "m.oth", "tfr.1.2", "tfr.1.2", "tfr.2.1", "tfrx")),
+                "m_type": rng.choice(("op", "cl", "m.oth", "tfr.1.2", "tfr.1.2", "tfr.2.1", "tfr")),
                 "tran_ccy": _mostly(rng, rng.choice((5, -5)), None, 0, 0.0001),
             }
         )

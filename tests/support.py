@@ -1,17 +1,22 @@
 """Build small tables, and compare Spark's results with DuckDB's."""
 
 from collections import Counter
+from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 
 from loanflow.queries.catalog import statement
-from loanflow.schemas import SNAPSHOT, SOURCE_TABLES
+from loanflow.schemas import SNAPSHOT, SOURCE_TABLES, ddl
+from loanflow.sources.incremental import PartedTable
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -51,7 +56,7 @@ def arrow_table(layout, rows):
 def frame(spark, layout, rows):
     """A DataFrame with a layout, or with that of the named source table."""
     layout = SOURCE_TABLES[layout] if isinstance(layout, str) else layout
-    return spark.createDataFrame(arrow_table(layout, rows))
+    return spark.createDataFrame(arrow_table(layout, rows), ddl(layout))
 
 
 def snapshots(spark, rows):
@@ -103,3 +108,30 @@ def assert_same_table(actual, expected):
 def assert_as_stated(result, query, book_dir):
     """The result is what the query's SQL statement gives for the book."""
     assert_same_table(result.toArrow(), run_sql(book_dir, statement(query)))
+
+
+class Stopped(Exception):
+    """A stop that a test causes on purpose."""
+
+
+@contextmanager
+def stopping_at(table):
+    """Stop the job halfway through its next write to a table: rows are there, the marker is not."""
+    write = PartedTable.write
+
+    def half_write(self, number, rows):
+        write(self, number, rows)
+        folder = f"{self.path}/{self.label}={number}"
+        if f"/{table}" in folder:
+            Path(folder, "_SUCCESS").unlink()
+            raise Stopped
+
+    with patch.object(PartedTable, "write", half_write):
+        with pytest.raises((Stopped, StreamingQueryException)) as stop:
+            yield
+    assert stop.type is Stopped or "Stopped" in str(stop.value)
+
+
+def files_under(folder):
+    """Every file with its time of last change, to show that a folder was left alone."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
