@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from loanflow.operators.calendar import Period
 from loanflow.operators.frames import derive, join_on, project, summarize
 from loanflow.operators.movements import MOVEMENTS, with_movements
-from loanflow.operators.ordering import number_rows
+from loanflow.operators.ordering import fix_order, number_rows
 from loanflow.operators.panel import BALANCES, active_months
 from loanflow.sources.tables import store
 from loanflow.sources.workspace import lookup_side
@@ -28,7 +28,7 @@ def rank_anomalies(book: DataFrame, period: Period, output_dir: str) -> DataFram
     """Score and `rank` every account-month with a movement. Writes `cases` and `model`."""
     cases = store(movement_patterns(book, period), f"{output_dir}/cases")
     model = store(learn_patterns(cases), f"{output_dir}/model")
-    return number_rows(score(cases, model), [F.desc("score"), "cust", "date"], "rank")
+    return number_rows(fix_order(score(cases, model), [F.desc("score"), "cust", "date"]), "rank")
 
 
 def movement_patterns(book: DataFrame, period: Period) -> DataFrame:

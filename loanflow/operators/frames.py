@@ -22,16 +22,18 @@ def summarize(frame: DataFrame, keys: Sequence[str], /, **aggregates: str) -> Da
     return frame.groupBy(*keys).agg(*columns)
 
 
-def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def join_on(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, also: str = "true"
+) -> DataFrame:
     """Join on equally named keys, where null matches null, and keep one copy of each key.
 
     A null unit or currency is a group of its own throughout the library. Null-safe keys also give
     each side a shuffle of its own, even where `right` was just aggregated on them, and only then
-    can adaptive execution split a hot key of `left` across tasks.
+    can adaptive execution split a hot key of `left` across tasks. `also` is a further condition.
     """
     twins = {key: f"{key}_right" for key in keys}
-    condition = F.expr(" AND ".join(f"{key} <=> {twin}" for key, twin in twins.items()))
-    joined = left.join(right.withColumnsRenamed(twins), condition, how)
+    equal = " AND ".join(f"{key} <=> {twin}" for key, twin in twins.items())
+    joined = left.join(right.withColumnsRenamed(twins), F.expr(f"{equal} AND ({also})"), how)
     if how == "full":
         joined = derive(joined, **{key: f"coalesce({key}, {twin})" for key, twin in twins.items()})
     return joined.drop(*twins.values())

@@ -30,7 +30,7 @@ class Measure(NamedTuple):
         return self.name.replace("_", ".")
 
 
-MEASURES = tuple(
+MEASURES = sorted(
     Measure(balance, name)
     for balance, kinds in KINDS.items()
     for name in ("op", "cl", *(f"m_{kind}" for kind in kinds))
@@ -43,7 +43,7 @@ def derive_ledger(book: DataFrame, period: Period, carry: Sequence[str] = ()) ->
 
 
 def ledger_entries(movements: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """One entry per balance or movement that is neither null nor zero.
+    """One entry per balance or movement that is neither null nor zero, in the order of `MEASURES`.
 
     The opening and the outgoing transfer leg are booked to the opening category, flows to the
     category their timing names, and all else to the closing one. Both legs of a transfer are

@@ -1,12 +1,13 @@
 """Exact order statistics over groups that are too large for one task."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanflow.operators.frames import derive, join_on, project, summarize
-from loanflow.sources.workspace import checkpoint, lookup_side
+from loanflow.sources.workspace import checkpoint, lookup_side, stage
 
 Order = Sequence[str | Column]
 
@@ -25,31 +26,29 @@ def top_rows(frame: DataFrame, group: Sequence[str], order: Order, count: int) -
     return frame.withColumn("place", place).where(f"place <= {count}")
 
 
-def number_rows(frame: DataFrame, order: Order, name: str) -> DataFrame:
-    """Sort all rows by a total order and number them from 1, keeping them sorted.
+def fix_order(frame: DataFrame, order: Order) -> DataFrame:
+    """Sort by a total order, into partitions that stay the same however often they are read."""
+    return checkpoint(frame.orderBy(*order))
 
-    Each range partition numbers its own rows and adds the size of the partitions before it. Only
-    those sizes, one number per partition, leave the executors.
+
+def number_rows(ordered: DataFrame, name: str) -> DataFrame:
+    """Number from 1 the rows of `fix_order`, or rows derived from them without a shuffle.
+
+    Each partition numbers its own rows and adds the size of the partitions before it. Only those
+    sizes, one number per partition, leave the executors.
     """
-    ranged = checkpoint(
-        derive(
-            frame.orderBy(*order),
-            range_no="spark_partition_id()",
-            position=f"monotonically_increasing_id() & {POSITION_MASK}",
-        )
-    )
-    sizes = dict(summarize(ranged, ["range_no"], size="count(*)").collect())
-    starts = [1]
-    for range_no in range(max(sizes, default=0)):
-        starts.append(starts[-1] + sizes.get(range_no, 0))
-    start = f"array({', '.join(f'{first}L' for first in starts)})[range_no]"
-    return project(ranged, f"{start} + position AS {name}", *frame.columns)
+    parts = project(ordered, part="spark_partition_id()")
+    sizes = dict(summarize(parts, ["part"], size="count(*)").collect())
+    starts = accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0))), initial=1)
+    start = f"array({', '.join(f'{first}L' for first in starts)})[spark_partition_id()]"
+    position = f"(monotonically_increasing_id() & {POSITION_MASK})"
+    return project(ordered, f"{start} + {position} AS {name}", "*")
 
 
 def split_into_ranges(frame: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
     """Cut the ordered rows into evenly sized ranges (`range_no`); a large group spans many."""
     ranged = frame.repartitionByRange(*group, *order)
-    return checkpoint(derive(ranged, range_no="spark_partition_id()"))
+    return stage(derive(ranged, range_no="spark_partition_id()"))
 
 
 def systematic_hits(

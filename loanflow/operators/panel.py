@@ -20,6 +20,12 @@ from loanflow.schemas import FLOW, SNAPSHOT_AMOUNTS
 
 BALANCES = ("gca", "bal", "ecl")
 
+# The columns of an account-month that determine its ledger entries.
+POSITION = (
+    *("account", "month_id", "date", "is_base", "type", "pryr", "prlt", "bal_pr", "wof_to_date"),
+    *("gca_op", "bal_op", "ecl_op", "ctgy_op", "gca_cl", "bal_cl", "ecl_cl", "wof_cl", "ctgy_cl"),
+)
+
 
 def reported_months(book: DataFrame, *, look_ahead: bool = True) -> DataFrame:
     """The book's rows with zero-filled amounts, their category and their account's history.

@@ -15,7 +15,7 @@ from loanflow.functions.windows import IN_ORDER, SAME_MONTH
 from loanflow.operators.calendar import Period, period_of
 from loanflow.operators.frames import derive, join_on, project, summarize
 from loanflow.schemas import ACCOUNT, SNAPSHOT, SNAPSHOT_KEY, SNAPSHOT_VALUES, conform
-from loanflow.sources.workspace import checkpoint
+from loanflow.sources.workspace import checkpoint, lookup_side
 
 IDENTIFIED = f"(cust IS NOT NULL AND {VALID_MONTH})"
 
@@ -27,9 +27,13 @@ MAX_LISTED_LOANS = 1_000
 
 
 def screen(snapshots: DataFrame) -> DataFrame:
-    """One row per reported account-month, with a `verdict` of 'accepted' or 'conflict'."""
+    """One row per reported account-month, with a `verdict` of 'accepted' or 'conflict'.
+
+    `unit_missing` tells whether any of its raw rows came without a unit.
+    """
     version = f"struct({', '.join(SNAPSHOT_VALUES)})"
-    rows = project(_identified(snapshots), *SNAPSHOT_KEY, version=version)
+    rows = _identified(snapshots)
+    rows = project(rows, *SNAPSHOT_KEY, version=version, unit_missing="unit IS NULL")
     if crowded := _crowded_loans(rows):
         condensed = checkpoint(_extreme_versions(rows.where(crowded)))
         placed = _fill_units_by_join(rows.where(f"NOT {crowded}").unionByName(condensed))
@@ -39,10 +43,12 @@ def screen(snapshots: DataFrame) -> DataFrame:
         placed,
         is_repeat=f"lag({SNAPSHOT_MONTH}) {IN_ORDER} <=> {SNAPSHOT_MONTH}",
         agreed=f"min(version) {SAME_MONTH} = max(version) {SAME_MONTH}",
+        unit_missing=f"bool_or(unit_missing) {SAME_MONTH}",
     )
     return project(
         judged.where("NOT is_repeat"),
         *(name if name in SNAPSHOT_KEY else f"version.{name}" for name in SNAPSHOT),
+        "unit_missing",
         verdict="if(agreed, 'accepted', 'conflict')",
     )
 
@@ -72,16 +78,14 @@ def accepted_period(snapshots: DataFrame) -> Period:
 
 def rejected_rows(snapshots: DataFrame, screened: DataFrame) -> DataFrame:
     """Each distinct raw row kept out of the book, as received, with `reason` and `copies`."""
-    unidentified = derive(
-        project(snapshots.where(f"{IDENTIFIED} IS NOT TRUE"), *SNAPSHOT),
-        reason="if(cust IS NULL, 'no_account', 'bad_month')",
-    )
-    placed = _fill_units_by_join(derive(_identified(snapshots), sent_unit="unit"))
-    contested = project(screened.where("verdict = 'conflict'"), *SNAPSHOT_KEY)
-    conflicting = derive(
-        join_on(placed, contested, SNAPSHOT_KEY, "semi"), unit="sent_unit", reason="'conflict'"
+    contested = project(
+        screened.where("verdict = 'conflict'"),
+        *("cust", "year", "mth", "verdict"),
+        unit="explode(array_distinct(array(unit, if(unit_missing, NULL, unit))))",
     )
-    rejected = unidentified.unionByName(conflicting.drop("sent_unit"))
+    rows = join_on(project(snapshots, *SNAPSHOT), lookup_side(contested), SNAPSHOT_KEY, "left")
+    reason = f"if(cust IS NULL, 'no_account', if({VALID_MONTH}, verdict, 'bad_month'))"
+    rejected = derive(rows, reason=reason).where("reason IS NOT NULL")
     return summarize(rejected, [*SNAPSHOT, "reason"], copies="count(*)")
 
 
@@ -100,8 +104,9 @@ def _crowded_loans(rows: DataFrame) -> str | None:
 
 def _extreme_versions(rows: DataFrame) -> DataFrame:
     """Only the lowest and highest version of each account-month, which decide its verdict."""
-    ends = summarize(rows, SNAPSHOT_KEY, ends="array(min(version), max(version))")
-    return project(ends, *SNAPSHOT_KEY, version="explode(ends)")
+    key = [*SNAPSHOT_KEY, "unit_missing"]
+    ends = summarize(rows, key, ends="array(min(version), max(version))")
+    return project(ends, *key, version="explode(ends)")
 
 
 def _fill_units_by_window(rows: DataFrame) -> DataFrame:

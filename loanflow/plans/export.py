@@ -1,22 +1,28 @@
 """The ledger as numbered CSV lines in account order, for people who read it line by line."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from loanflow.operators.ordering import number_rows
+from loanflow.operators.calendar import Period
+from loanflow.operators.frames import project
+from loanflow.operators.ledger import ledger_entries
+from loanflow.operators.movements import with_movements
+from loanflow.operators.ordering import fix_order, number_rows
+from loanflow.operators.panel import POSITION, active_months
 from loanflow.schemas import LEDGER
 from loanflow.sources.tables import read_csv, write_csv
 
-# Within a balance, entries are alphabetical by measure, which tells the transfer legs apart.
-MEASURE = "if(startswith(m_type, 'tfr.'), if(ctgy = ctgy_cl, 'm.tfr.i', 'm.tfr.o'), m_type)"
-
 # Spark pads the number in a file's name to five digits, so only this many names sort rightly.
 MAX_FILES = 100_000
 
 
-def export_sorted(ledger: DataFrame, output_dir: str) -> DataFrame:
-    """Write `sorted_ledger`, whose files in name order hold the entries in `row_no` order."""
-    numbered = number_rows(ledger, ["cust", "date", "bal_type", F.expr(MEASURE)], "row_no")
+def export_sorted(book: DataFrame, period: Period, output_dir: str) -> DataFrame:
+    """Write `sorted_ledger`, whose files in name order hold the entries in `row_no` order.
+
+    The order is by account label as text, month, balance and measure. Only the account-months are
+    sorted, since each of them yields its entries in order.
+    """
+    months = fix_order(project(active_months(book, period), *POSITION), ["account", "month_id"])
+    numbered = number_rows(ledger_entries(with_movements(months)), "row_no")
     path = f"{output_dir}/sorted_ledger"
     write_csv(numbered.coalesce(MAX_FILES), path)
-    return read_csv(ledger.sparkSession, path, {"row_no": "bigint", **LEDGER})
+    return read_csv(book.sparkSession, path, {"row_no": "bigint", **LEDGER})

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from loanflow.operators.calendar import Period, period_of
-from loanflow.operators.ledger import derive_ledger
 from loanflow.operators.replication import replicate
 from loanflow.plans import financial_years, intake, ledger_run
 from loanflow.plans.export import export_sorted
@@ -108,7 +107,7 @@ def sorted_ledger_export(spark: SparkSession, book_dir: str, output_dir: str = "
     """The ledger in account order with a running row number, as read back from its CSV."""
     output_dir = output_dir or run_folder(spark, "export")
     book, period = book_and_period(spark, book_dir)
-    return export_sorted(derive_ledger(book, period), output_dir)
+    return export_sorted(book, period, output_dir)
 
 
 def _restore_files(spark: SparkSession, book_dir: str) -> str:

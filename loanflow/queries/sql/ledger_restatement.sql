@@ -1,7 +1,10 @@
 WITH corrected AS {corrected_snapshots},
 old_ledger AS {movement_ledger},
 new_ledger AS (
-    WITH loan_snapshots AS (SELECT * EXCLUDE (correction_id), NULL AS loaded_at FROM corrected)
+    -- Corrected rows are final, so a null unit is spelled out to keep it from being filled.
+    WITH loan_snapshots AS (
+        SELECT * REPLACE (coalesce(unit::VARCHAR, 'NA') AS unit), NULL AS loaded_at FROM corrected
+    )
     SELECT * FROM {movement_ledger}
 )
 SELECT

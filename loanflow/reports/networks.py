@@ -6,7 +6,7 @@ from loanflow.operators.calendar import Period, rows_within
 from loanflow.operators.frames import derive, join_on, project, summarize
 from loanflow.operators.graphs import ancestors, chain_ends, components
 from loanflow.reports.disclosures import ROLL_FORWARD_KEY, roll_forward
-from loanflow.sources.workspace import checkpoint, lookup_side
+from loanflow.sources.workspace import lookup_side, stage
 
 
 def consolidate(book: DataFrame, period: Period, units: DataFrame) -> DataFrame:
@@ -54,7 +54,7 @@ def connected_borrowers(book: DataFrame, period: Period, accounts: DataFrame) ->
     standing = summarize(latest, ["cust"], in_stage_3="count_if(stage = 3) > 0")
     loans = project(accounts.where("borrower_id IS NOT NULL"), "cust", "borrower_id")
     loans = join_on(loans, project(groups, "root", borrower_id="node"), ["borrower_id"], "left")
-    loans = checkpoint(
+    loans = stage(
         project(
             join_on(loans, standing, ["cust"], "left"),
             *("cust", "borrower_id"),

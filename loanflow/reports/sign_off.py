@@ -10,7 +10,7 @@ from loanflow.operators.ordering import lower_medians, split_into_ranges, system
 from loanflow.operators.panel import active_months
 from loanflow.operators.write_offs import with_monthly_write_offs
 from loanflow.schemas import ACCOUNT, FLOW, MONEY_TOTAL
-from loanflow.sources.workspace import checkpoint, lookup_side
+from loanflow.sources.workspace import lookup_side, stage
 
 RATE = "decimal(30,6)"
 
@@ -50,7 +50,7 @@ def remeasurement_outliers(
     stayed = with_movements(active_months(book, period).where("ctgy_cl = ctgy_op AND bal_op > 0"))
     # Every remeasurement fits the narrower type, which leaves the quotient more decimal places.
     rate = f"CAST(CAST(ecl_m_rem AS decimal(21,4)) / bal_op AS {RATE})"
-    rates = checkpoint(project(stayed, *peers, "ecl_m_rem", cust="account", rate=rate))
+    rates = stage(project(stayed, *peers, "ecl_m_rem", cust="account", rate=rate))
     rates = rates.where("rate IS NOT NULL")
 
     centres = lower_medians(rates, peers, "rate").where(f"size >= {min_peers}")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
 from loanflow.functions.amounts import total
-from loanflow.operators.frames import derive, join_on, project, summarize
+from loanflow.operators.frames import derive, join_on, project, split_generated_code, summarize
 from loanflow.schemas import MONEY, MONEY_TOTAL, SNAPSHOT, Layout
 from loanflow.sources.tables import NULL_TOKEN
 
@@ -78,7 +78,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         if kind != "string"
     )
     lines = derive(
-        lines,
+        split_generated_code(lines),
         reason=f"""
             CASE
                 WHEN NOT header_ok THEN 'bad_header'

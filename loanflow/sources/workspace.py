@@ -7,6 +7,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanflow.sources.tables import store
+
 SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_ROWS = 500_000
 
@@ -29,8 +31,13 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_folder(spark)}/loanflow/{job}-{uuid.uuid4().hex}"
 
 
+def stage(frame: DataFrame) -> DataFrame:
+    """Compute a large frame once and keep it in the shared folder as a compact Parquet table."""
+    return store(frame, run_folder(frame.sparkSession, "stage"))
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
-    """Compute the frame once and keep its rows in the shared folder."""
+    """Compute the frame once and keep it in the shared folder, partition for partition."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
 

@@ -42,8 +42,9 @@ class WriteOffMatch(StreamJob):
         fresh = self.events.append_unseen(batch_id, batch, self.matches.key)
         reported = _match(fresh, earlier.unionByName(fresh), "left")
         approved_late = _match(earlier, fresh, "inner")
-        added = derive(reported.unionByName(approved_late), deleted="false")
-        withdrawn = derive(project(approved_late, *REPORT).distinct(), deleted="true")
+        added = derive(reported.unionByName(approved_late), deleted="false", replaces="false")
+        now_matched = project(approved_late, *REPORT).distinct()
+        withdrawn = derive(now_matched, deleted="true", replaces="true")
         self.matches.merge(batch_id, added.unionByName(withdrawn, allowMissingColumns=True))
 
     def result(self) -> DataFrame:
