@@ -36,7 +36,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
     try:
         arguments.run(arguments)
-    except (LayoutError, OutOfOrderClose, OverflowError) as error:
+    except (FileExistsError, LayoutError, OutOfOrderClose, OverflowError) as error:
         raise SystemExit(f"loanflow: {error}") from error
 
 
@@ -56,7 +56,7 @@ def _ledger_from_csv(args: Namespace) -> None:
 def _validate(args: Namespace) -> None:
     """split raw snapshots into the book and a quarantine, for close, backfill and restate"""
     snapshots = build_session().read.parquet(args.snapshots)
-    accepted, rejected = intake.validate_snapshots(snapshots, args.output_dir)
+    accepted, rejected = intake.validate_snapshots(snapshots, args.output_dir, by_month=True)
     print(f"{accepted.count()} snapshots accepted, {rejected.count()} rejected")
 
 

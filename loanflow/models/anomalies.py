@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanflow.operators.calendar import Period
-from loanflow.operators.frames import derive, join_on, project, summarize
+from loanflow.operators.frames import derive, derive_once, join_on, project, summarize
 from loanflow.operators.movements import MOVEMENTS, with_movements
 from loanflow.operators.ordering import fix_order, number_rows
 from loanflow.operators.panel import BALANCES, active_months
@@ -34,13 +34,11 @@ def rank_anomalies(book: DataFrame, period: Period, output_dir: str) -> DataFram
 def movement_patterns(book: DataFrame, period: Period) -> DataFrame:
     """Past the base month, each moving account-month's `pattern` and log relative `sizes`."""
     positions = [f"{balance}_{side}" for balance in BALANCES for side in ("op", "cl")]
-    months = project(
-        with_movements(active_months(book, period).where("NOT is_base")),
-        "date",
-        cust="account",
-        exposure=f"double(greatest({', '.join(f'abs({name})' for name in positions)}, 0.01))",
-        # A generator is evaluated once; a plain column would be inlined into the filter below.
-        amounts=f"explode(array(CAST(array({', '.join(MOVEMENTS)}) AS array<double>)))",
+    exposure = f"double(greatest({', '.join(f'abs({name})' for name in positions)}, 0.01))"
+    months = with_movements(active_months(book, period).where("NOT is_base"))
+    months = derive_once(
+        derive(months, cust="account", exposure=exposure),
+        amounts=f"CAST(array({', '.join(MOVEMENTS)}) AS array<double>)",
     )
     return project(
         months.where("exists(amounts, x -> x <> 0)"),

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from loanflow.functions.amounts import clamp, ratio
 from loanflow.functions.codes import SECTORS, known_sector
 from loanflow.operators.frames import derive, join_on, project, summarize
+from loanflow.sources.folders import claim
 from loanflow.sources.tables import store
 
 SQUARED_ERROR = "pow({} - label, 2)"
@@ -80,7 +81,7 @@ def train_and_test(
         scored = derive(test.where("false"), prediction="0D")
     else:
         assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-        model_dir = f"{output_dir}/model"
+        model_dir = claim(cases.sparkSession, f"{output_dir}/model")
         Pipeline(stages=[assembler, estimator]).fit(training).write().overwrite().save(model_dir)
         scored = PipelineModel.load(model_dir).transform(test)
         if "chances" in scored.columns:

@@ -39,10 +39,21 @@ def join_on(
     return joined.drop(*twins.values())
 
 
+def derive_once(frame: DataFrame, /, **formulas: str) -> DataFrame:
+    """Like `derive`, one formula after the other, but never copied into the filters that follow.
+
+    Spark pushes a filter down by substituting the formulas of its columns, which can multiply a
+    costly one. It cannot see through the explosion of a one-element array.
+    """
+    for name, formula in formulas.items():
+        frame = derive(frame, **{name: f"explode(array({formula}))"})
+    return frame
+
+
 def split_generated_code(frame: DataFrame) -> DataFrame:
     """The same rows, with whatever is derived from them next compiled as a method of its own.
 
     Spark fuses consecutive projections into one Java method, and the JVM only interprets methods
-    above 8,000 bytes, several times slower. Exploding a one-element array ends the method.
+    above 8,000 bytes, several times slower. An explosion ends the method.
     """
-    return derive(frame, once="explode(array(1))").drop("once")
+    return derive_once(frame, boundary="1").drop("boundary")

@@ -13,18 +13,22 @@ from loanflow.sources.workspace import checkpoint_and_measure
 def ancestors(parents: DataFrame) -> DataFrame:
     """Every (`node`, `ancestor`) pair of a table of (`node`, `parent`), each node with itself too.
 
-    A path ends at a parent that is no node. Each node of a loop is listed once.
+    A path ends at a parent that is no node, and each node of a loop is listed once. Every pass
+    adds to a node's ancestors those of its farthest one.
     """
     nodes = project(parents, ancestor="node")
-    steps = project(parents, "node", ancestor="explode(array_distinct(array(node, parent)))")
-    pairs, found = checkpoint_and_measure(steps.join(nodes, "ancestor", "semi"), "count(*)")
-    while True:
-        onward = project(pairs, "ancestor", via="node")
-        doubled = join_on(project(pairs, "node", via="ancestor"), onward, ["via"], "inner")
-        pairs, count = checkpoint_and_measure(doubled.drop("via").distinct(), "count(*)")
-        if count == found:
-            return pairs
-        found = count
+    steps = project(parents, "node", "posexplode(array_distinct(array(node, parent)))")
+    steps = steps.toDF("node", "hops", "ancestor").join(nodes, "ancestor", "semi")
+    pairs, farthest = checkpoint_and_measure(steps, "max(hops)")
+    reach = 1
+    while farthest == reach:
+        frontier = project(pairs.where(f"hops = {reach}"), "node", via="ancestor")
+        onward = project(pairs, "ancestor", via="node", hops=f"hops + {reach}")
+        longer = pairs.unionByName(join_on(frontier, onward, ["via"], "inner").drop("via"))
+        shortest = summarize(longer, ["node", "ancestor"], hops="min(hops)")
+        pairs, farthest = checkpoint_and_measure(shortest, "max(hops)")
+        reach *= 2
+    return project(pairs, "node", "ancestor")
 
 
 def chain_ends(parents: DataFrame) -> DataFrame:

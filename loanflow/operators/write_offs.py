@@ -25,3 +25,8 @@ def with_monthly_write_offs(book: DataFrame, units: DataFrame) -> DataFrame:
     already_booked = "if(is_ytd AND last_figure_year = year, last_figure, 0)"
     monthly = derive(rows, wof_month=or_zero(f"wof - {already_booked}", FLOW))
     return monthly.drop("last_figure", "last_figure_year")
+
+
+def on_monthly_basis(book: DataFrame, units: DataFrame) -> DataFrame:
+    """The book with every `wof` as a monthly amount, which is how the ledger reads it."""
+    return project(derive(with_monthly_write_offs(book, units), wof="wof_month"), *book.columns)

@@ -27,9 +27,13 @@ def load_files(spark: SparkSession, input_dir: str, output_dir: str) -> Intake:
     return Intake(servicer_files.loaded_lines(stored), servicer_files.rejected_lines(stored))
 
 
-def validate_snapshots(snapshots: DataFrame, output_dir: str) -> Intake:
-    """Write the book to `snapshots/verdict=accepted` and the rest to `rejected_snapshots`."""
-    screened = store(screen(snapshots), f"{output_dir}/snapshots", ["verdict"])
+def validate_snapshots(snapshots: DataFrame, output_dir: str, *, by_month: bool = False) -> Intake:
+    """Write the book to `snapshots/verdict=accepted` and the rest to `rejected_snapshots`.
+
+    `by_month` splits the book by year and month, for jobs that read only some of them.
+    """
+    levels = ["verdict", "year", "mth"] if by_month else ["verdict"]
+    screened = store(screen(snapshots), f"{output_dir}/snapshots", levels)
     rejected = store(rejected_rows(snapshots, screened), f"{output_dir}/rejected_snapshots")
     return Intake(accepted_rows(screened), rejected)
 

@@ -1,8 +1,8 @@
 """Close a book month by month, appending to the ledger from carried-forward account state.
 
-A run writes its entries to `ledger/run=<first month>` and then each account's state to
-`state/closed=<last month>`, both by month id. The state is what closes the months. If a run stops
-before it, readers ignore the entries, and the next run starts at the same month and replaces them.
+A run writes its entries to `ledger/run=<number>` and then each account's state to
+`state/closed=<month id>`. The state is what closes the months. If a run stops before it, readers
+ignore the entries, and the next run takes the same number and replaces them.
 
 Closed months are never reopened, so a missing loan type is filled from earlier months only.
 """
@@ -48,8 +48,7 @@ class MonthlyClose:
 
     def ledger(self) -> DataFrame:
         """The entries of all closed months."""
-        closed = self.last_closed()
-        return self.runs.read([] if closed is None else self.runs.finished(before=closed + 1))
+        return self.runs.read(range(len(self.states.finished())))
 
     def close_month(self, book: DataFrame, year: int, month: int) -> None:
         """Close one month from its accepted snapshots."""
@@ -66,19 +65,21 @@ class MonthlyClose:
             raise OutOfOrderClose(
                 f"close {month_name(months.first - 1)} before {month_name(months.first)}"
             )
+        still_open = months if closed is None else Period(closed + 1, months.last)
+        if still_open.first > still_open.last:
+            return
+        rows = project(rows_within(book, still_open), *SNAPSHOT)
         if closed is None:
-            self._run(rows_within(book, months), months, base=months.first)
-        elif closed < months.last:
-            still_open = Period(closed + 1, months.last)
+            self._run(rows, still_open, base=months.first)
+        else:
             history = _brought_forward(self.states.read([closed]), closed)
-            rows = project(rows_within(book, still_open), *SNAPSHOT)
             rows = rows.unionByName(history, allowMissingColumns=True)
             self._run(rows, still_open, base=closed - 1)
 
     def _run(self, rows: DataFrame, months: Period, base: int) -> None:
         panel = active_months(rows, Period(base, months.last), look_ahead=False)
         closing = panel.where(f"month_id >= {months.first}")
-        self.runs.write(months.first, ledger_entries(with_movements(closing)))
+        self.runs.write(len(self.states.finished()), ledger_entries(with_movements(closing)))
         state = derive(
             reported_months(rows, look_ahead=False).where("month_after IS NULL"),
             bal_pr=f"if(first_month = {base}, first_bal, 0)",

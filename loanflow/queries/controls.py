@@ -48,6 +48,12 @@ def reported_versus_final(spark: SparkSession, book_dir: str) -> DataFrame:
     return submissions.reported_versus_final(read_source(spark, book_dir, "loan_snapshots"))
 
 
+def reconciliation_gaps(spark: SparkSession, book_dir: str) -> DataFrame:
+    """The account-months that do not reconcile, each with its cause."""
+    book, period = book_and_period(spark, book_dir)
+    return sign_off.reconciliation_gaps(book, period)
+
+
 def write_off_tie_out(spark: SparkSession, book_dir: str) -> DataFrame:
     """Reported write-offs tied to the register of approvals, by account and month."""
     units = read_source(spark, book_dir, "reporting_units")

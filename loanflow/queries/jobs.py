@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanflow.operators.calendar import Period, period_of
+from loanflow.operators.calendar import NO_MONTHS, Period, period_of
+from loanflow.operators.ledger import derive_ledger
 from loanflow.operators.replication import replicate
+from loanflow.operators.write_offs import on_monthly_basis
 from loanflow.plans import financial_years, intake, ledger_run
 from loanflow.plans.export import export_sorted
 from loanflow.plans.monthly_close import MonthlyClose
@@ -22,6 +24,16 @@ def movement_ledger(spark: SparkSession, book_dir: str, output_dir: str = "") ->
     return ledger_run.run_ledger(spark, source_path(book_dir, "loan_snapshots"), output_dir).ledger
 
 
+def ledger_with_monthly_write_offs(
+    spark: SparkSession, book_dir: str, output_dir: str = ""
+) -> DataFrame:
+    """The ledger with year-to-date write-offs made monthly first, so none is booked twice."""
+    output_dir = output_dir or run_folder(spark, "ledger")
+    book, period = book_and_period(spark, book_dir)
+    book = on_monthly_basis(book, read_source(spark, book_dir, "reporting_units"))
+    return store(derive_ledger(book, period), f"{output_dir}/ledger", ["year", "month"])
+
+
 def ledger_run_from_csv(
     spark: SparkSession, book_dir: str, output_dir: str = "", copies: int = VOLUME_COPIES
 ) -> DataFrame:
@@ -43,6 +55,12 @@ def snapshot_csv_load(spark: SparkSession, book_dir: str, output_dir: str = "")
     return intake.load_files(spark, _restore_files(spark, book_dir), output_dir).accepted
 
 
+def rejected_csv_lines(spark: SparkSession, book_dir: str, output_dir: str = "") -> DataFrame:
+    """The lines of the servicers' files that were set aside, with their reasons, to send back."""
+    output_dir = output_dir or run_folder(spark, "file-load")
+    return intake.load_files(spark, _restore_files(spark, book_dir), output_dir).rejected
+
+
 def accepted_snapshots(spark: SparkSession, book_dir: str, output_dir: str = "") -> DataFrame:
     """The validated book: one snapshot per account and month."""
     output_dir = output_dir or run_folder(spark, "validation")
@@ -69,10 +87,9 @@ def monthly_close(spark: SparkSession, book_dir: str, output_dir: str = "") -> D
     output_dir = output_dir or run_folder(spark, "monthly-close")
     book = store(read_book(spark, book_dir), f"{output_dir}/book", ["year"])
     close = MonthlyClose(spark, output_dir)
-    first, last = period_of(book)
-    for months in (Period(first, last - 1), Period(max(first, last), last)):
-        if months.first <= months.last:
-            close.close_months(book, months)
+    if (period := period_of(book)) != NO_MONTHS:
+        close.close_months(book, Period(period.first, period.last - 1))
+        close.close_months(book, Period(period.last, period.last))
     return close.ledger()
 
 

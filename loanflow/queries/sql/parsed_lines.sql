@@ -6,7 +6,7 @@ WITH records AS (
 cut AS (
     SELECT
         *,
-        regexp_full_match(record || ',', '(("([^"]|"")*"|[^",]*),){14}') AS well_formed,
+        regexp_full_match(record || ',', '(("([^"]|"")*"|[^",]*),)+') AS well_formed,
         list_transform(
             regexp_extract_all(record || ',', '("(?:[^"]|"")*"|[^",]*),', 1),
             lambda field: if(field LIKE '"%', replace(field[2:-2], '""', '"'), field)
@@ -47,18 +47,35 @@ judged AS (
     SELECT
         *,
         arg_min(is_header, line_no) OVER (PARTITION BY file_name) AS header_ok,
-        len([x FOR x IN f[1:4] || f[7:7] || f[9:14] IF x NOT IN ('', 'NA')]) AS numbers_given,
-        list_count([cust, year, mth, unit, stage]) + list_count([gca, bal, ecl, wof, pryr, prlt])
-            AS numbers_read
+        [
+            CASE WHEN cust IS NULL AND f[1] NOT IN ('', 'NA') THEN 'bad_cust' END,
+            CASE WHEN year IS NULL AND f[2] NOT IN ('', 'NA') THEN 'bad_year' END,
+            CASE WHEN mth IS NULL AND f[3] NOT IN ('', 'NA') THEN 'bad_mth' END,
+            CASE WHEN unit IS NULL AND f[4] NOT IN ('', 'NA') THEN 'bad_unit' END,
+            CASE WHEN stage IS NULL AND f[7] NOT IN ('', 'NA') THEN 'bad_stage' END,
+            CASE WHEN gca IS NULL AND f[9] NOT IN ('', 'NA') THEN 'bad_gca' END,
+            CASE WHEN bal IS NULL AND f[10] NOT IN ('', 'NA') THEN 'bad_bal' END,
+            CASE WHEN ecl IS NULL AND f[11] NOT IN ('', 'NA') THEN 'bad_ecl' END,
+            CASE WHEN wof IS NULL AND f[12] NOT IN ('', 'NA') THEN 'bad_wof' END,
+            CASE WHEN pryr IS NULL AND f[13] NOT IN ('', 'NA') THEN 'bad_pryr' END,
+            CASE WHEN prlt IS NULL AND f[14] NOT IN ('', 'NA') THEN 'bad_prlt' END
+        ] AS misfits
     FROM typed
 )
 SELECT
     file_name, cust, year, mth, unit, ccy, type, stage, poci, gca, bal, ecl, wof, pryr, prlt,
     header_ok,
+    line_text,
+    CASE
+        WHEN NOT header_ok THEN 'bad_header'
+        WHEN record = '' OR is_header THEN NULL
+        WHEN NOT well_formed THEN 'bad_quoting'
+        WHEN len(f) <> 14 THEN 'field_count'
+        ELSE list_any_value(misfits)
+    END AS reason,
     CASE
-        WHEN NOT header_ok THEN 'rejected'
+        WHEN reason IS NOT NULL THEN 'rejected'
         WHEN record = '' OR is_header THEN 'skipped'
-        WHEN well_formed AND numbers_given = numbers_read THEN 'loaded'
-        ELSE 'rejected'
+        ELSE 'loaded'
     END AS outcome
 FROM judged

@@ -1,3 +1,3 @@
-SELECT * EXCLUDE (header_ok, outcome)
+SELECT * EXCLUDE (header_ok, line_text, reason, outcome)
 FROM {parsed_lines}
 WHERE outcome = 'loaded'

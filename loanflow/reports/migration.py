@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from loanflow.functions.amounts import ratio, total
-from loanflow.functions.codes import ACCOUNT_LABEL, IMPAIRED, OWN_CATEGORY, PERFORMING
+from loanflow.functions.codes import ACCOUNT_LABEL, IMPAIRED, LOAN_TYPES, OWN_CATEGORY, PERFORMING
 from loanflow.functions.months import first_day
 from loanflow.functions.windows import IN_ORDER, SO_FAR
 from loanflow.operators.calendar import Period, repeat_until_next, with_month
@@ -12,7 +12,6 @@ from loanflow.operators.movements import with_movements
 from loanflow.operators.panel import active_months, reported_months
 from loanflow.schemas import ACCOUNT, ENTRY_TOTAL
 
-LOAN_TYPES = ("term", "rvlv")
 PROBATION_MONTHS = 12
 
 

@@ -1,10 +1,11 @@
-"""Evidence for signing off a period: approvals, unusual remeasurements and an audit sample."""
+"""Evidence for signing off a period: gaps, approvals, unusual remeasurements, an audit sample."""
 
 from pyspark.sql import DataFrame
 
 from loanflow.functions.amounts import total
+from loanflow.functions.codes import LOAN_TYPES
 from loanflow.operators.calendar import Period
-from loanflow.operators.frames import derive, join_on, project, summarize
+from loanflow.operators.frames import derive, derive_once, join_on, project, summarize
 from loanflow.operators.movements import with_movements
 from loanflow.operators.ordering import lower_medians, split_into_ranges, systematic_hits
 from loanflow.operators.panel import active_months
@@ -15,6 +16,21 @@ from loanflow.sources.workspace import lookup_side, stage
 RATE = "decimal(30,6)"
 
 
+def reconciliation_gaps(book: DataFrame, period: Period) -> DataFrame:
+    """The account-months that do not reconcile, each with the `cause` to fix in its snapshots."""
+    months = derive_once(with_movements(active_months(book, period)), gap="struct(gca_ch, ecl_ch)")
+    return project(
+        months.where("gap.gca_ch <> 0 OR gap.ecl_ch <> 0"),
+        *("account", "date", "ccy", "gap.*"),
+        cause=f"""
+            CASE
+                WHEN (type IN {LOAN_TYPES}) IS NOT TRUE THEN 'unknown_type'
+                WHEN gap.gca_ch <> 0 THEN 'write_off_on_unchanged_balance'
+                ELSE 'movement_on_empty_account'
+            END""",
+    )
+
+
 def write_off_tie_out(book: DataFrame, units: DataFrame, approvals: DataFrame) -> DataFrame:
     """Each account-month's write-off beside the approvals given for it in that month."""
     written_off = with_monthly_write_offs(book, units).where("wof_month <> 0")

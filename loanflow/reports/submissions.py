@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from loanflow.functions.amounts import ratio, total
+from loanflow.functions.codes import LOAN_TYPES
 from loanflow.functions.months import VALID_MONTH, first_day, on_time
 from loanflow.operators.calendar import Period, repeat_until_next, with_month
 from loanflow.operators.frames import derive, join_on, project, summarize
@@ -15,7 +16,7 @@ QUALITY_CHECKS = {
     "no_account": "cust IS NULL",
     "bad_month": f"{VALID_MONTH} IS NOT TRUE",
     "bad_ccy": r"(ccy RLIKE r'\A[a-z]{3}\z') IS NOT TRUE",
-    "bad_type": "(type IN ('term', 'rvlv')) IS NOT TRUE",
+    "bad_type": f"(type IN {LOAN_TYPES}) IS NOT TRUE",
     "null_balance": "gca IS NULL OR bal IS NULL OR ecl IS NULL",
     "bad_stage": "stage NOT IN (1, 2, 3)",
     "bad_poci": "poci NOT IN ('Y', 'N')",

@@ -23,6 +23,20 @@ def create(spark: SparkSession, folder: str) -> None:
     system.mkdirs(location)
 
 
+def claim(spark: SparkSession, path: str) -> str:
+    """Return a path that may be overwritten: a free one, or one that was claimed before.
+
+    A hidden file beside the folder records the claim, so it outlasts a write that stops midway.
+    """
+    system, location = _locate(spark, path)
+    marker = _locate(spark, f"{location.getParent().toString()}/.{location.getName()}.loanflow")[1]
+    if not system.exists(marker):
+        if system.exists(location):
+            raise FileExistsError(f"{path} was not written by loanflow and will not be replaced")
+        system.createNewFile(marker)
+    return path
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a folder a new path that is not taken yet."""
     system, destination = _locate(spark, target)

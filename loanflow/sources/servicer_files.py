@@ -13,7 +13,14 @@ from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
 from loanflow.functions.amounts import total
-from loanflow.operators.frames import derive, join_on, project, split_generated_code, summarize
+from loanflow.operators.frames import (
+    derive,
+    derive_once,
+    join_on,
+    project,
+    split_generated_code,
+    summarize,
+)
 from loanflow.schemas import MONEY, MONEY_TOTAL, SNAPSHOT, Layout
 from loanflow.sources.tables import NULL_TOKEN
 
@@ -68,9 +75,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """
     lines = derive(lines, file=_FILE)
     lines = join_on(lines, _files(lines), ["file"], "left")
-    # A generator is evaluated once per line; a plain column would be inlined into each of its uses.
-    lines = derive(lines, record=f"explode(array({_without_cr(_without_bom('line_text'))}))")
-    lines = derive(lines, fields=f"explode(array({_FIELDS}))")
+    lines = derive_once(lines, record=_without_cr(_without_bom("line_text")), fields=_FIELDS)
     lines = derive(lines, **{name: _typed(at, kind) for at, (name, kind) in _COLUMNS})
     bad_values = " ".join(
         f"WHEN {name} IS NULL AND fields[{at}] NOT IN ('', '{NULL_TOKEN}') THEN 'bad_{name}'"

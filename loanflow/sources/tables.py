@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from loanflow.schemas import SOURCE_TABLES, Layout, conform, ddl
+from loanflow.sources.folders import claim
 
 NULL_TOKEN = "NA"
 CSV_OPTIONS = {
@@ -38,8 +39,8 @@ def read_table(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
 
 
 def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write a Parquet table in place of any earlier one."""
-    _replacing(frame).partitionBy(*partition_by).parquet(path)
+    """Write a Parquet table in place of the library's earlier one; any other folder is refused."""
+    _replacing(frame).partitionBy(*partition_by).parquet(claim(frame.sparkSession, path))
 
 
 def store(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -56,7 +57,8 @@ def read_csv(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
 
 def write_csv(frame: DataFrame, path: str) -> None:
     """Write one headed CSV file per partition, with NA for null, in place of any earlier ones."""
-    _replacing(frame).options(**CSV_OPTIONS, maxRecordsPerFile=0).csv(path)
+    writer = _replacing(frame).options(**CSV_OPTIONS, maxRecordsPerFile=0)
+    writer.csv(claim(frame.sparkSession, path))
 
 
 def _replacing(frame: DataFrame) -> DataFrameWriter:
