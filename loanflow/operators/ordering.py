@@ -45,23 +45,17 @@ def number_rows(ordered: DataFrame, name: str) -> DataFrame:
     return project(ordered, f"{start} + {position} AS {name}", "*")
 
 
-def split_into_ranges(frame: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
-    """Cut the ordered rows into evenly sized ranges (`range_no`); a large group spans many."""
-    ranged = frame.repartitionByRange(*group, *order)
-    return stage(derive(ranged, range_no="spark_partition_id()"))
-
-
 def systematic_hits(
-    ranged: DataFrame, group: Sequence[str], order: Order, weight: str, points: int
+    frame: DataFrame, group: Sequence[str], order: Sequence[str], weight: str, points: int
 ) -> DataFrame:
     """The rows in which a group's running `weight` reaches one of `points` evenly spaced marks.
 
-    The marks are the midpoints of equal parts of the group's total, so a single one is the
-    weighted median. Weights must be positive decimals. Adds `running`, the total up to and
-    including the row, its `position` in the group, and the number of `hits`.
+    The marks are the midpoints of equal parts of the group's total. Weights must be positive
+    decimals and `order` free of ties. Adds `running`, the total up to and including the row, and
+    the number of `hits`.
 
-    `ranged` comes from `split_into_ranges`. The totals of the ranges tell which of them hold a
-    mark, and only those are sorted.
+    The rows are cut into evenly sized ranges, so a large group spans many. The totals of the
+    ranges tell which of them hold a mark, and only those are sorted.
     """
 
     def marks_within(running: str, amount: str) -> str:
@@ -70,31 +64,26 @@ def systematic_hits(
 
         return f"CAST({reached(running)} - {reached(f'{running} - {amount}')} AS int)"
 
-    range_key = [*group, "range_no"]
+    ranged = stage(derive(frame.repartitionByRange(*group, *order), part="spark_partition_id()"))
+    range_key = [*group, "part"]
     by_group = f"PARTITION BY {', '.join(group)}"
     ranges = derive(
-        summarize(ranged, range_key, range_total=f"sum({weight})", range_rows="count(*)"),
+        summarize(ranged, range_key, range_total=f"sum({weight})"),
         group_total=f"sum(range_total) OVER ({by_group})",
-        range_end=f"sum(range_total) OVER ({by_group} ORDER BY range_no)",
-        rows_before=f"sum(range_rows) OVER ({by_group} ORDER BY range_no) - range_rows",
+        range_end=f"sum(range_total) OVER ({by_group} ORDER BY part)",
     )
     marked = project(
         ranges.where(f"{marks_within('range_end', 'range_total')} > 0"),
         *range_key,
         "group_total",
-        "rows_before",
         range_start="range_end - range_total",
     )
-    in_range = Window.partitionBy(*range_key).orderBy(*order)
-    so_far = in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = join_on(ranged, lookup_side(marked), range_key, "inner").withColumns(
-        {
-            "running": F.col("range_start") + F.sum(weight).over(so_far),
-            "position": F.col("rows_before") + F.row_number().over(in_range),
-        }
+    rows = derive(
+        join_on(ranged, lookup_side(marked), range_key, "inner"),
+        running=f"range_start + sum({weight}) OVER ({by_group}, part ORDER BY {', '.join(order)})",
     )
     hit = derive(rows, hits=marks_within("running", weight)).where("hits > 0")
-    return hit.drop("range_no", "group_total", "rows_before", "range_start")
+    return hit.drop("part", "group_total", "range_start")
 
 
 def lower_medians(frame: DataFrame, group: Sequence[str], value: str) -> DataFrame:

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame
 
 from loanflow.functions.months import SNAPSHOT_MONTH, VALID_MONTH
 from loanflow.functions.windows import IN_ORDER, SAME_MONTH
-from loanflow.operators.calendar import Period, period_of
+from loanflow.operators.calendar import Period, period_of, rows_within
 from loanflow.operators.frames import derive, join_on, project, summarize
 from loanflow.schemas import ACCOUNT, SNAPSHOT, SNAPSHOT_KEY, SNAPSHOT_VALUES, conform
-from loanflow.sources.workspace import checkpoint, lookup_side
+from loanflow.sources.workspace import lookup_side, stage
 
 IDENTIFIED = f"(cust IS NOT NULL AND {VALID_MONTH})"
 
@@ -35,7 +35,7 @@ def screen(snapshots: DataFrame) -> DataFrame:
     rows = _identified(snapshots)
     rows = project(rows, *SNAPSHOT_KEY, version=version, unit_missing="unit IS NULL")
     if crowded := _crowded_loans(rows):
-        condensed = checkpoint(_extreme_versions(rows.where(crowded)))
+        condensed = stage(_extreme_versions(rows.where(crowded)))
         placed = _fill_units_by_join(rows.where(f"NOT {crowded}").unionByName(condensed))
     else:
         placed = _fill_units_by_window(rows)
@@ -76,6 +76,13 @@ def accepted_period(snapshots: DataFrame) -> Period:
     return reported if period_of(certain) == reported else period_of(accept(snapshots))
 
 
+def accept_latest_month(snapshots: DataFrame) -> DataFrame:
+    """The book's last month. Earlier rows are read only for the units they can supply."""
+    last = accepted_period(snapshots).last
+    placed = _fill_units_by_join(_identified(snapshots))
+    return accept(stage(rows_within(placed, Period(last, last))))
+
+
 def rejected_rows(snapshots: DataFrame, screened: DataFrame) -> DataFrame:
     """Each distinct raw row kept out of the book, as received, with `reason` and `copies`."""
     contested = project(

@@ -1,8 +1,8 @@
 """Close a book month by month, appending to the ledger from carried-forward account state.
 
-A run writes its entries to `ledger/run=<number>` and then each account's state to
-`state/closed=<month id>`. The state is what closes the months. If a run stops before it, readers
-ignore the entries, and the next run takes the same number and replaces them.
+A run writes its entries to `ledger/after=<month closed before it, or 0>` and then each account's
+state to `state/closed=<its last month>`, both by month id. The state is what closes the months. If
+a run stops before it, readers ignore the entries, and the next run replaces them.
 
 Closed months are never reopened, so a missing loan type is filled from earlier months only.
 """
@@ -39,7 +39,7 @@ class MonthlyClose:
     """The ledger and the account state under one output folder."""
 
     def __init__(self, spark: SparkSession, output_dir: str):
-        self.runs = PartedTable(spark, f"{output_dir}/ledger", LEDGER, "run", ["year", "month"])
+        self.runs = PartedTable(spark, f"{output_dir}/ledger", LEDGER, "after", ["year", "month"])
         self.states = PartedTable(spark, f"{output_dir}/state", STATE, "closed")
 
     def last_closed(self) -> int | None:
@@ -48,7 +48,7 @@ class MonthlyClose:
 
     def ledger(self) -> DataFrame:
         """The entries of all closed months."""
-        return self.runs.read(range(len(self.states.finished())))
+        return self.runs.read(self.runs.finished(before=self.last_closed() or 0))
 
     def close_month(self, book: DataFrame, year: int, month: int) -> None:
         """Close one month from its accepted snapshots."""
@@ -79,7 +79,7 @@ class MonthlyClose:
     def _run(self, rows: DataFrame, months: Period, base: int) -> None:
         panel = active_months(rows, Period(base, months.last), look_ahead=False)
         closing = panel.where(f"month_id >= {months.first}")
-        self.runs.write(len(self.states.finished()), ledger_entries(with_movements(closing)))
+        self.runs.write(self.last_closed() or 0, ledger_entries(with_movements(closing)))
         state = derive(
             reported_months(rows, look_ahead=False).where("month_after IS NULL"),
             bal_pr=f"if(first_month = {base}, first_bal, 0)",

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanflow.operators.validation import accept_latest_month
 from loanflow.queries.inputs import book_and_period, read_book, read_snapshots
-from loanflow.reports import estimates, migration, networks, performance
+from loanflow.reports import concentration, estimates, migration, networks, performance
 from loanflow.sources.tables import read_source, store
 from loanflow.sources.workspace import run_folder
 
@@ -30,7 +31,7 @@ def allowance_backtest(spark: SparkSession, book_dir: str) -> DataFrame:
 def borrower_concentration(spark: SparkSession, book_dir: str) -> DataFrame:
     """How strongly each month's carrying amount rests on a few borrowers."""
     accounts = read_source(spark, book_dir, "loan_accounts")
-    return performance.borrower_concentration(read_book(spark, book_dir), accounts)
+    return concentration.borrower_concentration(read_book(spark, book_dir), accounts)
 
 
 def revolver_gross_versus_net(spark: SparkSession, book_dir: str) -> DataFrame:
@@ -79,8 +80,8 @@ def refinancing_chains(spark: SparkSession, book_dir: str) -> DataFrame:
 def connected_borrowers(spark: SparkSession, book_dir: str) -> DataFrame:
     """Groups of borrowers linked by guarantees, and their loans that need a staging review."""
     accounts = read_source(spark, book_dir, "loan_accounts")
-    book, period = book_and_period(spark, book_dir)
-    return networks.connected_borrowers(book, period, accounts)
+    latest = accept_latest_month(read_snapshots(spark, book_dir))
+    return networks.connected_borrowers(latest, accounts)
 
 
 def approx_active_accounts(spark: SparkSession, book_dir: str, output_dir: str = "") -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from loanflow.operators.calendar import Period, rows_within
+from loanflow.operators.calendar import Period
 from loanflow.operators.frames import derive, join_on, project, summarize
 from loanflow.operators.graphs import ancestors, chain_ends, components
 from loanflow.reports.disclosures import ROLL_FORWARD_KEY, roll_forward
@@ -43,14 +43,13 @@ def refinancing_chains(accounts: DataFrame) -> DataFrame:
     )
 
 
-def connected_borrowers(book: DataFrame, period: Period, accounts: DataFrame) -> DataFrame:
+def connected_borrowers(latest: DataFrame, accounts: DataFrame) -> DataFrame:
     """Each loan's group of parties linked by guarantees, named by its smallest party id.
 
-    A loan `needs_review` if it is performing in the latest month while another loan of its group
-    is in stage 3.
+    `latest` holds the accepted snapshots of one month. A loan `needs_review` if it is performing
+    there while another loan of its group is in stage 3.
     """
     groups = components(project(accounts, a="borrower_id", b="guarantor_id"))
-    latest = rows_within(book, Period(period.last, period.last))
     standing = summarize(latest, ["cust"], in_stage_3="count_if(stage = 3) > 0")
     loans = project(accounts.where("borrower_id IS NOT NULL"), "cust", "borrower_id")
     loans = join_on(loans, project(groups, "root", borrower_id="node"), ["borrower_id"], "left")

@@ -1,15 +1,15 @@
-"""What credit risk costs, where the allowance moved, and how the exposure is spread."""
+"""What credit risk costs, where the allowance moved, if it sufficed, and what netting hides."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanflow.functions.amounts import or_zero, ratio, total
 from loanflow.functions.windows import next_months
-from loanflow.operators.calendar import Period, with_month
-from loanflow.operators.frames import derive, join_on, project, summarize
+from loanflow.operators.calendar import Period
+from loanflow.operators.frames import derive, project, summarize
 from loanflow.operators.movements import FLOWS, with_movements
-from loanflow.operators.ordering import split_into_ranges, systematic_hits, top_rows
-from loanflow.operators.panel import active_months, all_months, reported_months
+from loanflow.operators.ordering import top_rows
+from loanflow.operators.panel import POSITION, active_months, all_months, reported_months
 from loanflow.operators.write_offs import with_monthly_write_offs
 from loanflow.schemas import ENTRY, FLOW
 
@@ -48,16 +48,14 @@ def cost_of_risk(book: DataFrame, period: Period) -> DataFrame:
 
 def top_ecl_movers(book: DataFrame, period: Period, count: int = 10) -> DataFrame:
     """The largest allowance changes per month and currency, each with its main cause."""
-    moved = with_movements(active_months(book, period).where("ecl_cl <> ecl_op"))
-    candidates = project(
-        moved,
-        "date",
-        "ccy",
+    moved = active_months(book, period).where("ecl_cl <> ecl_op")
+    changes = project(moved, *POSITION, "ccy", ecl_change=f"CAST(ecl_cl - ecl_op AS {FLOW})")
+    top = top_rows(changes, ["date", "ccy"], [F.abs("ecl_change").desc(), "account"], count)
+    top = derive(
+        with_movements(top),
         cust="account",
-        ecl_change=f"CAST(ecl_cl - ecl_op AS {FLOW})",
         **{cause: or_zero(amount, ENTRY) for cause, amount in CAUSES.items()},
     )
-    top = top_rows(candidates, ["date", "ccy"], [F.abs("ecl_change").desc(), "cust"], count)
     ranked = ", ".join(
         f"struct(abs({cause}) AS size, {-order} AS priority, '{cause}' AS name, {cause} AS amount)"
         for order, cause in enumerate(CAUSES)
@@ -86,44 +84,6 @@ def allowance_backtest(book: DataFrame, period: Period, units: DataFrame) -> Dat
     return derive(tested, used_share=used_share)
 
 
-def borrower_concentration(book: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Per month and currency, how much of the carrying amount rests on a few borrowers.
-
-    Gives the share of the ten largest, the Herfindahl index and the fewest borrowers that make up
-    half. A loan without a known borrower is a borrower of its own.
-    """
-    group = ["date", "ccy"]
-    owners = project(accounts, "cust", "borrower_id")
-    loans = derive(
-        join_on(with_month(book).where("gca > 0"), owners, ["cust"], "left"),
-        lone_loan="if(borrower_id IS NULL, cust, NULL)",
-    )
-    largest_first = [F.desc("exposure"), "borrower_id", "lone_loan"]
-    exposures = split_into_ranges(
-        summarize(loans, [*group, "borrower_id", "lone_loan"], exposure="sum(gca)"),
-        group,
-        largest_first,
-    )
-    totals = summarize(
-        exposures,
-        group,
-        borrowers="count(*)",
-        gca=total("exposure"),
-        squares="sum(pow(exposure, 2))",
-    )
-    top = summarize(top_rows(exposures, group, largest_first, 10), group, top="sum(exposure)")
-    halfway = systematic_hits(exposures, group, largest_first, "exposure", points=1)
-    for figure in (top, project(halfway, *group, "position")):
-        totals = join_on(totals, figure, group, "inner")
-    return project(
-        totals,
-        *(*group, "borrowers", "gca"),
-        top10_share=ratio("top", "gca"),
-        herfindahl="squares / pow(gca, 2)",
-        borrowers_for_half="position",
-    )
-
-
 def revolver_gross_versus_net(book: DataFrame, period: Period) -> DataFrame:
     """Revolving loans' actual monthly drawing and repaying beside what netting lets be booked."""
     months = with_movements(all_months(book, period).where("type = 'rvlv' AND NOT is_base"))

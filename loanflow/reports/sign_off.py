@@ -7,7 +7,7 @@ from loanflow.functions.codes import LOAN_TYPES
 from loanflow.operators.calendar import Period
 from loanflow.operators.frames import derive, derive_once, join_on, project, summarize
 from loanflow.operators.movements import with_movements
-from loanflow.operators.ordering import lower_medians, split_into_ranges, systematic_hits
+from loanflow.operators.ordering import lower_medians, systematic_hits
 from loanflow.operators.panel import active_months
 from loanflow.operators.write_offs import with_monthly_write_offs
 from loanflow.schemas import ACCOUNT, FLOW, MONEY_TOTAL
@@ -87,9 +87,8 @@ def audit_sample(book: DataFrame, points: int = 100) -> DataFrame:
     """
     group = ["year", "ccy"]
     population = project(book.where("mth = 12 AND gca > 0"), *group, *ACCOUNT, "gca")
-    ranged = split_into_ranges(population, group, ACCOUNT)
     return project(
-        systematic_hits(ranged, group, ACCOUNT, "gca", points),
+        systematic_hits(stage(population), group, ACCOUNT, "gca", points),
         *group,
         *ACCOUNT,
         "gca",

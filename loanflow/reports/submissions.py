@@ -10,6 +10,7 @@ from loanflow.operators.frames import derive, join_on, project, summarize
 from loanflow.operators.panel import reported_months
 from loanflow.operators.validation import accept
 from loanflow.schemas import ACCOUNT
+from loanflow.sources.workspace import stage
 
 # The condition under which a raw snapshot fails each check. A null condition passes.
 QUALITY_CHECKS = {
@@ -90,9 +91,8 @@ def unit_moves(book: DataFrame) -> DataFrame:
         for side, pick in (("out", "max_by"), ("in", "min_by"))
         for amount in ("gca", "ecl")
     }
-    lives = summarize(
-        with_month(book), ACCOUNT, opened="min(month_id)", gone="max(month_id) + 1", **ends
-    )
+    span = {"opened": "min(month_id)", "gone": "max(month_id) + 1"}
+    lives = stage(summarize(with_month(book), ACCOUNT, **span, **ends))
     moves = join_on(
         project(lives, "cust", "gca_out", "ecl_out", from_unit="unit", month_id="gone"),
         project(lives, "cust", "gca_in", "ecl_in", to_unit="unit", month_id="opened"),

@@ -82,7 +82,6 @@ def test_medians_are_exact_however_rough_the_sketch(spark, monkeypatch, accuracy
 def test_a_mark_on_a_boundary_belongs_to_the_row_that_ends_there(spark):
     layout = {"ccy": "string", "cust": "int", "gca": "decimal(18,2)"}
     loans = frame(spark, layout, [(None, cust, 1) for cust in range(1, 41)] + [("eur", 1, 0.01)])
-    ranged = ordering.split_into_ranges(loans, ["ccy"], ["cust"])
-    hits = ordering.systematic_hits(ranged, ["ccy"], ["cust"], "gca", points=4)
+    hits = ordering.systematic_hits(loans, ["ccy"], ["cust"], "gca", points=4)
     expected = {(None, cust, cust, 1) for cust in (5, 15, 25, 35)} | {("eur", 1, 1, 4)}
-    assert set(rows_of(hits, "ccy", "cust", "position", "hits")) == expected
+    assert set(rows_of(hits, "ccy", "cust", "running", "hits")) == expected
