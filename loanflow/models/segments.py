@@ -7,9 +7,9 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 
 from loanflow.functions.amounts import ratio
-from loanflow.operators.frames import derive, join_on, project, summarize
+from loanflow.operators.frames import derive, project, summarize
 from loanflow.schemas import ACCOUNT
-from loanflow.sources.workspace import checkpoint_and_measure
+from loanflow.sources.workspace import stage
 
 TRAITS = ("mean_use", "use_range", "idle_share")
 POINT = f"array({', '.join(TRAITS)})"
@@ -21,7 +21,7 @@ def limit_usage(book: DataFrame, accounts: DataFrame, min_months: int = 6) -> Da
     """How each revolving account with enough history uses its limit, as the three `TRAITS`."""
     limits = project(accounts.where("credit_limit > 0"), "cust", "credit_limit")
     months = derive(
-        join_on(book.where("type = 'rvlv' AND bal IS NOT NULL"), limits, ["cust"], "inner"),
+        book.where("type = 'rvlv' AND bal IS NOT NULL").join(limits, "cust"),
         drawn="least(greatest(bal, 0), credit_limit)",
     )
     usage = summarize(
@@ -37,8 +37,8 @@ def limit_usage(book: DataFrame, accounts: DataFrame, min_months: int = 6) -> Da
 
 def with_segments(usage: DataFrame, count: int = 4, seed: int = 1) -> DataFrame:
     """Add a k-means `segment`, numbered from 0 by rising mean use."""
-    usage, size = checkpoint_and_measure(usage, "count(*)")
-    if not size:
+    usage = stage(usage)
+    if usage.isEmpty():
         return derive(usage, segment="0")
     points = VectorAssembler(inputCols=list(TRAITS), outputCol="features").transform(usage)
     model = KMeans(k=count, seed=seed, maxIter=100, tol=1e-3).fit(points)

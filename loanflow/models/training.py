@@ -41,7 +41,7 @@ class Evaluation(NamedTuple):
 
 def with_master_data(cases: DataFrame, accounts: DataFrame) -> DataFrame:
     """Add each loan's master data, all null for a loan that has none."""
-    return derive(join_on(cases, accounts, ["cust"], "left"), counterparty=known_sector())
+    return derive(cases.join(accounts, "cust", "left"), counterparty=known_sector())
 
 
 def classifier() -> Estimator:

@@ -1,6 +1,7 @@
 """Shorthand for the projections, aggregations and joins that every job uses."""
 
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,11 @@ def summarize(frame: DataFrame, keys: Sequence[str], /, **aggregates: str) -> Da
     return frame.groupBy(*keys).agg(*columns)
 
 
+def measure(frame: DataFrame, aggregate: str) -> Any:
+    """Compute one aggregate over all rows."""
+    return frame.selectExpr(aggregate).first()[0]
+
+
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, also: str = "true"
 ) -> DataFrame:

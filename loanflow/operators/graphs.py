@@ -1,13 +1,14 @@
 """Walks over links between units, loans and parties.
 
-Each walk takes a number of passes that grows with the logarithm of the longest path, and cuts its
-lineage with a reliable checkpoint after each. No node's neighbours are ever gathered in one place.
+Each walk takes a number of passes that grows with the logarithm of the longest path. Every pass is
+staged as a table, which cuts the lineage and gives the optimizer true sizes for the next one. No
+node's neighbours are ever gathered in one place.
 """
 
 from pyspark.sql import DataFrame
 
-from loanflow.operators.frames import join_on, project, summarize
-from loanflow.sources.workspace import checkpoint_and_measure
+from loanflow.operators.frames import join_on, measure, project, summarize
+from loanflow.sources.workspace import stage
 
 
 def ancestors(parents: DataFrame) -> DataFrame:
@@ -18,15 +19,13 @@ def ancestors(parents: DataFrame) -> DataFrame:
     """
     nodes = project(parents, ancestor="node")
     steps = project(parents, "node", "posexplode(array_distinct(array(node, parent)))")
-    steps = steps.toDF("node", "hops", "ancestor").join(nodes, "ancestor", "semi")
-    pairs, farthest = checkpoint_and_measure(steps, "max(hops)")
+    pairs = stage(steps.toDF("node", "hops", "ancestor").join(nodes, "ancestor", "semi"))
     reach = 1
-    while farthest == reach:
+    while measure(pairs, "max(hops)") == reach:
         frontier = project(pairs.where(f"hops = {reach}"), "node", via="ancestor")
         onward = project(pairs, "ancestor", via="node", hops=f"hops + {reach}")
         longer = pairs.unionByName(join_on(frontier, onward, ["via"], "inner").drop("via"))
-        shortest = summarize(longer, ["node", "ancestor"], hops="min(hops)")
-        pairs, farthest = checkpoint_and_measure(shortest, "max(hops)")
+        pairs = stage(summarize(longer, ["node", "ancestor"], hops="min(hops)"))
         reach *= 2
     return project(pairs, "node", "ancestor")
 
@@ -39,30 +38,22 @@ def chain_ends(parents: DataFrame) -> DataFrame:
     finishes no node proves that only loops are left.
     """
     known = project(parents, parent="node", known="true")
-    pointers = project(
-        join_on(parents, known, ["parent"], "left"),
-        "node",
-        root="if(known, parent, node)",
-        hops="if(known, 1L, 0L)",
-        finished="known IS NULL",
-    )
-    pointers, unfinished = checkpoint_and_measure(pointers, "count_if(NOT finished)")
-    while unfinished:
-        targets = project(pointers, root="node", onward="struct(root, hops, finished)")
-        jumped = project(
-            join_on(pointers.where("NOT finished"), targets, ["root"], "inner"),
+    pointers = moving = stage(
+        project(
+            join_on(parents, known, ["parent"], "left"),
             "node",
-            root="onward.root",
-            hops="hops + onward.hops",
-            finished="onward.finished",
+            root="if(known, parent, node)",
+            hops="if(known, 1L, 0L)",
+            finished="known IS NULL",
         )
-        pointers, left = checkpoint_and_measure(
-            pointers.where("finished").unionByName(jumped).hint("rebalance"),
-            "count_if(NOT finished)",
+    )
+    while measure(moving, "bool_or(finished) AND bool_or(NOT finished)"):
+        targets = project(pointers, root="node", onward="struct(root, hops, finished)")
+        jumped = join_on(moving.where("NOT finished"), targets, ["root"], "inner")
+        moving = stage(
+            project(jumped, "node", "onward.root", "onward.finished", hops="hops + onward.hops")
         )
-        if left == unfinished:
-            break
-        unfinished = left
+        pointers = pointers.where("finished").unionByName(moving)
     ends = {name: f"if(finished, {name}, NULL)" for name in ("root", "hops")}
     return project(pointers, "node", **ends)
 
@@ -73,24 +64,31 @@ def components(links: DataFrame) -> DataFrame:
     This alternates the large-star and small-star steps of Kiveris et al., "Connected Components
     in MapReduce and Beyond" (2014), until every component is a star around its smallest node.
     """
-    edges = project(links.where("a <> b"), high="greatest(a, b)", low="least(a, b)").distinct()
-    edges, moved = checkpoint_and_measure(edges, "count(*)")
-    while moved:
-        lowest = summarize(project(edges, low="high", lowest="low"), ["low"], lowest="min(lowest)")
-        large = project(
-            join_on(edges, lowest, ["low"], "left"),
-            "high",
-            low="coalesce(lowest, low)",
-            moved="lowest IS NOT NULL",
-        )
-        lowest = summarize(large, ["high"], lowest="min(low)")
-        small = project(
-            join_on(large, lowest, ["high"], "inner"),
-            high="if(low = lowest, high, low)",
-            low="lowest",
-            moved="moved OR low <> lowest",
-        )
-        edges, moved = checkpoint_and_measure(
-            summarize(small, ["high", "low"], moved="bool_or(moved)"), "count_if(moved)"
-        )
+    edges = project(links.where("a <> b"), high="greatest(a, b)", low="least(a, b)", moved="true")
+    edges = stage(edges.distinct())
+    while measure(edges, "bool_or(moved)"):
+        relinked = _small_star(_large_star(edges))
+        edges = stage(summarize(relinked, ["high", "low"], moved="bool_or(moved)"))
     return project(edges, node="high", root="low")
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link each node's larger neighbours to its smallest one."""
+    lowest = summarize(edges, ["high"], lowest="min(low)").withColumnRenamed("high", "low")
+    return project(
+        join_on(edges, lowest, ["low"], "left"),
+        "high",
+        low="coalesce(lowest, low)",
+        moved="lowest IS NOT NULL",
+    )
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link each node and its smaller neighbours to the smallest of them."""
+    lowest = summarize(edges, ["high"], lowest="min(low)")
+    return project(
+        join_on(edges, lowest, ["high"], "inner"),
+        high="if(low = lowest, high, low)",
+        low="lowest",
+        moved="moved OR low <> lowest",
+    )

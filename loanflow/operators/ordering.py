@@ -14,6 +14,9 @@ Order = Sequence[str | Column]
 # monotonically_increasing_id() holds a row's position within its partition in these low bits.
 POSITION_MASK = 2**33 - 1
 
+# Spark pads the number in a file's name to five digits, so only this many names sort rightly.
+MAX_ORDERED_PARTS = 100_000
+
 SKETCH_ACCURACY = 10_000
 
 
@@ -28,7 +31,11 @@ def top_rows(frame: DataFrame, group: Sequence[str], order: Order, count: int) -
 
 def fix_order(frame: DataFrame, order: Order) -> DataFrame:
     """Sort by a total order, into partitions that stay the same however often they are read."""
-    return checkpoint(frame.orderBy(*order))
+    if int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")) > MAX_ORDERED_PARTS:
+        ranged = frame.repartitionByRange(MAX_ORDERED_PARTS, *order)
+    else:
+        ranged = frame.repartitionByRange(*order)
+    return checkpoint(ranged.sortWithinPartitions(*order))
 
 
 def number_rows(ordered: DataFrame, name: str) -> DataFrame:

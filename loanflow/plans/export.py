@@ -11,9 +11,6 @@ from loanflow.operators.panel import POSITION, active_months
 from loanflow.schemas import LEDGER
 from loanflow.sources.tables import read_csv, write_csv
 
-# Spark pads the number in a file's name to five digits, so only this many names sort rightly.
-MAX_FILES = 100_000
-
 
 def export_sorted(book: DataFrame, period: Period, output_dir: str) -> DataFrame:
     """Write `sorted_ledger`, whose files in name order hold the entries in `row_no` order.
@@ -24,5 +21,5 @@ def export_sorted(book: DataFrame, period: Period, output_dir: str) -> DataFrame
     months = fix_order(project(active_months(book, period), *POSITION), ["account", "month_id"])
     numbered = number_rows(ledger_entries(with_movements(months)), "row_no")
     path = f"{output_dir}/sorted_ledger"
-    write_csv(numbered.coalesce(MAX_FILES), path)
+    write_csv(numbered, path)
     return read_csv(book.sparkSession, path, {"row_no": "bigint", **LEDGER})

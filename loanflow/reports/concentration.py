@@ -46,7 +46,7 @@ def _exposures(book: DataFrame, accounts: DataFrame) -> DataFrame:
     """Each borrower's positive carrying amounts. A loan without a known borrower is its own."""
     owners = project(accounts, "cust", "borrower_id")
     loans = derive(
-        join_on(with_month(book).where("gca > 0"), owners, ["cust"], "left"),
+        with_month(book).where("gca > 0").join(owners, "cust", "left"),
         lone_loan="if(borrower_id IS NULL, cust, NULL)",
     )
     borrowers = summarize(loans, [*GROUP, "borrower_id", "lone_loan"], exposure="sum(gca)")

@@ -10,7 +10,7 @@ from loanflow.functions.amounts import ratio, total
 from loanflow.functions.codes import CATEGORIES, known_sector, tidy
 from loanflow.functions.months import first_day, month_of, year_of
 from loanflow.operators.calendar import Period, repeat_until_next
-from loanflow.operators.frames import derive, join_on, project, summarize
+from loanflow.operators.frames import derive, project, summarize
 from loanflow.operators.ledger import derive_ledger
 from loanflow.operators.panel import all_months, reported_months
 from loanflow.schemas import ENTRY_TOTAL
@@ -76,7 +76,7 @@ def allowance_return(book: DataFrame, period: Period, accounts: DataFrame) -> Da
     currency. A line stays in the return until the year ends.
     """
     sectors = project(accounts, "cust", "sector")
-    loans = derive(join_on(book, sectors, ["cust"], "left"), sector=known_sector())
+    loans = derive(book.join(sectors, "cust", "left"), sector=known_sector())
     entries = derive(
         _by_year(roll_forward(loans, period, ["sector"]).where("bal_type = 'ecl'"), period),
         ccy=tidy("ccy"),

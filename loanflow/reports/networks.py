@@ -55,7 +55,7 @@ def connected_borrowers(latest: DataFrame, accounts: DataFrame) -> DataFrame:
     loans = join_on(loans, project(groups, "root", borrower_id="node"), ["borrower_id"], "left")
     loans = stage(
         project(
-            join_on(loans, standing, ["cust"], "left"),
+            loans.join(standing, "cust", "left"),
             *("cust", "borrower_id"),
             group_id="coalesce(root, borrower_id)",
             performing="in_stage_3 IS FALSE",

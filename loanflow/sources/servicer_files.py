@@ -23,6 +23,7 @@ from loanflow.operators.frames import (
 )
 from loanflow.schemas import MONEY, MONEY_TOTAL, SNAPSHOT, Layout
 from loanflow.sources.tables import NULL_TOKEN
+from loanflow.sources.workspace import lookup_side
 
 LOADED_LINE: Layout = {"file_name": "string", **SNAPSHOT}
 REJECTED_LINE: Layout = {"file_name": "string", "line_text": "string", "reason": "string"}
@@ -73,8 +74,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     Empty lines and headers are skipped. A file that does not begin with the header is rejected
     whole, since its columns may be in any order.
     """
-    lines = derive(lines, file=_FILE)
-    lines = join_on(lines, _files(lines), ["file"], "left")
+    lines = join_on(lines, lookup_side(_files(lines)), ["path"], "left")
     lines = derive_once(lines, record=_without_cr(_without_bom("line_text")), fields=_FIELDS)
     lines = derive(lines, **{name: _typed(at, kind) for at, (name, kind) in _COLUMNS})
     bad_values = " ".join(
@@ -126,18 +126,22 @@ def file_log(parsed: DataFrame) -> DataFrame:
 
 
 def _files(lines: DataFrame) -> DataFrame:
-    """Each file's name and whether its first line, whose byte-order mark Spark drops, is right."""
+    """Per `path`, the name of its file and whether that begins with the header."""
     numbered = derive(lines.where("starts_file"), position="monotonically_increasing_id()")
-    pieces = summarize(numbered, ["file", "path"], first_line="min_by(line_text, position)")
-    files = summarize(pieces, ["file"], first_line="min_by(first_line, path)")
+    # Spark's reader has already dropped a byte-order mark from the very first line.
+    is_header = _matches(_without_cr("line_text"), HEADER)
+    paths = derive(
+        summarize(numbered, ["path"], headed=f"min_by({is_header}, position)"),
+        file=r"regexp_replace(path, r'(/parts_of=[^/]*\.d)/[^/]*$', '$1')",
+    )
     # A path is a URI. In a folder of pieces, Spark and `lay_out_files` each encode the name again.
     leaf = "url_decode(replace(substring_index(file, '/', -1), '+', '%2B'))"
     restored = rf"url_decode(url_decode(regexp_extract({leaf}, r'^parts_of=(.*)\.d$')))"
     return project(
-        files,
-        "file",
-        file_name=rf"if(file RLIKE r'/parts_of=[^/]*\.d$', {restored}, {leaf})",
-        header_ok=_matches(_without_cr("first_line"), HEADER),
+        paths,
+        "path",
+        file_name=f"if(file = path, {leaf}, {restored})",
+        header_ok="first(headed) OVER (PARTITION BY file ORDER BY length(path), path)",
     )
 
 
@@ -166,12 +170,6 @@ def _typed(at: int, kind: str) -> str:
 
 
 _COLUMNS = tuple(enumerate(SNAPSHOT.items()))
-_FILE = r"""
-    if(
-        substring_index(path, '/', -2) LIKE r'parts\_of=%.d/%',
-        left(path, length(path) - length(substring_index(path, '/', -1)) - 1),
-        path
-    )"""
 _FIELDS = f"""
     CASE
         WHEN NOT contains(record, '"') THEN split(record, ',')

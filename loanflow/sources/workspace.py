@@ -2,7 +2,6 @@
 
 import tempfile
 import uuid
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,16 +41,10 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def checkpoint_and_measure(frame: DataFrame, aggregate: str) -> tuple[DataFrame, Any]:
-    """Checkpoint the frame, and compute one aggregate over the kept rows."""
-    kept = checkpoint(frame)
-    return kept, kept.selectExpr(aggregate).first()[0]
-
-
 def lookup_side(frame: DataFrame) -> DataFrame:
     """Compute the narrow side of a join once, and mark it for broadcast if it proves small.
 
     That spares the other side its shuffle. Beyond the limit the join shuffles as usual.
     """
-    kept, rows = checkpoint_and_measure(frame, "count(*)")
-    return F.broadcast(kept) if rows <= MAX_BROADCAST_ROWS else kept
+    kept = checkpoint(frame)
+    return F.broadcast(kept) if kept.count() <= MAX_BROADCAST_ROWS else kept

@@ -1,6 +1,7 @@
 """Graph walks and order statistics against brute force."""
 
 import random
+from decimal import Decimal
 from statistics import median_low
 
 import pytest
@@ -63,6 +64,12 @@ def test_components(spark):
     assert rows_of(found) == dict.fromkeys(expected, 1)
 
 
+def test_very_long_chains_take_few_passes(spark):
+    chain = spark.range(50_000).selectExpr("id AS node", "id - 1 AS parent")
+    assert rows_of(chain_ends(chain), "root", "node - hops") == {(0, 0): 50_000}
+    assert rows_of(components(chain.toDF("a", "b")), "root") == {(-1,): 50_000}
+
+
 @pytest.mark.parametrize("accuracy", [10, 10_000])
 def test_medians_are_exact_however_rough_the_sketch(spark, monkeypatch, accuracy):
     monkeypatch.setattr(ordering, "SKETCH_ACCURACY", accuracy)
@@ -81,7 +88,8 @@ def test_medians_are_exact_however_rough_the_sketch(spark, monkeypatch, accuracy
 @pytest.mark.usefixtures("as_if_large")
 def test_a_mark_on_a_boundary_belongs_to_the_row_that_ends_there(spark):
     layout = {"ccy": "string", "cust": "int", "gca": "decimal(18,2)"}
-    loans = frame(spark, layout, [(None, cust, 1) for cust in range(1, 41)] + [("eur", 1, 0.01)])
+    cent = Decimal("0.01")
+    loans = frame(spark, layout, [(None, cust, 1) for cust in range(1, 41)] + [("eur", 1, cent)])
     hits = ordering.systematic_hits(loans, ["ccy"], ["cust"], "gca", points=4)
-    expected = {(None, cust, cust, 1) for cust in (5, 15, 25, 35)} | {("eur", 1, 1, 4)}
+    expected = {(None, cust, cust, 1) for cust in (5, 15, 25, 35)} | {("eur", 1, cent, 4)}
     assert set(rows_of(hits, "ccy", "cust", "running", "hits")) == expected

@@ -35,6 +35,12 @@ def test_raw_snapshots_become_a_ledger_with_one_scan_and_one_shuffle(spark, samp
     assert "Join" not in plan and "Python" not in plan
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_joining_master_data_does_not_shuffle_the_book_again(spark, sample_book, plan_of):
+    plan = plan_of(all_queries()["regulatory_allowance_return"](spark, sample_book))
+    assert len(re.findall(r"Exchange hashpartitioning\([^,]*cust", plan)) == 2
+
+
 def test_filters_and_column_choices_reach_the_scan(spark, sample_book, plan_of):
     plan = plan_of(all_queries()["continuity_breaks"](spark, sample_book), "formatted")
     assert "In(m_type, [cl,op])" in plan
@@ -66,7 +72,7 @@ def test_a_loan_with_a_third_of_the_rows_is_condensed_first(spark, data_dir, tmp
     raw = read_snapshots(spark, f"{data_dir}/sf0.01")
     skewed = store(derive(raw, cust="if(pmod(hash(gca), 3) = 0, 42, cust)"), f"{tmp_path}/skewed")
     plan = plan_of(accept(skewed), "formatted")
-    assert plan.count("Not(EqualTo(cust,42))") == plan.count("PushedFilters") > 0
+    assert plan.count("Not(EqualTo(cust,42))") == plan.count("/skewed]") > 0
 
 
 def test_a_hot_key_is_split_when_rows_meet_their_own_totals(spark, configure, plan_of):
