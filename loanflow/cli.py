@@ -14,10 +14,11 @@ from loanflow.schemas import SOURCE_TABLES, LayoutError, conform
 from loanflow.session import build_session
 from loanflow.sources.tables import store
 from loanflow.streaming.arrivals import ArrivalMonitor
+from loanflow.streaming.category_alerts import CategoryAlerts
 from loanflow.streaming.closing_totals import ClosingTotals
 from loanflow.streaming.corrections import CurrentCorrections
 from loanflow.streaming.file_landing import FileLanding
-from loanflow.streaming.live_ledger import CategoryAlerts, LiveLedger
+from loanflow.streaming.live_ledger import LiveLedger
 from loanflow.streaming.write_off_match import WriteOffMatch
 
 STREAM_JOBS = {
@@ -92,7 +93,10 @@ def _restate(args: Namespace) -> None:
 
 def _stream(args: Namespace) -> None:
     """run a streaming job over the files that land in its input folders"""
-    job = STREAM_JOBS[args.job](build_session(), args.output_dir)
+    job_class = STREAM_JOBS[args.job]
+    if len(args.landing_dirs) != len(job_class.feeds):
+        raise SystemExit(f"loanflow: give one landing folder each for {', '.join(job_class.feeds)}")
+    job = job_class(build_session(), args.output_dir)
     job.start(*args.landing_dirs, every=args.every).awaitTermination()
 
 
@@ -107,8 +111,7 @@ def _query(args: Namespace) -> None:
 
 def _list(args: Namespace) -> None:
     """name and describe the queries"""
-    for name, query in all_queries().items():
-        print(f"{name:32}{query.__doc__}")
+    print("\n".join(f"{name:32}{query.__doc__}" for name, query in all_queries().items()))
 
 
 def _summarize_run(run: ledger_run.LedgerRun, findings: str) -> None:

@@ -15,6 +15,13 @@ class Period(NamedTuple):
     first: int
     last: int
 
+    def condition(self) -> str:
+        """Whether a snapshot is in the period, in a form that lets storage skip all others."""
+        (first_year, first_mth), (last_year, last_mth) = (divmod(month, 12) for month in self)
+        since = f"year > {first_year} OR year = {first_year} AND mth >= {first_mth + 1}"
+        until = f"year < {last_year} OR year = {last_year} AND mth <= {last_mth + 1}"
+        return f"(({since}) AND ({until}))"
+
 
 NO_MONTHS = Period(first=0, last=-1)
 
@@ -31,9 +38,8 @@ def with_month(snapshots: DataFrame) -> DataFrame:
 
 
 def rows_within(book: DataFrame, period: Period) -> DataFrame:
-    """The snapshots of a period. The years are spelled out so that storage can skip the others."""
-    years = f"year BETWEEN {period.first // 12} AND {period.last // 12}"
-    return book.where(f"{years} AND {SNAPSHOT_MONTH} BETWEEN {period.first} AND {period.last}")
+    """The snapshots of a period."""
+    return book.where(period.condition())
 
 
 def repeat_until_next(monthly: DataFrame, keys: Sequence[str], last: int | str) -> DataFrame:

@@ -71,7 +71,7 @@ def accepted_period(snapshots: DataFrame) -> Period:
     """
     rows = _identified(snapshots)
     reported = period_of(rows)
-    edges = rows.where(f"{SNAPSHOT_MONTH} IN ({reported.first}, {reported.last})")
+    edges = rows.where(" OR ".join(Period(month, month).condition() for month in reported))
     certain = summarize(edges, ["cust", "year", "mth"], sent="count(*)").where("sent = 1")
     return reported if period_of(certain) == reported else period_of(accept(snapshots))
 

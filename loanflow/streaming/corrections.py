@@ -6,7 +6,7 @@ from loanflow.operators import corrections
 from loanflow.operators.frames import derive, join_on, project
 from loanflow.schemas import CORRECTION, SNAPSHOT_KEY, UNUSABLE_CORRECTION
 from loanflow.sources.incremental import KeyedTable, PartedTable
-from loanflow.streaming.job import StreamJob, read_feed
+from loanflow.streaming.job import StreamJob
 
 
 class CurrentCorrections(StreamJob):
@@ -16,6 +16,8 @@ class CurrentCorrections(StreamJob):
     snapshot. `received` logs each usable correction once, and `unusable` quarantines the rest.
     """
 
+    feeds = ("snapshot_corrections",)
+
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
         self.received = PartedTable(spark, f"{output_dir}/received", CORRECTION)
@@ -26,9 +28,6 @@ class CurrentCorrections(StreamJob):
             spark, f"{output_dir}/current", {**CORRECTION, "versions": "bigint"}, SNAPSHOT_KEY
         )
 
-    def source(self, folder: str) -> DataFrame:
-        return read_feed(self.spark, folder, "snapshot_corrections")
-
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.quarantine.upsert(batch_id, corrections.unusable(batch))
         fresh = self.received.append_unseen(batch_id, corrections.usable(batch), ["correction_id"])

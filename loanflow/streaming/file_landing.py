@@ -14,6 +14,8 @@ class FileLanding(StreamJob):
     A file, or the folder of its pieces, must be moved into the landing folder whole.
     """
 
+    feeds = ("snapshot_lines",)
+
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
         self.lines = PartedTable(spark, f"{output_dir}/lines", PARSED_LINE, "batch", ["outcome"])

@@ -25,6 +25,8 @@ class WriteOffMatch(StreamJob):
     batch is joined to the log, and a late approval withdraws its report's unmatched row.
     """
 
+    feeds = ("loan_snapshots", "write_off_approvals")
+
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
         self.events = PartedTable(spark, f"{output_dir}/events", EVENT)

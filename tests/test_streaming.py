@@ -7,35 +7,33 @@ import pytest
 
 from loanflow.sources.tables import read_source
 from loanflow.streaming.arrivals import ArrivalMonitor
+from loanflow.streaming.category_alerts import CategoryAlerts
 from loanflow.streaming.closing_totals import ClosingTotals
 from loanflow.streaming.corrections import CurrentCorrections
 from loanflow.streaming.file_landing import FileLanding
-from loanflow.streaming.live_ledger import CategoryAlerts, LiveLedger
+from loanflow.streaming.live_ledger import LiveLedger
 from loanflow.streaming.replay import Replay
 from loanflow.streaming.write_off_match import WriteOffMatch
 from tests.messy_book import messy_tables
 from tests.support import HEADER, assert_as_stated, rows_of, snapshot, stopping_at, write_rows
 
-SNAPSHOTS = ("loan_snapshots",)
-BOTH_FEEDS = ("loan_snapshots", "write_off_approvals")
-
-# Per query: its job, its feeds, and the tables at whose writes it is stopped.
+# Per query: its job, and the tables at whose writes it is stopped.
 JOBS = {
-    "stream_correction_upsert": (CurrentCorrections, ("snapshot_corrections",), ["current"]),
-    "stream_closing_totals": (ClosingTotals, SNAPSHOTS, ["totals"]),
-    "stream_category_changes": (CategoryAlerts, SNAPSHOTS, ["received", "alerts"]),
-    "stream_movement_ledger": (LiveLedger, SNAPSHOTS, ["rejected_snapshots", "ledger"]),
-    "stream_arrival_monitor": (ArrivalMonitor, SNAPSHOTS, ["deliveries"]),
-    "stream_write_off_match": (WriteOffMatch, BOTH_FEEDS, ["events", "matches"]),
+    "stream_correction_upsert": (CurrentCorrections, ["current"]),
+    "stream_closing_totals": (ClosingTotals, ["totals"]),
+    "stream_category_changes": (CategoryAlerts, ["received", "alerts"]),
+    "stream_movement_ledger": (LiveLedger, ["rejected_snapshots", "ledger"]),
+    "stream_arrival_monitor": (ArrivalMonitor, ["deliveries"]),
+    "stream_write_off_match": (WriteOffMatch, ["events", "matches"]),
 }
 
 
 class Landing:
     """The input folders of one job, which is started afresh for every run."""
 
-    def __init__(self, spark, folder, job_class, feeds=SNAPSHOTS):
+    def __init__(self, spark, folder, job_class):
         self.job = job_class(spark, f"{folder}/out")
-        self.folders = {feed: f"{folder}/in/{feed}" for feed in feeds}
+        self.folders = {feed: f"{folder}/in/{feed}" for feed in job_class.feeds}
         self.files = 0
 
     def land(self, *batches):
@@ -51,9 +49,9 @@ class Landing:
 
 @pytest.mark.parametrize("query", JOBS)
 def test_shuffled_batches_with_stops(spark, messy_book, tmp_path, query):
-    job_class, feeds, stops = JOBS[query]
-    landing = Landing(spark, tmp_path, job_class, feeds)
-    tables = [messy_tables(seed=1)[feed] for feed in feeds]
+    job_class, stops = JOBS[query]
+    landing = Landing(spark, tmp_path, job_class)
+    tables = [messy_tables(seed=1)[feed] for feed in job_class.feeds]
     for rows in tables:
         random.Random(7).shuffle(rows)
 
