@@ -97,20 +97,22 @@ def lower_medians(frame: DataFrame, group: Sequence[str], value: str) -> DataFra
     """Each group's `size` and exact `median` of a non-null value; the lower one for an even size.
 
     A quantile sketch, whose rank error is guaranteed, brackets the median. A second pass counts
-    the rows below the bracket and the distinct values inside it, about a two-thousandth of the
+    the rows outside the bracket and the distinct values inside it, about a two-thousandth of the
     group. Both passes aggregate on the map side, so `frame` should be cheap to read twice.
     """
     rough = f"CAST({value} AS double)"
     levels = f"array({0.5 - 2 / SKETCH_ACCURACY}, {0.5 + 2 / SKETCH_ACCURACY})"
     bracket = f"approx_percentile({rough}, {levels}, {SKETCH_ACCURACY})"
     brackets = lookup_side(summarize(frame, group, size="count(*)", bracket=bracket))
-    candidates = derive(
-        join_on(frame, brackets, group, "inner").where(f"{rough} <= bracket[1]"),
-        median=f"if({rough} < bracket[0], NULL, {value})",
+    placed = derive(
+        join_on(frame, brackets, group, "inner"),
+        side=f"if({rough} < bracket[0], -1, if({rough} > bracket[1], 1, 0))",
+        inside=f"if({rough} BETWEEN bracket[0] AND bracket[1], {value}, NULL)",
     )
     counted = derive(
-        summarize(candidates, [*group, "size", "median"], ties="count(*)"),
-        rank=f"sum(ties) OVER (PARTITION BY {', '.join(group)} ORDER BY median NULLS FIRST)",
+        summarize(placed, [*group, "size", "side", "inside"], ties="count(*)"),
+        rank=f"sum(ties) OVER (PARTITION BY {', '.join(group)} ORDER BY side, inside)",
     )
     middle = counted.where("(size + 1) DIV 2 BETWEEN rank - ties + 1 AND rank")
-    return project(middle, *group, "size", "median")
+    median = "coalesce(inside, raise_error('the quantile sketch missed a median'))"
+    return project(middle, *group, "size", median=median)

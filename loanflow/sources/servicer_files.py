@@ -45,6 +45,8 @@ HEADER = ",".join(f'(?:{name}|"{name}")' for name in SNAPSHOT)
 INTEGER = r"[+-]?[0-9]++"
 AMOUNT = rf"{INTEGER}(?:\.[0-9]++)?(?:[eE]{INTEGER})?"
 
+_COLUMNS = tuple(enumerate(SNAPSHOT.items()))
+
 
 def lay_out_files(lines: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
     """Restore archived lines (`file_name`, `line_no`, `line_text`) as files in a new folder.
@@ -75,7 +77,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     whole, since its columns may be in any order.
     """
     lines = join_on(lines, lookup_side(_files(lines)), ["path"], "left")
-    lines = derive_once(lines, record=_without_cr(_without_bom("line_text")), fields=_FIELDS)
+    record = _without_cr(_without_bom("line_text"))
+    lines = derive_once(lines, record=record, fields=_fields("record"))
     lines = derive(lines, **{name: _typed(at, kind) for at, (name, kind) in _COLUMNS})
     bad_values = " ".join(
         f"WHEN {name} IS NULL AND fields[{at}] NOT IN ('', '{NULL_TOKEN}') THEN 'bad_{name}'"
@@ -157,6 +160,18 @@ def _without_cr(text: str) -> str:
     return rf"if(endswith({text}, '\r'), left({text}, length({text}) - 1), {text})"
 
 
+def _fields(record: str) -> str:
+    """The unquoted fields of a record; null if its quoting is broken."""
+    return f"""
+        CASE
+            WHEN NOT contains({record}, '"') THEN split({record}, ',')
+            WHEN {_matches(record, RECORD)} THEN transform(
+                regexp_extract_all(concat({record}, ','), r'({FIELD}),'),
+                f -> if(startswith(f, '"'), replace(substr(f, 2, length(f) - 2), '""', '"'), f)
+            )
+        END"""
+
+
 def _typed(at: int, kind: str) -> str:
     """The value of the field at a position; null if it is absent or does not fit the type."""
     field = f"get(fields, {at})"
@@ -167,14 +182,3 @@ def _typed(at: int, kind: str) -> str:
         return f"if({_matches(field, INTEGER)}, {value}, NULL)"
     # An exact cast would write out every digit of an amount like 1e-999999999 before rounding it.
     return f"if({_matches(field, AMOUNT)}, if(abs(double({field})) < 1e-3, 0, {value}), NULL)"
-
-
-_COLUMNS = tuple(enumerate(SNAPSHOT.items()))
-_FIELDS = f"""
-    CASE
-        WHEN NOT contains(record, '"') THEN split(record, ',')
-        WHEN {_matches("record", RECORD)} THEN transform(
-            regexp_extract_all(concat(record, ','), r'({FIELD}),'),
-            f -> if(startswith(f, '"'), replace(substr(f, 2, length(f) - 2), '""', '"'), f)
-        )
-    END"""
