@@ -109,6 +109,21 @@ def test_a_late_row_joins_two_deliveries_across_a_clock_change(spark, tmp_path):
     assert set(joined) == {(times[0], 3), (apart["loaded_at"], 1)}
 
 
+def test_a_running_job_picks_up_files_as_they_land(spark, tmp_path):
+    job, folder = ClosingTotals(spark, str(tmp_path / "out")), tmp_path / "in"
+    folder.mkdir()
+    running = job.start(str(folder), every="100 milliseconds")
+    try:
+        for number, (bal, total) in enumerate([(100, 100), (100, 100), (30, 130)]):
+            write_rows(tmp_path / "next.parquet", "loan_snapshots", [snapshot(1, bal)])
+            (tmp_path / "next.parquet").rename(folder / f"{number}.parquet")
+            while not job.totals.has(number):
+                running.processAllAvailable()
+            assert rows_of(job.result(), "gca") == {(total,): 1}
+    finally:
+        running.stop()
+
+
 def test_each_landed_file_is_loaded_once(spark, tmp_path):
     job, folder = FileLanding(spark, str(tmp_path / "out")), tmp_path / "in"
     folder.mkdir()
