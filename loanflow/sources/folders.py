@@ -9,6 +9,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full URI that Spark takes the path for, which means the same on every machine."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if it does not exist."""
     system, location = _locate(spark, folder)
