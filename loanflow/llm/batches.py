@@ -1,8 +1,8 @@
 """Running numpy code in Spark tasks, over Arrow batches of bounded size."""
 
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import pairwise
+from collections.abc import Callable, Iterable, Iterator
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +15,9 @@ from pyspark.sql.types import StructType
 from loanflow.llm.arrays import run_heads
 
 Batches = Iterable[pa.RecordBatch]
-# A task turns a partition's batches into batches of output, each as a sequence of columns.
-Task = Callable[[Batches], Iterable[Sequence]]
+# A task turns a partition's batches into batches of output, each given as its columns in order.
+Outputs = Iterable[Iterable]
+Task = Callable[[Batches], Outputs]
 
 
 def utf8(column: str) -> Column:
@@ -76,7 +77,18 @@ def gathered(batches: Batches, rows: int) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches(pending)
 
 
-def _typed(outputs: Iterable[Sequence], layout: pa.Schema) -> Iterator[pa.RecordBatch]:
+def rows_of(batches: Batches) -> Iterator[dict]:
+    """The rows one by one, for work that cannot be done on arrays."""
+    return (row for batch in batches for row in batch.to_pylist())
+
+
+def in_batches(rows: Iterator[tuple], size: int = 4096) -> Outputs:
+    """Single rows as the output of a task."""
+    while batch := list(islice(rows, size)):
+        yield zip(*batch)
+
+
+def _typed(outputs: Outputs, layout: pa.Schema) -> Iterator[pa.RecordBatch]:
     for columns in outputs:
         arrays = [
             column.cast(kind) if isinstance(column, pa.Array) else pa.array(column, kind)

@@ -4,17 +4,44 @@ Each applies one operator to a whole table and reduces bulky results to digests,
 be compared row by row.
 """
 
+import hashlib
+from itertools import groupby
+from operator import itemgetter
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanflow.llm import language_model
+from loanflow.llm import bpe, chat, language_model, warc
+from loanflow.llm.batches import Batches, blocks, in_batches, map_batches, rows_of
 from loanflow.llm.decontamination import find_contamination
+from loanflow.llm.extraction import extract_text
 from loanflow.llm.language_id import identify, learn_profiles
 from loanflow.llm.repeats import find_repeats
 from loanflow.llm.simhash import near_duplicate_groups
 from loanflow.llm.spans import remaining_bytes
+from loanflow.llm.top_k import quantize, top_k
 from loanflow.operators.frames import project
 from loanflow.sources.tables import source_path
+from loanflow.sources.workspace import run_folder
+
+WORD_VOCABULARY = "word_bpe_49k.json"
+BYTE_VOCABULARY = "byte_bpe_50k.json"
+
+# What `nearest_vectors` returns, in DuckDB SQL.
+NEAREST_VECTORS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(64 * x::DOUBLE) FOR x IN embedding] AS vector
+    FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scores AS (
+    SELECT q.vec_id AS query_id, c.vec_id, list_inner_product(q.vector, c.vector)::BIGINT AS score
+    FROM vectors q JOIN vectors c ON q.vec_id % 20 = 0 AND q.vec_id <> c.vec_id
+)
+SELECT query_id, row_number() OVER best::INTEGER AS rank, vec_id, score
+FROM scores
+WINDOW best AS (PARTITION BY query_id ORDER BY score DESC, vec_id)
+QUALIFY rank <= 20
+"""
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -29,6 +56,17 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return predicted.select("doc_id", "held_out", "lang_pred", "score")
 
 
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """The token ids of every document, and the text that they decode to."""
+    return project(
+        bpe.round_trip(read(spark, folder, "documents"), bpe.vocabulary_path(WORD_VOCABULARY)),
+        "doc_id",
+        n_tokens="length(packed_ids) DIV 4",
+        ids_sha256="sha2(packed_ids, 256)",
+        decoded_sha256="sha2(decoded, 256)",
+    )
+
+
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document belong to benchmark items, and to which."""
     found = find_contamination(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
@@ -71,6 +109,25 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def archived_pages(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
+    """Every page's record, read back from web archives that store each payload once."""
+    archive = output_dir or run_folder(spark, "archived_pages")
+    records = warc.read_records(warc.write_archives(read(spark, folder, "pages"), archive), archive)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """For every twentieth embedding, the twenty others with the highest quantized inner product."""
+    vectors = quantize(read(spark, folder, "embeddings"))
+    return top_k(vectors.where("vec_id % 20 = 0"), vectors, k=20)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    extracted = extract_text(read(spark, folder, "pages"))
+    return project(extracted, "page_id", "url", "text", n_chars="bigint(length(text))")
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The SimHash fingerprint of every document, and its group of near copies."""
     groups = near_duplicate_groups(read(spark, folder, "documents"))
@@ -78,6 +135,42 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return project(groups, "doc_id", hexadecimal, "component_id")
 
 
+def conversation_digests(turns: DataFrame, part_bytes: int = chat.PART_BYTES) -> DataFrame:
+    """Format conversations, and digest the turns and the trained text that read back from each.
+
+    SHA-256 is sequential, so a conversation's parts stream through it in order.
+    """
+    path = bpe.vocabulary_path(BYTE_VOCABULARY)
+    parts = project(
+        chat.read_back(chat.format_conversations(turns, path, part_bytes=part_bytes), path),
+        "conv_id",
+        "part",
+        "loss_text",
+        n_turns="size(turns)",
+        text=r"array_join(transform(turns, t -> concat(t.role, '\n', t.text, '\n')), '')",
+        formatted_chars="length(formatted)",
+    )
+    return map_batches(
+        parts.repartition("conv_id").sortWithinPartitions("conv_id", "part"),
+        lambda batches: in_batches(_digest_conversations(batches)),
+        f"conv_id {dict(parts.dtypes)['conv_id']}, n_turns long, turns_sha256 string, "
+        "loss_chars long, loss_sha256 string, formatted_chars long",
+    )
+
+
+def _digest_conversations(batches: Batches):
+    for conv_id, parts in groupby(rows_of(blocks(batches, chat.PART_BYTES)), itemgetter("conv_id")):
+        said, learned = hashlib.sha256(), hashlib.sha256()
+        n_turns = loss_chars = formatted_chars = 0
+        for part in parts:
+            said.update(part["text"].encode())
+            learned.update(part["loss_text"].encode())
+            n_turns += part["n_turns"]
+            loss_chars += len(part["loss_text"])
+            formatted_chars += part["formatted_chars"]
+        yield conv_id, n_turns, said.hexdigest(), loss_chars, learned.hexdigest(), formatted_chars
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether a document's id falls into one of several folds. A missing id falls into none."""
     return F.expr(f"crc32(CAST(doc_id AS string)) % {of} <=> {fold}")
