@@ -1,6 +1,6 @@
 """Shorthand for the projections, aggregations and joins that every job uses."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -28,6 +28,13 @@ def measure(frame: DataFrame, aggregate: str) -> Any:
     return frame.selectExpr(aggregate).first()[0]
 
 
+def content_digest(columns: Iterable[str]) -> str:
+    """An aggregate that tells whether a set of rows has changed, whatever their order."""
+    # A hash skips nulls, so each value is followed by whether it is one.
+    values = ", ".join(f"{name}, {name} IS NULL" for name in columns)
+    return f"md5(concat_ws(' ', count(*), sum(CAST(xxhash64({values}) AS decimal(28,0)))))"
+
+
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, also: str = "true"
 ) -> DataFrame:

@@ -1,7 +1,7 @@
 """The Spark session of the command line. Library functions work with any session."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -23,13 +23,22 @@ def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
 
 
 @contextmanager
-def unless_configured(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those of the settings that the user has not made."""
-    missing = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in missing:
-        spark.conf.set(name, defaults[name])
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings for the length of the block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in missing:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def unless_configured(spark: SparkSession, defaults: Mapping[str, str]) -> AbstractContextManager:
+    """Apply, for the length of the block, those of the settings that the user has not made."""
+    missing = [name for name in defaults if spark.conf.get(name, None) is None]
+    return configured(spark, {name: defaults[name] for name in missing})

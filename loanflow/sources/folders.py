@@ -29,6 +29,14 @@ def create(spark: SparkSession, folder: str) -> None:
     system.mkdirs(location)
 
 
+def remember(spark: SparkSession, folder: str, value: str) -> str:
+    """The value that was first noted in this folder; `value` itself if there was none."""
+    noted = list_names(spark, folder)
+    if not noted:
+        create(spark, f"{folder}/{value}")
+    return noted[0] if noted else value
+
+
 def claim(spark: SparkSession, path: str) -> str:
     """Return a path that may be overwritten: a free one, or one that was claimed before.
 

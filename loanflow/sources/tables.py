@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from loanflow.operators.frames import derive, summarize
 from loanflow.schemas import SOURCE_TABLES, Layout, conform, ddl
 from loanflow.sources.folders import claim
 
@@ -55,10 +56,31 @@ def read_csv(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     return reader.csv(path, enforceSchema=False, mode="FAILFAST")
 
 
-def write_csv(frame: DataFrame, path: str) -> None:
+def read_either(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
+    """A Parquet table or headed CSV files; raises `LayoutError` unless they have the layout."""
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    if not (example := files.select("path").first()):
+        return empty_table(spark, layout)
+    if ".csv" not in example.path.rpartition("/")[2].lower():
+        return conform(spark.read.parquet(path), layout, path)
+    text = spark.read.options(**CSV_OPTIONS).csv(path, enforceSchema=False, mode="FAILFAST")
+    text = conform(text, dict.fromkeys(layout, "string"), path)
+    typed = {name: f"try_cast({name} AS {kind})" for name, kind in layout.items()}
+    fits = summarize(text, [], **{name: f"count({name}) = count({typed[name]})" for name in layout})
+    fitting = {name: typed[name] for name, whole in fits.first().asDict().items() if whole}
+    return conform(derive(text, **fitting), layout, path)
+
+
+def write_csv(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write one headed CSV file per partition, with NA for null, in place of any earlier ones."""
     writer = _replacing(frame).options(**CSV_OPTIONS, maxRecordsPerFile=0)
-    writer.csv(claim(frame.sparkSession, path))
+    writer.partitionBy(*partition_by).csv(claim(frame.sparkSession, path))
+
+
+def write_lines(frame: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Write one text file per partition and folder, in place of any earlier ones."""
+    writer = _replacing(frame).option("maxRecordsPerFile", 0).partitionBy(*partition_by)
+    writer.text(claim(frame.sparkSession, path), lineSep="\n")
 
 
 def _replacing(frame: DataFrame) -> DataFrameWriter:

@@ -27,12 +27,17 @@ def shared_folder(spark: SparkSession) -> str:
 
 def run_folder(spark: SparkSession, job: str) -> str:
     """A path of its own in the shared folder, for a run that was given no output folder."""
-    return f"{shared_folder(spark)}/loanflow/{job}-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/loanflow/results/{job}-{uuid.uuid4().hex}"
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A path of its own for intermediate data, apart from results so that it can expire sooner."""
+    return f"{shared_folder(spark)}/loanflow/scratch/{uuid.uuid4().hex}"
 
 
 def stage(frame: DataFrame) -> DataFrame:
     """Compute a large frame once and keep it in the shared folder as a compact Parquet table."""
-    return store(frame, run_folder(frame.sparkSession, "stage"))
+    return store(frame, scratch_folder(frame.sparkSession))
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
@@ -46,5 +51,9 @@ def lookup_side(frame: DataFrame) -> DataFrame:
 
     That spares the other side its shuffle. Beyond the limit the join shuffles as usual.
     """
-    kept = checkpoint(frame)
-    return F.broadcast(kept) if kept.count() <= MAX_BROADCAST_ROWS else kept
+    return small_side(checkpoint(frame))
+
+
+def small_side(stored: DataFrame) -> DataFrame:
+    """Mark narrow, stored rows for broadcast if they are few."""
+    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored

@@ -115,14 +115,14 @@ class Stopped(Exception):
 
 
 @contextmanager
-def stopping_at(table):
+def stopping_at(table, part=None):
     """Stop the job halfway through its next write to a table: rows are there, the marker is not."""
     write = PartedTable.write
 
     def half_write(self, number, rows):
         write(self, number, rows)
         folder = f"{self.path}/{self.label}={number}"
-        if f"/{table}" in folder:
+        if f"/{table}" in folder and part in (None, number):
             Path(folder, "_SUCCESS").unlink()
             raise Stopped
 
