@@ -5,7 +5,8 @@ row that has one. Exact repeats count once, and an account-month whose rows diff
 whole, because nothing says which version is right.
 
 The snapshots are shuffled once, and come out partitioned and sorted by account, so the panel and
-the ledger need no further shuffle. Loans with very many rows are condensed before it.
+the ledger need no further shuffle. The conflicting rows come out of the same shuffle. Loans with
+very many rows are condensed before it, which leaves the route of all others as it is.
 """
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 from loanflow.functions.months import SNAPSHOT_MONTH, VALID_MONTH
 from loanflow.functions.windows import IN_ORDER, SAME_MONTH
 from loanflow.operators.calendar import Period, period_of, rows_within
-from loanflow.operators.frames import derive, join_on, project, summarize
+from loanflow.operators.frames import derive, join_on, measure, project, summarize
 from loanflow.schemas import ACCOUNT, SNAPSHOT, SNAPSHOT_KEY, SNAPSHOT_VALUES, conform
 from loanflow.sources.workspace import lookup_side, stage
 
@@ -24,31 +25,33 @@ IDENTIFIED = f"(cust IS NOT NULL AND {VALID_MONTH})"
 CROWDED_ROWS = 5_000
 SAMPLED_SHARE = 0.004
 MAX_LISTED_LOANS = 1_000
+# A loan that is larger even when condensed, by being in hundreds of units, is split by account.
+MAX_LOAN_ROWS = 1_000_000
 
 
 def screen(snapshots: DataFrame) -> DataFrame:
-    """One row per reported account-month, with a `verdict` of 'accepted' or 'conflict'.
+    """One row per 'accepted' account-month and every row of a 'conflict', with that `verdict`.
 
-    `unit_missing` tells whether any of its raw rows came without a unit.
+    `sent_unit` is the unit as received. The rows of a `condensed` loan stand for any number.
     """
     version = f"struct({', '.join(SNAPSHOT_VALUES)})"
-    rows = _identified(snapshots)
-    rows = project(rows, *SNAPSHOT_KEY, version=version, unit_missing="unit IS NULL")
+    rows = project(_identified(snapshots), *SNAPSHOT_KEY, version=version)
+    fill_units = _fill_units_by_window
     if crowded := _crowded_loans(rows):
         condensed = stage(_extreme_versions(rows.where(crowded)))
-        placed = _fill_units_by_join(rows.where(f"NOT {crowded}").unionByName(condensed))
-    else:
-        placed = _fill_units_by_window(rows)
+        rows = rows.where(f"NOT {crowded}").unionByName(condensed)
+        if measure(summarize(condensed, ["cust"], size="count(*)"), "max(size)") > MAX_LOAN_ROWS:
+            fill_units = _fill_units_by_join
     judged = derive(
-        placed,
+        fill_units(rows),
         is_repeat=f"lag({SNAPSHOT_MONTH}) {IN_ORDER} <=> {SNAPSHOT_MONTH}",
         agreed=f"min(version) {SAME_MONTH} = max(version) {SAME_MONTH}",
-        unit_missing=f"bool_or(unit_missing) {SAME_MONTH}",
     )
     return project(
-        judged.where("NOT is_repeat"),
+        judged.where("NOT (agreed AND is_repeat)"),
         *(name if name in SNAPSHOT_KEY else f"version.{name}" for name in SNAPSHOT),
-        "unit_missing",
+        "sent_unit",
+        condensed=crowded or "false",
         verdict="if(agreed, 'accepted', 'conflict')",
     )
 
@@ -85,15 +88,14 @@ def accept_latest_month(snapshots: DataFrame) -> DataFrame:
 
 def rejected_rows(snapshots: DataFrame, screened: DataFrame) -> DataFrame:
     """Each distinct raw row kept out of the book, as received, with `reason` and `copies`."""
-    contested = project(
-        screened.where("verdict = 'conflict'"),
-        *("cust", "year", "mth", "verdict"),
-        unit="explode(array_distinct(array(unit, if(unit_missing, NULL, unit))))",
-    )
-    rows = join_on(project(snapshots, *SNAPSHOT), lookup_side(contested), SNAPSHOT_KEY, "left")
-    reason = f"if(cust IS NULL, 'no_account', if({VALID_MONTH}, verdict, 'bad_month'))"
-    rejected = derive(rows, reason=reason).where("reason IS NOT NULL")
-    return summarize(rejected, [*SNAPSHOT, "reason"], copies="count(*)")
+    conflicts = stage(derive(screened.where("verdict = 'conflict'"), unit="sent_unit"))
+    unidentified = project(snapshots.where(f"{IDENTIFIED} IS NOT TRUE"), *SNAPSHOT)
+    rows = unidentified.union(project(conflicts.where("NOT condensed"), *SNAPSHOT))
+    if not (contested := project(conflicts.where("condensed"), *SNAPSHOT_KEY)).isEmpty():
+        keys = lookup_side(contested.distinct())
+        rows = rows.union(join_on(_identified(snapshots), keys, SNAPSHOT_KEY, "semi"))
+    reason = f"if(cust IS NULL, 'no_account', if({VALID_MONTH}, 'conflict', 'bad_month'))"
+    return summarize(derive(rows, reason=reason), [*SNAPSHOT, "reason"], copies="count(*)")
 
 
 def _identified(snapshots: DataFrame) -> DataFrame:
@@ -111,9 +113,8 @@ def _crowded_loans(rows: DataFrame) -> str | None:
 
 def _extreme_versions(rows: DataFrame) -> DataFrame:
     """Only the lowest and highest version of each account-month, which decide its verdict."""
-    key = [*SNAPSHOT_KEY, "unit_missing"]
-    ends = summarize(rows, key, ends="array(min(version), max(version))")
-    return project(ends, *key, version="explode(ends)")
+    ends = summarize(rows, SNAPSHOT_KEY, ends="array(min(version), max(version))")
+    return project(ends, *SNAPSHOT_KEY, version="explode(ends)")
 
 
 def _fill_units_by_window(rows: DataFrame) -> DataFrame:
@@ -123,7 +124,8 @@ def _fill_units_by_window(rows: DataFrame) -> DataFrame:
             PARTITION BY cust ORDER BY year, mth, unit
             ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING
         )"""
-    return derive(rows, unit=f"coalesce(unit, {earliest})")
+    rows = derive(rows, first_unit=earliest)
+    return derive(rows, sent_unit="unit", unit="coalesce(unit, first_unit)").drop("first_unit")
 
 
 def _fill_units_by_join(rows: DataFrame) -> DataFrame:
@@ -135,5 +137,6 @@ def _fill_units_by_join(rows: DataFrame) -> DataFrame:
         needs_unit="bool_or(unit IS NULL)",
     )
     earliest = project(loans.where("needs_unit"), "cust", "earliest.unit")
+    rows = derive(rows, sent_unit="unit")
     filled = join_on(rows.where("unit IS NULL").drop("unit"), earliest, ["cust"], "left")
     return rows.where("unit IS NOT NULL").unionByName(filled)
