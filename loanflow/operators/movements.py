@@ -19,7 +19,7 @@ drops the ones whose columns nobody selects. A movement that cannot be determine
 from pyspark.sql import DataFrame
 
 from loanflow.functions.amounts import ratio
-from loanflow.operators.frames import derive, project, split_generated_code
+from loanflow.operators.frames import derive, derive_once, project, split_generated_code
 from loanflow.schemas import ENTRY, FLOW
 
 FLOWS = ("dd_r", "dd_t", "rd_t_f", "rd_t", "rd_r")
@@ -60,6 +60,12 @@ def wide_table(movements: DataFrame) -> DataFrame:
     return project(derive(movements, cust="account"), *WIDE_COLUMNS)
 
 
+def unreconciled(panel: DataFrame) -> DataFrame:
+    """The rows of `with_movements` whose opening and movements miss their closing."""
+    months = derive_once(with_movements(panel), gap="struct(gca_ch, ecl_ch)")
+    return months.where("gap.gca_ch <> 0 OR gap.ecl_ch <> 0").drop("gap")
+
+
 def _flows(balance: str) -> str:
     return " + ".join(f"{balance}_m_{kind}" for kind in FLOWS)
 

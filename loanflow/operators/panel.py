@@ -15,8 +15,9 @@ from loanflow.functions.codes import ACCOUNT_LABEL, OWN_CATEGORY, STARTING_CATEG
 from loanflow.functions.months import first_day
 from loanflow.functions.windows import EARLIER, IN_ORDER, SO_FAR, WHOLE_LIFE
 from loanflow.operators.calendar import Period, with_month
-from loanflow.operators.frames import derive
+from loanflow.operators.frames import derive, join_on, project, summarize
 from loanflow.schemas import FLOW, SNAPSHOT_AMOUNTS
+from loanflow.sources.workspace import checkpoint
 
 BALANCES = ("gca", "bal", "ecl")
 
@@ -44,7 +45,7 @@ def reported_months(book: DataFrame, *, look_ahead: bool = True) -> DataFrame:
         rows,
         month_before=f"lag(month_id) {IN_ORDER}",
         month_after=f"lead(month_id) {IN_ORDER}",
-        **{f"{amount}_before": f"lag({amount}) {IN_ORDER}" for amount in BALANCES},
+        **{f"{name}_before": f"lag({name}) {IN_ORDER}" for name in (*BALANCES, "ccy")},
         ctgy_before=f"coalesce(last(own_ctgy, true) {EARLIER}, {STARTING_CATEGORY})",
         ctgy_cl=f"coalesce(last(own_ctgy, true) {SO_FAR}, {STARTING_CATEGORY})",
         wof_to_date=f"CAST(sum(wof) {SO_FAR} AS {FLOW})",
@@ -57,6 +58,7 @@ def reported_months(book: DataFrame, *, look_ahead: bool = True) -> DataFrame:
         rows,
         account=ACCOUNT_LABEL,
         ccy="coalesce(ccy, first_ccy)",
+        ccy_before="coalesce(ccy_before, first_ccy)",
         type="coalesce(type, first_type)",
     )
 
@@ -85,6 +87,26 @@ def active_months(book: DataFrame, period: Period, *, look_ahead: bool = True) -
     )
 
 
+def monthly_totals(active: DataFrame, period: Period, **sums: str) -> DataFrame:
+    """Partial sums of `active_months` by `unit`, `ccy`, `type` and month, after the base month.
+
+    Where `all_months` would have only idle accounts in a group, it gets a row of nulls. So a report
+    has the groups of the whole panel without that panel being built.
+    """
+    group, usual = ["unit", "ccy", "type", "month_id"], ["unit", "first_ccy", "first_type"]
+    counts = {"n_reported": "count_if(observed)", "n_new": "count_if(month_id = first_month)"}
+    cells = checkpoint(summarize(active, [*group, *usual[1:]], **counts, **sums))
+    grid = derive(
+        summarize(cells, usual, n_accounts="sum(n_new)"),
+        month_id=f"explode(sequence({period.first}, {period.last}))",
+    )
+    reported = summarize(cells, [*usual, "month_id"], n_reported="sum(n_reported)")
+    idle = join_on(grid, reported, [*usual, "month_id"], "anti", also="n_reported = n_accounts")
+    idle = project(idle, "unit", "month_id", ccy="first_ccy", type="first_type")
+    totals = project(cells, *group, *sums).unionByName(idle, allowMissingColumns=True)
+    return derive(totals.where(f"month_id > {period.first}"), date=first_day())
+
+
 def _spread(reported: DataFrame, period: Period, start: str, stop: str) -> DataFrame:
     """Let each reported row stand for the months from `start` to `stop` around its own."""
     months = reported.withColumnRenamed("month_id", "reported_in").withColumn(
@@ -96,15 +118,16 @@ def _spread(reported: DataFrame, period: Period, start: str, stop: str) -> DataF
         not_yet_open="month_id < reported_in",
         is_base=f"month_id = {period.first}",
     )
+    unreported = {**dict.fromkeys(BALANCES, "0"), "ccy": "first_ccy"}
     openings = {
-        f"{amount}_op": f"""
+        f"{name}_op": f"""
             CASE
                 WHEN is_base THEN NULL
-                WHEN month_id - 1 = month_before THEN {amount}_before
-                WHEN month_id - 1 = reported_in THEN {amount}
-                ELSE 0
+                WHEN month_id - 1 = month_before THEN {name}_before
+                WHEN month_id - 1 = reported_in THEN {name}
+                ELSE {otherwise}
             END"""
-        for amount in BALANCES
+        for name, otherwise in unreported.items()
     }
     as_reported = ("year", "mth", "stage", "poci", "own_ctgy")
     months = derive(
@@ -126,6 +149,6 @@ def _spread(reported: DataFrame, period: Period, start: str, stop: str) -> DataF
         "reported_in",
         "not_yet_open",
         "month_after",
-        *(f"{name}_before" for name in (*BALANCES, "month", "ctgy")),
-        *(f"first_{name}" for name in ("month", "bal", "ccy", "type")),
+        *(f"{name}_before" for name in (*BALANCES, "month", "ctgy", "ccy")),
+        "first_bal",
     )

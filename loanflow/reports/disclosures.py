@@ -12,7 +12,7 @@ from loanflow.functions.months import first_day, month_of, year_of
 from loanflow.operators.calendar import Period, repeat_until_next
 from loanflow.operators.frames import derive, project, summarize
 from loanflow.operators.ledger import derive_ledger
-from loanflow.operators.panel import all_months, reported_months
+from loanflow.operators.panel import active_months, all_months, monthly_totals, reported_months
 from loanflow.schemas import ENTRY_TOTAL
 
 ROLL_FORWARD_KEY = ("ccy", "date", "bal_type", "ctgy", "m_type")
@@ -77,15 +77,17 @@ def allowance_return(book: DataFrame, period: Period, accounts: DataFrame) -> Da
     """
     sectors = project(accounts, "cust", "sector")
     loans = derive(book.join(sectors, "cust", "left"), sector=known_sector())
+    totals = roll_forward(loans, period, ["sector", "ccy_op"]).where("bal_type = 'ecl'")
     entries = derive(
-        _by_year(roll_forward(loans, period, ["sector"]).where("bal_type = 'ecl'"), period),
-        ccy=tidy("ccy"),
+        _with_redenominations(_by_year(totals, period)),
         stage="if(ctgy > 3, 'poci', concat('stage_', ctgy))",
     )
     line = ["year", "ccy", "stage", "sector"]
+    unexplained = "if(m_type = 'cl', amount, -amount)"
     accruing = {
         **_sums(RETURN_LINES),
-        "other_adjustments": total("if(m_type = 'cl', amount, -amount)", kind=ENTRY_TOTAL),
+        "other_adjustments": total(unexplained, "m_type <> 'ccy'", ENTRY_TOTAL),
+        "redenomination": total("amount", "m_type = 'ccy'", ENTRY_TOTAL),
     }
     closing = total("amount", "m_type = 'cl'", ENTRY_TOTAL)
     months = summarize(entries, [*line, "month_id", "year_end"], **accruing, closing=closing)
@@ -96,12 +98,7 @@ def allowance_return(book: DataFrame, period: Period, accounts: DataFrame) -> Da
         date=first_day(),
         closing="if(month_id = as_of, closing, 0)",
     )
-    return project(
-        months,
-        *("date", "ccy", "stage", "sector", *accruing),
-        redenomination=f"closing - ({' + '.join(accruing)})",
-        closing="closing",
-    )
+    return project(months, "date", "ccy", "stage", "sector", *accruing, "closing")
 
 
 def closing_position_cube(book: DataFrame) -> DataFrame:
@@ -146,20 +143,22 @@ def stage_changes(book: DataFrame, period: Period) -> DataFrame:
 def account_counts(book: DataFrame, period: Period) -> DataFrame:
     """Per unit and month, the number of accounts with a balance, from opening to closing."""
     months = derive(
-        all_months(book, period), was="gca_op <> 0 OR bal_op <> 0", now="gca_cl <> 0 OR bal_cl <> 0"
+        active_months(book, period),
+        was="gca_op <> 0 OR bal_op <> 0",
+        now="gca_cl <> 0 OR bal_cl <> 0",
     )
     months = derive(months, since="min(if(now, month_id, NULL)) OVER (PARTITION BY cust, unit)")
-    return summarize(
-        months.where("NOT is_base"),
-        ["unit", "date"],
-        opening="count_if(was)",
-        first_time="count_if(month_id = since)",
-        returned="count_if(now AND NOT was AND month_id > since)",
-        unreported="count_if(was AND NOT observed)",
-        written_off="count_if(was AND NOT now AND wof_cl <> 0)",
-        repaid="count_if(was AND NOT now AND observed AND wof_cl = 0)",
-        closing="count_if(now)",
-    )
+    counts = {
+        "opening": "count_if(was)",
+        "first_time": "count_if(month_id = since)",
+        "returned": "count_if(now AND NOT was AND month_id > since)",
+        "unreported": "count_if(was AND NOT observed)",
+        "written_off": "count_if(was AND NOT now AND wof_cl <> 0)",
+        "repaid": "count_if(was AND NOT now AND observed AND wof_cl = 0)",
+        "closing": "count_if(now)",
+    }
+    sums = {name: total(name, kind="bigint") for name in counts}
+    return summarize(monthly_totals(months, period, **counts), ["unit", "date"], **sums)
 
 
 def _by_year(totals: DataFrame, period: Period) -> DataFrame:
@@ -174,5 +173,20 @@ def _by_year(totals: DataFrame, period: Period) -> DataFrame:
     return dated.where(f"month_id > {period.first}")
 
 
+def _with_redenominations(totals: DataFrame) -> DataFrame:
+    """Tidy the currencies, and move openings that closed in another one by two 'ccy' legs.
+
+    The first opening of a year needs none, since the return starts from it.
+    """
+    totals = derive(totals, ccy=tidy("ccy"), ccy_op=tidy("ccy_op"))
+    changed = "m_type = 'op' AND month_id > year_start AND NOT ccy <=> ccy_op"
+    return derive(
+        derive(totals, leg=f"explode(if({changed}, array('own', 'out', 'in'), array('own')))"),
+        m_type="if(leg = 'own', m_type, 'ccy')",
+        ccy="if(leg = 'out', ccy_op, ccy)",
+        amount="if(leg = 'out', -amount, amount)",
+    )
+
+
 def _sums(lines: dict[str, str]) -> dict[str, str]:
     return {name: total("amount", rows, ENTRY_TOTAL) for name, rows in lines.items()}

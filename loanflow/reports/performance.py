@@ -9,7 +9,7 @@ from loanflow.operators.calendar import Period
 from loanflow.operators.frames import derive, project, summarize
 from loanflow.operators.movements import FLOWS, with_movements
 from loanflow.operators.ordering import top_rows
-from loanflow.operators.panel import POSITION, active_months, all_months, reported_months
+from loanflow.operators.panel import POSITION, active_months, monthly_totals, reported_months
 from loanflow.operators.write_offs import with_monthly_write_offs
 from loanflow.schemas import ENTRY, FLOW
 
@@ -25,11 +25,11 @@ CAUSES = {
 
 def cost_of_risk(book: DataFrame, period: Period) -> DataFrame:
     """Each unit's monthly impairment charge, and twelve months of it over the mean exposure."""
+    amounts = {"charge": total("ecl_op - ecl_cl + wof_cl"), "gca": total("gca_cl")}
     months = summarize(
-        all_months(book, period).where("NOT is_base"),
+        monthly_totals(active_months(book, period), period, **amounts),
         ["unit", "ccy", "month_id", "date"],
-        charge=total("ecl_op - ecl_cl + wof_cl"),
-        gca=total("gca_cl"),
+        **{name: total(name) for name in amounts},
     )
     trailing = "OVER (PARTITION BY unit, ccy ORDER BY month_id RANGE 11 PRECEDING)"
     months = derive(
@@ -86,12 +86,15 @@ def allowance_backtest(book: DataFrame, period: Period, units: DataFrame) -> Dat
 
 def revolver_gross_versus_net(book: DataFrame, period: Period) -> DataFrame:
     """Revolving loans' actual monthly drawing and repaying beside what netting lets be booked."""
-    months = with_movements(all_months(book, period).where("type = 'rvlv' AND NOT is_base"))
+    amounts = {
+        "gross_drawn": total("net", "net > 0"),
+        "gross_repaid": total("net", "net < 0"),
+        "booked_drawn": total("gca_m_dd_r"),
+        "booked_repaid": total("gca_m_rd_r"),
+    }
+    months = monthly_totals(with_movements(active_months(book, period)), period, **amounts)
     return summarize(
-        derive(months, year="year(date)"),
+        derive(months.where("type = 'rvlv'"), year="year(date)"),
         ["year", "unit", "ccy"],
-        gross_drawn=total("net", "net > 0"),
-        gross_repaid=total("net", "net < 0"),
-        booked_drawn=total("gca_m_dd_r"),
-        booked_repaid=total("gca_m_rd_r"),
+        **{name: total(name) for name in amounts},
     )

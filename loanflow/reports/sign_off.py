@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame
 
 from loanflow.functions.amounts import total
-from loanflow.functions.codes import LOAN_TYPES
 from loanflow.operators.calendar import Period
-from loanflow.operators.frames import derive, derive_once, join_on, project, summarize
-from loanflow.operators.movements import with_movements
+from loanflow.operators.frames import derive, join_on, project, summarize
+from loanflow.operators.movements import unreconciled, with_movements
 from loanflow.operators.ordering import lower_medians, systematic_hits
 from loanflow.operators.panel import active_months
 from loanflow.operators.write_offs import with_monthly_write_offs
@@ -17,17 +16,18 @@ RATE = "decimal(30,6)"
 
 
 def reconciliation_gaps(book: DataFrame, period: Period) -> DataFrame:
-    """The account-months that do not reconcile, each with the `cause` to fix in its snapshots."""
-    months = derive_once(with_movements(active_months(book, period)), gap="struct(gca_ch, ecl_ch)")
+    """The account-months that do not reconcile, with the cause of each gap, null if it has none.
+
+    The carrying amount misses a flow that has no direction or no loan type to be named by. The
+    allowance misses its remeasurement if it has no coverage to go by, or no flows at all.
+    """
+    gca_cause = "if(bal_cl = bal_op, 'write_off_on_unchanged_balance', 'unknown_type')"
+    ecl_cause = "if(cover IS NULL, 'movement_on_empty_account', 'unknown_type')"
     return project(
-        months.where("gap.gca_ch <> 0 OR gap.ecl_ch <> 0"),
-        *("account", "date", "ccy", "gap.*"),
-        cause=f"""
-            CASE
-                WHEN (type IN {LOAN_TYPES}) IS NOT TRUE THEN 'unknown_type'
-                WHEN gap.gca_ch <> 0 THEN 'write_off_on_unchanged_balance'
-                ELSE 'movement_on_empty_account'
-            END""",
+        unreconciled(active_months(book, period)),
+        *("account", "date", "ccy", "gca_ch", "ecl_ch"),
+        gca_cause=f"if(gca_ch = 0, NULL, {gca_cause})",
+        ecl_cause=f"if(ecl_ch = 0, NULL, {ecl_cause})",
     )
 
 
