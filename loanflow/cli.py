@@ -4,9 +4,13 @@ import inspect
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
+from pyspark.sql import DataFrame, SparkSession
+
 from loanflow.functions.months import month_id, month_name
 from loanflow.operators.calendar import Period
 from loanflow.plans import financial_years, intake, ledger_run
+from loanflow.plans.audit import run_audit
+from loanflow.plans.journal import UnbalancedJournal
 from loanflow.plans.monthly_close import MonthlyClose, OutOfOrderClose
 from loanflow.plans.restatement import CorrectedBook, RestatedLedger
 from loanflow.queries.catalog import all_queries
@@ -18,6 +22,7 @@ from loanflow.streaming.category_alerts import CategoryAlerts
 from loanflow.streaming.closing_totals import ClosingTotals
 from loanflow.streaming.corrections import CurrentCorrections
 from loanflow.streaming.file_landing import FileLanding
+from loanflow.streaming.job import BUCKETS, MAX_BATCH_BYTES, FolderInUse
 from loanflow.streaming.live_ledger import LiveLedger
 from loanflow.streaming.write_off_match import WriteOffMatch
 
@@ -30,6 +35,14 @@ STREAM_JOBS = {
     "arrivals": ArrivalMonitor,
     "write-off-match": WriteOffMatch,
 }
+REFUSALS = (
+    FileExistsError,
+    FolderInUse,
+    LayoutError,
+    OutOfOrderClose,
+    OverflowError,
+    UnbalancedJournal,
+)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -37,23 +50,33 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
     try:
         arguments.run(arguments)
-    except (FileExistsError, LayoutError, OutOfOrderClose, OverflowError) as error:
+    except REFUSALS as error:
         raise SystemExit(f"loanflow: {error}") from error
 
 
 def _ledger(args: Namespace) -> None:
     """derive the ledger from a Parquet table of raw snapshots"""
-    run = ledger_run.run_ledger(build_session(), args.snapshots, args.output_dir)
+    spark = build_session()
+    run = ledger_run.run_ledger(spark, args.snapshots, args.output_dir, **_booking(spark, args))
     _summarize_run(run, "unreconciled account-months")
 
 
 def _ledger_from_csv(args: Namespace) -> None:
     """derive the ledger from a folder of CSV snapshot files"""
     spark = build_session()
-    run = ledger_run.run_ledger_from_files(spark, args.input_dir, args.output_dir, args.copies)
+    run = ledger_run.run_ledger_from_files(
+        spark, args.input_dir, args.output_dir, args.copies, **_booking(spark, args)
+    )
     _summarize_run(run, "continuity breaks")
 
 
+def _audit(args: Namespace) -> None:
+    """run every control on a ledger in Parquet or CSV, and store the findings"""
+    sheet = run_audit(build_session(), args.ledger, args.output_dir)
+    for name, findings in sorted(sheet.groupBy("check_name").sum("findings").collect()):
+        print(f"{name}: {findings} findings")
+
+
 def _validate(args: Namespace) -> None:
     """split raw snapshots into the book and a quarantine, for close, backfill and restate"""
     snapshots = build_session().read.parquet(args.snapshots)
@@ -71,7 +94,7 @@ def _close(args: Namespace) -> None:
 
 
 def _backfill(args: Namespace) -> None:
-    """write the ledger year by year, resuming after the finished years"""
+    """write the ledger year by year, skipping the years that are up to date"""
     book = intake.stored_book(build_session(), args.validated_dir)
     years = range(min(args.years), max(args.years) + 1) if args.years else None
     written = financial_years.backfill(book, args.output_dir, years, redo=args.redo)
@@ -81,8 +104,7 @@ def _backfill(args: Namespace) -> None:
 def _restate(args: Namespace) -> None:
     """merge a Parquet table of corrections into the stored book and restate its ledger"""
     spark = build_session()
-    feed = spark.read.parquet(args.corrections)
-    feed = conform(feed, SOURCE_TABLES["snapshot_corrections"], args.corrections)
+    feed = _read(spark, args.corrections, "snapshot_corrections")
     book, ledger = CorrectedBook(spark, args.output_dir), RestatedLedger(spark, args.output_dir)
     book.initialise(intake.stored_book(spark, args.validated_dir))
     ledger.catch_up(book)
@@ -96,7 +118,8 @@ def _stream(args: Namespace) -> None:
     job_class = STREAM_JOBS[args.job]
     if len(args.landing_dirs) != len(job_class.feeds):
         raise SystemExit(f"loanflow: give one landing folder each for {', '.join(job_class.feeds)}")
-    job = job_class(build_session(), args.output_dir)
+    sizing = {"buckets": args.buckets, "max_batch_bytes": args.max_batch_bytes}
+    job = job_class(build_session(), args.output_dir, **sizing)
     job.start(*args.landing_dirs, every=args.every).awaitTermination()
 
 
@@ -114,6 +137,16 @@ def _list(args: Namespace) -> None:
     print("\n".join(f"{name:32}{query.__doc__}" for name, query in all_queries().items()))
 
 
+def _read(spark: SparkSession, path: str, table: str) -> DataFrame:
+    return conform(spark.read.parquet(path), SOURCE_TABLES[table], path)
+
+
+def _booking(spark: SparkSession, args: Namespace) -> dict:
+    """The options that both ledger commands share."""
+    units = _read(spark, args.units, "reporting_units") if args.units else None
+    return {"carry": list(dict.fromkeys(args.carry)), "units": units}
+
+
 def _summarize_run(run: ledger_run.LedgerRun, findings: str) -> None:
     print(f"{run.ledger.count()} entries")
     print(f"{run.rejected.count()} rejected snapshots")
@@ -135,10 +168,16 @@ def _parser() -> ArgumentParser:
         year, number = text.split("-")
         return month_id(int(year), int(number))
 
-    command("ledger", _ledger, "snapshots", "output_dir")
-
+    from_table = command("ledger", _ledger, "snapshots", "output_dir")
     from_csv = command("ledger-from-csv", _ledger_from_csv, "input_dir", "output_dir")
     from_csv.add_argument("--copies", type=int, default=1, help="copy the book for a volume run")
+    for ledger in (from_table, from_csv):
+        ledger.add_argument(
+            "--carry", nargs="+", choices=ledger_run.CARRIABLE, default=[], help="further columns"
+        )
+        ledger.add_argument("--units", help="reporting units, to convert year-to-date write-offs")
+
+    command("audit", _audit, "ledger", "output_dir")
 
     command("validate", _validate, "snapshots", "output_dir")
 
@@ -157,6 +196,8 @@ def _parser() -> ArgumentParser:
     stream.add_argument("landing_dirs", nargs="+", help="write-off-match: snapshots, approvals")
     stream.add_argument("output_dir")
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+    stream.add_argument("--buckets", type=int, default=BUCKETS, help="fixed by the first start")
+    stream.add_argument("--max-batch-bytes", type=int, default=MAX_BATCH_BYTES)
 
     query = command("query", _query)
     query.add_argument("name", choices=all_queries(), metavar="name")

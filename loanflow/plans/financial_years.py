@@ -1,20 +1,22 @@
 """Backfill a ledger as December-to-December runs, so that base balances reset every year.
 
 Each year is derived from its own snapshots and those of the December before, and written to
-`ledger/year=<year>`. That folder's success marker is the record that the year is finished.
+`ledger/year=<year>`. It then gets a mark with a digest of those snapshots, and counts as finished
+for as long as the book still matches it.
 """
 
+import hashlib
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanflow.functions.months import SNAPSHOT_MONTH, month_id
-from loanflow.operators.calendar import Period, rows_within
-from loanflow.operators.frames import project
+from loanflow.functions.months import month_id
+from loanflow.operators.calendar import Period, rows_within, with_month
+from loanflow.operators.frames import content_digest, summarize
 from loanflow.operators.ledger import derive_ledger
-from loanflow.schemas import LEDGER
+from loanflow.schemas import LEDGER, SNAPSHOT
+from loanflow.sources import folders
 from loanflow.sources.incremental import PartedTable
-from loanflow.sources.tables import empty_table
 
 
 def yearly_ledger(spark: SparkSession, output_dir: str) -> PartedTable:
@@ -25,23 +27,24 @@ def yearly_ledger(spark: SparkSession, output_dir: str) -> PartedTable:
 def backfill(
     book: DataFrame, output_dir: str, years: Iterable[int] | None = None, *, redo: bool = False
 ) -> list[int]:
-    """Write the given years, by default all that have snapshots, and return the ones written.
+    """Write the given years, by default all, and return the ones written.
 
-    Finished years are skipped, so a stopped backfill resumes. With `redo` they are replaced.
+    Years without snapshots are skipped, and so are finished ones unless `redo` is set. A stopped
+    backfill therefore resumes, and one over a newer book rewrites just the years that changed.
     """
-    ledger = yearly_ledger(book.sparkSession, output_dir)
-    months = [month for (month,) in project(book, SNAPSHOT_MONTH).distinct().collect()]
-    wanted = sorted({month // 12 for month in months}) if years is None else years
-    pending = [year for year in wanted if redo or not ledger.has(year)]
-    for year in pending:
-        ledger.write(year, _year_entries(book, year, months))
-    return pending
-
-
-def _year_entries(book: DataFrame, year: int, reported: list[int]) -> DataFrame:
-    january, december = month_id(year, 1), month_id(year, 12)
-    months = [month for month in reported if january - 1 <= month <= december]
-    if not months:
-        return empty_table(book.sparkSession, LEDGER)
-    period = Period(min(months), max(months))
-    return derive_ledger(rows_within(book, period), period).where(f"year = {year}")
+    spark = book.sparkSession
+    ledger = yearly_ledger(spark, output_dir)
+    digests = summarize(with_month(book), ["month_id"], digest=content_digest(SNAPSHOT))
+    digests = dict(sorted(digests.collect()))
+    reported, written = {month // 12 for month in digests}, []
+    for year in sorted(reported if years is None else reported.intersection(years)):
+        used = [month for month in digests if 0 <= month - month_id(year - 1, 12) <= 12]
+        source = hashlib.sha256(" ".join(map(digests.get, used)).encode()).hexdigest()
+        mark = f"{ledger.folder(year)}/_built_from_{source}"
+        if redo or not (ledger.has(year) and folders.exists(spark, mark)):
+            period = Period(used[0], used[-1])
+            entries = derive_ledger(rows_within(book, period), period)
+            ledger.write(year, entries.where(f"year = {year}"))
+            folders.create(spark, mark)
+            written.append(year)
+    return written

@@ -1,19 +1,27 @@
 """The main job, from a table or from CSV files. A rerun replaces all of its output."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loanflow.operators.calendar import period_of
-from loanflow.operators.ledger import derive_ledger
-from loanflow.operators.movements import wide_table, with_movements
-from loanflow.operators.panel import all_months
+from loanflow.operators.frames import project
+from loanflow.operators.ledger import ledger_entries
+from loanflow.operators.movements import unreconciled, wide_table, with_movements
+from loanflow.operators.panel import POSITION, active_months, all_months
 from loanflow.operators.replication import replicate
+from loanflow.operators.validation import accepted_period, accepted_rows, rejected_rows, screen
+from loanflow.operators.write_offs import on_monthly_basis
 from loanflow.plans.intake import load_files, validate_snapshots
-from loanflow.reports.ledger_audits import continuity_breaks, unreconciled_months
-from loanflow.schemas import LEDGER
+from loanflow.reports.ledger_audits import continuity_breaks
+from loanflow.session import unless_configured
 from loanflow.sources.tables import read_csv, store, write_csv
 
+CARRIABLE = ("ccy", "unit")
+# A task holds a few months, so it can keep a file open for each rather than sort its entries.
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+
 
 class LedgerRun(NamedTuple):
     """What a run wrote, as read back. `findings` holds the result of the run's own check."""
@@ -24,30 +32,62 @@ class LedgerRun(NamedTuple):
     findings: DataFrame
 
 
-def run_ledger(spark: SparkSession, snapshots_path: str, output_dir: str) -> LedgerRun:
+def run_ledger(
+    spark: SparkSession,
+    snapshots_path: str,
+    output_dir: str,
+    carry: Sequence[str] = (),
+    units: DataFrame | None = None,
+) -> LedgerRun:
     """Turn a Parquet table of raw snapshots into the ledger.
 
-    Writes the validated snapshots and their quarantine, `ledger` (Parquet by year and month),
-    `ledger_csv`, and `unreconciled`: the account-months whose entries do not add up.
+    Writes `ledger` (Parquet by year and month), `ledger_csv`, the quarantine `rejected_snapshots`
+    and `unreconciled`: the account-months whose entries do not add up. All come from
+    `account_months`, which holds both outcomes of the one shuffle by account.
+
+    `carry` adds some of `CARRIABLE` to the ledger. Given the reporting `units`, write-offs that
+    they report year to date are made monthly first.
     """
-    book, rejected = validate_snapshots(spark.read.parquet(snapshots_path), output_dir)
-    ledger, ledger_csv = _publish(derive_ledger(book, period_of(book)), output_dir)
-    findings = store(unreconciled_months(ledger), f"{output_dir}/unreconciled")
-    return LedgerRun(ledger, ledger_csv, rejected, findings)
+    snapshots = spark.read.parquet(snapshots_path)
+    screened = screen(snapshots)
+    book = accepted_rows(screened)
+    if units is not None:
+        book = on_monthly_basis(book, units)
+    months = active_months(book, accepted_period(snapshots))
+    outcomes = project(months, *POSITION, *carry, verdict="'accepted'").unionByName(
+        project(screened.where("verdict = 'conflict'"), "verdict", conflict="struct(*)"),
+        allowMissingColumns=True,
+    )
+    stored = store(outcomes, f"{output_dir}/account_months")
+
+    conflicts = project(stored.where("verdict = 'conflict'"), "conflict.*")
+    rejected = store(rejected_rows(snapshots, conflicts), f"{output_dir}/rejected_snapshots")
+    positions = project(stored.where("verdict = 'accepted'"), *POSITION, *carry)
+    ledger, ledger_csv = _publish(positions, output_dir, carry)
+    gaps = project(unreconciled(positions), "account AS cust", "date", "gca_ch", "ecl_ch")
+    return LedgerRun(ledger, ledger_csv, rejected, store(gaps, f"{output_dir}/unreconciled"))
 
 
 def run_ledger_from_files(
-    spark: SparkSession, input_dir: str, output_dir: str, copies: int = 1
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    copies: int = 1,
+    carry: Sequence[str] = (),
+    units: DataFrame | None = None,
 ) -> LedgerRun:
     """Turn a folder of CSV snapshot files into the ledger of `copies` copies of their book.
 
     Writes the loaded and rejected lines, the validated snapshots and their quarantine, `ledger`,
-    `ledger_csv`, and `continuity_breaks`: closings that differ from the next opening.
+    `ledger_csv`, and `continuity_breaks`: closings that differ from the next opening. `carry` and
+    `units` are as for `run_ledger`.
     """
     loaded = load_files(spark, input_dir, output_dir).accepted
     book, rejected = validate_snapshots(loaded, output_dir)
-    entries = derive_ledger(replicate(book, copies), period_of(book))
-    ledger, ledger_csv = _publish(entries, output_dir)
+    copied = replicate(book, copies)
+    if units is not None:
+        copied = on_monthly_basis(copied, units)
+    ledger, ledger_csv = _publish(active_months(copied, period_of(book)), output_dir, carry)
     findings = store(continuity_breaks(ledger), f"{output_dir}/continuity_breaks")
     return LedgerRun(ledger, ledger_csv, rejected, findings)
 
@@ -59,8 +99,19 @@ def run_wide_table(snapshots: DataFrame, output_dir: str) -> DataFrame:
     return store(wide_table(movements), f"{output_dir}/wide_movements")
 
 
-def _publish(entries: DataFrame, output_dir: str) -> tuple[DataFrame, DataFrame]:
-    ledger = store(entries, f"{output_dir}/ledger", ["year", "month"])
+def _publish(
+    positions: DataFrame, output_dir: str, carry: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Book account-months and write their entries.
+
+    The account-months are dealt out by month while they are still several times fewer than the
+    entries. Each task then writes a file or a few, not one for every month.
+    """
+    spark = positions.sparkSession
+    by_month = project(positions, *POSITION, *carry).hint("rebalance", "month_id")
+    entries = ledger_entries(with_movements(by_month), carry)
+    with unless_configured(spark, UNSORTED_WRITES):
+        ledger = store(entries, f"{output_dir}/ledger", ["year", "month"])
     csv_dir = f"{output_dir}/ledger_csv"
     write_csv(ledger, csv_dir)
-    return ledger, read_csv(entries.sparkSession, csv_dir, LEDGER)
+    return ledger, read_csv(spark, csv_dir, dict(ledger.dtypes))

@@ -3,18 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from loanflow.operators.calendar import NO_MONTHS, Period, period_of
-from loanflow.operators.ledger import derive_ledger
 from loanflow.operators.replication import replicate
 from loanflow.operators.validation import rejected_rows, screen
-from loanflow.operators.write_offs import on_monthly_basis
-from loanflow.plans import financial_years, intake, ledger_run
+from loanflow.plans import financial_years, intake, journal, ledger_run
+from loanflow.plans.audit import run_audit
+from loanflow.plans.eliminations import run_eliminations
 from loanflow.plans.export import export_sorted
 from loanflow.plans.monthly_close import MonthlyClose
-from loanflow.plans.restatement import CorrectedBook, RestatedLedger
+from loanflow.plans.restatement import CorrectedBook, RestatedLedger, effect_of_corrections
 from loanflow.queries.inputs import book_and_period, read_book, read_snapshots
 from loanflow.sources.servicer_files import lay_out_files
 from loanflow.sources.tables import read_source, source_path, store
-from loanflow.sources.workspace import run_folder
+from loanflow.sources.workspace import run_folder, scratch_folder, stage
 
 VOLUME_COPIES = 5
 
@@ -30,9 +30,9 @@ def ledger_with_monthly_write_offs(
 ) -> DataFrame:
     """The ledger with year-to-date write-offs made monthly first, so none is booked twice."""
     output_dir = output_dir or run_folder(spark, "ledger")
-    book, period = book_and_period(spark, book_dir)
-    book = on_monthly_basis(book, read_source(spark, book_dir, "reporting_units"))
-    return store(derive_ledger(book, period), f"{output_dir}/ledger", ["year", "month"])
+    snapshots = source_path(book_dir, "loan_snapshots")
+    units = read_source(spark, book_dir, "reporting_units")
+    return ledger_run.run_ledger(spark, snapshots, output_dir, units=units).ledger
 
 
 def ledger_run_from_csv(
@@ -40,7 +40,7 @@ def ledger_run_from_csv(
 ) -> DataFrame:
     """The ledger of the servicers' files, copied for volume, as read back from its CSV."""
     output_dir = output_dir or run_folder(spark, "ledger-from-files")
-    files = _restore_files(spark, book_dir)
+    files = _restore_files(spark, book_dir, output_dir)
     return ledger_run.run_ledger_from_files(spark, files, output_dir, copies).ledger_csv
 
 
@@ -53,13 +53,15 @@ def wide_movements(spark: SparkSession, book_dir: str, output_dir: str = "") ->
 def snapshot_csv_load(spark: SparkSession, book_dir: str, output_dir: str = "") -> DataFrame:
     """The lines of the servicers' files that parse, as typed snapshots."""
     output_dir = output_dir or run_folder(spark, "file-load")
-    return intake.load_files(spark, _restore_files(spark, book_dir), output_dir).accepted
+    files = _restore_files(spark, book_dir, output_dir)
+    return intake.load_files(spark, files, output_dir).accepted
 
 
 def rejected_csv_lines(spark: SparkSession, book_dir: str, output_dir: str = "") -> DataFrame:
     """The lines of the servicers' files that were set aside, with their reasons, to send back."""
     output_dir = output_dir or run_folder(spark, "file-load")
-    return intake.load_files(spark, _restore_files(spark, book_dir), output_dir).rejected
+    files = _restore_files(spark, book_dir, output_dir)
+    return intake.load_files(spark, files, output_dir).rejected
 
 
 def accepted_snapshots(spark: SparkSession, book_dir: str, output_dir: str = "") -> DataFrame:
@@ -100,7 +102,8 @@ def ledger_by_financial_year(spark: SparkSession, book_dir: str, output_dir: str
     output_dir = output_dir or run_folder(spark, "financial-years")
     book = store(read_book(spark, book_dir), f"{output_dir}/book", ["year"])
     financial_years.backfill(book, output_dir)
-    return financial_years.yearly_ledger(spark, output_dir).read()
+    years = [year for (year,) in book.select("year").distinct().collect()]
+    return financial_years.yearly_ledger(spark, output_dir).read(years)
 
 
 def corrected_snapshots(spark: SparkSession, book_dir: str, output_dir: str = "") -> DataFrame:
@@ -115,11 +118,12 @@ def ledger_restatement(spark: SparkSession, book_dir: str, output_dir: str = "")
     """The entries that adjust the stored ledger for the corrections, knock-on effects included."""
     output_dir = output_dir or run_folder(spark, "restatement")
     book, ledger = CorrectedBook(spark, output_dir), RestatedLedger(spark, output_dir)
-    book.initialise(read_book(spark, book_dir))
+    accepted, first_run = read_book(spark, book_dir), book.table.version() < 0
+    book.initialise(accepted)
     ledger.catch_up(book)
     book.merge(read_source(spark, book_dir, "snapshot_corrections"))
     ledger.catch_up(book)
-    return ledger.adjustments()
+    return ledger.adjustments() if first_run else effect_of_corrections(accepted, book)
 
 
 def sorted_ledger_export(spark: SparkSession, book_dir: str, output_dir: str = "") -> DataFrame:
@@ -129,7 +133,26 @@ def sorted_ledger_export(spark: SparkSession, book_dir: str, output_dir: str = "
     return export_sorted(book, period, output_dir)
 
 
-def _restore_files(spark: SparkSession, book_dir: str) -> str:
-    folder = run_folder(spark, "servicer-files")
-    lay_out_files(read_source(spark, book_dir, "snapshot_lines"), folder)
+def ledger_audit(spark: SparkSession, book_dir: str, output_dir: str = "") -> DataFrame:
+    """The sign-off sheet of the archived ledger: what each of six checks found in each month."""
+    output_dir = output_dir or run_folder(spark, "audit")
+    return run_audit(spark, source_path(book_dir, "ledger_archive"), output_dir)
+
+
+def movement_journal(spark: SparkSession, book_dir: str, output_dir: str = "") -> DataFrame:
+    """The movements as balanced double-entry journals per unit, currency and month."""
+    units = read_source(spark, book_dir, "reporting_units")
+    lines = journal.journal_lines(*book_and_period(spark, book_dir), units)
+    return journal.export_journals(lines, output_dir or run_folder(spark, "journal"))
+
+
+def unit_move_eliminations(spark: SparkSession, book_dir: str, output_dir: str = "") -> DataFrame:
+    """The group's entries that cancel the false movements of loans that moved between units."""
+    output_dir = output_dir or run_folder(spark, "eliminations")
+    return run_eliminations(stage(read_book(spark, book_dir)), output_dir)
+
+
+def _restore_files(spark: SparkSession, book_dir: str, output_dir: str) -> str:
+    folder = scratch_folder(spark)
+    lay_out_files(read_source(spark, book_dir, "snapshot_lines"), folder, output_dir)
     return folder

@@ -4,12 +4,13 @@ Spark's CSV reader accepts too much for a ledger's input (grouping commas, stray
 the whole job on one wrong header. The files are therefore read as lines of text, which are typed
 against the declared snapshot layout with built-in expressions. Files of any size stay splittable.
 
-A file may also be a folder `parts_of=<name>.d` whose pieces, in name order, make up the file.
+A file may also be a folder `parts_of=<label>.d` whose pieces, in name order, make up the file. Its
+name is the label, unless the table `file_names` of the job that loads it gives another.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from loanflow.functions.amounts import total
@@ -22,9 +23,11 @@ from loanflow.operators.frames import (
     summarize,
 )
 from loanflow.schemas import MONEY, MONEY_TOTAL, SNAPSHOT, Layout
-from loanflow.sources.tables import NULL_TOKEN
+from loanflow.sources.folders import exists
+from loanflow.sources.tables import NULL_TOKEN, empty_table, read_table, write_lines, write_table
 from loanflow.sources.workspace import lookup_side
 
+FILE_NAME: Layout = {"label": "string", "given_name": "string"}
 LOADED_LINE: Layout = {"file_name": "string", **SNAPSHOT}
 REJECTED_LINE: Layout = {"file_name": "string", "line_text": "string", "reason": "string"}
 PARSED_LINE: Layout = {**LOADED_LINE, **REJECTED_LINE, "outcome": "string"}
@@ -48,15 +51,21 @@ AMOUNT = rf"{INTEGER}(?:\.[0-9]++)?(?:[eE]{INTEGER})?"
 _COLUMNS = tuple(enumerate(SNAPSHOT.items()))
 
 
-def lay_out_files(lines: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
-    """Restore archived lines (`file_name`, `line_no`, `line_text`) as files in a new folder.
+def lay_out_files(
+    lines: DataFrame, folder: str, job_dir: str, partition_by: Sequence[str] = ()
+) -> None:
+    """Restore archived lines (`file_name`, `line_no`, `line_text`) as files in a folder.
 
-    Each file is written in ordered pieces, so a very long one does not pass through one task.
+    Each file is written in ordered pieces, so a very long one does not pass through one task. It is
+    labelled with a digest of its name, since not every name fits every file system. The names go to
+    `job_dir`, the output folder of the job that will load the files.
     """
-    named = derive(lines, parts_of="concat(url_encode(file_name), '.d')")
+    label = "sha2(file_name, 256)"
+    names = project(lines.select("file_name").distinct(), label=label, given_name="file_name")
+    write_table(names, f"{job_dir}/file_names")
     levels = [*partition_by, "parts_of"]
-    ordered = project(named.orderBy(*levels, "line_no"), *levels, "line_text")
-    ordered.write.partitionBy(*levels).option("maxRecordsPerFile", 0).text(folder, lineSep="\n")
+    ordered = derive(lines, parts_of=f"concat({label}, '.d')").orderBy(*levels, "line_no")
+    write_lines(project(ordered, *levels, "line_text"), folder, levels)
 
 
 def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
@@ -69,14 +78,15 @@ def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataF
     )
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, job_dir: str | None = None) -> DataFrame:
     """Give each line of `read_lines` an `outcome`: 'loaded', 'skipped' or 'rejected'.
 
     Loaded lines carry the typed snapshot columns, and rejected ones their raw text and a `reason`.
     Empty lines and headers are skipped. A file that does not begin with the header is rejected
     whole, since its columns may be in any order.
     """
-    lines = join_on(lines, lookup_side(_files(lines)), ["path"], "left")
+    files = _files(lines, _given_names(lines.sparkSession, job_dir))
+    lines = join_on(lines, lookup_side(files), ["path"], "left")
     record = _without_cr(_without_bom("line_text"))
     lines = derive_once(lines, record=record, fields=_fields("record"))
     lines = derive(lines, **{name: _typed(at, kind) for at, (name, kind) in _COLUMNS})
@@ -128,7 +138,13 @@ def file_log(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _files(lines: DataFrame) -> DataFrame:
+def _given_names(spark: SparkSession, job_dir: str | None) -> DataFrame:
+    if job_dir and exists(spark, f"{job_dir}/file_names"):
+        return read_table(spark, f"{job_dir}/file_names", FILE_NAME)
+    return empty_table(spark, FILE_NAME)
+
+
+def _files(lines: DataFrame, names: DataFrame) -> DataFrame:
     """Per `path`, the name of its file and whether that begins with the header."""
     numbered = derive(lines.where("starts_file"), position="monotonically_increasing_id()")
     # Spark's reader has already dropped a byte-order mark from the very first line.
@@ -137,13 +153,13 @@ def _files(lines: DataFrame) -> DataFrame:
         summarize(numbered, ["path"], headed=f"min_by({is_header}, position)"),
         file=r"regexp_replace(path, r'(/parts_of=[^/]*\.d)/[^/]*$', '$1')",
     )
-    # A path is a URI. In a folder of pieces, Spark and `lay_out_files` each encode the name again.
+    # A path is a URI, in which a plus sign stands for itself.
     leaf = "url_decode(replace(substring_index(file, '/', -1), '+', '%2B'))"
-    restored = rf"url_decode(url_decode(regexp_extract({leaf}, r'^parts_of=(.*)\.d$')))"
+    label = rf"if(file = path, {leaf}, regexp_extract({leaf}, r'^parts_of=(.*)\.d$'))"
     return project(
-        paths,
+        derive(paths, label=label).join(names, "label", "left"),
         "path",
-        file_name=f"if(file = path, {leaf}, {restored})",
+        file_name="coalesce(given_name, label)",
         header_ok="first(headed) OVER (PARTITION BY file ORDER BY length(path), path)",
     )
 

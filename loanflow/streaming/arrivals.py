@@ -28,8 +28,8 @@ class ArrivalMonitor(StreamJob):
     before it meets the stored deliveries. A late span can extend a delivery or join two.
     """
 
-    def __init__(self, spark: SparkSession, output_dir: str):
-        super().__init__(spark, output_dir)
+    def __init__(self, spark: SparkSession, output_dir: str, **sizing):
+        super().__init__(spark, output_dir, **sizing)
         self.deliveries = KeyedTable(
             spark, f"{output_dir}/deliveries", DELIVERY, ["unit", "first_loaded"]
         )

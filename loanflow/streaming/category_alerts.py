@@ -8,7 +8,6 @@ from loanflow.operators.panel import reported_months
 from loanflow.operators.validation import accept
 from loanflow.schemas import MONEY, Layout
 from loanflow.sources.incremental import KeyedTable
-from loanflow.sources.workspace import lookup_side
 from loanflow.streaming.loan_history import LoanHistoryJob, replace_loans
 
 ALERT: Layout = {
@@ -25,15 +24,14 @@ ALERT: Layout = {
 class CategoryAlerts(LoanHistoryJob):
     """Keeps `alerts`: the reported months in which an account's category differs from its last."""
 
-    def __init__(self, spark: SparkSession, output_dir: str):
-        super().__init__(spark, output_dir)
-        self.alerts = KeyedTable(
-            spark, f"{output_dir}/alerts", {"cust": "bigint", **ALERT}, ["account", "date"]
-        )
+    def __init__(self, spark: SparkSession, output_dir: str, **sizing):
+        super().__init__(spark, output_dir, **sizing)
+        layout, key = {"cust": "bigint", **ALERT}, ["account", "date"]
+        self.alerts = KeyedTable(spark, f"{output_dir}/alerts", layout, key, buckets=self.buckets)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        loans = lookup_side(project(self.received.append(batch_id, batch), "cust").distinct())
-        months = reported_months(accept(self.history_of(loans)))
+        loans = self.loans_in(self.received.append(batch_id, batch))
+        months = reported_months(accept(self.history_of(loans, batch_id)))
         alerts = project(
             months.where("month_before IS NOT NULL AND ctgy_cl <> ctgy_before"),
             *("cust", "account", "date", "gca", "ecl"),

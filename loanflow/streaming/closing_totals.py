@@ -8,9 +8,9 @@ from loanflow.operators.calendar import with_month
 from loanflow.operators.frames import derive, join_on, project, summarize
 from loanflow.operators.validation import IDENTIFIED
 from loanflow.schemas import MONEY_TOTAL, SNAPSHOT, Layout
-from loanflow.session import unless_configured
+from loanflow.session import configured, unless_configured
 from loanflow.sources.incremental import KeyedTable
-from loanflow.streaming.job import StreamJob, read_feed
+from loanflow.streaming.job import StreamJob
 
 GROUP: Layout = {"date": "date", "unit": "bigint", "ccy": "string", "stage": "int"}
 AMOUNTS = ("gca", "ecl", "wof")
@@ -29,13 +29,13 @@ class ClosingTotals(StreamJob):
     """Keeps `totals` by month, unit, currency and stage as reported.
 
     A resent row counts once, however much later it comes. Conflicting rows all count, since the
-    figures are provisional.
+    figures are provisional. The rows seen so far are Spark state, in one partition per bucket.
     """
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, output_dir: str):
-        super().__init__(spark, output_dir)
+    def __init__(self, spark: SparkSession, output_dir: str, **sizing):
+        super().__init__(spark, output_dir, **sizing)
         self.totals = KeyedTable(spark, f"{output_dir}/totals", {**GROUP, **FIGURES}, list(GROUP))
 
     def source(self, folder: str) -> DataFrame:
@@ -43,7 +43,7 @@ class ClosingTotals(StreamJob):
 
         Unlike `dropDuplicates`, an aggregation merges copies of a row before the shuffle.
         """
-        rows = read_feed(self.spark, folder, "loan_snapshots").where(IDENTIFIED)
+        rows = self.read_feed(folder, "loan_snapshots").where(IDENTIFIED)
         sightings = summarize(
             derive(rows, batch_time="current_timestamp()"),
             list(SNAPSHOT),
@@ -68,8 +68,7 @@ class ClosingTotals(StreamJob):
     def result(self) -> DataFrame:
         return self.totals.read()
 
-    def start(self, *folders: str, every: str | None = None) -> StreamingQuery:
-        state_partitions = str(self.spark.sparkContext.defaultParallelism)
-        defaults = {**STATE_ON_DISK, "spark.sql.shuffle.partitions": state_partitions}
-        with unless_configured(self.spark, defaults):
-            return super().start(*folders, every=every)
+    def start(self, *inputs: str, every: str | None = None) -> StreamingQuery:
+        state_partitions = {"spark.sql.shuffle.partitions": str(self.buckets.count)}
+        with unless_configured(self.spark, STATE_ON_DISK), configured(self.spark, state_partitions):
+            return super().start(*inputs, every=every)

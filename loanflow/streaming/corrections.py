@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loanflow.operators import corrections
 from loanflow.operators.frames import derive, join_on, project
 from loanflow.schemas import CORRECTION, SNAPSHOT_KEY, UNUSABLE_CORRECTION
-from loanflow.sources.incremental import KeyedTable, PartedTable
+from loanflow.sources.incremental import KeyedTable, Log, PartedTable
 from loanflow.streaming.job import StreamJob
 
 
@@ -18,22 +18,25 @@ class CurrentCorrections(StreamJob):
 
     feeds = ("snapshot_corrections",)
 
-    def __init__(self, spark: SparkSession, output_dir: str):
-        super().__init__(spark, output_dir)
-        self.received = PartedTable(spark, f"{output_dir}/received", CORRECTION)
+    def __init__(self, spark: SparkSession, output_dir: str, **sizing):
+        super().__init__(spark, output_dir, **sizing)
+        batches = PartedTable(spark, f"{output_dir}/received", CORRECTION, buckets=self.buckets)
+        self.received = Log(batches)
         self.quarantine = KeyedTable(
             spark, f"{output_dir}/unusable", UNUSABLE_CORRECTION, ["correction_id"]
         )
+        layout = {**CORRECTION, "versions": "bigint"}
         self.current = KeyedTable(
-            spark, f"{output_dir}/current", {**CORRECTION, "versions": "bigint"}, SNAPSHOT_KEY
+            spark, f"{output_dir}/current", layout, SNAPSHOT_KEY, buckets=self.buckets
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.quarantine.upsert(batch_id, corrections.unusable(batch))
-        fresh = self.received.append_unseen(batch_id, corrections.usable(batch), ["correction_id"])
-        held = join_on(
-            self.current.read(before=batch_id), project(fresh, *SNAPSHOT_KEY), SNAPSHOT_KEY, "semi"
-        )
+        usable = corrections.usable(batch)
+        touched = self.buckets.touched_by(usable)
+        fresh = self.received.append_unseen(batch_id, usable, ["correction_id"], touched)
+        nearby = self.current.read(batch_id, touched)
+        held = join_on(nearby, project(fresh, *SNAPSHOT_KEY), SNAPSHOT_KEY, "semi")
         contenders = derive(fresh, versions="1L").unionByName(held)
         self.current.upsert(batch_id, corrections.winners(contenders, versions="sum(versions)"))
 

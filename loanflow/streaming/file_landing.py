@@ -16,16 +16,16 @@ class FileLanding(StreamJob):
 
     feeds = ("snapshot_lines",)
 
-    def __init__(self, spark: SparkSession, output_dir: str):
-        super().__init__(spark, output_dir)
+    def __init__(self, spark: SparkSession, output_dir: str, **sizing):
+        super().__init__(spark, output_dir, **sizing)
         self.lines = PartedTable(spark, f"{output_dir}/lines", PARSED_LINE, "batch", ["outcome"])
         self.log = PartedTable(spark, f"{output_dir}/file_log", FILE_LOG)
 
     def source(self, folder: str) -> DataFrame:
-        return servicer_files.read_lines(self.spark.readStream, folder)
+        return servicer_files.read_lines(self.reader(), folder)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = self.lines.append(batch_id, servicer_files.parse_lines(batch))
+        parsed = self.lines.append(batch_id, servicer_files.parse_lines(batch, self.output_dir))
         self.log.append(batch_id, servicer_files.file_log(parsed))
 
     def result(self) -> DataFrame:

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from loanflow.operators.frames import derive, project
 from loanflow.schemas import ACCOUNT, MONEY, SOURCE_TABLES, Layout
-from loanflow.sources.incremental import KeyedTable, PartedTable
-from loanflow.streaming.job import StreamJob, read_feed
+from loanflow.sources.incremental import KeyedTable, Log, PartedTable
+from loanflow.streaming.job import StreamJob
 
 VALID_DAYS = 60
 
@@ -27,21 +27,22 @@ class WriteOffMatch(StreamJob):
 
     feeds = ("loan_snapshots", "write_off_approvals")
 
-    def __init__(self, spark: SparkSession, output_dir: str):
-        super().__init__(spark, output_dir)
-        self.events = PartedTable(spark, f"{output_dir}/events", EVENT)
+    def __init__(self, spark: SparkSession, output_dir: str, **sizing):
+        super().__init__(spark, output_dir, **sizing)
+        self.events = Log(PartedTable(spark, f"{output_dir}/events", EVENT, buckets=self.buckets))
         self.matches = KeyedTable(spark, f"{output_dir}/matches", MATCH, [*REPORT, "approval_id"])
 
     def source(self, snapshot_folder: str, approval_folder: str) -> DataFrame:
-        snapshots = read_feed(self.spark, snapshot_folder, "loan_snapshots")
-        approvals = read_feed(self.spark, approval_folder, "write_off_approvals")
+        snapshots = self.read_feed(snapshot_folder, "loan_snapshots")
+        approvals = self.read_feed(approval_folder, "write_off_approvals")
         reports = project(snapshots.where("wof > 0"), *REPORT)
         events = reports.unionByName(approvals.where("unit IS NOT NULL"), allowMissingColumns=True)
         return events.where("cust IS NOT NULL")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        earlier = self.events.read(self.events.finished(before=batch_id))
-        fresh = self.events.append_unseen(batch_id, batch, self.matches.key)
+        touched = self.buckets.touched_by(batch)
+        earlier = self.events.read(batch_id, touched)
+        fresh = self.events.append_unseen(batch_id, batch, self.matches.key, touched)
         reported = _match(fresh, earlier.unionByName(fresh), "left")
         approved_late = _match(earlier, fresh, "inner")
         added = derive(reported.unionByName(approved_late), deleted="false", replaces="false")

@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 
 from loanflow.operators.calendar import period_of
+from loanflow.operators.frames import summarize
 from loanflow.operators.ledger import derive_ledger, ledger_entries
 from loanflow.operators.movements import MOVEMENTS, with_movements
 from loanflow.operators.panel import all_months, reported_months
@@ -159,7 +160,13 @@ def test_a_derived_ledger_passes_its_own_audits(spark, messy_book):
     assert ledger_audits.category_proof_breaks(ledger).where("misbooked").isEmpty()
     checked = movements.select("account", "date", "gca_ch", "ecl_ch").collect()
     gaps = Counter(tuple(row) for row in checked if row.gca_ch or row.ecl_ch)
-    assert gaps and rows_of(ledger_audits.unreconciled_months(ledger)) == gaps
+    signed = "if(m_type = 'cl', -tran_ccy, tran_ccy)"
+    left_over = summarize(
+        ledger.where("ctgy_op IS NOT NULL"),
+        ["cust", "date"],
+        **{name: f"sum(if(bal_type = '{name}', {signed}, 0))" for name in ("gca", "ecl")},
+    )
+    assert gaps and rows_of(left_over.where("gca <> 0 OR ecl <> 0")) == gaps
 
 
 @pytest.mark.parametrize("query", ["wide_movements", "movement_ledger", "monthly_close"])

@@ -3,7 +3,7 @@
 import pytest
 
 from loanflow import cli
-from tests.support import HEADER, snapshot, write_rows
+from tests.support import HEADER, files_under, rows_of, snapshot, write_rows
 
 
 @pytest.fixture
@@ -26,6 +26,41 @@ def test_the_ledger_from_a_table_and_from_files(run, tmp_path):
     assert "6 entries" in run("ledger-from-csv", tmp_path / "files", tmp_path / "b", "--copies", 3)
 
 
+def test_the_ledger_can_carry_columns_and_convert_write_offs(spark, run, tmp_path):
+    raw, units, output = tmp_path / "raw.parquet", tmp_path / "units.parquet", tmp_path / "out"
+    rows = [snapshot(1), snapshot(2, 90, wof=10), snapshot(3, 85, wof=15)]
+    write_rows(raw, "loan_snapshots", rows)
+    write_rows(units, "reporting_units", [{"unit": 10, "wof_basis": "ytd"}])
+    run("ledger", raw, output, "--carry", "ccy", "unit", "--units", units)
+    typed = spark.read.parquet(f"{output}/ledger")
+    for ledger in (typed, spark.read.csv(f"{output}/ledger_csv", header=True, inferSchema=True)):
+        written_off = ledger.where("bal_type = 'gca' AND m_type = 'm.wof'")
+        found = rows_of(written_off, "ccy", "unit", "tran_ccy")
+        assert found == {("eur", 10, -10): 1, ("eur", 10, -5): 1}
+
+
+def test_a_ledger_is_audited_where_it_lies_in_either_format(run, tmp_path):
+    write_rows(tmp_path / "raw.parquet", "loan_snapshots", [snapshot(1), snapshot(2, wof=7)])
+    run("ledger", tmp_path / "raw.parquet", tmp_path / "out", "--carry", "ccy")
+    before = files_under(tmp_path / "out")
+    for table in ("ledger", "ledger_csv"):
+        report = run("audit", tmp_path / "out" / table, tmp_path / "audit").splitlines()
+        assert len(report) == 6
+        assert [line for line in report if ": 0" not in line] == ["category_proof: 1 findings"]
+    assert files_under(tmp_path / "out") == before
+
+
+@pytest.mark.parametrize(
+    ("last_column", "problem"),
+    [("amount", "tran_ccy is missing"), ("tran_ccy", "tran_ccy is string, expected decimal")],
+)
+def test_an_audit_names_the_column_that_does_not_fit(run, tmp_path, last_column, problem):
+    header = f"date,year,month,cust,ctgy_op,ctgy_cl,ctgy,bal_type,m_type,{last_column}"
+    (tmp_path / "ledger.csv").write_text(f"{header}\n2024-01-01,2024,1,1_1,NA,1,1,gca,cl,ten\n")
+    with pytest.raises(SystemExit, match=problem):
+        run("audit", tmp_path / "ledger.csv", tmp_path / "audit")
+
+
 def test_the_jobs_that_start_from_a_validated_book(run, tmp_path):
     raw, book, feed = tmp_path / "raw.parquet", tmp_path / "book", tmp_path / "feed.parquet"
     write_rows(raw, "loan_snapshots", [snapshot(12), snapshot(13), snapshot(13, cust=None)])

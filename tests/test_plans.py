@@ -1,18 +1,22 @@
 """Properties of the physical plans that decide whether the jobs scale."""
 
 import re
+from pathlib import Path
 
 import pytest
 
+from loanflow.operators.calendar import period_of
 from loanflow.operators.frames import derive, join_on, summarize
 from loanflow.operators.ledger import derive_ledger
 from loanflow.operators.movements import wide_table, with_movements
 from loanflow.operators.panel import all_months
 from loanflow.operators.validation import accept
+from loanflow.plans.intake import validate_snapshots
+from loanflow.plans.ledger_run import run_ledger
 from loanflow.queries.catalog import all_queries
 from loanflow.queries.inputs import book_and_period, read_snapshots
 from loanflow.reports.disclosures import roll_forward
-from loanflow.sources import workspace
+from loanflow.sources import tables, workspace
 from loanflow.sources.servicer_files import parse_lines, read_lines
 from loanflow.sources.tables import store
 from tests.support import HEADER
@@ -29,6 +33,48 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def written_plans(monkeypatch, as_if_large, plan_of):
+    """The plan of every Parquet table that gets written, by name, with all broadcasts off."""
+    plans, write = {}, tables.write_table
+
+    def record(rows, path, partition_by=()):
+        plans[Path(path).name] = plan_of(rows)
+        write(rows, path, partition_by)
+
+    monkeypatch.setattr(workspace, "MAX_BROADCAST_ROWS", -1)
+    monkeypatch.setattr(tables, "write_table", record)
+    return plans
+
+
+def shuffles_by_account(plans):
+    return len(re.findall(r"- Exchange hashpartitioning\(cust#\w+, \d", "".join(plans.values())))
+
+
+def test_the_quarantine_comes_from_the_one_shuffle(spark, sample_book, tmp_path, written_plans):
+    validate_snapshots(read_snapshots(spark, sample_book), str(tmp_path))
+    assert shuffles_by_account(written_plans) == 1
+    assert not any("Join" in plan for plan in written_plans.values())
+
+
+def test_the_main_job_shuffles_the_snapshots_by_account_once(
+    spark, sample_book, tmp_path, configure, written_plans
+):
+    # Without adaptive execution a plan shows beforehand which exchanges it reuses.
+    configure({"spark.sql.adaptive.enabled": "false"})
+    run_ledger(spark, f"{sample_book}/loan_snapshots.parquet", str(tmp_path))
+    assert shuffles_by_account(written_plans) == 1
+
+
+def test_the_main_job_shuffles_no_entry(spark, sample_book, tmp_path, written_plans):
+    run_ledger(spark, f"{sample_book}/loan_snapshots.parquet", str(tmp_path))
+    assert "Exchange" not in written_plans["unreconciled"]
+    above, below = written_plans["ledger"].split("Generate posexplode")
+    assert (above.count("Exchange"), below.count("Exchange")) == (0, 1)
+    months = list(tmp_path.glob("ledger/year=*/month=*"))
+    assert len(list(tmp_path.glob("ledger/*/*/*.parquet"))) == len(months) > 1
+
+
 def test_raw_snapshots_become_a_ledger_with_one_scan_and_one_shuffle(spark, sample_book, plan_of):
     plan = plan_of(derive_ledger(*book_and_period(spark, sample_book)))
     assert (plan.count("FileScan"), plan.count("Exchange"), plan.count("Sort [")) == (1, 1, 2)
@@ -72,7 +118,8 @@ def test_a_loan_with_a_third_of_the_rows_is_condensed_first(spark, data_dir, tmp
     raw = read_snapshots(spark, f"{data_dir}/sf0.01")
     skewed = store(derive(raw, cust="if(pmod(hash(gca), 3) = 0, 42, cust)"), f"{tmp_path}/skewed")
     plan = plan_of(accept(skewed), "formatted")
-    assert plan.count("Not(EqualTo(cust,42))") == plan.count("/skewed]") > 0
+    assert plan.count("Not(EqualTo(cust,42))") == plan.count("/skewed]") == 1
+    assert plan_of(derive_ledger(accept(skewed), period_of(accept(raw)))).count("Exchange") == 1
 
 
 def test_a_hot_key_is_split_when_rows_meet_their_own_totals(spark, configure, plan_of):

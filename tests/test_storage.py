@@ -7,7 +7,8 @@ from unittest.mock import Mock
 import pytest
 
 from loanflow.schemas import LayoutError
-from loanflow.sources.incremental import KeyedTable
+from loanflow.sources import incremental
+from loanflow.sources.incremental import Buckets, KeyedTable
 from loanflow.sources.workspace import shared_folder
 from tests.support import frame, rows_of
 
@@ -30,6 +31,23 @@ def test_a_keyed_table_behaves_like_a_dict_across_full_copies(spark, tmp_path):
         assert rows_of(table.read(before=version)) == dict.fromkeys(state.items(), 1)
 
 
+def test_small_changes_are_folded_without_copying_the_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "FOLD", 2)
+    layout, buckets = {"cust": "bigint", "value": "int"}, Buckets(3)
+    table = KeyedTable(spark, str(tmp_path), layout, ["cust"], max_changes=2, buckets=buckets)
+    table.upsert(0, frame(spark, layout, [(cust, 0) for cust in range(40)]))
+    for version in range(1, 9):
+        table.upsert(version, frame(spark, layout, [(7, version)]))
+
+    assert [path.name for path in tmp_path.glob("full/version=*")] == ["version=0"]
+    assert rows_of(table.read(), "value") == {(0,): 39, (8,): 1}
+    assert rows_of(table.read(before=7).where("cust = 7")) == {(7, 6): 1}
+    nearby = table.read(within=buckets.touched_by(frame(spark, layout, [(7, 0)])))
+    assert (7, 8) in rows_of(nearby) and nearby.count() < 40
+    # Versions 1 and 8 on their own, 2 to 3 as one fold, and 4 to 7 as another.
+    assert sum("/changes" in path for path in table.read().inputFiles()) == 4
+
+
 def test_only_differences_become_changes(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), LAYOUT, ["key"])
     stored = frame(spark, LAYOUT, [(None, None), (1, "same"), (2, "old"), (3, None)])

@@ -5,17 +5,28 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
+from loanflow.queries import streams
 from loanflow.sources.tables import read_source
 from loanflow.streaming.arrivals import ArrivalMonitor
 from loanflow.streaming.category_alerts import CategoryAlerts
 from loanflow.streaming.closing_totals import ClosingTotals
 from loanflow.streaming.corrections import CurrentCorrections
 from loanflow.streaming.file_landing import FileLanding
+from loanflow.streaming.job import FolderInUse
 from loanflow.streaming.live_ledger import LiveLedger
 from loanflow.streaming.replay import Replay
 from loanflow.streaming.write_off_match import WriteOffMatch
 from tests.messy_book import messy_tables
-from tests.support import HEADER, assert_as_stated, rows_of, snapshot, stopping_at, write_rows
+from tests.support import (
+    HEADER,
+    assert_as_stated,
+    rows_of,
+    snapshot,
+    snapshots,
+    stopping_at,
+    write_book,
+    write_rows,
+)
 
 # Per query: its job, and the tables at whose writes it is stopped.
 JOBS = {
@@ -31,8 +42,8 @@ JOBS = {
 class Landing:
     """The input folders of one job, which is started afresh for every run."""
 
-    def __init__(self, spark, folder, job_class):
-        self.job = job_class(spark, f"{folder}/out")
+    def __init__(self, spark, folder, job_class, **sizing):
+        self.job = job_class(spark, f"{folder}/out", **sizing)
         self.folders = {feed: f"{folder}/in/{feed}" for feed in job_class.feeds}
         self.files = 0
 
@@ -71,6 +82,72 @@ def test_shuffled_batches_with_stops(spark, messy_book, tmp_path, query):
         assert_as_stated(landing.job.quarantine.read(), "rejected_snapshots", messy_book)
 
 
+@pytest.mark.parametrize("query", [*JOBS, "stream_csv_landing"])
+def test_a_query_resumes_after_a_stop_in_each_delivery(spark, messy_book, tmp_path, query):
+    job_class, stops = JOBS.get(query, (FileLanding, ["lines", "file_log"]))
+
+    def run():
+        return getattr(streams, query)(spark, messy_book, str(tmp_path))
+
+    for delivery in range(3):
+        with stopping_at(stops[delivery % len(stops)], delivery):
+            run()
+    for _ in range(2):
+        assert_as_stated(run(), query, messy_book)
+    job = job_class(spark, str(tmp_path))
+    if job_class is LiveLedger:
+        assert_as_stated(job.quarantine.read(), "rejected_snapshots", messy_book)
+    if job_class is FileLanding:
+        assert_as_stated(job.loaded(), "snapshot_csv_load", messy_book)
+        assert_as_stated(job.rejected(), "rejected_csv_lines", messy_book)
+
+
+def test_a_replay_of_other_rows_is_refused(spark, tmp_path):
+    books = [write_book(tmp_path / str(n), loan_snapshots=[snapshot(n)]) for n in (1, 2)]
+    streams.stream_arrival_monitor(spark, books[0], str(tmp_path / "out"))
+    with pytest.raises(FolderInUse, match="other rows"):
+        streams.stream_arrival_monitor(spark, books[1], str(tmp_path / "out"))
+
+
+@pytest.mark.parametrize(
+    "job_class", [LiveLedger, CategoryAlerts, CurrentCorrections, WriteOffMatch]
+)
+def test_a_batch_of_one_loan_reads_only_its_bucket(spark, tmp_path, job_class):
+    def row(cust, mth):
+        times = dict.fromkeys(["issued_at", "approved_at"], datetime(2024, 1, 1))
+        ids = dict.fromkeys(["correction_id", "approval_id"], 10 * cust + mth)
+        return snapshot(mth, cust=cust, wof=mth - 1, change_kind="upsert", **times, **ids)
+
+    book, late = [row(cust, mth) for cust in range(20) for mth in (1, 3)], [row(7, 2)]
+    landing = Landing(spark, tmp_path, job_class, buckets=4)
+    landing.land(*[book] * len(job_class.feeds)).run()
+
+    (own,) = snapshots(spark, late).selectExpr(landing.job.buckets.of_row()).first()
+    stored = tmp_path.glob("out/**/bucket=*/*.parquet")
+    others = {path: path.read_bytes() for path in stored if path.parent.name != f"bucket={own}"}
+    assert others
+    # The other buckets are corrupted on purpose for one batch, so that reading any would fail.
+    for path, content in others.items():
+        path.write_bytes(bytes(len(content)))
+    landing.land(*[late] * len(job_class.feeds))
+    landing.job.start(*landing.folders.values()).awaitTermination()
+    for path, content in others.items():
+        path.write_bytes(content)
+
+    everything = write_book(tmp_path / "all", **dict.fromkeys(job_class.feeds, book + late))
+    query = next(name for name, (job, _) in JOBS.items() if job is job_class)
+    assert_as_stated(landing.job.result(), query, everything)
+
+
+def test_state_partitions_and_batch_size_are_parameters(spark, tmp_path):
+    landing = Landing(spark, tmp_path, ClosingTotals, buckets=3, max_batch_bytes=1)
+    assert landing.land([snapshot(1)]).land([snapshot(2)]).run().count() == 2
+    assert landing.job.totals.version() == 1
+    assert len(list(tmp_path.glob("out/checkpoint/state/0/[0-9]*"))) == 3
+    with pytest.raises(FolderInUse, match="3 buckets"):
+        Landing(spark, tmp_path, ClosingTotals).run()
+
+
 def test_the_live_ledger_follows_late_and_conflicting_rows(spark, tmp_path):
     landing = Landing(spark, tmp_path, LiveLedger)
 
