@@ -47,7 +47,8 @@ def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -
 def store(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a Parquet table and return it as stored, so later steps do not compute it again."""
     write_table(frame, path, partition_by)
-    return read_table(frame.sparkSession, path, dict(frame.dtypes))
+    stored = frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return stored.select(*frame.columns) if partition_by else stored
 
 
 def read_csv(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
