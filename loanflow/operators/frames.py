@@ -52,6 +52,20 @@ def join_on(
     return joined.drop(*twins.values())
 
 
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, key: str, how: str, vary: Sequence[str]
+) -> DataFrame:
+    """Join ('inner' or 'left') a table with one row per key, spreading each key over all tasks.
+
+    The salt comes from the columns `vary`. A lookup row is copied only to the salts in use, so
+    rare keys are not multiplied. `rows` is read twice, and should be stored.
+    """
+    salts = rows.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    salted = derive(rows, salt=f"pmod(xxhash64({', '.join(vary)}), {salts})")
+    copies = salted.select(key, "salt").distinct().join(lookup, key)
+    return salted.join(copies, [key, "salt"], how).drop("salt")
+
+
 def derive_once(frame: DataFrame, /, **formulas: str) -> DataFrame:
     """Like `derive`, one formula after the other, but never copied into the filters that follow.
 

@@ -7,7 +7,7 @@ node's neighbours are ever gathered in one place.
 
 from pyspark.sql import DataFrame
 
-from loanflow.operators.frames import join_on, measure, project, summarize
+from loanflow.operators.frames import join_on, measure, project, salted_join, summarize
 from loanflow.sources.workspace import stage
 
 
@@ -63,11 +63,12 @@ def components(links: DataFrame) -> DataFrame:
 
     This alternates the large-star and small-star steps of Kiveris et al., "Connected Components
     in MapReduce and Beyond" (2014), until every component is a star around its smallest node.
+    Both steps are salted, since one node may be on a large share of all links.
     """
     edges = project(links.where("a <> b"), high="greatest(a, b)", low="least(a, b)", moved="true")
     edges = stage(edges.distinct())
     while measure(edges, "bool_or(moved)"):
-        relinked = _small_star(_large_star(edges))
+        relinked = _small_star(stage(_large_star(edges)))
         edges = stage(summarize(relinked, ["high", "low"], moved="bool_or(moved)"))
     return project(edges, node="high", root="low")
 
@@ -76,7 +77,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to its smallest one."""
     lowest = summarize(edges, ["high"], lowest="min(low)").withColumnRenamed("high", "low")
     return project(
-        join_on(edges, lowest, ["low"], "left"),
+        salted_join(edges, lowest, "low", "left", vary=["high"]),
         "high",
         low="coalesce(lowest, low)",
         moved="lowest IS NOT NULL",
@@ -87,7 +88,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
     lowest = summarize(edges, ["high"], lowest="min(low)")
     return project(
-        join_on(edges, lowest, ["high"], "inner"),
+        salted_join(edges, lowest, "high", "inner", vary=["low"]),
         high="if(low = lowest, high, low)",
         low="lowest",
         moved="moved OR low <> lowest",
