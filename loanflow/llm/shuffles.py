@@ -7,7 +7,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanflow.llm.batches import spare_name
 from loanflow.session import unless_configured
 from loanflow.sources.workspace import stage
 
@@ -27,19 +26,6 @@ def settle(frame: DataFrame) -> DataFrame:
         return stage(frame)
 
 
-def salted_lookup(rows: DataFrame, lookup: DataFrame, key: str, vary: Sequence[str]) -> DataFrame:
-    """Left-join a table with one row per key, spreading each key's rows over all partitions.
-
-    The salt comes from the columns `vary`. A lookup row is copied only to the salts in use, so
-    rare keys cost nothing extra.
-    """
-    salt = spare_name()
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.withColumn(salt, F.pmod(F.xxhash64(*vary), F.lit(salts)))
-    copies = salted.select(key, salt).distinct().join(lookup, key)
-    return salted.join(copies, [key, salt], "left").drop(salt)
-
-
 def split_crowded(
     rows: DataFrame,
     keys: Sequence[str],

@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from loanflow.llm.arrays import owners, ranges, run_heads
 from loanflow.llm.batches import Batches, annotate, blocks, map_batches, spare_name, utf8
-from loanflow.llm.shuffles import releasing_shuffles, salted_lookup, settle, split_crowded
+from loanflow.llm.shuffles import releasing_shuffles, settle, split_crowded
 from loanflow.llm.words import word_runs
-from loanflow.operators.frames import project, summarize
+from loanflow.operators.frames import project, salted_join, summarize
 from loanflow.operators.graphs import components
 
 SHINGLE_WORDS = 3
@@ -102,8 +102,8 @@ def group_fingerprints(
     members = distinct.join(roots, "fingerprint", "left")
     members = settle(project(members, "fingerprint", "first_id", root="nvl(root, fingerprint)"))
     names = summarize(members, ["root"], component_id="min(first_id)")
-    named = salted_lookup(members, names, "root", vary=["fingerprint"])
-    return salted_lookup(rows, named.drop("root", "first_id"), "fingerprint", vary=["doc_id"])
+    named = salted_join(members, names, "root", "inner", vary=["fingerprint"])
+    return salted_join(rows, named.drop("root", "first_id"), "fingerprint", "left", vary=["doc_id"])
 
 
 def _fingerprint(text: bytes, size: int) -> int:

@@ -23,8 +23,8 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 from loanflow.llm.batches import Batches, blocks, map_batches, rows_of, utf8
-from loanflow.llm.shuffles import releasing_shuffles, salted_lookup, settle
-from loanflow.operators.frames import derive, join_on, project, summarize
+from loanflow.llm.shuffles import releasing_shuffles, settle
+from loanflow.operators.frames import derive, join_on, project, salted_join, summarize
 from loanflow.schemas import ddl
 from loanflow.sources.folders import qualified
 from loanflow.sources.tables import read_table, store
@@ -118,8 +118,9 @@ def _revisits(records: DataFrame, min_bytes: int) -> DataFrame:
     eligible = records.where(f"page_id IS NOT NULL AND length(html) >= {min_bytes}")
     digests = settle(eligible.drop("html"))
     firsts = summarize(digests, ["sha1"], original="min(struct(page_id, url))", last="max(page_id)")
-    copies = salted_lookup(digests, firsts.where("last > original.page_id"), "sha1", ["page_id"])
-    later = copies.where("page_id > original.page_id")
+    copied = firsts.where("last > original.page_id")
+    later = salted_join(digests, copied, "sha1", "inner", vary=["page_id"])
+    later = later.where("page_id > original.page_id")
     return later.select("page_id", "sha1", "original").distinct()
 
 
