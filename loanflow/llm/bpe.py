@@ -1,8 +1,8 @@
 """Byte-pair encoding and decoding of a corpus, with a vocabulary in the `tokenizers` JSON format.
 
-No row is shuffled. A task cuts a block of texts at spaces, encodes each distinct piece once, and
-gathers the texts' ids from those of the pieces. Merging and decoding are done here. Normalising and
-splitting into words are left to the `tokenizers` package, whose Unicode tables define them.
+No row is shuffled. A task cuts its texts at spaces, encodes the pieces that it has not seen lately,
+and gathers the texts' ids from those of the pieces. Merging and decoding are done here. Normalising
+and splitting into words are left to the `tokenizers` package, whose Unicode tables define them.
 """
 
 import json
@@ -23,8 +23,10 @@ from pyspark.sql import functions as F
 from loanflow.llm.arrays import byte_strings, flat_bytes, lists, sums
 from loanflow.llm.batches import Batches, Outputs, annotate, blocks, utf8
 from loanflow.llm.merges import Merges, merge_words
+from loanflow.llm.words import places_in
 
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 4 << 20
+CACHE_BYTES = 32 << 20
 # The bytes that stand for themselves in a byte-level vocabulary; the others follow from U+0100.
 PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 # The first bytes in UTF-8 of all white space and control characters.
@@ -62,6 +64,7 @@ class Vocabulary:
         self.normalize = front.normalizer.normalize_str if spec["normalizer"] else str
         self.split = front.pre_tokenizer.pre_tokenize_str
         self.lossless = bool(spec["decoder"]) and not spec["normalizer"]
+        self._seen: dict[bool, tuple[pa.Array, pa.ListArray]] = {}
 
     def reserve(self, spelling: str) -> int:
         """A new id that decodes as `spelling` and that no text encodes to."""
@@ -77,7 +80,7 @@ class Vocabulary:
         cuts[offsets - 1], cuts[offsets] = False, True
         edges = np.flatnonzero(cuts)
         pieces = byte_strings(data, edges).dictionary_encode()
-        by_piece = self._encode_pieces(pieces.dictionary, special)
+        by_piece = self._look_up(pieces.dictionary, special)
         return _concatenate(by_piece, pieces.indices, np.searchsorted(edges, offsets))
 
     def decode(self, ids: pa.ListArray) -> list[str]:
@@ -89,6 +92,18 @@ class Vocabulary:
         joined = pc.binary_join(tokens, pa.scalar(self.joiner))
         return [text.decode(errors="replace") for text in joined.to_pylist()]
 
+    def _look_up(self, pieces: pa.Array, special: bool) -> pa.ListArray:
+        """The ids of distinct pieces, through a cache that starts afresh whenever it is full."""
+        known, ids = self._seen.pop(special, (pieces[:0], pa.array([], pa.list_(pa.int32()))))
+        places = places_in(known, pieces).copy()
+        unseen = pieces.filter(places < 0)
+        places[places < 0] = len(known) + np.arange(len(unseen))
+        known = pa.concat_arrays([known, unseen])
+        ids = pa.concat_arrays([ids, self._encode_pieces(unseen, special)])
+        if known.nbytes + ids.nbytes <= CACHE_BYTES:
+            self._seen[special] = known, ids
+        return ids.take(places)
+
     def _encode_pieces(self, pieces: pa.Array, special: bool) -> pa.ListArray:
         """Special tokens are numbered below 0 and ordinary words from 0, so they cannot clash."""
         numbers, words, bounds = {}, array("q"), array("q", [0])
@@ -145,12 +160,10 @@ def round_trip(docs: DataFrame, path: str) -> DataFrame:
 
     def task(vocabulary: Vocabulary, batches: Batches):
         for block in blocks(batches, BLOCK_BYTES):
-            encoded = block.append_column("ids", vocabulary.encode(block["text"]))
-            for part in blocks([encoded], BLOCK_BYTES // 32):
-                ids = part["ids"]
-                packed = ids.values.to_numpy().astype("<i4", copy=False).view(np.uint8)
-                offsets = 4 * ids.offsets.to_numpy().astype(np.int64)
-                yield byte_strings(packed, offsets), vocabulary.decode(ids)
+            ids = vocabulary.encode(block["text"])
+            packed = ids.values.to_numpy().astype("<u4").view(np.uint8)
+            offsets = 4 * ids.offsets.to_numpy().astype(np.int64)
+            yield byte_strings(packed, offsets), vocabulary.decode(ids)
 
     return with_vocabulary(docs, path, task, "packed_ids binary, decoded string", text=utf8("text"))
 
