@@ -7,22 +7,16 @@ furniture count as no text. The dense cluster then picks the region of the page
 article's short paragraphs stay and long texts elsewhere go.
 """
 
-from collections import Counter
-
 import numpy as np
 from pyspark.sql import DataFrame
 
 from loanflow.llm.batches import Batches, annotate, blocks, utf8
-from loanflow.llm.markup import CONTAINERS, HEADINGS, PROSE, Element, Line, Page
+from loanflow.llm.markup import HEADINGS, Page
+from loanflow.llm.regions import content_region, furniture_of
 
 BLOCK_BYTES = 2 << 20
 SIGMA = 1.0
 RADIUS = 3
-MAX_LINK_SHARE = 2 / 3
-MARKED = ("article", "main")
-# How much more a region's text counts if it is an article, follows the headline, or follows a
-# headline that the page's title repeats.
-ARTICLE_WEIGHT, HEADLINE_WEIGHT, TITLE_WEIGHT = 4, 3, 30
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -43,9 +37,9 @@ def extract_text(pages: DataFrame) -> DataFrame:
 def main_text(html: str) -> str:
     """The article of one page."""
     page = Page(html)
-    furniture = _furniture(page)
+    furniture = furniture_of(page)
     own_chars = np.array(
-        [0 if line.element in furniture else _plain_chars(line) for line in page.lines]
+        [0 if line.element in furniture else line.plain_chars for line in page.lines]
     )
     if not own_chars.any():
         return ""
@@ -57,7 +51,8 @@ def main_text(html: str) -> str:
         element = page.lines[number].element
         return own_chars[number] or element not in furniture and element.tag in {"p", *HEADINGS}
 
-    return " ".join(page.lines[n].text for n in _region(page, own_chars, dense) if is_text(n))
+    kept = filter(is_text, content_region(page, furniture, own_chars, dense))
+    return " ".join(page.lines[number].text for number in kept)
 
 
 def smooth(values: np.ndarray) -> np.ndarray:
@@ -75,85 +70,3 @@ def threshold(values: np.ndarray) -> float:
     falling = np.sort(values)[::-1]
     upper, size = np.cumsum(falling), np.arange(1, len(values) + 1)
     return falling[np.argmax(upper**2 / size + (upper[-1] - upper) ** 2 / size[::-1])]
-
-
-def _plain_chars(line: Line) -> int:
-    """The characters outside links; none for a line that is mostly links."""
-    mostly_links = line.link_chars > MAX_LINK_SHARE * len(line.text)
-    return 0 if mostly_links else len(line.text) - line.link_chars
-
-
-def _furniture(page: Page) -> set[Element]:
-    """The elements within furniture. A wrapper of the article is none, whatever it is called."""
-    chars = np.cumsum([0, *map(_plain_chars, page.lines)])
-    headlines = np.cumsum([0, *(line.element.tag == "h1" for line in page.lines)])
-    around_main, found = set(), set()
-    for element in reversed(page.elements):
-        has_headline = headlines[element.end] > headlines[element.first]
-        most = 2 * (chars[element.end] - chars[element.first]) > chars[-1]
-        wraps = has_headline and (element.tag == "article" or most and element.tag != "header")
-        if element.tag == "main" or wraps or element in around_main:
-            around_main.update([element, element.parent])
-    for element in page.elements:
-        if element.parent in found or element.furniture and element not in around_main:
-            found.add(element)
-    return found
-
-
-def _homes(page: Page) -> list[Element]:
-    """The region of each line: its article or main part, or else the nearest container on its own.
-
-    A container is not on its own in a series, like sections or paragraphs written as `div`.
-    """
-
-    def kind(element: Element) -> tuple:
-        single_line = element.end - element.first == 1
-        named = element.style or element.tag == "section"
-        return element.parent, element.tag, element.style, bool(named or single_line) or element
-
-    series = Counter(map(kind, page.elements))
-    homes = {}
-    for element in page.elements:
-        outer = homes.get(element.parent)
-        layout_cell = element.tag == "td" and element.end > element.first + 1
-        lays_out = element.tag in CONTAINERS or layout_cell
-        if outer and outer.tag in MARKED:
-            alone = (outer.tag, element.tag) == ("main", "article")
-        else:
-            alone = element.tag in MARKED or lays_out and series[kind(element)] == 1
-        homes[element] = element if alone else outer
-    return [homes[line.element] for line in page.lines]
-
-
-def _opening(page: Page, own_chars: np.ndarray, homes: list[Element]) -> tuple[list[int], int]:
-    """The headline and, unless that is in an article, the first text after it; and their weight."""
-    texts = np.flatnonzero(own_chars).tolist()
-    headlines = [n for n in texts if page.lines[n].element.tag == "h1"]
-    if not headlines:
-        return [], 1
-    titled = [n for n in headlines if page.lines[n].text in page.title]
-    headline = max(titled or headlines, key=lambda n: (homes[n].tag == "article", own_chars[n]))
-    lead = [] if homes[headline].tag == "article" else [n for n in texts if n > headline][:1]
-    return [headline, *lead], TITLE_WEIGHT if titled else HEADLINE_WEIGHT
-
-
-def _region(page: Page, own_chars: np.ndarray, dense: np.ndarray) -> list[int]:
-    """The lines of the region with the most dense text, and the headline that leads into it."""
-    homes = _homes(page)
-    opening, weight = _opening(page, own_chars, homes)
-    votes = Counter()
-    for n in sorted({*np.flatnonzero(dense).tolist(), *opening}):
-        votes[homes[n]] += own_chars[n] * (ARTICLE_WEIGHT if homes[n].tag in MARKED else 1)
-    for home in {homes[n] for n in opening}:
-        votes[home] *= weight
-    home = max(votes, key=votes.get)
-
-    lines = range(home.first, home.end)
-    if home.tag not in MARKED:
-        # A plain container's text runs from its first paragraph to its last, without outer boxes.
-        own = [n for n in lines if homes[n] is home and own_chars[n]]
-        paragraphs = [n for n in own if page.lines[n].element.tag in PROSE]
-        if any(page.lines[n].element.tag == "p" for n in own):
-            own = sorted({*paragraphs, *(n for n in own if page.lines[n].element is home)})
-        lines = range(own[0], own[-1] + 1)
-    return sorted({*lines, *opening[:1]}) if opening and opening[-1] in lines else list(lines)

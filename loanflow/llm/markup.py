@@ -20,12 +20,14 @@ ENDS = {"li": "li", "dd": "dd dt", "dt": "dd dt", "td": "td th", "th": "td th",
 
 # Words in a class, id or role that usually name page furniture.
 FURNITURE_WORDS = set(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog banner "
+    "ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog aside banner "
     "breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo cookie "
-    "cookies copyright dialog footer gdpr masthead menu menubar modal nav navbar navigation "
-    "newsletter notice pager pagination popup promo related replies reply respond share sharing "
-    "sidebar signup social sponsor sponsored subscribe toolbar widget".split()
+    "cookies copyright dialog disclaimer discussion foot footer gdpr masthead menu menubar modal "
+    "nav navbar navigation newsletter notice pager pagination popup promo related replies reply "
+    "respond share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar "
+    "widget".split()
 )
+MAX_LINK_SHARE = 2 / 3
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Python refuses to convert numbers of thousands of digits, and none is a character.
 OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
@@ -43,11 +45,17 @@ class Element:
     first: int
     end: int = 0
 
+    @property
+    def size(self) -> int:
+        return self.end - self.first
+
 
 @dataclass
 class Line:
+    """`plain_chars` counts the characters outside links, or none if the line is mostly links."""
+
     text: str
-    link_chars: int
+    plain_chars: int
     tags: int
     element: Element
 
@@ -130,7 +138,9 @@ class Page(HTMLParser):
 
     def _end_line(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            self.lines.append(Line(text, self._link_chars, self._tags, self._block))
+            mostly_links = self._link_chars > MAX_LINK_SHARE * len(text)
+            plain_chars = 0 if mostly_links else len(text) - self._link_chars
+            self.lines.append(Line(text, plain_chars, self._tags, self._block))
             self._tags = 0
         self._pieces, self._link_chars = [], 0
 

@@ -18,6 +18,9 @@ PARTS = {
     "divs": "".join(f"<div>{text}</div>" for text in PARAGRAPHS),
     "breaks": "<br><br>".join(PARAGRAPHS),
     "sections": "<div class=ad>Buy</div>".join(f"<section><p>{t}</section>" for t in PARAGRAPHS),
+    "halves": "<div class=a>{}</div><div class=share><ul>{}</ul></div><div class=b>{}</div>".format(
+        "<p>".join(PARAGRAPHS[:3]), LINKS, "<p>".join(PARAGRAPHS[3:])
+    ),
     "menu": f"<ul>{LINKS}</ul>",
     "x": prose(9, 50),
     "long": prose(10, 3000),
@@ -42,6 +45,15 @@ def test_the_whole_article_is_found_and_nothing_else(layout):
     assert main_text(f"<html><head>{head}</head><body>{layout.format(**PARTS)}") == ARTICLE
 
 
+@pytest.mark.parametrize("box", ["div", "div class=box", "section", "td"])
+@pytest.mark.parametrize("body", ["p", "divs", "breaks", "sections", "halves"])
+def test_boxes_without_telling_names(box, body):
+    comments = "<div class=k><a>someone</a><p>{x}</p><a>Reply</a></div>" * 30
+    boxes = ["{menu}", "<p>{x}</p><button>OK</button>", f"{{h}}{{{body}}}", comments, "{x}{menu}"]
+    page = "".join(f"<{box}>{content}</{box.split()[0]}>" for content in boxes)
+    assert main_text(f"<main>{page.format(**PARTS)}</main>") == ARTICLE
+
+
 def test_tag_ratios_alone_tell_prose_from_longer_but_heavily_tagged_text():
     listing = "<p><i>one</i> <i>two</i> <i>six</i></p>" * 300
     prose_only = f"<p>{prose(1, 60)}</p><p>{prose(2, 60)}</p>"
