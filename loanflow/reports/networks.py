@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from loanflow.operators.calendar import Period
-from loanflow.operators.frames import derive, join_on, project, summarize
+from loanflow.operators.frames import derive, join_on, project, salted_join, summarize
 from loanflow.operators.graphs import ancestors, chain_ends, components
 from loanflow.reports.disclosures import ROLL_FORWARD_KEY, roll_forward
 from loanflow.sources.workspace import lookup_side, stage
@@ -64,7 +64,7 @@ def connected_borrowers(latest: DataFrame, accounts: DataFrame) -> DataFrame:
     )
     totals = summarize(loans, ["group_id"], group_loans="count(*)", tainted="bool_or(impaired)")
     return project(
-        join_on(loans, totals, ["group_id"], "inner"),
+        salted_join(loans, totals, "group_id", "inner", vary=["cust"]),
         *("cust", "borrower_id", "group_id", "group_loans", "impaired"),
         needs_review="performing AND tainted",
     )
