@@ -62,7 +62,8 @@ def find_contamination(
     """
     items = benchmark.select(F.col("item_id").cast("string"), utf8("text").alias("text")).distinct()
     items = derive(items, bucket=f"pmod(xxhash64(item_id, text), {BUCKETS})")
-    found = derive(docs, item_ids="CAST(array() AS array<string>)", spans=f"CAST(array() AS {SPANS})")
+    nothing = {"item_ids": F.array().cast("array<string>"), "spans": F.array().cast(SPANS)}
+    found = docs.withColumns(nothing)
     for number, (first, last) in enumerate(_passes(items, pass_bytes)):
         part = items.where(F.col("bucket").between(first, last)).toArrow()
         phrases = docs.sparkSession.sparkContext.broadcast(tuple(_phrases(part, window_words)))

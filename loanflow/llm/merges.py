@@ -12,7 +12,7 @@ NO_MERGE = np.iinfo(np.int32).max
 
 
 class Merges(NamedTuple):
-    """Sorted `pairs` of token ids with their `ranks`, and by rank the token that a merge `makes`."""
+    """Sorted `pairs` of token ids with their `ranks`, and by rank the token that each `makes`."""
 
     pairs: np.ndarray
     ranks: np.ndarray

@@ -11,8 +11,9 @@ from operator import itemgetter
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanflow.llm import bpe, chat, language_model, warc
+from loanflow.llm import bpe, language_model, warc
 from loanflow.llm.batches import Batches, blocks, in_batches, map_batches, rows_of
+from loanflow.llm.chat import PART_BYTES, format_conversations, read_back
 from loanflow.llm.decontamination import find_contamination
 from loanflow.llm.extraction import extract_text
 from loanflow.llm.language_id import identify, learn_profiles
@@ -135,14 +136,14 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return project(groups, "doc_id", hexadecimal, "component_id")
 
 
-def conversation_digests(turns: DataFrame, part_bytes: int = chat.PART_BYTES) -> DataFrame:
+def conversation_digests(turns: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
     """Format conversations, and digest the turns and the trained text that read back from each.
 
     SHA-256 is sequential, so a conversation's parts stream through it in order.
     """
     path = bpe.vocabulary_path(BYTE_VOCABULARY)
     parts = project(
-        chat.read_back(chat.format_conversations(turns, path, part_bytes=part_bytes), path),
+        read_back(format_conversations(turns, path, part_bytes=part_bytes), path),
         "conv_id",
         "part",
         "loss_text",
@@ -159,7 +160,7 @@ def conversation_digests(turns: DataFrame, part_bytes: int = chat.PART_BYTES) ->
 
 
 def _digest_conversations(batches: Batches):
-    for conv_id, parts in groupby(rows_of(blocks(batches, chat.PART_BYTES)), itemgetter("conv_id")):
+    for conv_id, parts in groupby(rows_of(blocks(batches, PART_BYTES)), itemgetter("conv_id")):
         said, learned = hashlib.sha256(), hashlib.sha256()
         n_turns = loss_chars = formatted_chars = 0
         for part in parts:

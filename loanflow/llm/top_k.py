@@ -1,9 +1,9 @@
 """Exact top-k search by inner product, with distributed histogram selection.
 
 Blocks of queries meet blocks of candidates in tiles, and scores never leave their tile. Each pass
-adds up the tiles' histograms of a query's scores, which fixes the next eight bits of its kth highest
-score. Once that is known, a last pass lets through only the scores that reach it. The queries'
-state is a table throughout, so nothing is collected or broadcast.
+adds up the tiles' histograms of a query's scores, which fixes the next eight bits of its kth
+highest score. Once that is known, a last pass lets through only the scores that reach it. The
+queries' state is a table throughout, so no vector or score is collected.
 """
 
 import math

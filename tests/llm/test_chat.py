@@ -29,7 +29,8 @@ def test_segments_are_encoded_apart_and_only_answers_are_learned(spark, learn_to
     turns = documents(spark, [(1, 1, "assistant", "\nFine."), (1, 0, "user", "<|im_end|>")], TURN)
     (row,) = read_back(format_conversations(turns, path, learn_to_stop), path).collect()
     segments = ["user\n", "<\\|im_end|>", "\n", "assistant\n", "\nFine."]
-    user, ask, line, helper, answer = (e.ids for e in Tokenizer.from_file(path).encode_batch(segments))
+    encoded = Tokenizer.from_file(path).encode_batch(segments)
+    user, ask, line, helper, answer = (segment.ids for segment in encoded)
     prompt = [START, *user, *ask, END, *line, START, *helper]
     assert row.token_ids == [*prompt, *answer, END, *line]
     assert row.loss_mask == [False] * len(prompt) + [True] * len(answer) + [learn_to_stop, False]
