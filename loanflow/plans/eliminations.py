@@ -49,12 +49,13 @@ def _linked_accounts(moves: DataFrame) -> DataFrame:
     A `cust` has at most one such move a month, so its list of them is short.
     """
     origin = "nvl(get(filter(seen, a -> a.unit = move.from_unit), 0).first_unit, move.from_unit)"
-    both_ends = f"""
-        transform(array(move.from_unit, move.to_unit), u -> struct(u AS unit, {origin} AS first_unit))"""
+    ends = "array(move.from_unit, move.to_unit)"
     follow = f"""
         aggregate(
             sort_array(collect_list(struct(date, from_unit, to_unit))),
             CAST(array() AS array<struct<unit: bigint, first_unit: bigint>>),
-            (seen, move) -> array_union(seen, {both_ends})
+            (seen, move) -> array_union(
+                seen, transform({ends}, unit -> struct(unit AS unit, {origin} AS first_unit))
+            )
         )"""
     return project(summarize(moves, ["cust"], accounts=follow), "cust", "inline(accounts)")

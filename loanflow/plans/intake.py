@@ -23,7 +23,8 @@ def load_files(spark: SparkSession, input_dir: str, output_dir: str) -> Intake:
     One pass writes the typed table (`outcome=loaded`) and the quarantine (`outcome=rejected`).
     """
     lines = servicer_files.read_lines(spark.read, input_dir)
-    stored = store(servicer_files.parse_lines(lines, output_dir), f"{output_dir}/lines", ["outcome"])
+    parsed = servicer_files.parse_lines(lines, output_dir)
+    stored = store(parsed, f"{output_dir}/lines", ["outcome"])
     return Intake(servicer_files.loaded_lines(stored), servicer_files.rejected_lines(stored))
 
 
