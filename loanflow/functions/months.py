@@ -2,6 +2,7 @@
 
 FIRST_YEAR = 2000
 LAST_YEAR = 2099
+MAX_MONTHS = 12 * (LAST_YEAR - FIRST_YEAR + 1)
 DEADLINE_DAY = 10
 
 # Null where year or mth is null. A valid book therefore spans at most 1,200 months, which bounds

@@ -9,11 +9,13 @@ the ledger need no further shuffle. The conflicting rows come out of the same sh
 very many rows are condensed before it, which leaves the route of all others as it is.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
-from loanflow.functions.months import SNAPSHOT_MONTH, VALID_MONTH
+from loanflow.functions.months import MAX_MONTHS, SNAPSHOT_MONTH, VALID_MONTH
 from loanflow.functions.windows import IN_ORDER, SAME_MONTH
-from loanflow.operators.calendar import Period, period_of, rows_within
+from loanflow.operators.calendar import NO_MONTHS, Period, period_of, rows_within
 from loanflow.operators.frames import derive, join_on, measure, project, summarize
 from loanflow.schemas import ACCOUNT, SNAPSHOT, SNAPSHOT_KEY, SNAPSHOT_VALUES, conform
 from loanflow.sources.workspace import lookup_side, stage
@@ -29,7 +31,42 @@ MAX_LISTED_LOANS = 1_000
 MAX_LOAN_ROWS = 1_000_000
 
 
-def screen(snapshots: DataFrame) -> DataFrame:
+class Probe(NamedTuple):
+    """A condition that selects the `crowded` loans, if any, and the book's `period`, if proven."""
+
+    crowded: str | None
+    period: Period | None
+
+
+def probe(snapshots: DataFrame) -> Probe:
+    """What one pass over the loan ids and months tells, without validating any row.
+
+    A loan's only row in a month is always accepted, so the earliest and the latest month bound the
+    book if each has such a row. To find one, loans are hashed into cells of geometrically falling
+    size, of which some nearly always hold a single row. All loans count as crowded if too many are.
+    """
+    rows = project(
+        _identified(snapshots),
+        month_id=SNAPSHOT_MONTH,
+        cell="int(12 * ln(abs(double(xxhash64(cust))) + 1))",
+        sampled=f"if(rand(0) < {SAMPLED_SHARE}, cust, NULL)",
+    )
+    counts = rows.groupingSets([["month_id", "cell"], ["sampled"]], *rows.columns).count()
+    is_crowded = f"sampled IS NOT NULL AND count >= {CROWDED_ROWS * SAMPLED_SHARE}"
+    telling = counts.where(f"month_id IS NOT NULL OR {is_crowded}")
+    facts = summarize(telling, ["sampled", "month_id"], proven="bool_or(count = 1)")
+    found = facts.orderBy("sampled", "month_id").take(MAX_MONTHS + MAX_LISTED_LOANS + 1)
+
+    loans = [str(row.sampled) for row in found if row.sampled is not None]
+    crowded = "true" if len(loans) > MAX_LISTED_LOANS else f"cust IN ({', '.join(loans)})"
+    period = NO_MONTHS
+    if months := [row for row in found if row.sampled is None]:
+        first, last = months[0], months[-1]
+        period = Period(first.month_id, last.month_id) if first.proven and last.proven else None
+    return Probe(crowded if loans else None, period)
+
+
+def screen(snapshots: DataFrame, probed: Probe | None = None) -> DataFrame:
     """One row per 'accepted' account-month and every row of a 'conflict', with that `verdict`.
 
     `sent_unit` is the unit as received. The rows of a `condensed` loan stand for any number.
@@ -37,7 +74,7 @@ def screen(snapshots: DataFrame) -> DataFrame:
     version = f"struct({', '.join(SNAPSHOT_VALUES)})"
     rows = project(_identified(snapshots), *SNAPSHOT_KEY, version=version)
     fill_units = _fill_units_by_window
-    if crowded := _crowded_loans(rows):
+    if crowded := (probed or probe(snapshots)).crowded:
         condensed = stage(_extreme_versions(rows.where(crowded)))
         rows = rows.where(f"NOT {crowded}").unionByName(condensed)
         if measure(summarize(condensed, ["cust"], size="count(*)"), "max(size)") > MAX_LOAN_ROWS:
@@ -61,22 +98,15 @@ def accepted_rows(screened: DataFrame) -> DataFrame:
     return project(screened.where("verdict = 'accepted'"), *SNAPSHOT)
 
 
-def accept(snapshots: DataFrame) -> DataFrame:
+def accept(snapshots: DataFrame, probed: Probe | None = None) -> DataFrame:
     """The book of a set of raw snapshots."""
-    return accepted_rows(screen(snapshots))
-
+    return accepted_rows(screen(snapshots, probed))
 
-def accepted_period(snapshots: DataFrame) -> Period:
-    """The period of `accept(snapshots)`, as a rule without validating them.
 
-    A loan's only row in a month is always accepted. If the earliest and the latest reported month
-    each have such a row, they bound the book too.
-    """
-    rows = _identified(snapshots)
-    reported = period_of(rows)
-    edges = rows.where(" OR ".join(Period(month, month).condition() for month in reported))
-    certain = summarize(edges, ["cust", "year", "mth"], sent="count(*)").where("sent = 1")
-    return reported if period_of(certain) == reported else period_of(accept(snapshots))
+def accepted_period(snapshots: DataFrame, probed: Probe | None = None) -> Period:
+    """The period of `accept(snapshots)`, as a rule without validating them."""
+    probed = probed or probe(snapshots)
+    return probed.period or period_of(accept(snapshots, probed))
 
 
 def accept_latest_month(snapshots: DataFrame) -> DataFrame:
@@ -102,15 +132,6 @@ def _identified(snapshots: DataFrame) -> DataFrame:
     return conform(snapshots, SNAPSHOT, "snapshots").where(IDENTIFIED)
 
 
-def _crowded_loans(rows: DataFrame) -> str | None:
-    """A condition that selects the crowded loans, if any; all loans if too many to list."""
-    sampled = summarize(rows.sample(SAMPLED_SHARE, seed=0), ["cust"], seen="count(*)")
-    crowded = sampled.where(f"seen >= {CROWDED_ROWS * SAMPLED_SHARE}").take(MAX_LISTED_LOANS + 1)
-    if len(crowded) > MAX_LISTED_LOANS:
-        return "true"
-    return f"cust IN ({', '.join(str(loan.cust) for loan in crowded)})" if crowded else None
-
-
 def _extreme_versions(rows: DataFrame) -> DataFrame:
     """Only the lowest and highest version of each account-month, which decide its verdict."""
     ends = summarize(rows, SNAPSHOT_KEY, ends="array(min(version), max(version))")

@@ -5,13 +5,13 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanflow.operators import validation
 from loanflow.operators.calendar import period_of
 from loanflow.operators.frames import project
 from loanflow.operators.ledger import ledger_entries
 from loanflow.operators.movements import unreconciled, wide_table, with_movements
 from loanflow.operators.panel import POSITION, active_months, all_months
 from loanflow.operators.replication import replicate
-from loanflow.operators.validation import accepted_period, accepted_rows, rejected_rows, screen
 from loanflow.operators.write_offs import on_monthly_basis
 from loanflow.plans.intake import load_files, validate_snapshots
 from loanflow.reports.ledger_audits import continuity_breaks
@@ -49,11 +49,12 @@ def run_ledger(
     they report year to date are made monthly first.
     """
     snapshots = spark.read.parquet(snapshots_path)
-    screened = screen(snapshots)
-    book = accepted_rows(screened)
+    probed = validation.probe(snapshots)
+    screened = validation.screen(snapshots, probed)
+    book = validation.accepted_rows(screened)
     if units is not None:
         book = on_monthly_basis(book, units)
-    months = active_months(book, accepted_period(snapshots))
+    months = active_months(book, validation.accepted_period(snapshots, probed))
     outcomes = project(months, *POSITION, *carry, verdict="'accepted'").unionByName(
         project(screened.where("verdict = 'conflict'"), "verdict", conflict="struct(*)"),
         allowMissingColumns=True,
@@ -61,7 +62,8 @@ def run_ledger(
     stored = store(outcomes, f"{output_dir}/account_months")
 
     conflicts = project(stored.where("verdict = 'conflict'"), "conflict.*")
-    rejected = store(rejected_rows(snapshots, conflicts), f"{output_dir}/rejected_snapshots")
+    rejected = validation.rejected_rows(snapshots, conflicts)
+    rejected = store(rejected, f"{output_dir}/rejected_snapshots")
     positions = project(stored.where("verdict = 'accepted'"), *POSITION, *carry)
     ledger, ledger_csv = _publish(positions, output_dir, carry)
     gaps = project(unreconciled(positions), "account AS cust", "date", "gca_ch", "ecl_ch")

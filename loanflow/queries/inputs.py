@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from loanflow.operators.calendar import Period
-from loanflow.operators.validation import accept, accepted_period
+from loanflow.operators.validation import accept, accepted_period, probe
 from loanflow.schemas import SNAPSHOT, conform
 from loanflow.sources.tables import source_path
 
@@ -22,4 +22,5 @@ def read_book(spark: SparkSession, book_dir: str) -> DataFrame:
 def book_and_period(spark: SparkSession, book_dir: str) -> tuple[DataFrame, Period]:
     """The accepted snapshots and the months they span."""
     snapshots = read_snapshots(spark, book_dir)
-    return accept(snapshots), accepted_period(snapshots)
+    probed = probe(snapshots)
+    return accept(snapshots, probed), accepted_period(snapshots, probed)
