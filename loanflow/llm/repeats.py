@@ -104,7 +104,7 @@ def _suspect_runs(texts: DataFrame, window: int) -> DataFrame:
     salt = "if(NOT witness, xxhash64(doc_id, run), 0)"
     counted = derive(runs, meetings=f"count(*) OVER (PARTITION BY key, {salt})")
     suspect = counted.where("witness IS NOT NULL OR meetings > 1")
-    return summarize(suspect.repartition("doc_id"), ["doc_id"], runs="collect_list(run)")
+    return summarize(suspect.repartition("doc_id"), ["doc_id"], runs="collect_set(run)")
 
 
 def _list_runs(batches: Batches, window: int):

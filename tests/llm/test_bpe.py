@@ -2,18 +2,17 @@
 
 import json
 import struct
-from functools import cache
 from pathlib import Path
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
 
 from loanflow.llm import bpe
 from loanflow.llm.queries import BYTE_VOCABULARY, WORD_VOCABULARY
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
+from tests.llm.plain import package_tokens, vocabularies
 
 AWKWARD = [" ", "  ", "\n", "\xa0", " ", "\x1c", "'s", "'", "́", "Σ", "İ", "a", "the", "7"]
 AWKWARD += ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "</w>"]
@@ -22,24 +21,12 @@ TEXTS = [*ODD_TEXTS, "a" * 20_001, prose(1, 900).replace(" ", ""), prose(2, 30_0
 pytestmark = pytest.mark.parametrize("name", [WORD_VOCABULARY, BYTE_VOCABULARY])
 
 
-@cache
-def both(name):
-    definition = Path(bpe.vocabulary_path(name)).read_text(encoding="utf-8")
-    return bpe.Vocabulary(definition), Tokenizer.from_str(definition)
-
-
-def expected(name, text):
-    library = both(name)[1]
-    ids = library.encode(text or "", add_special_tokens=False).ids
-    return ids, library.decode(ids, skip_special_tokens=False)
-
-
 @settings(deadline=None, max_examples=200)
 @given(st.lists(st.lists(st.sampled_from(AWKWARD) | st.text(max_size=5)).map("".join), max_size=4))
 def test_any_text_encodes_and_decodes_as_in_the_package(name, texts):
-    ids = both(name)[0].encode(pa.array(texts, pa.string()))
-    found = zip(ids.to_pylist(), both(name)[0].decode(ids))
-    assert list(found) == [expected(name, text) for text in texts]
+    ids = vocabularies(name)[0].encode(pa.array(texts, pa.string()))
+    found = zip(ids.to_pylist(), vocabularies(name)[0].decode(ids))
+    assert list(found) == [package_tokens(name, text) for text in texts]
 
 
 def test_odd_long_and_repeated_rows_with_clashing_columns(spark, name):
@@ -48,7 +35,8 @@ def test_odd_long_and_repeated_rows_with_clashing_columns(spark, name):
     docs = with_clashing_columns(docs, "token_ids", "decoded", "ids")
     in_steps = bpe.decode(bpe.encode(docs, path), path).collect()
     at_once = bpe.round_trip(docs, path).collect()
-    assert [(row.token_ids, row.decoded) for row in in_steps] == [expected(name, t) for t in TEXTS]
+    expected = [package_tokens(name, text) for text in TEXTS]
+    assert [(row.token_ids, row.decoded) for row in in_steps] == expected
     assert [(row.packed_ids, row.decoded, row.ids) for row in at_once] == [
         (struct.pack(f"<{len(row.token_ids)}I", *row.token_ids), row.decoded, "mine")
         for row in in_steps
@@ -56,7 +44,7 @@ def test_odd_long_and_repeated_rows_with_clashing_columns(spark, name):
 
 
 def test_unknown_ids_are_skipped_and_broken_characters_replaced(name):
-    mine, library = both(name)
+    mine, library = vocabularies(name)
     decoded = mine.decode(pa.array([None, [], [64, None, 999_999, -1, 127]], pa.list_(pa.int32())))
     assert decoded == ["", "", library.decode([64, 127])]
 

@@ -1,7 +1,5 @@
 """Benchmark overlap against a plain search for every window."""
 
-import re
-
 import numpy as np
 import pytest
 from hypothesis import given
@@ -11,26 +9,11 @@ from loanflow.llm.decontamination import find_contamination
 from loanflow.llm.fm_index import NO_SYMBOL, FMIndex
 from loanflow.llm.spans import remaining_text
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, with_clashing_columns
+from tests.llm.plain import plain_overlap
 
 ITEM = "item_id long, text string"
 
 
-def words_of(text):
-    return re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower())
-
-
-def brute_force(text, items, size=10):
-    words, hit, found = words_of(text), set(), set()
-    for item_id, item in items:
-        length = min(size, len(item := words_of(item)))
-        windows = {tuple(item[i : i + length]) for i in range(len(item) - length + 1)} - {()}
-        for start in range(len(words)):
-            if tuple(words[start : start + length]) in windows:
-                hit.update(range(start, start + length))
-                found.add(item_id)
-    return len(words), len(hit), sorted(map(str, found - {None}))
-
-
 @given(
     st.lists(st.integers(1, 5), max_size=200),
     st.lists(st.lists(st.integers(1, 5), min_size=1, max_size=4), min_size=1, max_size=9),
@@ -57,7 +40,7 @@ def test_hits_equal_brute_force_in_any_number_of_passes(spark, pass_bytes):
     benchmark = documents(spark, items, ITEM)
     found = by_id(find_contamination(documents(spark, enumerate(texts)), benchmark, 10, pass_bytes))
     assert [(found[n].n_words, found[n].n_hit, found[n].item_ids) for n in sorted(found)] == [
-        brute_force(text, items) for text in texts
+        plain_overlap(text, items) for text in texts
     ]
 
 

@@ -4,8 +4,8 @@ import pytest
 
 import corpus_pipeline
 from loanflow.llm.queries import WORD_VOCABULARY
-from tests.llm import test_bpe
 from tests.llm.corpora import by_id, documents, prose, with_clashing_columns
+from tests.llm.plain import package_tokens
 
 SCHEMA = "doc_id long, text string, lang string, n_chars long"
 CLASHING = ("score", "spans", "kept", "n_hit", "document", "fingerprint")
@@ -37,7 +37,7 @@ def test_every_stage_takes_effect(spark, corpus):
     assert result.count() == len(wanted)
     for doc_id, row in by_id(result).items():
         assert (row.text, row.n_chars) == (wanted[doc_id], len(wanted[doc_id]))
-        assert row.token_ids == test_bpe.expected(WORD_VOCABULARY, row.text)[0]
+        assert row.token_ids == package_tokens(WORD_VOCABULARY, row.text)[0]
         assert {row[name] for name in CLASHING} == {"mine"}
 
 

@@ -11,21 +11,7 @@ from loanflow.llm.repeats import find_repeats
 from loanflow.llm.spans import remaining_bytes, remaining_text
 from loanflow.llm.suffixes import longest_previous_factors, sort_short_suffixes, suffix_array
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, with_clashing_columns
-
-
-def brute_force(rows, length):
-    seen, result = set(), {}
-    for doc_id, text in sorted(rows):
-        data, spans = (text or "").encode(), []
-        for start in range(len(data) - length + 1):
-            if data[start : start + length] not in seen:
-                seen.add(data[start : start + length])
-            elif spans and start <= spans[-1][1]:
-                spans[-1] = (spans[-1][0], start + length)
-            else:
-                spans.append((start, start + length))
-        result[doc_id] = spans
-    return result
+from tests.llm.plain import plain_spans
 
 
 def spans_of(frame):
@@ -65,14 +51,14 @@ def test_longest_previous_factors_are_the_longest_earlier_matches(text):
 def test_spans_equal_brute_force_however_keys_are_split(spark, as_if_large, length, crowd):
     rows = patchwork(length + crowd)
     found = find_repeats(documents(spark, rows), length, crowd)
-    assert spans_of(found) == brute_force(rows, length)
+    assert spans_of(found) == plain_spans(rows, length)
 
 
 def test_a_very_long_text_and_a_key_that_fills_several_shards(spark):
     long = prose(1, 40_000)
     rows = [(0, long + long[60_000:70_000]), (1, long[65_500:65_700])]
     rows += [(n, f"{prose(n % 400, 3)} {long[:95]} {prose(n % 7, 9)}") for n in range(2, 900)]
-    assert spans_of(find_repeats(documents(spark, rows))) == brute_force(rows, 100)
+    assert spans_of(find_repeats(documents(spark, rows))) == plain_spans(rows, 100)
 
 
 def test_repeated_rows_missing_ids_and_clashing_columns(spark):

@@ -3,7 +3,6 @@
 import random
 
 import pytest
-import xxhash
 
 from loanflow.llm.simhash import (
     drop_near_duplicates,
@@ -12,26 +11,7 @@ from loanflow.llm.simhash import (
     near_duplicate_groups,
 )
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, with_clashing_columns
-
-
-def plain_fingerprint(text, size=3):
-    words = (text or "").encode().lower().split()
-    shingles = [words[i : i + size] for i in range(max(len(words) - size + 1, bool(words)))]
-    hashes = [xxhash.xxh64_intdigest(b" ".join(shingle), 42) for shingle in shingles]
-    return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
-
-
-def plain_groups(prints, distance):
-    group = {}
-    for first in sorted(prints):
-        reached = [] if first in group else [first]
-        group.setdefault(first, first)
-        for member in reached:
-            for other in prints.keys() - group.keys():
-                if (prints[member] ^ prints[other]).bit_count() <= distance:
-                    group[other] = first
-                    reached.append(other)
-    return group
+from tests.llm.plain import plain_fingerprint, plain_groups
 
 
 @pytest.mark.parametrize("size", [1, 3])
