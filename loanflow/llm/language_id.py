@@ -53,8 +53,9 @@ def learn_profiles(docs: DataFrame, size: int = LANGUAGE_GRAMS) -> Profiles:
     labelled = docs.select(F.col("lang").cast("string"), utf8("text").alias("text")).dropna()
     counts = map_batches(labelled, _count_by_language, "lang string, gram long, count long")
     counts = summarize(counts, ["lang", "gram"], count="sum(count)")
-    # Heats first, so that no task ranks what every partition holds of a language.
-    for contest in ("lang, pmod(hash(gram), 64)", "lang"):
+    # A tournament in ever fewer heats, so that no task ranks all n-grams of a large language.
+    for heats in (64, 8, 1):
+        contest = f"lang, pmod(xxhash64(gram), {heats})"
         rank = f"row_number() OVER (PARTITION BY {contest} ORDER BY count DESC, gram)"
         counts = derive(counts, rank=rank).where(f"rank <= {size}")
     entries = settle(counts)
