@@ -81,9 +81,13 @@ def identify(docs: DataFrame, profiles: Profiles, text_grams: int = TEXT_GRAMS)
 
 
 def keep_identified(docs: DataFrame, profiles: Profiles, min_score: float = MIN_SCORE) -> DataFrame:
-    """The rows of `identify` whose text has letters and resembles one of the languages."""
+    """The rows of `identify` whose text has letters and resembles one of the languages.
+
+    If no language was learned there is nothing to resemble, and having letters is enough.
+    """
     recognised = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
-    return identify(docs, profiles).where(recognised)
+    has_letters = F.col("text").rlike(r"\p{L}")
+    return identify(docs, profiles).where(recognised if profiles.languages else has_letters)
 
 
 def _count_by_language(batches: Batches):

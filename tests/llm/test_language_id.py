@@ -63,5 +63,6 @@ def test_held_out_texts_are_recognised_and_kept_while_others_go(spark, profiles)
 def test_empty_tables(spark, profiles):
     nothing = documents(spark, [], LABELLED)
     assert identify(nothing, profiles).collect() == []
-    row = identify(documents(spark, [(1, "words")]), learn_profiles(nothing)).first()
-    assert (row.lang_pred, row.score) == ("und", 0)
+    docs = documents(spark, [(1, "words"), (2, "123"), (3, None)])
+    kept = keep_identified(docs, learn_profiles(nothing)).collect()
+    assert [(row.doc_id, row.lang_pred, row.score) for row in kept] == [(1, "und", 0)]
