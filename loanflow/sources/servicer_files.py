@@ -24,8 +24,8 @@ from loanflow.operators.frames import (
 )
 from loanflow.schemas import MONEY, MONEY_TOTAL, SNAPSHOT, Layout
 from loanflow.sources.folders import exists
-from loanflow.sources.tables import NULL_TOKEN, empty_table, read_table, write_lines, write_table
-from loanflow.sources.workspace import lookup_side
+from loanflow.sources.tables import NULL_TOKEN, empty_table, read_table, store, write_lines
+from loanflow.sources.workspace import lookup_side, small_side
 
 FILE_NAME: Layout = {"label": "string", "given_name": "string"}
 LOADED_LINE: Layout = {"file_name": "string", **SNAPSHOT}
@@ -60,12 +60,16 @@ def lay_out_files(
     labelled with a digest of its name, since not every name fits every file system. The names go to
     `job_dir`, the output folder of the job that will load the files.
     """
-    label = "sha2(file_name, 256)"
-    names = project(lines.select("file_name").distinct(), label=label, given_name="file_name")
-    write_table(names, f"{job_dir}/file_names")
+    labelled = derive(lines, label="sha2(file_name, 256)", given_name="file_name")
+    names = summarize(labelled, list(FILE_NAME), first_line="min(line_no)")
+    starts = small_side(store(names, f"{job_dir}/file_names").drop("given_name"))
     levels = [*partition_by, "parts_of"]
-    ordered = derive(lines, parts_of=f"concat({label}, '.d')").orderBy(*levels, "line_no")
-    write_lines(project(ordered, *levels, "line_text"), folder, levels)
+    placed = derive(labelled.join(starts, "label"), parts_of="concat(label, '.d')")
+    # Spark's reader drops a byte-order mark from the start of every piece, so a piece that begins
+    # within its file gets one to spare.
+    continues = f"monotonically_increasing_id() % {2**33} = 0 AND line_no > first_line"
+    text = rf"if({continues}, concat('\ufeff', line_text), line_text)"
+    write_lines(project(placed.orderBy(*levels, "line_no"), *levels, text=text), folder, levels)
 
 
 def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
