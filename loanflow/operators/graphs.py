@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from loanflow.operators.frames import join_on, measure, project, salted_join, summarize
 from loanflow.sources.workspace import stage
 
+HUB_LINKS = 100_000
+
 
 def ancestors(parents: DataFrame) -> DataFrame:
     """Every (`node`, `ancestor`) pair of a table of (`node`, `parent`), each node with itself too.
@@ -63,32 +65,47 @@ def components(links: DataFrame) -> DataFrame:
 
     This alternates the large-star and small-star steps of Kiveris et al., "Connected Components
     in MapReduce and Beyond" (2014), until every component is a star around its smallest node.
-    Both steps are salted, since one node may be on a large share of all links.
+    A pass salts its joins if any node is on more than `HUB_LINKS` links.
     """
     edges = project(links.where("a <> b"), high="greatest(a, b)", low="least(a, b)", moved="true")
     edges = stage(edges.distinct())
-    while measure(edges, "bool_or(moved)"):
-        relinked = _small_star(stage(_large_star(edges)))
+    while busiest := _busiest_unless_settled(edges):
+        salted = busiest > HUB_LINKS
+        relinked = _large_star(edges, salted)
+        relinked = _small_star(stage(relinked) if salted else relinked, salted)
         edges = stage(summarize(relinked, ["high", "low"], moved="bool_or(moved)"))
     return project(edges, node="high", root="low")
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _busiest_unless_settled(edges: DataFrame) -> int | None:
+    """The most links that any node is on; nothing once no link has moved."""
+    ends = project(edges, "moved", node="explode(array(high, low))")
+    nodes = summarize(ends, ["node"], links="count(*)", moved="bool_or(moved)")
+    return measure(nodes, "if(bool_or(moved), max(links), NULL)")
+
+
+def _with_lowest(edges: DataFrame, end: str, salted: bool) -> DataFrame:
+    """Add `lowest`, the smallest neighbour below one end of each edge, if it has any."""
+    lowest = summarize(edges, ["high"], lowest="min(low)").withColumnRenamed("high", end)
+    if salted:
+        return salted_join(edges, lowest, end, "left", vary=["high", "low"])
+    return join_on(edges, lowest, [end], "left")
+
+
+def _large_star(edges: DataFrame, salted: bool) -> DataFrame:
     """Link each node's larger neighbours to its smallest one."""
-    lowest = summarize(edges, ["high"], lowest="min(low)").withColumnRenamed("high", "low")
     return project(
-        salted_join(edges, lowest, "low", "left", vary=["high"]),
+        _with_lowest(edges, "low", salted),
         "high",
         low="coalesce(lowest, low)",
         moved="lowest IS NOT NULL",
     )
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, salted: bool) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
-    lowest = summarize(edges, ["high"], lowest="min(low)")
     return project(
-        salted_join(edges, lowest, "high", "inner", vary=["low"]),
+        _with_lowest(edges, "high", salted),
         high="if(low = lowest, high, low)",
         low="lowest",
         moved="moved OR low <> lowest",

@@ -6,7 +6,7 @@ from statistics import median_low
 
 import pytest
 
-from loanflow.operators import ordering
+from loanflow.operators import graphs, ordering
 from loanflow.operators.graphs import ancestors, chain_ends, components
 from tests.support import frame, rows_of
 
@@ -46,7 +46,9 @@ def test_ancestors(spark):
     assert rows_of(ancestors(frame(spark, PARENTS, parents.items()))) == dict.fromkeys(expected, 1)
 
 
-def test_components(spark):
+@pytest.mark.parametrize("hub_links", [graphs.HUB_LINKS, 100])
+def test_components_with_and_without_salt(spark, monkeypatch, hub_links):
+    monkeypatch.setattr(graphs, "HUB_LINKS", hub_links)
     rng = random.Random(5)
     scattered = rng.sample(range(-500, 500), 400)
     links = list(zip(scattered, scattered[1:], strict=False))
