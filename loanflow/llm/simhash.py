@@ -72,8 +72,8 @@ def drop_near_duplicates(
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
     key = spare_name()
     leaders = groups.where("doc_id <=> component_id")
-    leaders = settle(leaders.select(F.struct("doc_id", "text_hash").alias(key)))
-    keyed = docs.withColumn(key, F.struct("doc_id", F.xxhash64(utf8("text")).alias("text_hash")))
+    leaders = settle(leaders.select(F.concat_ws(" ", "doc_id", "text_hash").alias(key)))
+    keyed = docs.withColumn(key, F.concat_ws(" ", "doc_id", F.xxhash64(utf8("text"))))
     return keyed.dropDuplicates([key]).join(leaders, key, "semi").drop(key)
 
 
