@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from loanflow.llm.arrays import lists, offsets_of, ranges, sums
 from loanflow.llm.batches import Batches
 from loanflow.llm.bpe import Vocabulary, with_vocabulary
-from loanflow.operators.frames import derive, project, summarize
+from loanflow.llm.shuffles import settle
+from loanflow.operators.frames import derive, join_on, project, summarize
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 TRAINED_ROLE = "assistant"
@@ -45,7 +46,7 @@ def format_conversations(
     """Rows of `conv_id`, `turn`, `role` and `text` as `token_ids`, `loss_mask` and `formatted`.
 
     The mask covers the assistant's texts and, with `learn_to_stop`, their end marks. `path` is a
-    vocabulary that loses no text. A conversation is one row unless it is very long: it goes on in
+    vocabulary that loses no text. A conversation is one row unless it `is_long`: then it goes on in
     a new row, in the order of `part`, every 1024 turn numbers and after about `part_bytes`. So no
     task gathers an unbounded one, and no turn is cut or dropped.
 
@@ -69,9 +70,17 @@ def format_conversations(
         ["conv_id", "section", "piece"],
         turns="sort_array(collect_list(struct(at, role, text)))",
     )
+    overflows = f"min(section) < max(section) OR sum({size}) > {part_bytes}"
+    long_ones = settle(summarize(rows, ["conv_id"], is_long=overflows).where("is_long"))
+    parts = project(
+        join_on(parts, long_ones, ["conv_id"], "left"),
+        "conv_id",
+        "turns",
+        part="struct(section, piece)",
+        is_long="is_long IS NOT NULL",
+    )
     task = partial(_assemble, learn_to_stop=learn_to_stop)
     schema = "token_ids array<int>, loss_mask array<boolean>, formatted string"
-    parts = project(parts, "conv_id", "turns", part="struct(section, piece)")
     return with_vocabulary(parts, path, task, schema, turns=F.col("turns")).drop("turns")
 
 

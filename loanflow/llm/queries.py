@@ -139,24 +139,36 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def conversation_digests(turns: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
     """Format conversations, and digest the turns and the trained text that read back from each.
 
-    SHA-256 is sequential, so a conversation's parts stream through it in order.
+    A conversation in one row is digested where it was formatted. SHA-256 is sequential, so only
+    the parts of long ones are shuffled again, to stream through it in order.
     """
     path = bpe.vocabulary_path(BYTE_VOCABULARY)
     parts = project(
         read_back(format_conversations(turns, path, part_bytes=part_bytes), path),
         "conv_id",
         "part",
+        "is_long",
         "loss_text",
-        n_turns="size(turns)",
+        n_turns="bigint(size(turns))",
         text=r"array_join(transform(turns, t -> concat(t.role, '\n', t.text, '\n')), '')",
-        formatted_chars="length(formatted)",
+        formatted_chars="bigint(length(formatted))",
     )
-    return map_batches(
-        parts.repartition("conv_id").sortWithinPartitions("conv_id", "part"),
+    at_once = project(
+        parts.where("NOT is_long"),
+        "conv_id",
+        "n_turns",
+        turns_sha256="sha2(text, 256)",
+        loss_chars="bigint(length(loss_text))",
+        loss_sha256="sha2(loss_text, 256)",
+        formatted_chars="formatted_chars",
+    )
+    streamed = map_batches(
+        parts.where("is_long").repartition("conv_id").sortWithinPartitions("conv_id", "part"),
         lambda batches: in_batches(_digest_conversations(batches)),
         f"conv_id {dict(parts.dtypes)['conv_id']}, n_turns long, turns_sha256 string, "
         "loss_chars long, loss_sha256 string, formatted_chars long",
     )
+    return at_once.unionByName(streamed)
 
 
 def _digest_conversations(batches: Batches):

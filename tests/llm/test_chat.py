@@ -1,5 +1,6 @@
 """Chat formatting by round trips. All conversations here are made up."""
 
+from collections import Counter
 from hashlib import sha256
 
 import pytest
@@ -58,5 +59,15 @@ def test_odd_and_long_conversations_read_back_whole(spark, as_if_large, part_byt
         assert found[turns[0][0]][1:5] == (len(turns), digests[0], len(learned), digests[1])
 
 
+def test_only_conversations_marked_long_have_several_rows(spark):
+    short = [(1, 0, "user", "a"), (1, 1, "assistant", "b")]
+    wordy = [(2, n, "user", prose(n, 30)) for n in range(4)]
+    far_apart = [(None, 0, "user", "a"), (None, 5000, "assistant", "b")]
+    turns = documents(spark, short + wordy + far_apart, TURN)
+    rows = format_conversations(turns, vocabulary_path(BYTE_VOCABULARY), part_bytes=100).collect()
+    marks = Counter((row.conv_id, row.is_long) for row in rows)
+    assert marks == {(1, False): 1, (2, True): 4, (None, True): 2}
+
+
 def test_an_empty_table(spark):
     assert conversation_digests(documents(spark, [], TURN)).collect() == []
