@@ -31,9 +31,10 @@ from loanflow.llm.words import WHITE_SPACE, Words, places_in, split_words
 from loanflow.operators.frames import derive, join_on, measure, project, summarize
 
 SMOOTHING = 0.1
-# A common word makes up more than one in so many tokens, so there are fewer than so many of them.
+# A common word makes up more than one in so many tokens for every `WORD_BYTES` of its length. So
+# there are fewer than so many of them, and their bytes are bounded too, however long some are.
 MAX_COMMON_WORDS = 1 << 22
-MAX_COMMON_BYTES = 24
+WORD_BYTES = 24
 BLOCK_BYTES = 4 << 20
 COUNTS_AT_ONCE = 1_000_000
 CHUNKS = 1024
@@ -73,7 +74,7 @@ def train(docs: DataFrame, shape: Architecture = Architecture(), mixes: int = 2)
     n_texts = texts.count()
     tokens = n_texts + measure(counts, "coalesce(sum(count), 0)")
 
-    frequent = f"count > {tokens // MAX_COMMON_WORDS + 1} AND length(word) <= {MAX_COMMON_BYTES}"
+    frequent = f"count > {tokens // MAX_COMMON_WORDS + 1} * ceil(length(word) / {WORD_BYTES})"
     common = counts.where(frequent).toArrow()
     common = common.sort_by([("count", "descending"), ("word", "ascending")])
     shortlist = pa.array(common["word"][: _own_slots(shape)].to_pylist(), pa.binary())

@@ -40,6 +40,14 @@ def test_counts_and_base_scores_equal_plain_counting(spark, as_if_large):
         assert -math.inf < row.score < 0
 
 
+def test_a_long_word_in_every_text_is_kept_out_of_the_join(spark):
+    everywhere, seldom = "e" * 200, "s" * 200
+    docs = documents(spark, enumerate([everywhere] * 50 + [f"{everywhere} {seldom}"] * 2))
+    model = train(docs)
+    assert model.common["word"].to_pylist() == [everywhere.encode()]
+    assert score(docs, model).where("n_known < n_tokens").isEmpty()
+
+
 def test_the_probabilities_of_the_next_token_add_up_to_one(spark):
     training = [" ".join(chain(seed, 1)[: seed % 9]) for seed in range(300)] + ["once"]
     shape = Architecture(width=4, rows=211, templates=((2,),))
