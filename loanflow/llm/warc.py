@@ -10,6 +10,7 @@ writes files of its own, and only those that the committed index names belong to
 import base64
 import gzip
 import hashlib
+import re
 import uuid
 from collections.abc import Iterable, Iterator
 from datetime import datetime, timezone
@@ -70,7 +71,7 @@ def write_archives(
     revisits = settle(_revisits(records, min_revisit_bytes))
     task = partial(
         _write_files,
-        folder=qualified(spark, f"{folder}/archives"),
+        folder=arrow_uri(qualified(spark, f"{folder}/archives")),
         date=datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ"),
         file_bytes=file_bytes,
     )
@@ -95,7 +96,7 @@ def read_records(selection: DataFrame, folder: str, max_gap: int = MAX_GAP) -> D
     # Index rows are tiny beside the records they stand for, so Spark must not merge partitions.
     tasks = int(selection.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = stripes.repartition(tasks, "file", "stripe").sortWithinPartitions("file", "offset")
-    archives = qualified(selection.sparkSession, f"{folder}/archives")
+    archives = arrow_uri(qualified(selection.sparkSession, f"{folder}/archives"))
     return map_batches(ordered, partial(_read_files, folder=archives, max_gap=max_gap), RECORD)
 
 
@@ -113,6 +114,11 @@ def coalesce_ranges(
         yield read
 
 
+def arrow_uri(uri: str) -> str:
+    """The same place as `pyarrow.fs` names it, which lacks Hadoop's own schemes for S3."""
+    return re.sub("^s3[an]:", "s3:", uri)
+
+
 def _revisits(records: DataFrame, min_bytes: int) -> DataFrame:
     """The `original` of every id and digest that is not the first with its payload."""
     eligible = records.where(f"page_id IS NOT NULL AND length(html) >= {min_bytes}")

@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from loanflow.llm.warc import coalesce_ranges, read_index, read_records, write_archives
+from loanflow.llm.warc import arrow_uri, coalesce_ranges, read_index, read_records, write_archives
 from tests.llm.corpora import documents, prose, with_clashing_columns
 
 PAGE = "page_id long, url string, html string"
@@ -73,6 +73,11 @@ def test_near_ranges_share_a_read_of_bounded_size():
     assert reads == [ranges[:3], ranges[3:5], ranges[5:]]
 
 
+def test_hadoop_schemes_for_s3_are_translated():
+    assert arrow_uri("s3a://crawl/s3a:") == arrow_uri("s3n://crawl/s3a:") == "s3://crawl/s3a:"
+    assert arrow_uri("hdfs://cluster/crawl") == "hdfs://cluster/crawl"
+
+
 def test_an_empty_table(spark, tmp_path):
     index = write_archives(documents(spark, [], PAGE), str(tmp_path))
     assert read_records(index, str(tmp_path)).collect() == []
