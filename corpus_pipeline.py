@@ -1,9 +1,14 @@
 """From raw documents to token ids: filter by language, deduplicate, decontaminate and encode.
 
-Every stage but the last returns the columns it was given. Each stage's result is stored as Parquet
-in the shared folder before the next one reads it. An empty table passes through all of them.
+Every stage but the last returns the columns it was given, whatever they are called. Each stage's
+result is stored as Parquet before the next one reads it. Texts of any length are taken whole, and
+an empty table passes through all stages.
+
+    spark-submit corpus_pipeline.py tables/ out/ [--start STAGE]
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,23 +17,37 @@ from loanflow.llm.decontamination import find_contamination
 from loanflow.llm.language_id import keep_identified, learn_profiles
 from loanflow.llm.queries import WORD_VOCABULARY, read
 from loanflow.llm.repeats import find_repeats
-from loanflow.llm.shuffles import settle
+from loanflow.llm.shuffles import releasing_shuffles
 from loanflow.llm.simhash import drop_near_duplicates
 from loanflow.llm.spans import remaining_text
+from loanflow.session import build_session
+from loanflow.sources.folders import exists
+from loanflow.sources.tables import source_path, store
+from loanflow.sources.workspace import run_folder
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that are null, have no letter or resemble no language of the labelled ones."""
+    """Drop the texts that are null, have no letter or resemble no language of the labelled ones.
+
+    A row with a null `lang` teaches nothing but is judged like any other. Repeated rows stay.
+    """
     return keep_identified(_wrapped(docs), learn_profiles(docs)).select("document.*")
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of copies and near copies, once."""
+    """Keep the document with the smallest id of each group of copies and near copies, once.
+
+    Null and empty texts are copies of one another. A row without an id stays only if none in its
+    group has one, and different texts that tie for the smallest id all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the passages that occur earlier, and drop the documents that this leaves blank."""
+    """Cut out the passages that occur earlier, and drop the documents that this leaves blank.
+
+    Null and empty texts and rows without an id stay as they are. Repeated rows are cut alike.
+    """
     cut = remaining_text(find_repeats(_wrapped(docs)))
     changed, kept, document = F.size("spans") > 0, F.col("kept"), F.col("document")
     shortened = document.withField("text", kept)
@@ -39,13 +58,16 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote the benchmark; the text around a quote may give it away."""
+    """Drop the documents that quote the benchmark; the text around a quote may give it away.
+
+    Null and empty texts quote nothing and stay. Rows are judged one by one, whatever their ids.
+    """
     found = find_contamination(_wrapped(docs), read(spark, sf_dir, "benchmark"))
     return found.where("n_hit = 0").select("document.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each document's `token_ids` and their number, `n_tokens`."""
+    """Set each row's `token_ids` and their number, `n_tokens`. A null or empty text has none."""
     encoded = bpe.encode(docs, bpe.vocabulary_path(WORD_VOCABULARY))
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
@@ -59,14 +81,45 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's `documents`."""
-    docs = read(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        docs = settle(apply(spark, docs, sf_dir))
+def run(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None, start: str | None = None
+) -> DataFrame:
+    """Apply all stages to the folder's `documents`, and store each result under the stage's name.
+
+    A rerun replaces those tables. To go on after a stop, name the stage to `start` from: it reads
+    what its predecessor left in `output_dir`, and refuses a table that is not complete.
+    """
+    output_dir = output_dir or run_folder(spark, "corpus_pipeline")
+    names = [name for name, _ in STAGES]
+    first = names.index(start) if start else 0
+    source = f"{output_dir}/{names[first - 1]}" if first else source_path(sf_dir, "documents")
+    if first and not exists(spark, f"{source}/_SUCCESS"):
+        raise FileNotFoundError(f"cannot start from {start}, since {source} is not complete")
+    docs = spark.read.parquet(source)
+    for name, apply in STAGES[first:]:
+        kept = apply(spark, docs, sf_dir)
+        with releasing_shuffles(spark):
+            docs = store(kept, f"{output_dir}/{name}")
     return docs
 
 
+def main(arguments: list[str] | None = None) -> None:
+    """Run the pipeline, and print how many documents each stage kept."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="folder for one table per stage")
+    parser.add_argument("--start", choices=dict(STAGES), help="the stage to go on from")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session()
+    run(spark, options.tables, options.output, options.start)
+    for name, _ in STAGES:
+        print(name, spark.read.parquet(f"{options.output}/{name}").count())
+
+
 def _wrapped(docs: DataFrame) -> DataFrame:
     """What operators read, with the whole row set aside where their columns cannot replace any."""
     return docs.select("doc_id", "text", F.struct("*").alias("document"))
+
+
+if __name__ == "__main__":
+    main()
