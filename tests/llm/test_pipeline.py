@@ -1,5 +1,8 @@
 """The pipeline removes what is planted in a made-up corpus, and nothing else."""
 
+from collections import Counter
+from unittest.mock import Mock
+
 import pytest
 
 import corpus_pipeline
@@ -41,6 +44,40 @@ def test_every_stage_takes_effect(spark, corpus):
         assert {row[name] for name in CLASHING} == {"mine"}
 
 
+def test_a_stopped_run_goes_on_from_a_named_stage(spark, corpus, tmp_path, monkeypatch, capsys):
+    texts = [LONG, LONG, "", f"{prose(7, 99, 'de')} {QUESTION}"]
+    folder, _ = corpus([(doc_id, text, "de") for doc_id, text in enumerate(texts)])
+    arguments, stages = [folder, f"{tmp_path}/out"], corpus_pipeline.STAGES
+    names = [name for name, _ in stages]
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        stopping = (names[1], Mock(side_effect=InterruptedError))
+        patch.setattr(corpus_pipeline, "STAGES", [stages[0], stopping])
+        corpus_pipeline.main(arguments)
+
+    with pytest.raises(FileNotFoundError, match="not complete"):
+        corpus_pipeline.main([*arguments, "--start", names[2]])
+    corpus_pipeline.main([*arguments, "--start", names[1]])
+    kept = [f"{name} {count}" for name, count in zip(names, [3, 2, 2, 1, 1])]
+    assert capsys.readouterr().out.splitlines() == kept
+
+
+@pytest.mark.parametrize(
+    ("stage", "kept"),
+    [
+        ("language_id", [3, 3, None]),
+        ("simhash_near_dedup", [1, 3, None]),
+        ("suffix_array_dedup", [1, 2, 3, 3, None]),
+        ("benchmark_decontamination", [1, 2, 3, 3, None]),
+        ("bpe_encoding", [1, 2, 3, 3, None]),
+    ],
+)
+def test_each_stage_alone_takes_null_empty_and_repeated_rows(spark, corpus, stage, kept):
+    texts = {1: None, 2: "", 3: prose(3, 50), None: prose(4, 50)}
+    folder, docs = corpus([(n, texts[n], "en" if n else None) for n in (1, 2, 3, 3, None)])
+    rows = dict(corpus_pipeline.STAGES)[stage](spark, docs, folder).collect()
+    assert Counter((row.doc_id, row.text) for row in rows) == Counter((n, texts[n]) for n in kept)
+
+
 def test_an_empty_table_keeps_its_columns_through_the_stages(spark, corpus):
     folder, docs = corpus([])
     for _, stage in corpus_pipeline.STAGES[:-1]:
