@@ -10,6 +10,8 @@ from loanflow.sources.tables import store
 
 SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_BYTES = 32 << 20
+VARIABLE_WIDTH = ("string", "binary", "array", "map", "struct")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -49,11 +51,15 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 def lookup_side(frame: DataFrame) -> DataFrame:
     """Compute the narrow side of a join once, and mark it for broadcast if it proves small.
 
-    That spares the other side its shuffle. Beyond the limit the join shuffles as usual.
+    That spares the other side its shuffle. Beyond the limits the join shuffles as usual.
     """
     return small_side(checkpoint(frame))
 
 
 def small_side(stored: DataFrame) -> DataFrame:
-    """Mark narrow, stored rows for broadcast if they are few."""
-    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
+    """Mark stored rows for broadcast if they are few, and their texts and lists are short too."""
+    varying = [name for name, kind in stored.dtypes if kind.startswith(VARIABLE_WIDTH)]
+    sizes = [f"nvl(sum(octet_length(string(`{name}`))), 0)" for name in varying]
+    rows, *column_bytes = stored.selectExpr("count(*)", *sizes).first()
+    small = rows <= MAX_BROADCAST_ROWS and sum(column_bytes) <= MAX_BROADCAST_BYTES
+    return F.broadcast(stored) if small else stored

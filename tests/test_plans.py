@@ -144,3 +144,15 @@ def test_a_side_is_broadcast_only_up_to_the_limit(spark, monkeypatch, plan_of, r
     monkeypatch.setattr(workspace, "MAX_BROADCAST_ROWS", 10)
     joined = join_on(spark.range(100), workspace.lookup_side(spark.range(rows)), ["id"], "semi")
     assert ("BroadcastHashJoin" in plan_of(joined)) == broadcast
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(
+    ("value", "broadcast"),
+    [("string(NULL)", True), ("'x'", True), ("space(500)", False), ("sequence(1, 500)", False)],
+)
+def test_few_but_wide_rows_are_not_broadcast(spark, monkeypatch, plan_of, value, broadcast):
+    monkeypatch.setattr(workspace, "MAX_BROADCAST_BYTES", 1000)
+    side = workspace.lookup_side(derive(spark.range(3), value=value))
+    joined = join_on(spark.range(100), side, ["id"], "left")
+    assert ("BroadcastHashJoin" in plan_of(joined)) == broadcast
