@@ -25,7 +25,9 @@ from loanflow.operators.frames import derive, join_on, project, summarize
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 TRAINED_ROLE = "assistant"
-SECTION_TURNS = 1024
+TEMPLATE_BYTES = len(f"{TURN_START}\n{TURN_END}\n")
+ORDER = ["unnumbered", "turn", "role", "text"]
+RANGE_KEY_CHARS = 64
 PART_BYTES = 1 << 20
 ROWS_AT_ONCE = 2048
 TURNS = "array<struct<role: string, text: string>>"
@@ -46,39 +48,29 @@ def format_conversations(
     """Rows of `conv_id`, `turn`, `role` and `text` as `token_ids`, `loss_mask` and `formatted`.
 
     The mask covers the assistant's texts and, with `learn_to_stop`, their end marks. `path` is a
-    vocabulary that loses no text. A conversation is one row unless it `is_long`: then it goes on in
-    a new row, in the order of `part`, every 1024 turn numbers and after about `part_bytes`. So no
-    task gathers an unbounded one, and no turn is cut or dropped.
+    vocabulary that loses no text. A conversation is one row unless it `is_long`, with more than
+    `part_bytes`. Then `part` n holds the turns that begin in its nth stretch of so many bytes. So
+    no task gathers an unbounded one, however its turns are numbered, and no turn is cut or dropped.
 
     A null role or text is empty, and turns without a number come last. Ties are ordered by role
     and text, and repeated rows are repeated turns. Rows without `conv_id` are one conversation.
-    Other columns are ignored.
+    Other columns are ignored, and an empty table gives no rows.
     """
     rows = project(
         turns,
         "conv_id",
+        unnumbered="turn IS NULL",
+        turn="bigint(turn)",
         role="nvl(string(role), '')",
         text="nvl(string(text), '')",
-        turn="bigint(turn)",
-        section=f"nvl(bigint(turn) DIV {SECTION_TURNS}, {2**63 - 1})",
-    )
-    earlier = "ORDER BY turn, role, text ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    size = f"octet_length(role) + octet_length(text) + {len(TURN_START + TURN_END) + 2}L"
-    placed = derive(rows, at=f"nvl(sum({size}) OVER (PARTITION BY conv_id, section {earlier}), 0)")
-    parts = summarize(
-        derive(placed, piece=f"at DIV {part_bytes}"),
-        ["conv_id", "section", "piece"],
-        turns="sort_array(collect_list(struct(at, role, text)))",
-    )
-    overflows = f"min(section) < max(section) OR sum({size}) > {part_bytes}"
-    long_ones = settle(summarize(rows, ["conv_id"], is_long=overflows).where("is_long"))
-    parts = project(
-        join_on(parts, long_ones, ["conv_id"], "left"),
-        "conv_id",
-        "turns",
-        part="struct(section, piece)",
-        is_long="is_long IS NOT NULL",
     )
+    rows = derive(rows, size=f"{TEMPLATE_BYTES}L + octet_length(role) + octet_length(text)")
+    totals = summarize(rows, ["conv_id"], total="sum(size)")
+    long_ones = settle(totals.where(f"total > {part_bytes}").select("conv_id"))
+    parts = _whole(join_on(rows, long_ones, ["conv_id"], "anti"))
+    if not long_ones.isEmpty():
+        placed = _with_offsets(join_on(rows, long_ones, ["conv_id"], "semi"))
+        parts = parts.unionByName(_in_parts(placed, part_bytes))
     task = partial(_assemble, learn_to_stop=learn_to_stop)
     schema = "token_ids array<int>, loss_mask array<boolean>, formatted string"
     return with_vocabulary(parts, path, task, schema, turns=F.col("turns")).drop("turns")
@@ -90,6 +82,56 @@ def read_back(formatted: DataFrame, path: str) -> DataFrame:
     return with_vocabulary(formatted, path, _parse, f"turns {TURNS}, loss_text string", **inputs)
 
 
+def _whole(rows: DataFrame) -> DataFrame:
+    """The `turns` of conversations that are known to be short."""
+    in_order = f"sort_array(collect_list(struct({', '.join(ORDER)})))"
+    turns = f"transform({in_order}, t -> struct(t.role, t.text))"
+    gathered = summarize(rows.repartition("conv_id"), ["conv_id"], turns=turns)
+    return derive(gathered, part="0L", is_long="false")
+
+
+def _with_offsets(rows: DataFrame) -> DataFrame:
+    """Each distinct turn with its `copies`, of which the first begins `at` some byte.
+
+    The turns are cut into even ranges, so a large conversation spans many. Each range adds up its
+    own turns, from the total of the ranges before it.
+    """
+    distinct = summarize(rows, ["conv_id", *ORDER, "size"], copies="count(*)")
+    # Spark samples the keys of ranges, so these are short. They never contradict the full order.
+    role = F.expr(f"left(role, {RANGE_KEY_CHARS})")
+    text = F.expr(f"if(length(role) < {RANGE_KEY_CHARS}, left(text, {RANGE_KEY_CHARS}), '')")
+    ranged = distinct.repartitionByRange("conv_id", "unnumbered", "turn", role, text)
+    ranged = settle(derive(ranged, span="spark_partition_id()", bytes="size * copies"))
+    starts = project(
+        summarize(ranged, ["conv_id", "span"], bytes="sum(bytes)"),
+        "conv_id",
+        "span",
+        start="sum(bytes) OVER (PARTITION BY conv_id ORDER BY span) - bytes",
+    )
+    so_far = f"sum(bytes) OVER (PARTITION BY conv_id, span ORDER BY {', '.join(ORDER)})"
+    started = join_on(ranged, settle(starts), ["conv_id", "span"], "inner")
+    return derive(started, at=f"start + {so_far} - bytes")
+
+
+def _in_parts(placed: DataFrame, part_bytes: int) -> DataFrame:
+    """The `turns` that begin in each `part`. Copies are unfolded only within their part."""
+
+    def copies_before(part: str) -> str:
+        return f"least(copies, greatest(({part} * {part_bytes} - at + size - 1) DIV size, 0))"
+
+    reached = f"sequence(at DIV {part_bytes}, (at + bytes - size) DIV {part_bytes})"
+    shares = derive(
+        derive(placed, part=f"explode({reached})"),
+        share=f"int({copies_before('(part + 1)')} - {copies_before('part')})",
+    )
+    in_order = "sort_array(collect_list(struct(at, share, role, text)))"
+    turns = f"flatten(transform({in_order}, t -> array_repeat(struct(t.role, t.text), t.share)))"
+    # Folded copies are tiny beside the turns they stand for, so Spark must not merge partitions.
+    tasks = int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = shares.where("share > 0").repartition(tasks, "conv_id", "part")
+    return derive(summarize(dealt, ["conv_id", "part"], turns=turns), is_long="true")
+
+
 def _reserve_marks(vocabulary: Vocabulary) -> tuple[int, int]:
     if not vocabulary.lossless:
         raise ValueError("chat formatting needs a vocabulary that decodes to the original text")

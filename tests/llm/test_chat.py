@@ -1,6 +1,6 @@
 """Chat formatting by round trips. All conversations here are made up."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from hashlib import sha256
 
 import pytest
@@ -66,7 +66,21 @@ def test_only_conversations_marked_long_have_several_rows(spark):
     turns = documents(spark, short + wordy + far_apart, TURN)
     rows = format_conversations(turns, vocabulary_path(BYTE_VOCABULARY), part_bytes=100).collect()
     marks = Counter((row.conv_id, row.is_long) for row in rows)
-    assert marks == {(1, False): 1, (2, True): 4, (None, True): 2}
+    assert marks == {(1, False): 1, (2, True): 4, (None, False): 1}
+
+
+def test_a_crowd_of_tied_and_repeated_turns_is_cut_by_size(spark, as_if_large):
+    tied = [(1, 0, "user", f"{n:03} {prose(n, n % 40)}") for n in range(300)]
+    odd_roles = [(1, 1, "r" * 70 + role, text) for role, text in ("az", "by", "cx")]
+    copies = [(1, 2, "user", "long " * 200)] * 3 + [(1, None, "assistant", "Again.")] * 500
+    said, path = tied + odd_roles + copies, vocabulary_path(BYTE_VOCABULARY)
+    wanted, at = defaultdict(list), 0
+    for _, _, role, text in said:
+        wanted[at // 400].append((role, text))
+        at += len(f"<|im_start|>{role}\n{text}<|im_end|>\n")
+    parts = format_conversations(documents(spark, said[::-1], TURN), path, part_bytes=400)
+    found = read_back(parts, path).select("part", "turns").collect()
+    assert sorted(found) == list(wanted.items())
 
 
 def test_an_empty_table(spark):
