@@ -59,12 +59,22 @@ class FactoredSoftmax:
         self.bias = np.log(np.vstack([classes, shares / classes[:, None]])).astype(np.float32)
 
     def log10_probabilities(self, slots: np.ndarray, per_text: np.ndarray) -> np.ndarray:
-        """For the slots of consecutive texts, the log10 probability of each in its context."""
+        """For the slots of consecutive texts, the log10 probability of each in its context.
+
+        The weights stand still here, so each is exponentiated once and the odds are products.
+        """
+        limit = MAX_LOGIT / len(self.shape.templates)
+        factors = np.exp(self.weights.clip(-limit, limit))
+        prior_odds = np.exp(self.bias.clip(-MAX_LOGIT))
         scores = []
         for step, rows, chosen in self._batches(slots, per_text):
-            odds, total = self._odds(step, rows)
-            scores.append(np.log10(odds.ravel()[chosen] / total).reshape(2, -1).sum(axis=0))
-        return np.concatenate(scores, dtype=np.float64)
+            odds = prior_odds.take(step, axis=0)
+            for row in rows:
+                odds *= factors.take(row, axis=0)
+            chances = np.divide(odds.take(chosen), np.einsum("ij->i", odds), dtype=np.float64)
+            of_class, within_class = chances.reshape(2, -1)
+            scores.append(np.log10(of_class * within_class))
+        return np.concatenate(scores)
 
     def learn(self, slots: np.ndarray, per_text: np.ndarray) -> None:
         """Take a step up the gradient of the log-likelihood for each batch of tokens.
