@@ -81,19 +81,19 @@ class FactoredSoftmax:
 
         A row's rate falls with its uses so far, and is held down where a batch uses it very often.
         """
-        # np.add.at is paid by the element, so neighbouring weights go as one complex number.
-        pairs = self.weights.view(np.complex64).ravel()
-        columns = np.arange(self.shape.width // 2)
+        whole_rows = self.weights.view(f"V{self.weights[0].nbytes}").ravel()
+        scratch = np.empty(len(self.weights), np.int32)
         for step, rows, chosen in self._batches(slots, per_text):
             gradient, total = self._odds(step, rows)
-            gradient.ravel()[chosen] -= total
-            before = self.uses[rows]
-            np.add.at(self.uses, rows.ravel(), 1.0)
-            after = self.uses[rows]
-            rates = np.minimum(LEARNING_RATE / np.sqrt(after), MAX_BATCH_STEP / (after - before))
-            for row, rate in zip(rows * len(columns), (rates / -total).astype(np.float32)):
-                change = (gradient * rate[:, None]).view(np.complex64)
-                np.add.at(pairs, (row[:, None] + columns).ravel(), change.ravel())
+            gradient *= (-1 / total)[:, None]
+            gradient.ravel()[chosen] += 1
+            for template_rows in rows:
+                row, times, change = _sum_by_row(template_rows, gradient, scratch)
+                self.uses[row] = uses = self.uses.take(row) + times
+                rate = np.minimum(LEARNING_RATE / np.sqrt(uses), MAX_BATCH_STEP / times)
+                change *= rate.astype(np.float32)[:, None]
+                change += self.weights.take(row, axis=0)
+                whole_rows.put(row, change.view(whole_rows.dtype))
 
     def _batches(self, slots: np.ndarray, per_text: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Two decisions per token: the softmax of each, its rows of weights, and its outcome.
@@ -130,3 +130,25 @@ class FactoredSoftmax:
             logits += self.weights.take(row, axis=0)
         odds = np.exp(logits.clip(-MAX_LOGIT, MAX_LOGIT, out=logits), out=logits)
         return odds, np.einsum("ij->i", odds)
+
+
+def _sum_by_row(
+    rows: np.ndarray, gradient: np.ndarray, scratch: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct rows, how often each is used, and the sum of its gradients.
+
+    Every use writes its number to its row's cell of `scratch`, and the one that stays there leads.
+    Only the others go through np.add.at, which is paid by the element.
+    """
+    numbers = np.arange(len(rows), dtype=scratch.dtype)
+    scratch[rows] = numbers
+    leads = scratch.take(rows) == numbers
+    leaders, followers = np.flatnonzero(leads), np.flatnonzero(~leads)
+    distinct, summed = rows.take(leaders), gradient.take(leaders, axis=0)
+    scratch[distinct] = numbers[: len(distinct)]
+    place = scratch.take(rows.take(followers)).astype(np.intp)
+    # Neighbouring weights go as one complex number, which halves the elements.
+    pairs, more = summed.view(np.complex64), gradient.take(followers, axis=0).view(np.complex64)
+    cells = place[:, None] * pairs.shape[1] + np.arange(pairs.shape[1])
+    np.add.at(pairs.ravel(), cells.ravel(), more.ravel())
+    return distinct, np.bincount(place, minlength=len(distinct)) + 1, summed

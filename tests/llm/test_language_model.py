@@ -4,10 +4,11 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from loanflow.llm.language_model import score, train
-from loanflow.llm.softmax import Architecture
+from loanflow.llm.softmax import BOUNDARY, Architecture, FactoredSoftmax
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, with_clashing_columns
 
 
@@ -60,6 +61,34 @@ def test_the_probabilities_of_the_next_token_add_up_to_one(spark):
     assert model.weights.any()
 
 
+def next_slot_scores(softmax, context):
+    """The log10 probability of every slot after the context."""
+    texts = np.array([[*context, slot] for slot in range(softmax.shape.slots)])
+    scores = softmax.log10_probabilities(texts.ravel(), np.full(len(texts), texts.shape[1]))
+    return scores.reshape(texts.shape)[:, -1]
+
+
+@pytest.mark.parametrize("spread", [0, 1, 1000])
+def test_any_weights_give_a_distribution_over_slots(spread):
+    shape = Architecture(width=4, rows=211)
+    weights = np.random.default_rng(1).normal(0, spread, shape.zero_weights().shape)
+    masses = np.arange(shape.slots) % 5 * 1e12
+    scores = next_slot_scores(FactoredSoftmax(shape, masses, weights.astype(np.float32)), [3, 9])
+    assert np.isfinite(scores).all()
+    assert (10**scores).sum() == pytest.approx(1, abs=1e-5)
+
+
+def test_one_gradient_step_equals_the_step_worked_by_hand():
+    shape = Architecture(width=4, rows=211)
+    softmax = FactoredSoftmax(shape, np.ones(shape.slots), shape.zero_weights())
+    softmax.learn(np.full(2, BOUNDARY), np.ones(2, np.int64))
+    # Two equal tokens use the same three rows per decision, each at the rate of its 102nd use.
+    lead = 2 * 3 * 1.5 / math.sqrt(102)
+    chances = np.array([math.exp(lead), 1, 1, 1]) / (math.exp(lead) + 3)
+    expected = [*chances[0] * chances, *np.repeat(chances[1:] / 4, 4)]
+    assert 10 ** next_slot_scores(softmax, []) == pytest.approx(expected, rel=1e-5)
+
+
 @pytest.mark.parametrize("skip", [1, 2])
 def test_held_out_text_beats_the_counts_and_its_own_shuffle(spark, skip):
     model = train(documents(spark, ((n, " ".join(chain(n, skip))) for n in range(600))))
