@@ -43,8 +43,15 @@ def split_words(texts: pa.Array, separators: bytes) -> Words:
 
 
 def places_in(known: pa.Array, words: pa.Array) -> np.ndarray:
-    """The index of each word among the known ones, or -1."""
-    return pc.index_in(words, value_set=known.cast(words.type)).fill_null(-1).to_numpy()
+    """The index of each word among the known ones, or -1. Neither list holds a word twice.
+
+    Building a hash table costs more than probing it, so it is built of the shorter list.
+    """
+    if len(known) <= len(words):
+        return pc.index_in(words, value_set=known.cast(words.type)).fill_null(-1).to_numpy()
+    places = np.full(len(words) + 1, -1, np.int32)
+    places[places_in(words, known)] = np.arange(len(known))
+    return places[:-1]
 
 
 def word_runs(text: bytes) -> Iterator[list[bytes]]:
