@@ -11,9 +11,10 @@ from operator import itemgetter
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanflow.llm import bpe, language_model, warc
+from loanflow.llm import bpe, language_model, resampling, toxicity, warc
 from loanflow.llm.batches import Batches, blocks, in_batches, map_batches, rows_of
 from loanflow.llm.chat import PART_BYTES, format_conversations, read_back
+from loanflow.llm.collocations import top_collocations
 from loanflow.llm.decontamination import find_contamination
 from loanflow.llm.extraction import extract_text
 from loanflow.llm.language_id import identify, learn_profiles
@@ -136,6 +137,28 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return project(groups, "doc_id", hexadecimal, "component_id")
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is toxic, by a model trained without a held-out fifth of them."""
+    docs, held_out = read(spark, folder, "documents").select("doc_id", "text"), _in_fold(0, of=5)
+    labels = read(spark, folder, "labels").select("doc_id", "toxic").where(~held_out)
+    scored = toxicity.score(docs, toxicity.train(docs.join(labels, "doc_id")))
+    predicted = F.expr("int(score >= 0.5) AS predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of two to four words that hold together best in each language."""
+    return top_collocations(read(spark, folder, "documents"))
+
+
+def importance_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's weight towards the benchmark's words, and its rank if it is drawn."""
+    docs, words = read(spark, folder, "documents"), resampling.Features(shortest=1, longest=1)
+    gains = resampling.learn_gains(docs, read(spark, folder, "benchmark"), words)
+    drawn = resampling.draw(resampling.weigh(docs, gains), percent=10, min_words=20, seed=2024)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
 def conversation_digests(turns: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
     """Format conversations, and digest the turns and the trained text that read back from each.
 

@@ -7,12 +7,15 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 from loanflow.llm.arrays import byte_strings, flat_bytes, offsets_of
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 NOT_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
 STRETCH = re.compile(rb".{1,262144}\S*", re.DOTALL)
+# 2^64 divided by the golden ratio, the usual multiplier for hashing.
+MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Words(NamedTuple):
@@ -57,3 +60,14 @@ def places_in(known: pa.Array, words: pa.Array) -> np.ndarray:
 def word_runs(text: bytes) -> Iterator[list[bytes]]:
     """The words between the white space of one text, a bounded stretch at a time."""
     return (stretch[0].lower().split() for stretch in STRETCH.finditer(text))
+
+
+def hash_words(words: pa.Array) -> np.ndarray:
+    """An unsigned 64-bit hash of each byte string."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words.to_numpy(False)), np.uint64, len(words))
+
+
+def chain_hashes(heads: np.ndarray, tails: np.ndarray) -> np.ndarray:
+    """The hash of each sequence, from that of its beginning and that of its last element."""
+    mixed = heads * MIXER + tails
+    return (mixed ^ mixed >> 32) * MIXER

@@ -1,6 +1,10 @@
 """Slow and obvious versions of the operators, shared by their tests and the queries' tests."""
 
+import hashlib
+import math
 import re
+import zlib
+from collections import Counter, defaultdict
 from functools import cache
 from pathlib import Path
 
@@ -71,3 +75,63 @@ def plain_groups(prints, distance):
                     group[other] = first
                     reached.append(other)
     return group
+
+
+def plain_collocations(rows, top=2000, min_count=30, max_words=4):
+    """From (lang, text) rows, by counting every phrase and comparing all that contain another."""
+    counts = defaultdict(Counter)
+    for lang, text in rows:
+        for piece in re.split(rb"[.,;:!?\x0A-\x0D]", (text or "").encode().lower()):
+            words = tuple(re.findall(rb"[^ \t]+", piece))
+            counts["und" if lang is None else lang].update(_runs(words, 1, max_words))
+    for lang, f in counts.items():
+        phrases = {words for words, a in f.items() if len(words) > 1 and a >= min_count}
+        absorbed = {
+            inner
+            for longer in phrases
+            for inner in _runs(longer, 2, len(longer) - 1)
+            if 100 * f[longer] >= 80 * f[inner]
+        }
+        n, lines = sum(a for words, a in f.items() if len(words) == 1), []
+        for words in phrases - absorbed:
+            parts = [(f[words[:cut]], f[words[cut:]]) for cut in range(1, len(words))]
+            scores = [2_000_000 * f[words] // sum(part) for part in parts]
+            weakest = parts[scores.index(min(scores))]
+            lines.append((-min(scores), -f[words], b" ".join(words), weakest))
+        for rank, (score, a, phrase, weakest) in enumerate(sorted(lines)[:top], 1):
+            yield lang, rank, phrase.decode(), -a, *weakest, n, -score
+
+
+def plain_draw(docs, target, features, percent=10, min_words=20, seed=2024):
+    """From (doc_id, text) rows and target texts: (doc_id, n_features, weight, score, rank)."""
+    shortest, longest, size = features
+
+    def words_of(text):
+        return re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower())
+
+    def buckets_of(text):
+        runs = _runs(words_of(text), shortest, longest)
+        return [zlib.crc32(b" ".join(run)) % size for run in runs]
+
+    s = Counter(bucket for _, text in docs for bucket in buckets_of(text))
+    t = Counter(bucket for text in target for bucket in buckets_of(text))
+    all_s, all_t = s.total() + size, t.total() + size
+    gain = {b: math.floor(1000 * math.log((t[b] + 1) * all_s / ((s[b] + 1) * all_t))) for b in s}
+    lines, contenders = [], []
+    for doc_id, text in docs:
+        buckets = buckets_of(text)
+        weight = sum(map(gain.get, buckets))
+        h = int(hashlib.sha256(f"{seed}:{doc_id}".encode()).hexdigest()[:8], 16)
+        score = weight + math.floor(-1000 * math.log(-math.log((h + 0.5) / 2**32)))
+        lines.append([doc_id, len(buckets), weight, None if doc_id is None else score, None])
+        if doc_id is not None and len(words_of(text)) >= min_words:
+            contenders.append(lines[-1])
+    contenders.sort(key=lambda line: (-line[3], line[0]))
+    for rank, line in enumerate(contenders[: percent * len(contenders) // 100], 1):
+        line[4] = rank
+    return Counter(map(tuple, lines))
+
+
+def _runs(words, shortest, longest):
+    sizes = range(shortest, longest + 1)
+    return (words[at : at + size] for size in sizes for at in range(len(words) - size + 1))
