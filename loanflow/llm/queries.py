@@ -24,7 +24,7 @@ from loanflow.llm.spans import remaining_bytes
 from loanflow.llm.top_k import quantize, top_k
 from loanflow.operators.frames import project
 from loanflow.sources.tables import source_path
-from loanflow.sources.workspace import run_folder
+from loanflow.sources.workspace import lookup_side, run_folder
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 BYTE_VOCABULARY = "byte_bpe_50k.json"
@@ -141,7 +141,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely every document is toxic, by a model trained without a held-out fifth of them."""
     docs, held_out = read(spark, folder, "documents").select("doc_id", "text"), _in_fold(0, of=5)
     labels = read(spark, folder, "labels").select("doc_id", "toxic").where(~held_out)
-    scored = toxicity.score(docs, toxicity.train(docs.join(labels, "doc_id")))
+    scored = toxicity.score(docs, toxicity.train(docs.join(lookup_side(labels), "doc_id")))
     predicted = F.expr("int(score >= 0.5) AS predicted")
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
