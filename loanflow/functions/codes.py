@@ -11,6 +11,7 @@ LOAN_TYPES = ("term", "rvlv")
 SECTORS = ("household", "small_business", "corporate", "financial", "government")
 
 ACCOUNT_LABEL = "concat(CAST(cust AS string), '_', coalesce(CAST(unit AS string), 'NA'))"
+LOAN_OF_LABEL = "CAST(substring_index(cust, '_', 1) AS bigint)"
 
 # The category that one snapshot implies, or null if its codes say nothing usable.
 # A write-off marks the loan as credit-impaired whatever its stage.

@@ -1,12 +1,12 @@
 """The reporting period of a book and the months in it."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from loanflow.functions.months import SNAPSHOT_MONTH, first_day
-from loanflow.operators.frames import derive, project, summarize
+from loanflow.operators.frames import derive, project, summarize, watch
 
 
 class Period(NamedTuple):
@@ -28,8 +28,23 @@ NO_MONTHS = Period(first=0, last=-1)
 
 def period_of(rows: DataFrame, month: str = SNAPSHOT_MONTH) -> Period:
     """Find the earliest and latest `month` of the rows; `NO_MONTHS` if there are none."""
-    first, last = summarize(rows, [], first=f"min({month})", last=f"max({month})").first()
-    return NO_MONTHS if first is None else Period(first, last)
+    return Period(*summarize(rows, [], **period_ends(month)).first())
+
+
+def period_ends(month: str) -> dict[str, str]:
+    """The aggregates that give the period of a month expression, whose nulls are ignored."""
+    return {
+        "first": f"coalesce(min({month}), {NO_MONTHS.first})",
+        "last": f"coalesce(max({month}), {NO_MONTHS.last})",
+    }
+
+
+def store_with_period(
+    rows: DataFrame, write: Callable[[DataFrame], DataFrame], month: str = SNAPSHOT_MONTH
+) -> tuple[DataFrame, Period]:
+    """What `write` returns for the rows, and their period, which is observed during that write."""
+    watched, ends = watch(rows, **period_ends(month))
+    return write(watched), Period(**ends.get)
 
 
 def with_month(snapshots: DataFrame) -> DataFrame:

@@ -1,9 +1,10 @@
 """Shorthand for the projections, aggregations and joins that every job uses."""
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 
@@ -28,11 +29,30 @@ def measure(frame: DataFrame, aggregate: str) -> Any:
     return frame.selectExpr(aggregate).first()[0]
 
 
+def watch(frame: DataFrame, /, **aggregates: str) -> tuple[DataFrame, Observation]:
+    """The same rows, and aggregates over them that are taken on the way when they are written.
+
+    Write the returned frame whole before asking for `get`, which waits until that has happened.
+    """
+    observation = Observation()
+    columns = [F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items()]
+    return frame.observe(observation, *columns), observation
+
+
+def stack_up(*frames: DataFrame) -> DataFrame:
+    """The rows of all frames by column name, with null where a frame lacks a column."""
+    return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), frames)
+
+
+def row_hash(values: Iterable[str]) -> str:
+    """A 64-bit hash of some values of a row."""
+    # A hash skips nulls, so each value is followed by whether it is one.
+    return f"xxhash64({', '.join(f'{value}, {value} IS NULL' for value in values)})"
+
+
 def content_digest(columns: Iterable[str]) -> str:
     """An aggregate that tells whether a set of rows has changed, whatever their order."""
-    # A hash skips nulls, so each value is followed by whether it is one.
-    values = ", ".join(f"{name}, {name} IS NULL" for name in columns)
-    return f"md5(concat_ws(' ', count(*), sum(CAST(xxhash64({values}) AS decimal(28,0)))))"
+    return f"md5(concat_ws(' ', count(*), sum(CAST({row_hash(columns)} AS decimal(28,0)))))"
 
 
 def join_on(

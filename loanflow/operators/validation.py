@@ -6,35 +6,44 @@ whole, because nothing says which version is right.
 
 The snapshots are shuffled once, and come out partitioned and sorted by account, so the panel and
 the ledger need no further shuffle. The conflicting rows come out of the same shuffle. Loans with
-very many rows are condensed before it, which leaves the route of all others as it is.
+very many rows are condensed before it, and one that is too large even then gets a route of its own.
+However many such loans there are, the route of all others stays as it is.
 """
 
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from loanflow.functions.months import MAX_MONTHS, SNAPSHOT_MONTH, VALID_MONTH
 from loanflow.functions.windows import IN_ORDER, SAME_MONTH
 from loanflow.operators.calendar import NO_MONTHS, Period, period_of, rows_within
-from loanflow.operators.frames import derive, join_on, measure, project, summarize
+from loanflow.operators.frames import derive, join_on, project, stack_up, summarize
 from loanflow.schemas import ACCOUNT, SNAPSHOT, SNAPSHOT_KEY, SNAPSHOT_VALUES, conform
 from loanflow.sources.workspace import lookup_side, stage
 
 IDENTIFIED = f"(cust IS NOT NULL AND {VALID_MONTH})"
+VERSION = f"struct({', '.join(SNAPSHOT_VALUES)})"
 
 # A loan is crowded if it has far more rows than there are months. A sample finds such loans; it
-# only chooses their route, and both routes give the same result.
+# only chooses their route, and all routes give the same result.
 CROWDED_ROWS = 5_000
 SAMPLED_SHARE = 0.004
 MAX_LISTED_LOANS = 1_000
+# Only so many of the most crowded are set apart. Any other holds less than this part of the book,
+# which is no more than a shuffle partition does.
+MAX_CROWDED_LOANS = 200_000
 # A loan that is larger even when condensed, by being in hundreds of units, is split by account.
 MAX_LOAN_ROWS = 1_000_000
 
 
 class Probe(NamedTuple):
-    """A condition that selects the `crowded` loans, if any, and the book's `period`, if proven."""
+    """The `crowded` loans, if any, and the book's `period`, if proven.
 
-    crowded: str | None
+    A few loans are a list, by which a scan can skip rows. More are a table of `cust` to broadcast.
+    """
+
+    crowded: list[int] | DataFrame | None
     period: Period | None
 
 
@@ -43,7 +52,7 @@ def probe(snapshots: DataFrame) -> Probe:
 
     A loan's only row in a month is always accepted, so the earliest and the latest month bound the
     book if each has such a row. To find one, loans are hashed into cells of geometrically falling
-    size, of which some nearly always hold a single row. All loans count as crowded if too many are.
+    size, of which some nearly always hold a single row.
     """
     rows = project(
         _identified(snapshots),
@@ -57,40 +66,54 @@ def probe(snapshots: DataFrame) -> Probe:
     facts = summarize(telling, ["sampled", "month_id"], proven="bool_or(count = 1)")
     found = facts.orderBy("sampled", "month_id").take(MAX_MONTHS + MAX_LISTED_LOANS + 1)
 
-    loans = [str(row.sampled) for row in found if row.sampled is not None]
-    crowded = "true" if len(loans) > MAX_LISTED_LOANS else f"cust IN ({', '.join(loans)})"
+    crowded = [row.sampled for row in found if row.sampled is not None] or None
+    if crowded and len(crowded) > MAX_LISTED_LOANS:
+        heaviest = counts.where(is_crowded).orderBy(F.desc("count")).limit(MAX_CROWDED_LOANS)
+        crowded = lookup_side(project(heaviest, cust="sampled"))
     period = NO_MONTHS
     if months := [row for row in found if row.sampled is None]:
         first, last = months[0], months[-1]
         period = Period(first.month_id, last.month_id) if first.proven and last.proven else None
-    return Probe(crowded if loans else None, period)
+    return Probe(crowded, period)
 
 
-def screen(snapshots: DataFrame, probed: Probe | None = None) -> DataFrame:
+def screen(
+    snapshots: DataFrame, probed: Probe | None = None, known_unit: str | None = None
+) -> DataFrame:
     """One row per 'accepted' account-month and every row of a 'conflict', with that `verdict`.
 
-    `sent_unit` is the unit as received. The rows of a `condensed` loan stand for any number.
+    `sent_unit` is the unit as received. The rows of a `condensed` loan stand for any number. If
+    these are not the loans' first rows, the column `known_unit` gives a loan's earliest unit.
     """
-    version = f"struct({', '.join(SNAPSHOT_VALUES)})"
-    rows = project(_identified(snapshots), *SNAPSHOT_KEY, version=version)
-    fill_units = _fill_units_by_window
-    if crowded := (probed or probe(snapshots)).crowded:
-        condensed = stage(_extreme_versions(rows.where(crowded)))
-        rows = rows.where(f"NOT {crowded}").unionByName(condensed)
-        if measure(summarize(condensed, ["cust"], size="count(*)"), "max(size)") > MAX_LOAN_ROWS:
-            fill_units = _fill_units_by_join
-    judged = derive(
-        fill_units(rows),
-        is_repeat=f"lag({SNAPSHOT_MONTH}) {IN_ORDER} <=> {SNAPSHOT_MONTH}",
-        agreed=f"min(version) {SAME_MONTH} = max(version) {SAME_MONTH}",
-    )
-    return project(
-        judged.where("NOT (agreed AND is_repeat)"),
-        *(name if name in SNAPSHOT_KEY else f"version.{name}" for name in SNAPSHOT),
-        "sent_unit",
-        condensed=crowded or "false",
-        verdict="if(agreed, 'accepted', 'conflict')",
-    )
+    return stack_up(*screen_by_route(snapshots, probed, known_unit))
+
+
+def screen_by_route(
+    snapshots: DataFrame, probed: Probe | None = None, known_unit: str | None = None
+) -> list[DataFrame]:
+    """The rows of `screen`: those partitioned by loan and, if any, those partitioned by account.
+
+    A job that works on each of the two before it unites them needs no further shuffle.
+    """
+    conform(snapshots, SNAPSHOT, "snapshots")
+    hints = [known_unit] if known_unit else []
+    rows = project(snapshots.where(IDENTIFIED), *SNAPSHOT_KEY, *hints, version=VERSION)
+    crowded = (probed or probe(snapshots)).crowded
+    if crowded is None:
+        return [_judge(derive(_fill_units_by_window(rows, *hints), condensed="false"))]
+
+    usual, many = _set_apart(rows, crowded)
+    usual = derive(usual, condensed="false")
+    condensed = derive(stage(extreme_versions(many)), condensed="true")
+    sizes = summarize(condensed, ["cust"], size="count(*)")
+    oversized = project(sizes.where(f"size > {MAX_LOAN_ROWS}"), "cust")
+    if oversized.isEmpty():
+        return [_judge(_fill_units_by_window(stack_up(usual, condensed), *hints))]
+    fitting, huge = _set_apart(condensed, lookup_side(oversized))
+    return [
+        _judge(_fill_units_by_window(stack_up(usual, fitting), *hints)),
+        _judge(_fill_units_by_join(huge, *hints)),
+    ]
 
 
 def accepted_rows(screened: DataFrame) -> DataFrame:
@@ -128,28 +151,55 @@ def rejected_rows(snapshots: DataFrame, screened: DataFrame) -> DataFrame:
     return summarize(derive(rows, reason=reason), [*SNAPSHOT, "reason"], copies="count(*)")
 
 
+def extreme_versions(rows: DataFrame) -> DataFrame:
+    """Of rows that differ only in `version`, the lowest and highest, which decide their verdict."""
+    key = [name for name in rows.columns if name != "version"]
+    ends = summarize(rows, key, low="min(version)", high="max(version)")
+    return project(ends, *key, version="explode(if(low = high, array(low), array(low, high)))")
+
+
 def _identified(snapshots: DataFrame) -> DataFrame:
     return conform(snapshots, SNAPSHOT, "snapshots").where(IDENTIFIED)
 
 
-def _extreme_versions(rows: DataFrame) -> DataFrame:
-    """Only the lowest and highest version of each account-month, which decide its verdict."""
-    ends = summarize(rows, SNAPSHOT_KEY, ends="array(min(version), max(version))")
-    return project(ends, *SNAPSHOT_KEY, version="explode(ends)")
+def _set_apart(rows: DataFrame, loans: list[int] | DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of all other loans, and those of the given ones."""
+    if isinstance(loans, DataFrame):
+        return rows.join(loans, "cust", "anti"), rows.join(loans, "cust", "semi")
+    listed = f"cust IN ({', '.join(map(str, loans))})"
+    return rows.where(f"NOT {listed}"), rows.where(listed)
+
+
+def _judge(placed: DataFrame) -> DataFrame:
+    judged = derive(
+        placed,
+        is_repeat=f"lag({SNAPSHOT_MONTH}) {IN_ORDER} <=> {SNAPSHOT_MONTH}",
+        agreed=f"min(version) {SAME_MONTH} = max(version) {SAME_MONTH}",
+    )
+    return project(
+        judged.where("NOT (agreed AND is_repeat)"),
+        *(name if name in SNAPSHOT_KEY else f"version.{name}" for name in SNAPSHOT),
+        *("sent_unit", "condensed"),
+        verdict="if(agreed, 'accepted', 'conflict')",
+    )
+
+
+def _place(rows: DataFrame, *hints: str) -> DataFrame:
+    unit = f"coalesce({', '.join(['unit', *hints, 'first_unit'])})"
+    return derive(rows, sent_unit="unit", unit=unit).drop("first_unit")
 
 
-def _fill_units_by_window(rows: DataFrame) -> DataFrame:
+def _fill_units_by_window(rows: DataFrame, *hints: str) -> DataFrame:
     """Give rows without a unit their loan's earliest. This gathers each loan in one task."""
     earliest = """
         first(unit, true) OVER (
             PARTITION BY cust ORDER BY year, mth, unit
             ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING
         )"""
-    rows = derive(rows, first_unit=earliest)
-    return derive(rows, sent_unit="unit", unit="coalesce(unit, first_unit)").drop("first_unit")
+    return _place(derive(rows, first_unit=earliest), *hints)
 
 
-def _fill_units_by_join(rows: DataFrame) -> DataFrame:
+def _fill_units_by_join(rows: DataFrame, *hints: str) -> DataFrame:
     """The same for loans of any size: only aggregates and the rows without a unit are moved."""
     loans = summarize(
         summarize(rows, ACCOUNT, since=f"min({SNAPSHOT_MONTH})"),
@@ -157,7 +207,6 @@ def _fill_units_by_join(rows: DataFrame) -> DataFrame:
         earliest="min(struct(since, unit)) FILTER (WHERE unit IS NOT NULL)",
         needs_unit="bool_or(unit IS NULL)",
     )
-    earliest = project(loans.where("needs_unit"), "cust", "earliest.unit")
-    rows = derive(rows, sent_unit="unit")
-    filled = join_on(rows.where("unit IS NULL").drop("unit"), earliest, ["cust"], "left")
-    return rows.where("unit IS NOT NULL").unionByName(filled)
+    earliest = project(loans.where("needs_unit"), "cust", first_unit="earliest.unit")
+    unnamed = join_on(rows.where("unit IS NULL"), earliest, ["cust"], "left")
+    return _place(stack_up(rows.where("unit IS NOT NULL"), unnamed), *hints)

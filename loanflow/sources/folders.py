@@ -1,5 +1,10 @@
 """The few folder operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import json
+import uuid
+from contextlib import closing
+from typing import Any
+
 from pyspark.sql import SparkSession
 
 
@@ -37,6 +42,24 @@ def remember(spark: SparkSession, folder: str, value: str) -> str:
     return noted[0] if noted else value
 
 
+def write_note(spark: SparkSession, path: str, content: Any) -> None:
+    """Make a small JSON file that is not there yet. It appears whole or not at all."""
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    system, location = _locate(spark, draft)
+    with closing(system.create(location, False)) as stream:
+        stream.write(json.dumps(content, indent=2).encode())
+    move(spark, draft, path)
+
+
+def read_note(spark: SparkSession, path: str) -> Any:
+    """The content of a small JSON file; None if it is not there."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        return None
+    with closing(system.open(location)) as stream:
+        return json.loads(stream.readAllBytes())
+
+
 def claim(spark: SparkSession, path: str) -> str:
     """Return a path that may be overwritten: a free one, or one that was claimed before.
 
@@ -52,7 +75,7 @@ def claim(spark: SparkSession, path: str) -> str:
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
-    """Give a folder a new path that is not taken yet."""
+    """Give a file or folder a new path that is not taken yet."""
     system, destination = _locate(spark, target)
     system.mkdirs(destination.getParent())
     if system.exists(destination) or not system.rename(_locate(spark, source)[1], destination):

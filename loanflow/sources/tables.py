@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from loanflow.operators.frames import derive, summarize
 from loanflow.schemas import SOURCE_TABLES, Layout, conform, ddl
-from loanflow.sources.folders import claim
+from loanflow.sources.folders import claim, exists
 
 NULL_TOKEN = "NA"
 CSV_OPTIONS = {
@@ -18,6 +18,10 @@ CSV_OPTIONS = {
 }
 
 
+class IncompleteTable(ValueError):
+    """A folder holds a write that never finished."""
+
+
 def source_path(book_dir: str, table: str) -> str:
     """Where a book's folder keeps one of its source tables."""
     return f"{book_dir}/{table}.parquet"
@@ -51,16 +55,23 @@ def store(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Data
     return stored.select(*frame.columns) if partition_by else stored
 
 
-def read_csv(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, layout: Layout, **options) -> DataFrame:
     """Headed CSV files with NA for null; a wrong header or a malformed line is an error."""
-    reader = spark.read.schema(ddl(layout)).options(**CSV_OPTIONS)
-    return reader.csv(path, enforceSchema=False, mode="FAILFAST")
+    reader = spark.read.schema(ddl(layout)).options(**CSV_OPTIONS, **options)
+    return reader.csv(path, enforceSchema=False, mode="FAILFAST").selectExpr(*layout)
 
 
 def read_either(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
-    """A Parquet table or headed CSV files; raises `LayoutError` unless they have the layout."""
-    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-    if not (example := files.select("path").first()):
+    """A Parquet table or headed CSV files; raises `LayoutError` unless they have the layout.
+
+    A folder without data, or with a writer's temporary files, needs the mark `_SUCCESS`. Otherwise
+    it raises `IncompleteTable`.
+    """
+    example = spark.read.load(path, "binaryFile", recursiveFileLookup=True).select("path").first()
+    doubtful = not example or exists(spark, f"{path}/_temporary")
+    if doubtful and not exists(spark, f"{path}/_SUCCESS"):
+        raise IncompleteTable(f"{path} holds no finished table")
+    if not example:
         return empty_table(spark, layout)
     if ".csv" not in example.path.rpartition("/")[2].lower():
         return conform(spark.read.parquet(path), layout, path)
