@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanflow.functions.codes import ACCOUNT_LABEL, OWN_CATEGORY, STARTING_CATEGORY
-from loanflow.functions.months import first_day
+from loanflow.functions.months import first_day, year_of
 from loanflow.functions.windows import EARLIER, IN_ORDER, SO_FAR, WHOLE_LIFE
 from loanflow.operators.calendar import Period, with_month
-from loanflow.operators.frames import derive, join_on, project, summarize
-from loanflow.schemas import FLOW, SNAPSHOT_AMOUNTS
+from loanflow.operators.frames import derive, join_on, project, stack_up, summarize
+from loanflow.schemas import ACCOUNT, FLOW, SNAPSHOT_AMOUNTS
 from loanflow.sources.workspace import checkpoint
 
 BALANCES = ("gca", "bal", "ecl")
@@ -28,18 +28,27 @@ POSITION = (
 )
 
 
-def reported_months(book: DataFrame, *, look_ahead: bool = True) -> DataFrame:
+def reported_months(
+    book: DataFrame, *, look_ahead: bool = True, carried: DataFrame | None = None
+) -> DataFrame:
     """The book's rows with zero-filled amounts, their category and their account's history.
 
     A row without a usable category keeps the account's previous one. A null `ccy` or `type` takes
     the account's earliest value, which may come from a later month unless `look_ahead` is off.
     Columns ending in `_before` describe the account's previous reported row.
+
+    Accounts may go on from `carried` state, as `operators.carried` keeps it. That enters the window
+    as one more row, marked `brought_forward`, in place of all earlier ones. It has no currency.
     """
     rows = derive(
         with_month(book),
         own_ctgy=OWN_CATEGORY,
         **{amount: f"coalesce({amount}, 0)" for amount in SNAPSHOT_AMOUNTS},
     )
+    first_month, first_bal = "month_id", "bal"
+    if carried is not None:
+        rows = stack_up(rows, _brought_forward(carried))
+        first_month, first_bal = "coalesce(first_month, month_id)", "coalesce(first_bal, bal)"
     known = WHOLE_LIFE if look_ahead else SO_FAR
     rows = derive(
         rows,
@@ -49,8 +58,8 @@ def reported_months(book: DataFrame, *, look_ahead: bool = True) -> DataFrame:
         ctgy_before=f"coalesce(last(own_ctgy, true) {EARLIER}, {STARTING_CATEGORY})",
         ctgy_cl=f"coalesce(last(own_ctgy, true) {SO_FAR}, {STARTING_CATEGORY})",
         wof_to_date=f"CAST(sum(wof) {SO_FAR} AS {FLOW})",
-        first_month=f"first(month_id) {SO_FAR}",
-        first_bal=f"first(bal) {SO_FAR}",
+        first_month=f"first({first_month}) {SO_FAR}",
+        first_bal=f"first({first_bal}) {SO_FAR}",
         first_ccy=f"first(ccy, true) {known}",
         first_type=f"first(type, true) {known}",
     )
@@ -65,26 +74,30 @@ def reported_months(book: DataFrame, *, look_ahead: bool = True) -> DataFrame:
 
 def all_months(book: DataFrame, period: Period) -> DataFrame:
     """A row for every account and every month of a period that covers the book."""
-    return _spread(
+    return spread(
         reported_months(book),
-        period,
+        period.first,
         start=f"if(month_before IS NULL, {period.first}, reported_in)",
         stop=f"coalesce(month_after - 1, {period.last})",
     )
 
 
-def active_months(book: DataFrame, period: Period, *, look_ahead: bool = True) -> DataFrame:
+def active_months(
+    book: DataFrame, period: Period, *, look_ahead: bool = True, carried: DataFrame | None = None
+) -> DataFrame:
     """The rows of `all_months` in which anything can move: reported months and those just after.
 
     Every other month opens and closes at zero in one category. Leaving them out keeps the work at
-    no more than two rows per snapshot, however long the period is.
+    no more than two rows per snapshot, however long the period is. An account with `carried` state
+    gets only the months after the last one in it.
     """
-    return _spread(
-        reported_months(book, look_ahead=look_ahead),
-        period,
+    months = spread(
+        reported_months(book, look_ahead=look_ahead, carried=carried),
+        period.first,
         start="reported_in",
         stop=f"least(reported_in + 1, month_after - 1, {period.last})",
     )
+    return months if carried is None else months.where("brought_forward IS NULL OR NOT observed")
 
 
 def monthly_totals(active: DataFrame, period: Period, **sums: str) -> DataFrame:
@@ -107,8 +120,11 @@ def monthly_totals(active: DataFrame, period: Period, **sums: str) -> DataFrame:
     return derive(totals.where(f"month_id > {period.first}"), date=first_day())
 
 
-def _spread(reported: DataFrame, period: Period, start: str, stop: str) -> DataFrame:
-    """Let each reported row stand for the months from `start` to `stop` around its own."""
+def spread(reported: DataFrame, base: int | str, start: str, stop: str) -> DataFrame:
+    """Let each reported row stand for the months from `start` to `stop` around its own.
+
+    `base` is the first month of the period.
+    """
     months = reported.withColumnRenamed("month_id", "reported_in").withColumn(
         "month_id", F.expr(f"explode(sequence({start}, {stop}))")
     )
@@ -116,7 +132,7 @@ def _spread(reported: DataFrame, period: Period, start: str, stop: str) -> DataF
         months,
         observed="month_id = reported_in",
         not_yet_open="month_id < reported_in",
-        is_base=f"month_id = {period.first}",
+        is_base=f"month_id = {base}",
     )
     unreported = {**dict.fromkeys(BALANCES, "0"), "ccy": "first_ccy"}
     openings = {
@@ -140,7 +156,7 @@ def _spread(reported: DataFrame, period: Period, start: str, stop: str) -> DataF
         **openings,
         ctgy_cl="if(not_yet_open, ctgy_before, ctgy_cl)",
         ctgy_op="if(is_base, NULL, if(month_id > reported_in, ctgy_cl, ctgy_before))",
-        bal_pr=f"if(first_month = {period.first}, first_bal, 0)",
+        bal_pr=f"if(first_month = {base}, first_bal, 0)",
         wof_to_date="if(not_yet_open, 0, wof_to_date)",
     )
     return months.drop(
@@ -152,3 +168,17 @@ def _spread(reported: DataFrame, period: Period, start: str, stop: str) -> DataF
         *(f"{name}_before" for name in (*BALANCES, "month", "ctgy", "ccy")),
         "first_bal",
     )
+
+
+def _brought_forward(carried: DataFrame) -> DataFrame:
+    return project(
+        carried.where("last_month IS NOT NULL"),
+        *(*ACCOUNT, *BALANCES, "first_month", "first_bal"),
+        month_id="last_month",
+        year=year_of("last_month"),
+        mth="last_month % 12 + 1",
+        type="first_type",
+        own_ctgy="last_ctgy",
+        wof="wof_to_date",
+        brought_forward="true",
+    )

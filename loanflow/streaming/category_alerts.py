@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from loanflow.functions.months import first_day
 from loanflow.operators.frames import project
 from loanflow.operators.panel import reported_months
-from loanflow.operators.validation import accept
+from loanflow.operators.validation import accepted_rows
 from loanflow.schemas import MONEY, Layout
 from loanflow.sources.incremental import KeyedTable
-from loanflow.streaming.loan_history import LoanHistoryJob, replace_loans
+from loanflow.streaming.loan_history import LoanHistoryJob
 
 ALERT: Layout = {
     "account": "string",
@@ -30,8 +30,8 @@ class CategoryAlerts(LoanHistoryJob):
         self.alerts = KeyedTable(spark, f"{output_dir}/alerts", layout, key, buckets=self.buckets)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        loans = self.loans_in(self.received.append(batch_id, batch))
-        months = reported_months(accept(self.history_of(loans, batch_id)))
+        arrival = self.take_in(batch, batch_id)
+        months = reported_months(accepted_rows(arrival.screened), carried=arrival.carried)
         alerts = project(
             months.where("month_before IS NOT NULL AND ctgy_cl <> ctgy_before"),
             *("cust", "account", "date", "gca", "ecl"),
@@ -39,7 +39,9 @@ class CategoryAlerts(LoanHistoryJob):
             ctgy_from="ctgy_before",
             ctgy_to="ctgy_cl",
         )
-        replace_loans(self.alerts, batch_id, loans, alerts)
+        loans, buckets = arrival.restated
+        doubtful = self.alerts.read(batch_id, buckets).join(loans, "cust", "semi")
+        self.alerts.merge(batch_id, self.alerts.compare(doubtful, alerts))
 
     def result(self) -> DataFrame:
         return project(self.alerts.read(), *ALERT)
