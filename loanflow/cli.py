@@ -3,20 +3,24 @@
 import inspect
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loanflow.functions.months import month_id, month_name
 from loanflow.operators.calendar import Period
-from loanflow.plans import financial_years, intake, ledger_run
+from loanflow.plans import financial_years, intake, ledger_run, version_history
 from loanflow.plans.audit import run_audit
 from loanflow.plans.journal import UnbalancedJournal
 from loanflow.plans.monthly_close import MonthlyClose, OutOfOrderClose
+from loanflow.plans.release import NameTaken, ReleaseRefused, ReleaseStore
 from loanflow.plans.restatement import CorrectedBook, RestatedLedger
 from loanflow.queries.catalog import all_queries
+from loanflow.reports.ledger_audits import WARNING
 from loanflow.schemas import SOURCE_TABLES, LayoutError, conform
 from loanflow.session import build_session
-from loanflow.sources.tables import store
+from loanflow.sources.runs import NothingPublished, Runs
+from loanflow.sources.tables import IncompleteTable, store
 from loanflow.streaming.arrivals import ArrivalMonitor
 from loanflow.streaming.category_alerts import CategoryAlerts
 from loanflow.streaming.closing_totals import ClosingTotals
@@ -38,9 +42,13 @@ STREAM_JOBS = {
 REFUSALS = (
     FileExistsError,
     FolderInUse,
+    IncompleteTable,
     LayoutError,
+    NameTaken,
+    NothingPublished,
     OutOfOrderClose,
     OverflowError,
+    ReleaseRefused,
     UnbalancedJournal,
 )
 
@@ -73,14 +81,51 @@ def _ledger_from_csv(args: Namespace) -> None:
 def _audit(args: Namespace) -> None:
     """run every control on a ledger in Parquet or CSV, and store the findings"""
     sheet = run_audit(build_session(), args.ledger, args.output_dir)
-    for name, findings in sorted(sheet.groupBy("check_name").sum("findings").collect()):
+    found = dict(sorted(sheet.groupBy("check_name").sum("findings").collect()))
+    for name, findings in found.items():
         print(f"{name}: {findings} findings")
+    failed = [name for name in found if found[name] and (args.fail_on == "any" or name != WARNING)]
+    if args.fail_on and failed:
+        raise SystemExit(f"loanflow: {args.ledger} fails {', '.join(failed)}")
+
+
+def _release(args: Namespace) -> None:
+    """audit a ledger and publish it if it passes; a refusal ends with a failure status"""
+    release = ReleaseStore(build_session(), args.store_dir).offer(args.ledger, args.candidate)
+    print(f"{release.facts['candidate']} is released in {release.folder}")
+
+
+def _current(args: Namespace) -> None:
+    """print the folder of a job's latest complete run"""
+    print(Runs(build_session(), args.output_dir).current().folder)
+
+
+def _verify(args: Namespace) -> None:
+    """read a job's latest complete run, and fail unless it meets its control totals"""
+    run = Runs(build_session(), args.output_dir).current()
+    problems = run.verify()
+    for name in run.outputs:
+        print(f"{name}: {problems.get(name, 'intact')}")
+    if problems:
+        raise SystemExit(f"loanflow: {run.folder} is damaged")
+
+
+def _history(args: Namespace) -> None:
+    """store what the ledger said at every monthly close, from raw snapshots with their arrival"""
+    snapshots = _read(build_session(), args.snapshots, "loan_snapshots")
+    print(f"{version_history.write_history(snapshots, args.output_dir).count()} versions")
+
+
+def _as_known(args: Namespace) -> None:
+    """write the ledger as it was known on a day, from the stored history alone"""
+    ledger = version_history.ledger_as_known(build_session(), args.history_dir, args.day)
+    print(f"{store(ledger, f'{args.output_dir}/ledger').count()} entries")
 
 
 def _validate(args: Namespace) -> None:
     """split raw snapshots into the book and a quarantine, for close, backfill and restate"""
     snapshots = build_session().read.parquet(args.snapshots)
-    accepted, rejected = intake.validate_snapshots(snapshots, args.output_dir, by_month=True)
+    accepted, rejected, _ = intake.validate_snapshots(snapshots, args.output_dir, by_month=True)
     print(f"{accepted.count()} snapshots accepted, {rejected.count()} rejected")
 
 
@@ -105,7 +150,8 @@ def _restate(args: Namespace) -> None:
     """merge a Parquet table of corrections into the stored book and restate its ledger"""
     spark = build_session()
     feed = _read(spark, args.corrections, "snapshot_corrections")
-    book, ledger = CorrectedBook(spark, args.output_dir), RestatedLedger(spark, args.output_dir)
+    book = CorrectedBook(spark, args.output_dir, args.buckets)
+    ledger = RestatedLedger(spark, args.output_dir, args.buckets)
     book.initialise(intake.stored_book(spark, args.validated_dir))
     ledger.catch_up(book)
     book.merge(feed)
@@ -126,8 +172,8 @@ def _stream(args: Namespace) -> None:
 def _query(args: Namespace) -> None:
     """run any query over a folder of source tables and write its rows to `result`"""
     query = all_queries()[args.name]
-    stores_tables = "output_dir" in inspect.signature(query).parameters
-    options = {"output_dir": args.output_dir} if stores_tables else {}
+    taken = {"output_dir", "buckets"} & set(inspect.signature(query).parameters)
+    options = {name: getattr(args, name) for name in taken}
     result = store(query(build_session(), args.book_dir, **options), f"{args.output_dir}/result")
     print(f"{result.count()} rows")
 
@@ -177,7 +223,19 @@ def _parser() -> ArgumentParser:
         )
         ledger.add_argument("--units", help="reporting units, to convert year-to-date write-offs")
 
-    command("audit", _audit, "ledger", "output_dir")
+    audit = command("audit", _audit, "ledger", "output_dir")
+    audit.add_argument(
+        "--fail-on", choices=["blocking", "any"], help=f"blocking findings are all but {WARNING}"
+    )
+
+    release = command("release", _release, "ledger", "store_dir")
+    release.add_argument("--candidate", help="a name for this ledger; by default its digest")
+    command("current", _current, "output_dir")
+    command("verify", _verify, "output_dir")
+
+    command("history", _history, "snapshots", "output_dir")
+    as_known = command("as-known", _as_known, "history_dir", "output_dir")
+    as_known.add_argument("day", type=date.fromisoformat, help="YYYY-MM-DD")
 
     command("validate", _validate, "snapshots", "output_dir")
 
@@ -189,7 +247,8 @@ def _parser() -> ArgumentParser:
     backfill.add_argument("--years", type=int, nargs="+", help="one year, or the first and last")
     backfill.add_argument("--redo", action="store_true", help="replace finished years too")
 
-    command("restate", _restate, "validated_dir", "corrections", "output_dir")
+    restate = command("restate", _restate, "validated_dir", "corrections", "output_dir")
+    restate.add_argument("--buckets", type=int, help="split the tables; fixed by the first run")
 
     stream = command("stream", _stream)
     stream.add_argument("job", choices=STREAM_JOBS)
@@ -203,6 +262,7 @@ def _parser() -> ArgumentParser:
     query.add_argument("name", choices=all_queries(), metavar="name")
     query.add_argument("book_dir")
     query.add_argument("output_dir")
+    query.add_argument("--buckets", type=int, default=BUCKETS, help="for the stream queries")
 
     command("list", _list)
     return parser

@@ -7,7 +7,7 @@ so its rows are booked again as one, and the difference from the units' entries
 from pyspark.sql import DataFrame
 
 from loanflow.functions.amounts import total
-from loanflow.operators.calendar import period_of
+from loanflow.operators.calendar import Period
 from loanflow.operators.frames import derive, join_on, project, summarize
 from loanflow.operators.ledger import derive_ledger
 from loanflow.reports.submissions import unit_moves
@@ -16,7 +16,7 @@ from loanflow.sources.tables import store, write_table
 from loanflow.sources.workspace import lookup_side, stage
 
 
-def run_eliminations(book: DataFrame, output_dir: str) -> DataFrame:
+def run_eliminations(book: DataFrame, period: Period, output_dir: str) -> DataFrame:
     """Write and return the `eliminations` of a stored book, and write its `ambiguous_moves`.
 
     Several moves of one `cust` in one month are ambiguous, and are not eliminated.
@@ -30,7 +30,7 @@ def run_eliminations(book: DataFrame, output_dir: str) -> DataFrame:
 
     accounts = lookup_side(_linked_accounts(occasions.where("moves = 1")))
     rows = stage(derive(join_on(book, accounts, ACCOUNT, "inner"), loan="cust"))
-    period, carry = period_of(book), ["loan", "first_unit", "ccy"]
+    carry = ["loan", "first_unit", "ccy"]
     by_unit = derive(derive_ledger(rows, period, carry), merged="false")
     as_one = derive(derive_ledger(derive(rows, unit="first_unit"), period, carry), merged="true")
     compared = summarize(

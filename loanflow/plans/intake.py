@@ -4,6 +4,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanflow.functions.months import SNAPSHOT_MONTH
+from loanflow.operators.calendar import Period, store_with_period
 from loanflow.operators.validation import accepted_rows, rejected_rows, screen
 from loanflow.schemas import SNAPSHOT
 from loanflow.sources import servicer_files
@@ -17,26 +19,43 @@ class Intake(NamedTuple):
     rejected: DataFrame
 
 
-def load_files(spark: SparkSession, input_dir: str, output_dir: str) -> Intake:
+class Validated(NamedTuple):
+    """The stored book, its quarantine, and the months that it spans."""
+
+    accepted: DataFrame
+    rejected: DataFrame
+    period: Period
+
+
+def load_files(
+    spark: SparkSession, input_dir: str, output_dir: str, names_dir: str | None = None
+) -> Intake:
     """Load a folder of CSV snapshot files into `lines`.
 
     One pass writes the typed table (`outcome=loaded`) and the quarantine (`outcome=rejected`).
+    The names of restored files are looked up under `names_dir`, by default the output folder.
     """
     lines = servicer_files.read_lines(spark.read, input_dir)
-    parsed = servicer_files.parse_lines(lines, output_dir)
+    parsed = servicer_files.parse_lines(lines, names_dir or output_dir)
     stored = store(parsed, f"{output_dir}/lines", ["outcome"])
     return Intake(servicer_files.loaded_lines(stored), servicer_files.rejected_lines(stored))
 
 
-def validate_snapshots(snapshots: DataFrame, output_dir: str, *, by_month: bool = False) -> Intake:
+def validate_snapshots(
+    snapshots: DataFrame, output_dir: str, *, by_month: bool = False
+) -> Validated:
     """Write the book to `snapshots/verdict=accepted` and the rest to `rejected_snapshots`.
 
     `by_month` splits the book by year and month, for jobs that read only some of them.
     """
     levels = ["verdict", "year", "mth"] if by_month else ["verdict"]
-    screened = store(screen(snapshots), f"{output_dir}/snapshots", levels)
+    screened, period = store_with_period(
+        screen(snapshots),
+        lambda rows: store(rows, f"{output_dir}/snapshots", levels),
+        month=f"if(verdict = 'accepted', {SNAPSHOT_MONTH}, NULL)",
+    )
     rejected = store(rejected_rows(snapshots, screened), f"{output_dir}/rejected_snapshots")
-    return Intake(accepted_rows(screened), rejected)
+    return Validated(accepted_rows(screened), rejected, period)
 
 
 def stored_book(spark: SparkSession, validated_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from loanflow.operators.frames import derive, summarize
 from loanflow.operators.ledger import derive_ledger
 from loanflow.operators.write_offs import on_monthly_basis
 from loanflow.schemas import ENTRY_TOTAL
-from loanflow.sources.tables import store, write_csv
+from loanflow.sources.runs import Runs
 
 JOURNAL = ("unit", "ccy", "date")
 
@@ -52,11 +52,15 @@ def journal_lines(book: DataFrame, period: Period, units: DataFrame) -> DataFram
 
 
 def export_journals(lines: DataFrame, output_dir: str) -> DataFrame:
-    """Store the lines as `journals` and, if every journal balances, as `journals_csv` by month."""
-    stored = store(lines, f"{output_dir}/journals")
-    balances = summarize(stored, JOURNAL, difference="sum(debit) - sum(credit)")
-    if unbalanced := balances.where("difference <> 0").first():
-        raise UnbalancedJournal(f"nothing was exported, since {unbalanced.asDict()} is unbalanced")
-    by_month = derive(stored, month="date_format(date, 'yyyy-MM')").hint("rebalance", "month")
-    write_csv(by_month, f"{output_dir}/journals_csv", ["month"])
+    """Publish the lines as `journals` and as `journals_csv` by month, if every journal balances.
+
+    Both appear in one run, with their debits and credits as control totals. A refused export
+    leaves the earlier run current.
+    """
+    with Runs(lines.sparkSession, output_dir).begin() as run:
+        stored = run.store("journals", lines, sums=["debit", "credit", "postings"])
+        balances = summarize(stored, JOURNAL, difference="sum(debit) - sum(credit)")
+        if journal := balances.where("difference <> 0").first():
+            raise UnbalancedJournal(f"nothing was exported, since {journal.asDict()} is unbalanced")
+        run.export("journals_csv", "journals", month="date_format(date, 'yyyy-MM')")
     return stored

@@ -1,4 +1,8 @@
-"""The main job, from a table or from CSV files. A rerun replaces all of its output."""
+"""The main job, from a table or from CSV files.
+
+All outputs of a run are published by one commit (see `sources.runs`). A rerun replaces them
+together when it is complete, and leaves them as they are if it stops.
+"""
 
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -6,8 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from loanflow.operators import validation
-from loanflow.operators.calendar import period_of
-from loanflow.operators.frames import project
+from loanflow.operators.frames import project, stack_up
 from loanflow.operators.ledger import ledger_entries
 from loanflow.operators.movements import unreconciled, wide_table, with_movements
 from loanflow.operators.panel import POSITION, active_months, all_months
@@ -16,7 +19,9 @@ from loanflow.operators.write_offs import on_monthly_basis
 from loanflow.plans.intake import load_files, validate_snapshots
 from loanflow.reports.ledger_audits import continuity_breaks
 from loanflow.session import unless_configured
-from loanflow.sources.tables import read_csv, store, write_csv
+from loanflow.sources.runs import Run, Runs
+from loanflow.sources.tables import store
+from loanflow.sources.workspace import stage
 
 CARRIABLE = ("ccy", "unit")
 # A task holds a few months, so it can keep a file open for each rather than sort its entries.
@@ -42,32 +47,32 @@ def run_ledger(
     """Turn a Parquet table of raw snapshots into the ledger.
 
     Writes `ledger` (Parquet by year and month), `ledger_csv`, the quarantine `rejected_snapshots`
-    and `unreconciled`: the account-months whose entries do not add up. All come from
-    `account_months`, which holds both outcomes of the one shuffle by account.
+    and `unreconciled`: the account-months whose entries do not add up. All come from one
+    scratch table, which holds both outcomes of the one shuffle by account.
 
     `carry` adds some of `CARRIABLE` to the ledger. Given the reporting `units`, write-offs that
     they report year to date are made monthly first.
     """
     snapshots = spark.read.parquet(snapshots_path)
     probed = validation.probe(snapshots)
-    screened = validation.screen(snapshots, probed)
-    book = validation.accepted_rows(screened)
-    if units is not None:
-        book = on_monthly_basis(book, units)
-    months = active_months(book, validation.accepted_period(snapshots, probed))
-    outcomes = project(months, *POSITION, *carry, verdict="'accepted'").unionByName(
-        project(screened.where("verdict = 'conflict'"), "verdict", conflict="struct(*)"),
-        allowMissingColumns=True,
-    )
-    stored = store(outcomes, f"{output_dir}/account_months")
-
+    period = validation.accepted_period(snapshots, probed)
+
+    def outcomes(screened: DataFrame) -> DataFrame:
+        book = validation.accepted_rows(screened)
+        if units is not None:
+            book = on_monthly_basis(book, units)
+        return stack_up(
+            project(active_months(book, period), *POSITION, *carry, verdict="'accepted'"),
+            project(screened.where("verdict = 'conflict'"), "verdict", conflict="struct(*)"),
+        )
+
+    stored = stage(stack_up(*map(outcomes, validation.screen_by_route(snapshots, probed))))
     conflicts = project(stored.where("verdict = 'conflict'"), "conflict.*")
-    rejected = validation.rejected_rows(snapshots, conflicts)
-    rejected = store(rejected, f"{output_dir}/rejected_snapshots")
     positions = project(stored.where("verdict = 'accepted'"), *POSITION, *carry)
-    ledger, ledger_csv = _publish(positions, output_dir, carry)
     gaps = project(unreconciled(positions), "account AS cust", "date", "gca_ch", "ecl_ch")
-    return LedgerRun(ledger, ledger_csv, rejected, store(gaps, f"{output_dir}/unreconciled"))
+    with Runs(spark, output_dir).begin() as run:
+        rejected = run.store("rejected_snapshots", validation.rejected_rows(snapshots, conflicts))
+        return LedgerRun(*_book(run, positions, carry), rejected, run.store("unreconciled", gaps))
 
 
 def run_ledger_from_files(
@@ -84,36 +89,32 @@ def run_ledger_from_files(
     `ledger_csv`, and `continuity_breaks`: closings that differ from the next opening. `carry` and
     `units` are as for `run_ledger`.
     """
-    loaded = load_files(spark, input_dir, output_dir).accepted
-    book, rejected = validate_snapshots(loaded, output_dir)
-    copied = replicate(book, copies)
-    if units is not None:
-        copied = on_monthly_basis(copied, units)
-    ledger, ledger_csv = _publish(active_months(copied, period_of(book)), output_dir, carry)
-    findings = store(continuity_breaks(ledger), f"{output_dir}/continuity_breaks")
-    return LedgerRun(ledger, ledger_csv, rejected, findings)
+    with Runs(spark, output_dir).begin() as run:
+        loaded = load_files(spark, input_dir, run.folder, names_dir=output_dir).accepted
+        book, rejected, period = validate_snapshots(loaded, run.folder)
+        copied = replicate(book, copies)
+        if units is not None:
+            copied = on_monthly_basis(copied, units)
+        ledger, ledger_csv = _book(run, active_months(copied, period), carry)
+        findings = run.store("continuity_breaks", continuity_breaks(ledger, period))
+        return LedgerRun(ledger, ledger_csv, rejected, findings)
 
 
 def run_wide_table(snapshots: DataFrame, output_dir: str) -> DataFrame:
     """Validate raw snapshots and write `wide_movements`, a row for every account and month."""
-    book = validate_snapshots(snapshots, output_dir).accepted
-    movements = with_movements(all_months(book, period_of(book)))
+    book, _, period = validate_snapshots(snapshots, output_dir)
+    movements = with_movements(all_months(book, period))
     return store(wide_table(movements), f"{output_dir}/wide_movements")
 
 
-def _publish(
-    positions: DataFrame, output_dir: str, carry: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
+def _book(run: Run, positions: DataFrame, carry: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Book account-months and write their entries.
 
     The account-months are dealt out by month while they are still several times fewer than the
     entries. Each task then writes a file or a few, not one for every month.
     """
-    spark = positions.sparkSession
     by_month = project(positions, *POSITION, *carry).hint("rebalance", "month_id")
     entries = ledger_entries(with_movements(by_month), carry)
-    with unless_configured(spark, UNSORTED_WRITES):
-        ledger = store(entries, f"{output_dir}/ledger", ["year", "month"])
-    csv_dir = f"{output_dir}/ledger_csv"
-    write_csv(ledger, csv_dir)
-    return ledger, read_csv(spark, csv_dir, dict(ledger.dtypes))
+    with unless_configured(run.spark, UNSORTED_WRITES):
+        ledger = run.store("ledger", entries, ["year", "month"])
+    return ledger, run.export("ledger_csv", "ledger")

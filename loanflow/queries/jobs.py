@@ -1,8 +1,11 @@
 """The batch jobs that load, validate, book, close and restate."""
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 
-from loanflow.operators.calendar import NO_MONTHS, Period, period_of
+from loanflow.operators.calendar import NO_MONTHS, Period, store_with_period
+from loanflow.operators.ledger import derive_ledger
 from loanflow.operators.replication import replicate
 from loanflow.operators.validation import rejected_rows, screen
 from loanflow.plans import financial_years, intake, journal, ledger_run
@@ -10,10 +13,12 @@ from loanflow.plans.audit import run_audit
 from loanflow.plans.eliminations import run_eliminations
 from loanflow.plans.export import export_sorted
 from loanflow.plans.monthly_close import MonthlyClose
+from loanflow.plans.release import ReleaseRefused, ReleaseStore
 from loanflow.plans.restatement import CorrectedBook, RestatedLedger, effect_of_corrections
+from loanflow.plans.version_history import write_history
 from loanflow.queries.inputs import book_and_period, read_book, read_snapshots
 from loanflow.sources.servicer_files import lay_out_files
-from loanflow.sources.tables import read_source, source_path, store
+from loanflow.sources.tables import read_source, source_path, store, write_table
 from loanflow.sources.workspace import run_folder, scratch_folder, stage
 
 VOLUME_COPIES = 5
@@ -89,9 +94,11 @@ def replicated_book(
 def monthly_close(spark: SparkSession, book_dir: str, output_dir: str = "") -> DataFrame:
     """The ledger built by closing the earlier months in one run and the latest in its own."""
     output_dir = output_dir or run_folder(spark, "monthly-close")
-    book = store(read_book(spark, book_dir), f"{output_dir}/book", ["year"])
+    book, period = store_with_period(
+        read_book(spark, book_dir), lambda rows: store(rows, f"{output_dir}/book", ["year"])
+    )
     close = MonthlyClose(spark, output_dir)
-    if (period := period_of(book)) != NO_MONTHS:
+    if period != NO_MONTHS:
         close.close_months(book, Period(period.first, period.last - 1))
         close.close_months(book, Period(period.last, period.last))
     return close.ledger()
@@ -139,6 +146,28 @@ def ledger_audit(spark: SparkSession, book_dir: str, output_dir: str = "") -> Da
     return run_audit(spark, source_path(book_dir, "ledger_archive"), output_dir)
 
 
+def ledger_release(spark: SparkSession, book_dir: str, output_dir: str = "") -> DataFrame:
+    """What becomes of the original, the restated and the archived ledger, offered in turn."""
+    releases = ReleaseStore(spark, output_dir or run_folder(spark, "releases"))
+    scratch = scratch_folder(spark)
+    book = CorrectedBook(spark, scratch)
+    book.initialise(read_book(spark, book_dir))
+    book.merge(read_source(spark, book_dir, "snapshot_corrections"))
+    paths = {name: f"{scratch}/{name}" for name in ("original", "restated")}
+    for version, path in enumerate(paths.values()):
+        write_table(derive_ledger(book.snapshots(version), book.period(version)), path)
+    for name, path in (paths | {"archive": source_path(book_dir, "ledger_archive")}).items():
+        with suppress(ReleaseRefused):
+            releases.offer(path, name)
+    return releases.status()
+
+
+def ledger_version_history(spark: SparkSession, book_dir: str, output_dir: str = "") -> DataFrame:
+    """Every entry that the ledger held at any monthly close, with the closes that held it."""
+    snapshots = read_source(spark, book_dir, "loan_snapshots")
+    return write_history(snapshots, output_dir or run_folder(spark, "ledger-history"))
+
+
 def movement_journal(spark: SparkSession, book_dir: str, output_dir: str = "") -> DataFrame:
     """The movements as balanced double-entry journals per unit, currency and month."""
     units = read_source(spark, book_dir, "reporting_units")
@@ -149,7 +178,7 @@ def movement_journal(spark: SparkSession, book_dir: str, output_dir: str = "") -
 def unit_move_eliminations(spark: SparkSession, book_dir: str, output_dir: str = "") -> DataFrame:
     """The group's entries that cancel the false movements of loans that moved between units."""
     output_dir = output_dir or run_folder(spark, "eliminations")
-    return run_eliminations(stage(read_book(spark, book_dir)), output_dir)
+    return run_eliminations(*store_with_period(read_book(spark, book_dir), stage), output_dir)
 
 
 def _restore_files(spark: SparkSession, book_dir: str, output_dir: str) -> str:

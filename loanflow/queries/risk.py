@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanflow.operators.validation import accept_latest_month
 from loanflow.queries.inputs import book_and_period, read_book, read_snapshots
-from loanflow.reports import concentration, estimates, migration, networks, performance
+from loanflow.reports import concentration, estimates, losses, migration, networks, performance
 from loanflow.sources.tables import read_source, store
 from loanflow.sources.workspace import run_folder
 
@@ -72,6 +72,19 @@ def impairment_term_structure(spark: SparkSession, book_dir: str) -> DataFrame:
     return migration.impairment_term_structure(book, period)
 
 
+def workout_losses(spark: SparkSession, book_dir: str) -> DataFrame:
+    """Every spell of credit impairment, how it ended, and the share that was written off."""
+    units = read_source(spark, book_dir, "reporting_units")
+    return losses.workouts(*book_and_period(spark, book_dir), units)
+
+
+def allowance_recalculation(spark: SparkSession, book_dir: str) -> DataFrame:
+    """Every live loan's expected loss by the book's own history, beside its booked allowance."""
+    units = read_source(spark, book_dir, "reporting_units")
+    accounts = read_source(spark, book_dir, "loan_accounts")
+    return losses.expected_losses(*book_and_period(spark, book_dir), units, accounts)
+
+
 def refinancing_chains(spark: SparkSession, book_dir: str) -> DataFrame:
     """Each loan traced back through its refinancings to the original loan."""
     return networks.refinancing_chains(read_source(spark, book_dir, "loan_accounts"))

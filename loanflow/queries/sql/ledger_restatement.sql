@@ -1,12 +1,5 @@
-WITH corrected AS {corrected_snapshots},
-old_ledger AS {movement_ledger},
-new_ledger AS (
-    -- Corrected rows are final, so a null unit is spelled out to keep it from being filled.
-    WITH loan_snapshots AS (
-        SELECT * REPLACE (coalesce(unit::VARCHAR, 'NA') AS unit), NULL AS loaded_at FROM corrected
-    )
-    SELECT * FROM {movement_ledger}
-)
+WITH old_ledger AS {movement_ledger},
+new_ledger AS {restated_ledger}
 SELECT
     cust, date, bal_type, m_type, ctgy,
     coalesce(old_ledger.tran_ccy, 0) AS old_amount,

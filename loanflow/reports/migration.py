@@ -13,6 +13,8 @@ from loanflow.operators.panel import active_months, reported_months
 from loanflow.schemas import ACCOUNT, ENTRY_TOTAL
 
 PROBATION_MONTHS = 12
+# The states of a loan's chain: first the performing categories, in order, and then these two.
+IMPAIRED_STATE, REPAID_STATE = len(PERFORMING), len(PERFORMING) + 1
 
 
 def migration_matrix(book: DataFrame, period: Period) -> DataFrame:
@@ -105,17 +107,29 @@ def vintage_curves(book: DataFrame, period: Period) -> DataFrame:
     return project(curves, "cohort", "age_months", "accounts", "impaired", "impaired_share")
 
 
+def monthly_moves(book: DataFrame, period: Period) -> DataFrame:
+    """Every month of a live, performing loan, as a move of its `type` from `source` to `target`."""
+    live = f"type IN {LOAN_TYPES} AND bal_op > 0 AND ctgy_op IN {PERFORMING}"
+    return project(
+        active_months(book, period).where(live),
+        "type",
+        source=_state_of("ctgy_op"),
+        target=f"""
+            CASE
+                WHEN ctgy_cl IN {IMPAIRED} THEN {IMPAIRED_STATE}
+                WHEN bal_cl <= 0 THEN {REPAID_STATE}
+                ELSE {_state_of("ctgy_cl")}
+            END""",
+    )
+
+
 def impairment_term_structure(book: DataFrame, period: Period, horizons: int = 60) -> DataFrame:
     """The chance of being impaired, or repaid, after each number of months, as a Markov chain.
 
     Its states are the three performing categories, impaired and repaid, and its steps are each
     loan type's observed monthly moves. A state that was never left stays put.
     """
-    impaired, repaid = len(PERFORMING), len(PERFORMING) + 1
-    states = f"sequence(0, {repaid})"
-
-    def state_of(category: str) -> str:
-        return f"array_position(array{PERFORMING}, {category}) - 1"
+    states = f"sequence(0, {REPAID_STATE})"
 
     def sum_of(values: str) -> str:
         return f"aggregate({values}, 0D, (so_far, value) -> so_far + value)"
@@ -123,21 +137,9 @@ def impairment_term_structure(book: DataFrame, period: Period, horizons: int = 6
     def count_of(moves: str) -> str:
         return sum_of(f"transform(moves, move -> if({moves}, move.n, 0))")
 
-    live = f"type IN {LOAN_TYPES} AND bal_op > 0 AND ctgy_op IN {PERFORMING}"
-    seen = project(
-        active_months(book, period).where(live),
-        "type",
-        source=state_of("ctgy_op"),
-        target=f"""
-            CASE
-                WHEN ctgy_cl IN {IMPAIRED} THEN {impaired}
-                WHEN bal_cl <= 0 THEN {repaid}
-                ELSE {state_of("ctgy_cl")}
-            END""",
-    )
     # A row without a move keeps a loan type in the result even if the book has none of it.
     types = project(book.sparkSession.range(1), type=f"explode(array{LOAN_TYPES})")
-    seen = seen.unionByName(types, allowMissingColumns=True)
+    seen = monthly_moves(book, period).unionByName(types, allowMissingColumns=True)
     counts = summarize(seen, ["type", "source", "target"], n="count(*)")
     share = ratio(count_of("move.source = i AND move.target = j"), count_of("move.source = i"))
     chains = derive(
@@ -146,11 +148,15 @@ def impairment_term_structure(book: DataFrame, period: Period, horizons: int = 6
     )
     chains = derive(chains, ctgy_start=f"explode(array{PERFORMING})")
     chains = derive(chains, horizon=f"explode(sequence(1, {horizons}))")
-    start = f"transform({states}, i -> double(i = {state_of('ctgy_start')}))"
+    start = f"transform({states}, i -> double(i = {_state_of('ctgy_start')}))"
     step = f"transform(arrivals, shares -> {sum_of('zip_with(chances, shares, (p, q) -> p * q)')})"
     return project(
         derive(chains, outlook=f"aggregate(sequence(1, horizon), {start}, (chances, _) -> {step})"),
         *("type", "ctgy_start", "horizon"),
-        p_impaired=f"outlook[{impaired}]",
-        p_repaid=f"outlook[{repaid}]",
+        p_impaired=f"outlook[{IMPAIRED_STATE}]",
+        p_repaid=f"outlook[{REPAID_STATE}]",
     )
+
+
+def _state_of(category: str) -> str:
+    return f"array_position(array{PERFORMING}, {category}) - 1"
