@@ -21,21 +21,23 @@ QUERY_BLOCK = 2048
 CANDIDATE_BLOCK = 8192
 QUERIES_AT_ONCE = 32
 DIGIT_BITS = 8
-MAX_SCORE = 2**61 - 1
-OWN_ROW = -(2**62)
+SCORE_BITS = 64
 
 
 def quantize(embeddings: DataFrame, scale: int = 64) -> DataFrame:
     """Rows of `vec_id` and `embedding` as `vec_id` and an integer `vector` of floor(scale * x).
 
     Rows without an id or a vector, or with a null or non-finite component, are left out. Of rows
-    that share an id, the smallest vector stands for all. Other columns are ignored.
+    that share an id, the smallest vector stands for all. Other columns are ignored. A component
+    that does not fit 64 bits once scaled is an error.
     """
+    scaled, too_large = f"{scale} * double(x)", "raise_error('a component does not fit 64 bits')"
+    whole = f"if({scaled} >= -{2**63}D AND {scaled} < {2**63}D, floor({scaled}), {too_large})"
     finite = "forall(embedding, x -> nvl(abs(double(x)) < double('inf'), false))"
     vectors = project(
         embeddings.where(f"vec_id IS NOT NULL AND {finite}"),
         vec_id="bigint(vec_id)",
-        vector=f"transform(embedding, x -> floor({scale} * double(x)))",
+        vector=f"transform(embedding, x -> {whole})",
     )
     return settle(summarize(vectors, ["vec_id"], vector="min(vector)"))
 
@@ -50,13 +52,13 @@ def top_k(
     """Each query's `k` best candidates, or all if fewer: `query_id`, `rank`, `vec_id` and `score`.
 
     Both tables are as `quantize` returns them. A query never finds the row with its own id, and
-    ties go to the smaller id. A shorter vector counts as padded with zeros. Scores are exact up to
-    a size of 2^61 - 1, and stay there beyond it. An empty table gives no rows.
+    ties go to the smaller id. A shorter vector counts as padded with zeros. Scores are exact, and
+    one that does not fit a signed 64-bit integer is an error. An empty table gives no rows.
     """
     query_blocks, query_norm = _blocks_and_norm(queries, query_block)
     candidate_blocks, candidate_norm = _blocks_and_norm(candidates, candidate_block)
     bound = math.ceil(query_norm * candidate_norm * 1.001)
-    bits = min(bound, MAX_SCORE).bit_length() + 1
+    bits = min(bound.bit_length() + 1, SCORE_BITS)
     tasks = min(2 * query_blocks * candidate_blocks, 1_000_000)
 
     def dealt(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int):
@@ -100,7 +102,7 @@ def _refine(state: DataFrame, histograms: DataFrame, shift: int) -> DataFrame:
     # At most one entry per bin, of which there are 2^DIGIT_BITS.
     bins = summarize(higher, ["vec_id"], bins="collect_list(struct(bin, above))")
     chosen = derive(state.join(bins, "vec_id"), kth="array_min(filter(bins, b -> b.above < need))")
-    low = f"low + shiftleft(kth.bin, {shift})"
+    low = f"bigint(low + kth.bin * {1 << shift}BD)"
     return project(chosen, "vec_id", "vector", low=low, need="need - kth.above")
 
 
@@ -116,9 +118,10 @@ def _tile(
 def _strips(queries: pa.Table, candidates: pa.Table, bound: int) -> Iterator[tuple]:
     """A few queries' scores at a time, with their ids and state and the candidates' sorted ids.
 
-    Products are taken in the fastest type that holds every partial sum exactly.
+    `others` is false where a query meets its own row. Products are taken in the fastest type that
+    holds every partial sum exactly.
     """
-    exact = ((2**24, np.float32), (2**53, np.float64), (MAX_SCORE, np.int64), (math.inf, object))
+    exact = ((2**24, np.float32), (2**53, np.float64), (2**63, np.int64), (math.inf, object))
     kind = next(kind for limit, kind in exact if bound < limit)
     candidates = candidates.sort_by("vec_id")
     left, right = _matrix(queries, kind), _matrix(candidates, kind)
@@ -128,9 +131,11 @@ def _strips(queries: pa.Table, candidates: pa.Table, bound: int) -> Iterator[tup
         rows = slice(first, first + QUERIES_AT_ONCE)
         asked, low, need = state[:, rows, None]
         products = left[rows, :width] @ right[:, :width].T
-        scores = products.clip(-MAX_SCORE, MAX_SCORE).astype(np.int64)
-        scores[asked == offered] = OWN_ROW
-        yield scores, asked.ravel(), low, need, offered
+        others = asked != offered
+        products[~others] = 0
+        if kind is object and not -(2**63) <= products.min() <= products.max() < 2**63:
+            raise OverflowError("an inner product does not fit 64 bits; use a smaller scale")
+        yield products.astype(np.int64), others, asked.ravel(), low, need, offered
 
 
 def _matrix(table: pa.Table, kind: type) -> np.ndarray:
@@ -141,18 +146,21 @@ def _matrix(table: pa.Table, kind: type) -> np.ndarray:
     return matrix.astype(kind)
 
 
-def _histograms(scores, asked, low, need, _offered, shift: int, bins: int) -> tuple:
+def _histograms(scores, others, asked, low, need, _offered, shift: int, bins: int) -> tuple:
     """The filled bins of each query, from the top down to where this tile alone meets its need."""
-    cells = (scores - low >> shift).clip(-1, bins) + (np.arange(len(low)) * (bins + 2) + 1)[:, None]
-    counts = np.bincount(cells.ravel(), minlength=len(low) * (bins + 2))
-    counts = counts.reshape(len(low), -1)[:, 1:-1]
+    # Without a sign, a score below `low` wraps around to beyond the last bin.
+    cells = np.minimum((scores - low).view(np.uint64) >> shift, bins).view(np.int64)
+    cells[~others] = bins
+    cells += np.arange(len(low))[:, None] * (bins + 1)
+    counts = np.bincount(cells.ravel(), minlength=len(low) * (bins + 1))
+    counts = counts.reshape(len(low), -1)[:, :-1]
     above = counts.sum(axis=1, keepdims=True) - counts.cumsum(axis=1)
     query, chosen = np.nonzero((counts > 0) & (above < need))
     return asked[query], chosen, counts[query, chosen]
 
 
-def _reaching(scores, asked, low, need, offered) -> tuple:
+def _reaching(scores, others, asked, low, need, offered) -> tuple:
     """The scores above the kth, and as many that equal it as are needed, smallest ids first."""
-    tied = scores == low
-    query, candidate = np.nonzero((scores > low) | tied & (tied.cumsum(axis=1) <= need))
+    tied = (scores == low) & others
+    query, candidate = np.nonzero((scores > low) & others | tied & (tied.cumsum(axis=1) <= need))
     return asked[query], offered[candidate], scores[query, candidate]
