@@ -2,17 +2,17 @@
 
 After Weninger, Hsu and Han, "CETR: Content Extraction via Tag Ratios" (2010): every line gets its
 ratio of text to tags, the ratios are smoothed with a Gaussian, and a threshold splits them into two
-clusters. Lines are blocks rather than source lines, since pages are often minified, and links and
-furniture count as no text. The dense cluster then picks the region of the page to keep, so that an
-article's short paragraphs stay and long texts elsewhere go.
+clusters. Lines are blocks rather than source lines, since pages are often minified, and links, menus
+and forms count as no text. A class name can only lower a ratio. The dense cluster then decides which
+named boxes are text after all, which regions make up the article, and where it ends.
 """
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from loanflow.llm.batches import Batches, annotate, blocks, utf8
-from loanflow.llm.markup import HEADINGS, Page
-from loanflow.llm.regions import content_region, furniture_of
+from loanflow.llm.markup import Page
+from loanflow.llm.regions import content_lines, credits_of
 
 BLOCK_BYTES = 2 << 20
 SIGMA = 1.0
@@ -23,7 +23,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """Add `text`: the article in each whole `html`, its blocks joined by single spaces.
 
     It is empty for a null or empty page, and for one with only menus and other furniture. Broken
-    markup is read as far as it makes sense. Rows are treated one by one; other columns are kept.
+    markup is read as far as it makes sense. Rows are treated one by one, however long; other columns
+    are kept, and an empty table stays empty.
     """
 
     def task(batches: Batches):
@@ -37,22 +38,18 @@ def extract_text(pages: DataFrame) -> DataFrame:
 def main_text(html: str) -> str:
     """The article of one page."""
     page = Page(html)
-    furniture = furniture_of(page)
-    own_chars = np.array(
-        [0 if line.element in furniture else line.plain_chars for line in page.lines]
-    )
-    if not own_chars.any():
-        return ""
+    credits = credits_of(page)
+    chars = np.array([credits[line.element] * line.plain_chars for line in page.lines])
     # On a log scale, one huge paragraph cannot push the others out of the dense cluster.
-    ratios = smooth(np.log1p(own_chars / [max(line.tags, 1) for line in page.lines]))
-    dense = (ratios >= min(threshold(ratios), ratios[own_chars > 0].max())) & (own_chars > 0)
-
-    def is_text(number: int) -> bool:
-        element = page.lines[number].element
-        return own_chars[number] or element not in furniture and element.tag in {"p", *HEADINGS}
-
-    kept = filter(is_text, content_region(page, furniture, own_chars, dense))
-    return " ".join(page.lines[number].text for number in kept)
+    ratios = np.log1p(chars / [max(line.tags, 1) for line in page.lines])
+    if not ratios.any():
+        return ""
+    smoothed = smooth(ratios)
+    # Lines without text only weigh on their neighbours, so a long menu does not move the level.
+    level = min(boundary(smoothed[ratios > 0]), ratios.max())
+    solid = (ratios >= level) & (ratios > 0)
+    dense = solid | (smoothed >= level) & (ratios > 0)
+    return " ".join(page.lines[n].text for n in content_lines(page, credits, solid, dense))
 
 
 def smooth(values: np.ndarray) -> np.ndarray:
@@ -70,3 +67,9 @@ def threshold(values: np.ndarray) -> float:
     falling = np.sort(values)[::-1]
     upper, size = np.cumsum(falling), np.arange(1, len(values) + 1)
     return falling[np.argmax(upper**2 / size + (upper[-1] - upper) ** 2 / size[::-1])]
+
+
+def boundary(values: np.ndarray) -> float:
+    """Halfway between the means of the two clusters, which also places values outside them."""
+    upper = values >= threshold(values)
+    return (values[upper].mean() + values[~upper].sum() / (1 + (~upper).sum())) / 2

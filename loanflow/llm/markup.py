@@ -27,6 +27,15 @@ FURNITURE_WORDS = set(
     "respond share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar "
     "widget".split()
 )
+# Words that only say where a box is or what it holds, and so leave such a name as plain as it was.
+LAYOUT_WORDS = set(
+    "area article articles bar block body bottom box button buttons col column container content "
+    "entry form global inline inner item items layer left link links list main outer overlay page "
+    "panel post posts primary reader right row secondary section site slot stories text thread "
+    "tools top unit user wrap wrapper zone".split()
+)
+# What is left of a line's ratio within a box whose name is plainly, or only partly, furniture's.
+PLAINLY_NAMED, PARTLY_NAMED = 1 / 1000, 1 / 4
 MAX_LINK_SHARE = 2 / 3
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Python refuses to convert numbers of thousands of digits, and none is a character.
@@ -36,13 +45,17 @@ HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNO
 
 @dataclass(eq=False)
 class Element:
-    """An element that breaks lines. It holds the lines from `first` up to `end`."""
+    """An element that breaks lines. It holds the lines from `first` up to `end`.
+
+    It is `furniture` by its tag. Its names only lower the ratios of its lines, by `credit`.
+    """
 
     tag: str
     style: str
     parent: "Element | None"
     furniture: bool
     first: int
+    credit: float = 1
     end: int = 0
 
     @property
@@ -73,6 +86,7 @@ class Page(HTMLParser):
         self._open = Counter()
         self._unseen = self._link_chars = self._tags = 0
         self._pieces: list[str] = []
+        self._has_text = False
         self.feed(OVERLONG_REFERENCE.sub("\ufffd", html))
         self.close()
         self._end_line()
@@ -98,6 +112,7 @@ class Page(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._unseen:
             self._pieces.append(data)
+            self._has_text = self._has_text or not data.isspace()
             self._link_chars += len(" ".join(data.split())) if self._open["a"] else 0
         elif self._open["title"]:
             self.title = self.title or " ".join(data.split())
@@ -110,16 +125,18 @@ class Page(HTMLParser):
         unseen = tag in UNSEEN or tag not in ("html", "body") and _is_hidden(attributes)
         # By the HTML standard, an article within an article is a comment on it.
         comment = tag == "article" and self._open[tag] > 0
-        furniture = tag in FURNITURE or comment or self._is_named_furniture(tag, attributes)
+        furniture, credit = tag in FURNITURE or comment, self._credit(tag, attributes)
         is_block, element = tag in PROSE or tag in CONTAINERS, None
+        in_sentence = self._block.tag in PROSE or self._has_text
+        stands_alone = credit == PLAINLY_NAMED and not in_sentence
         if tag == "a" and self._open["a"]:
             self.handle_endtag("a")
-        if (is_block or furniture) and not self._unseen:
+        if (is_block or furniture or stands_alone) and not self._unseen:
             self._end_line()
             while is_block and self._block.tag in ("p", *ENDS.get(tag, "").split()):
                 self._pop()
             element = Element(
-                tag, attributes.get("class", ""), self._block, furniture, len(self.lines)
+                tag, attributes.get("class", ""), self._block, furniture, len(self.lines), credit
             )
             self.elements.append(element)
             self._block = element
@@ -142,16 +159,21 @@ class Page(HTMLParser):
             plain_chars = 0 if mostly_links else len(text) - self._link_chars
             self.lines.append(Line(text, plain_chars, self._tags, self._block))
             self._tags = 0
-        self._pieces, self._link_chars = [], 0
+        self._pieces, self._link_chars, self._has_text = [], 0, False
 
-    def _is_named_furniture(self, tag: str, attributes: dict[str, str]) -> bool:
+    def _credit(self, tag: str, attributes: dict[str, str]) -> float:
         """Names in code listings and on headings describe content, as does an article's header."""
         if tag in ("html", "body", "main") or tag in HEADINGS or self._open["pre"]:
-            return False
-        names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
-        words = {tag, *map(str.lower, NAME_WORD.findall(names))}
-        page_header = "header" in words and not (self._open["article"] or self._open["main"])
-        return page_header or not FURNITURE_WORDS.isdisjoint(words)
+            return 1
+        names = " ".join(attributes.get(name, "") for name in ("class", "id", "role")).split()
+        header = set() if self._open["article"] or self._open["main"] else {"header"}
+        credit = PLAINLY_NAMED if tag in header else 1
+        for name in names:
+            words = set(map(str.lower, NAME_WORD.findall(name)))
+            if telling := words & FURNITURE_WORDS | words & header:
+                plainly = len(telling) > 1 or words - telling <= LAYOUT_WORDS
+                credit = min(credit, PLAINLY_NAMED if plainly else PARTLY_NAMED)
+        return credit
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:

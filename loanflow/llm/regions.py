@@ -1,42 +1,63 @@
-"""Dividing a page's lines into regions, and choosing the one that holds its article."""
+"""Dividing a page's lines into regions, and choosing by density those that hold its article."""
 
 from collections import Counter
 from collections.abc import Callable, Iterable
-from itertools import accumulate
+from itertools import accumulate, takewhile
 
 import numpy as np
 
-from loanflow.llm.markup import CONTAINERS, HEADINGS, PROSE, Element, Line, Page
+from loanflow.llm.markup import CONTAINERS, HEADINGS, PROSE, Element, Page
 
 PAGE = ("html", "body")
+CELLS, LISTINGS = {"li", "dd", "dt", "td", "th"}, {"ul", "ol", "dl", "table"}
 MAX_LINK_LINES = 1 / 4
+MIN_WORDED_CELLS = 1 / 4
+# A line of a plain box has its own two tags, and now and then one of the box.
+MAX_PLAIN_TAGS = 3
 # How much more a region's text counts if it is an article, is free of link lists, follows the
 # headline, or follows a headline that the page's title repeats.
 ARTICLE_WEIGHT, PLAIN_WEIGHT, HEADLINE_WEIGHT, TITLE_WEIGHT = 4, 4, 4, 40
 
 
-def furniture_of(page: Page) -> set[Element]:
-    """The elements within furniture. A wrapper of the article is none, whatever it is called."""
+def credits_of(page: Page) -> dict[Element, float]:
+    """The factor on the ratios of each element's lines: 0 within furniture, less than 1 by name.
+
+    A wrapper of the article costs nothing, whatever it is called.
+    """
     chars = _totals(line.plain_chars for line in page.lines)
     headlines = _totals(line.element.tag == "h1" for line in page.lines)
-    around_main, found = set(), set()
+    around_main, credits = set(), {}
     for element in reversed(page.elements):
         most = 2 * chars(element) > chars(page.elements[0]) and element.tag != "header"
         wraps = headlines(element) and (most or element.tag == "article")
         if element.tag == "main" or wraps or element in around_main:
             around_main.update([element, element.parent])
     for element in page.elements:
-        if element.parent in found or element.furniture and element not in around_main:
-            found.add(element)
-    return found
+        own = 1 if element in around_main else 0 if element.furniture else element.credit
+        credits[element] = min(own, credits.get(element.parent, 1))
+    return credits
 
 
-def content_region(
-    page: Page, furniture: set[Element], own_chars: np.ndarray, dense: np.ndarray
+def content_lines(
+    page: Page, credits: dict[Element, float], solid: np.ndarray, dense: np.ndarray
 ) -> list[int]:
-    """The lines of the region with the most dense text, and the headline that leads into it."""
-    plain = _plain_elements(page, furniture)
-    homes = _homes(page, plain)
+    """The article's lines, given the `dense` ones and those that are `solid` without smoothing.
+
+    The region with the most dense text is taken with the dense boxes that continue it, and with
+    the headline that leads into it. Sparse, heavily tagged boxes at its ends are left out.
+    """
+    furniture = _furniture(page, credits, solid)
+    own_chars = np.array(
+        [
+            0 if line.element in furniture else line.plain_chars * credits[line.element]
+            for line in page.lines
+        ]
+    )
+    if not (dense := dense & (own_chars > 0)).any():
+        return []
+    worded = _worded_lines(page, furniture, own_chars)
+    plain = _plain_elements(page, furniture, worded)
+    homes = _homes(page, plain, furniture)
     opening, weight = _opening(page, own_chars, homes)
     votes = Counter()
     for number in sorted({*np.flatnonzero(dense).tolist(), *opening}):
@@ -47,11 +68,71 @@ def content_region(
         votes[home] *= weight if opening and home is homes[opening[-1]] else 1
     home = max(votes, key=votes.get)
 
+    lengths = [0 if line.element in furniture else len(line.text) for line in page.lines]
+    lead = _totals(size if is_dense else -size for size, is_dense in zip(lengths, dense))
     own = [number for number, its_home in enumerate(homes) if its_home is home]
     if home not in plain and home.tag != "article":
-        own = _without_outer_boxes(page, [number for number in own if own_chars[number]], home)
+        own = _without_outer_boxes(page, [number for number in own if worded[number]], home)
+    elif home.tag != "article" and not (opening and home.first <= opening[0] < home.end):
+        later = (e for e in page.elements if e.parent is home.parent and e.first >= home.end)
+        boxes = (box for box in later if box.size and box not in furniture)
+        own += [box.end - 1 for box in takewhile(lambda b: b in plain and lead(b) > 0, boxes)]
     lines = {n for n in range(own[0], own[-1] + 1) if homes[n] is home or homes[n] in plain}
-    return sorted(lines.union(opening) if opening and opening[-1] in lines else lines)
+    if opening and opening[-1] in lines:
+        lines.update(opening)
+    return _trimmed(page, sorted(lines), furniture, worded, lead, opening)
+
+
+def _furniture(page: Page, credits: dict[Element, float], solid: np.ndarray) -> set[Element]:
+    """The elements within furniture by tag, or within a named box that has no solid line."""
+    solid_lines, found = _totals(solid.tolist()), set()
+    for element in page.elements:
+        named = element.credit < 1 and credits[element] < 1
+        if element.parent in found or not credits[element] or named and not solid_lines(element):
+            found.add(element)
+    return found
+
+
+def _worded_lines(page: Page, furniture: set[Element], own_chars: np.ndarray) -> list[bool]:
+    """The lines with text of their own, and the links in a list or table of such lines."""
+    texts, listings = _totals((own_chars > 0).tolist()), {}
+    for element in page.elements:
+        listings[element] = element if element.tag in LISTINGS else listings.get(element.parent)
+
+    def is_entry(element: Element) -> bool:
+        listing = element.tag in CELLS and element not in furniture and listings[element]
+        return bool(listing) and texts(listing) >= MIN_WORDED_CELLS * listing.size
+
+    return [bool(chars) or is_entry(line.element) for line, chars in zip(page.lines, own_chars)]
+
+
+def _trimmed(
+    page: Page,
+    lines: list[int],
+    furniture: set[Element],
+    worded: list[bool],
+    dense_lead: Callable[[Element], int],
+    opening: list[int],
+) -> list[int]:
+    """A region's text, less the link lists and the sparse, heavily tagged boxes at its ends.
+
+    Tables and code are tagged heavily by nature, so their tags do not count.
+    """
+    tags = _totals(
+        0 if line.element.tag in ("td", "th", "pre") else line.tags for line in page.lines
+    )
+    links, clutter = _totals(not is_worded for is_worded in worded), set()
+    for box in page.elements:
+        inner = box.tag in CONTAINERS and 1 < box.size < len(lines)
+        inner = inner and not any(box.first <= number < box.end for number in opening)
+        busy = inner and (links(box) or tags(box) > MAX_PLAIN_TAGS * box.size)
+        if box.parent in clutter or busy and dense_lead(box) <= 0:
+            clutter.add(box)
+    elements = {n: page.lines[n].element for n in lines if page.lines[n].element not in furniture}
+    texts = {n for n, element in elements.items() if worded[n] or element.tag in {"p", *HEADINGS}}
+    body = [number for number in texts if elements[number] not in clutter] or texts
+    first, last = min(body), max(body)
+    return [n for n, e in elements.items() if first <= n <= last and (n in texts or e.tag in PROSE)]
 
 
 def _totals(per_line: Iterable[int]) -> Callable[[Element], int]:
@@ -59,18 +140,18 @@ def _totals(per_line: Iterable[int]) -> Callable[[Element], int]:
     return lambda element: running[element.end] - running[element.first]
 
 
-def _plain_elements(page: Page, furniture: set[Element]) -> set[Element]:
+def _plain_elements(page: Page, furniture: set[Element], worded: list[bool]) -> set[Element]:
     """The elements in which few lines are links or buttons, overall and in each longer part.
 
     Known furniture is dropped anyway, so it does not count against what surrounds it.
     """
 
-    def is_control(line: Line) -> bool:
-        if line.element.tag == "button":
-            return line.element.parent not in furniture
-        return not line.plain_chars and line.element not in furniture
+    def is_control(element: Element, is_worded: bool) -> bool:
+        if element.tag == "button":
+            return element.parent not in furniture
+        return not is_worded and element not in furniture
 
-    controls = _totals(map(is_control, page.lines))
+    controls = _totals(map(is_control, (line.element for line in page.lines), worded))
     cluttered = set()
     for element in reversed(page.elements):
         if element in cluttered or controls(element) > MAX_LINK_LINES * element.size:
@@ -78,7 +159,7 @@ def _plain_elements(page: Page, furniture: set[Element]) -> set[Element]:
     return set(page.elements) - cluttered
 
 
-def _homes(page: Page, plain: set[Element]) -> list[Element]:
+def _homes(page: Page, plain: set[Element], furniture: set[Element]) -> list[Element]:
     """The element that stands for each line's region: as a rule its nearest longer container.
 
     An article is one region. So is a plain container, except for a part that has the headline and
@@ -100,7 +181,7 @@ def _homes(page: Page, plain: set[Element]) -> list[Element]:
             homes[element] = homes[before]
         else:
             homes[element] = element
-        if element.size and not element.furniture:
+        if element.size and element not in furniture:
             latest[element.parent] = None if titled else element
     return [homes[line.element] for line in page.lines]
 

@@ -1,11 +1,15 @@
 """Main-text extraction on made-up pages whose article is known."""
 
+import math
+from statistics import fmean
+
 import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from loanflow.llm.extraction import extract_text, main_text, smooth, threshold
+from loanflow.llm import extraction
+from loanflow.llm.extraction import boundary, extract_text, main_text, smooth, threshold
 from tests.llm.corpora import documents, prose, with_clashing_columns
 
 PARAGRAPHS = ["Short.", prose(1, 60), "No.", "Yes.", prose(2, 900), prose(3, 40), "End."]
@@ -54,6 +58,63 @@ def test_boxes_without_telling_names(box, body):
     assert main_text(f"<main>{page.format(**PARTS)}</main>") == ARTICLE
 
 
+ONE, TWO, MORE = prose(1, 60), prose(2, 50), prose(3, 40)
+TITLE, BODY, TEXT = "<h1>Title</h1>", f"<p>{ONE}</p><p>{TWO}</p>", f"Title {ONE} {TWO}"
+SITE = f"<header><h1>Site</h1></header><div>{PARTS['menu']}</div>"
+REMARK = "<div><b>someone</b> <i>today</i><p>So <b>true</b>, <i>well</i> put.</p></div>"
+# Pages in which a name, a link or a box must not cost the article any of its text.
+WHOLE = [
+    (f'<article class="post tag-social"><h2>Title</h2>{BODY}</article>', TEXT),
+    (f'<main><article class="post comments-open"><h2>Title</h2>{BODY}</article></main>', TEXT),
+    (f'<div class="content has-sidebar"><article><h2>Title</h2>{BODY}</article></div>', TEXT),
+    (f'<div class="widget"><h2>Title</h2>{BODY}</div>', TEXT),
+    (f"<article>{TITLE}{BODY}<section id=related-work><h2>A</h2><p>{MORE}", f"{TEXT} A {MORE}"),
+    (f"<article>{TITLE}{BODY}<section id=side-effects><p>{MORE}</section>", f"{TEXT} {MORE}"),
+    (f"<article>{TITLE}{BODY}<p>At <span class=share-price>42</span> now", f"{TEXT} At 42 now"),
+    (f"<article>{TITLE}{BODY}<div>A <span class=share>half</span> each", f"{TEXT} A half each"),
+    (f"<article>{TITLE}{BODY}<table><tr><td><a>France</a><td>68</table>", f"{TEXT} France 68"),
+    (f"<div>{TITLE}{BODY}<table><tr><td>68<td><a>France</a></table></div>", f"{TEXT} 68 France"),
+    (f"<article>{TITLE}<ul><li><a>A</a><li><a>B</a></ul>{BODY}", f"Title A B {ONE} {TWO}"),
+    (f"{TITLE}<div class=a>{BODY}</div><div class=b>{BODY}</div>", f"{TEXT} {ONE} {TWO}"),
+]
+# Pages in which nothing but the ratios tells the article from the rest.
+BY_RATIO = [
+    f"<article>{TITLE}{BODY}<div>{REMARK * 6}</div></article>",
+    f"<article>{TITLE}<p>{ONE}</p><div class=ad>Buy now</div><p>{TWO}</p></article>",
+    f"<article>{TITLE}{BODY}<div class=share-this>Tell a friend</div></article>",
+    f"<article>{TITLE}{BODY}<div class=comment-list><p>{MORE}</p></div></article>",
+    f"{TITLE}<div class=a>{BODY}</div><div class=b>{REMARK * 6}</div>",
+]
+
+
+@pytest.mark.parametrize("before", ["", SITE], ids=["alone", "in a site"])
+@pytest.mark.parametrize("case", range(len(WHOLE)))
+def test_no_part_of_an_article_is_lost(before, case):
+    page, text = WHOLE[case]
+    assert main_text(before + page) == text
+
+
+@pytest.mark.parametrize("case", range(len(BY_RATIO)))
+def test_the_clusters_decide_where_an_article_ends(monkeypatch, case):
+    assert main_text(BY_RATIO[case]) == main_text(SITE + BY_RATIO[case]) == TEXT
+    monkeypatch.setattr(extraction, "boundary", lambda ratios: 0)
+    assert main_text(BY_RATIO[case]) != TEXT
+
+
+@pytest.mark.parametrize("size", [1, 2, 9, 40])
+def test_smoothing_and_clustering_equal_their_definitions(size):
+    values = np.random.default_rng(size).uniform(0, 6, size)
+    bell = {step: math.exp(-(step**2) / 2) for step in range(-3, 4)}
+    nearby = ([values[min(max(at + step, 0), size - 1)] for step in bell] for at in range(size))
+    smoothed = [np.dot(near, list(bell.values())) / sum(bell.values()) for near in nearby]
+    assert smooth(values) == pytest.approx(smoothed)
+
+    rising = sorted([0, *smoothed])
+    splits = ((rising[:cut], rising[cut:]) for cut in range(1, size + 1))
+    best = min(splits, key=lambda split: sum(len(part) * np.var(part) for part in split))
+    assert boundary(smooth(values)) == pytest.approx(fmean(map(fmean, best)))
+
+
 def test_tag_ratios_alone_tell_prose_from_longer_but_heavily_tagged_text():
     listing = "<p><i>one</i> <i>two</i> <i>six</i></p>" * 300
     prose_only = f"<p>{prose(1, 60)}</p><p>{prose(2, 60)}</p>"
