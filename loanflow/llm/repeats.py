@@ -63,7 +63,8 @@ def find_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, crowd: int = CRO
 
     Every row comes back, with its other columns. Null and short texts have no spans. A row without
     an id takes no part and has none. Rows equal in id and text are one document and get the same
-    spans; different texts under one id are ordered by their hash.
+    spans; different texts under one id are ordered by their hash. Texts of any length are taken
+    whole, and an empty table stays empty.
     """
     choices = anchor_choices(min_length)
     identity = [F.col("doc_id").cast("long"), F.xxhash64(utf8("text")).alias("version")]
@@ -73,14 +74,14 @@ def find_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, crowd: int = CRO
     excerpts = map_batches(suspects, partial(_cut_excerpts, window=min_length), EXCERPT)
     excerpts = settle(_keyed(excerpts, min_length, choices))
     splits = [partial(_narrow, window=min_length, width=w) for w in NARROWER if w < choices]
-    keyed = split_crowded(excerpts.where("key IS NOT NULL"), ["key"], crowd, splits)
-    shards = keyed.select("key", *POSITION, "bytes").repartition("key")
+    keyed = split_crowded(excerpts.where("key IS NOT NULL"), ["key"], crowd, [*splits, _fold])
+    shards = keyed.where("key IS NOT NULL").select("key", *POSITION, "bytes").repartition("key")
     matches = map_batches(
         shards.sortWithinPartitions("key", *POSITION),
         partial(_earlier_matches, window=min_length),
         "doc_id long, version long, start long, end long",
     )
-    folded = excerpts.where("key IS NULL")
+    folded = excerpts.unionByName(keyed).where("key IS NULL")
     folded = project(folded, *POSITION, end=f"start + windows + {min_length - 1}L")
 
     match = spare_name()
@@ -191,6 +192,17 @@ def _narrow(excerpts: DataFrame, window: int, width: int) -> DataFrame:
     return _keyed(narrowed, window, width)
 
 
+def _fold(windows: DataFrame) -> DataFrame:
+    """Of single windows with equal bytes, only the earliest keeps its key and goes to a shard.
+
+    It is found by an aggregation and joined back by position, so no step gathers the copies.
+    """
+    row = ", ".join([*POSITION, "windows", "lead", "key"])
+    earliest = project(summarize(windows, ["bytes"], row=f"min(struct({row}))"), "row.*", "bytes")
+    later = windows.join(earliest, POSITION, "anti").drop("key", "bytes")
+    return earliest.unionByName(later, allowMissingColumns=True)
+
+
 def _earlier_matches(batches: Batches, window: int):
     """The spans to remove from excerpts that come sorted by key and position, shard by shard.
 

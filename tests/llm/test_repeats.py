@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from loanflow.llm import repeats
 from loanflow.llm.repeats import find_repeats
 from loanflow.llm.spans import remaining_bytes, remaining_text
 from loanflow.llm.suffixes import longest_previous_factors, sort_short_suffixes, suffix_array
@@ -80,3 +81,19 @@ def test_a_cut_character_stays_as_bytes_and_goes_as_text(spark):
 
 def test_an_empty_table(spark):
     assert remaining_bytes(find_repeats(documents(spark, []))).collect() == []
+
+
+def test_a_passage_in_thousands_of_contexts_crowds_no_shard(spark, monkeypatch):
+    rows = [(n, f"{prose(n, 4)} {prose(-1, 30)[:120]} {prose(n, 4, 'de')}") for n in range(3000)]
+    largest, split = [], repeats.split_crowded
+
+    def measured(*arguments):
+        keyed = split(*arguments)
+        sizes = keyed.where("key IS NOT NULL").groupBy("key").count()
+        largest.extend(sizes.selectExpr("max(count)").first())
+        return keyed
+
+    monkeypatch.setattr(repeats, "split_crowded", measured)
+    found = repeats.find_repeats(documents(spark, rows), crowd=200).collect()
+    assert {row.doc_id: list(map(tuple, row.spans)) for row in found} == plain_spans(rows, 100)
+    assert largest[0] <= 200
