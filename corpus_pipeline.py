@@ -29,9 +29,11 @@ from loanflow.sources.workspace import run_folder
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that are null, have no letter or resemble no language of the labelled ones.
 
-    A row with a null `lang` teaches nothing but is judged like any other. Repeated rows stay.
+    A row with a null `lang` teaches nothing but is judged like any other. Without labels, or
+    without that column, every text with a letter stays. Repeated rows stay.
     """
-    return keep_identified(_wrapped(docs), learn_profiles(docs)).select("document.*")
+    labelled = docs if "lang" in docs.columns else docs.withColumn("lang", F.expr("string(NULL)"))
+    return keep_identified(_wrapped(docs), learn_profiles(labelled)).select("document.*")
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,13 +48,14 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out the passages that occur earlier, and drop the documents that this leaves blank.
 
-    Null and empty texts and rows without an id stay as they are. Repeated rows are cut alike.
+    Null and empty texts and rows without an id stay as they are. Repeated rows are cut alike. An
+    integer column `n_chars` follows the new length and keeps its type; any other is left alone.
     """
     cut = remaining_text(find_repeats(_wrapped(docs)))
     changed, kept, document = F.size("spans") > 0, F.col("kept"), F.col("document")
     shortened = document.withField("text", kept)
-    if "n_chars" in docs.columns:
-        shortened = shortened.withField("n_chars", F.length(kept))
+    if (kind := dict(docs.dtypes).get("n_chars")) in ("tinyint", "smallint", "int", "bigint"):
+        shortened = shortened.withField("n_chars", F.length(kept).try_cast(kind))
     remaining = cut.where(~changed | kept.rlike(r"\S"))
     return remaining.select(F.when(changed, shortened).otherwise(document).alias("d")).select("d.*")
 

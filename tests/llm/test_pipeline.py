@@ -83,3 +83,12 @@ def test_an_empty_table_keeps_its_columns_through_the_stages(spark, corpus):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, docs, folder).dtypes == docs.dtypes
     assert corpus_pipeline.run(spark, folder).collect() == []
+
+
+def test_a_very_long_text_without_a_language_and_with_a_textual_length(spark, sample_book):
+    shared, long = prose(1, 60), prose(2, 150_000)
+    rows = [(1, shared, "mine"), (2, f"{long} {shared}", "mine")]
+    docs = documents(spark, rows, "doc_id long, text string, n_chars string")
+    for stage in (corpus_pipeline.filter_languages, corpus_pipeline.remove_repeated_passages):
+        docs = spark.createDataFrame(stage(spark, docs, sample_book).toArrow())
+    assert sorted(map(tuple, docs.collect())) == [rows[0], (2, f"{long} ", "mine")]
