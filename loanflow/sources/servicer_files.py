@@ -11,7 +11,7 @@ name is the label, unless the table `file_names` of the job that loads it gives
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql import functions as F
 
 from loanflow.functions.amounts import total
 from loanflow.operators.frames import (
@@ -21,8 +21,10 @@ from loanflow.operators.frames import (
     project,
     split_generated_code,
     summarize,
+    watch,
 )
 from loanflow.schemas import MONEY, MONEY_TOTAL, SNAPSHOT, Layout
+from loanflow.session import configured
 from loanflow.sources.folders import exists
 from loanflow.sources.tables import NULL_TOKEN, empty_table, read_table, store, write_lines
 from loanflow.sources.workspace import lookup_side, small_side
@@ -48,6 +50,13 @@ HEADER = ",".join(f'(?:{name}|"{name}")' for name in SNAPSHOT)
 INTEGER = r"[+-]?[0-9]++"
 AMOUNT = rf"{INTEGER}(?:\.[0-9]++)?(?:[eE]{INTEGER})?"
 
+# No file is this large, and opening one costs as much, so Spark neither splits nor packs them.
+ONE_TASK_PER_FILE = {
+    "spark.sql.files.maxPartitionBytes": str(2**40),
+    "spark.sql.files.openCostInBytes": str(2**40),
+    "spark.sql.files.maxPartitionNum": str(2**31 - 1),
+}
+
 _COLUMNS = tuple(enumerate(SNAPSHOT.items()))
 
 
@@ -72,10 +81,11 @@ def lay_out_files(
     write_lines(project(placed.orderBy(*levels, "line_no"), *levels, text=text), folder, levels)
 
 
-def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """The lines of all files under a folder; pass `spark.read` or `spark.readStream`."""
+def read_lines(reader: DataFrameReader, files: str | list[str]) -> DataFrame:
+    """The lines of all files under a folder, or of files that are listed by their exact paths."""
+    reader = reader.option("__globPaths__", isinstance(files, str))
     return project(
-        reader.text(folder, lineSep="\n", recursiveFileLookup=True),
+        reader.text(files, lineSep="\n", recursiveFileLookup=True),
         path="_metadata.file_path",
         starts_file="_metadata.file_block_start = 0",
         line_text="value",
@@ -150,11 +160,8 @@ def _given_names(spark: SparkSession, job_dir: str | None) -> DataFrame:
 
 def _files(lines: DataFrame, names: DataFrame) -> DataFrame:
     """Per `path`, the name of its file and whether that begins with the header."""
-    numbered = derive(lines.where("starts_file"), position="monotonically_increasing_id()")
-    # Spark's reader has already dropped a byte-order mark from the very first line.
-    is_header = _matches(_without_cr("line_text"), HEADER)
     paths = derive(
-        summarize(numbered, ["path"], headed=f"min_by({is_header}, position)"),
+        _probe_headers(lines),
         file=r"regexp_replace(path, r'(/parts_of=[^/]*\.d)/[^/]*$', '$1')",
     )
     # A path is a URI, in which a plus sign stands for itself.
@@ -168,6 +175,25 @@ def _files(lines: DataFrame, names: DataFrame) -> DataFrame:
     )
 
 
+def _probe_headers(lines: DataFrame) -> DataFrame:
+    """Whether each `path` is `headed`, from one read buffer of it however large it is.
+
+    A limit stops every task after its first line, and each file has a task of its own. Those lines
+    are observed on their way to the limit, which would let only one through. The driver gets one
+    flag for each path of its own file listing.
+    """
+    spark = lines.sparkSession
+    # Spark's reader has already dropped a byte-order mark from the very first line.
+    verdict = f"struct(path, {_matches(_without_cr('line_text'), HEADER)} AS headed)"
+    is_first = f"monotonically_increasing_id() % {2**33} = 0 AND starts_file"
+    openings = project(lines, opening=f"if({is_first}, {verdict}, NULL)")
+    watched, seen = watch(openings, files="to_json(collect_set(opening))")
+    with configured(spark, ONE_TASK_PER_FILE):
+        watched.limit(1).write.format("noop").mode("append").save()
+    files = F.from_json(F.lit(seen.get["files"]), "array<struct<path: string, headed: boolean>>")
+    return spark.range(1, numPartitions=1).select(F.inline(files))
+
+
 def _matches(text: str, pattern: str) -> str:
     return rf"{text} RLIKE r'\A{pattern}\z'"
 

@@ -5,8 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from loanflow.sources import servicer_files
 from loanflow.sources.incremental import PartedTable
 from loanflow.sources.servicer_files import FILE_LOG, PARSED_LINE
+from loanflow.sources.tables import empty_table
 from loanflow.streaming.job import StreamJob
 
+BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 class FileLanding(StreamJob):
     """Appends each batch to `lines`, split by outcome, and one row per file to `file_log`.
@@ -22,10 +25,16 @@ class FileLanding(StreamJob):
         self.log = PartedTable(spark, f"{output_dir}/file_log", FILE_LOG)
 
     def source(self, folder: str) -> DataFrame:
-        return servicer_files.read_lines(self.reader(), folder)
+        """The paths of the files that land. Their content is left for `process` to read."""
+        files = self.reader().load(folder, "binaryFile", BINARY_FILE, recursiveFileLookup=True)
+        return files.select("path")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = self.lines.append(batch_id, servicer_files.parse_lines(batch, self.output_dir))
+        parsed = empty_table(batch.sparkSession, PARSED_LINE)
+        if paths := [row.path for row in batch.collect()]:
+            lines = servicer_files.read_lines(batch.sparkSession.read, paths)
+            parsed = servicer_files.parse_lines(lines, self.output_dir)
+        parsed = self.lines.append(batch_id, parsed)
         self.log.append(batch_id, servicer_files.file_log(parsed))
 
     def result(self) -> DataFrame:
