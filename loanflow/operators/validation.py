@@ -100,11 +100,10 @@ def screen_by_route(
     rows = project(snapshots.where(IDENTIFIED), *SNAPSHOT_KEY, *hints, version=VERSION)
     crowded = (probed or probe(snapshots)).crowded
     if crowded is None:
-        return [_judge(derive(_fill_units_by_window(rows, *hints), condensed="false"))]
+        return [_judge(_fill_units_by_window(rows, *hints), condensed="false")]
 
     usual, many = _set_apart(rows, crowded)
-    usual = derive(usual, condensed="false")
-    condensed = derive(stage(extreme_versions(many)), condensed="true")
+    usual, condensed = _marked(usual, False), _marked(stage(extreme_versions(many)), True)
     sizes = summarize(condensed, ["cust"], size="count(*)")
     oversized = project(sizes.where(f"size > {MAX_LOAN_ROWS}"), "cust")
     if oversized.isEmpty():
@@ -170,7 +169,12 @@ def _set_apart(rows: DataFrame, loans: list[int] | DataFrame) -> tuple[DataFrame
     return rows.where(f"NOT {listed}"), rows.where(listed)
 
 
-def _judge(placed: DataFrame) -> DataFrame:
+def _marked(rows: DataFrame, condensed: bool) -> DataFrame:
+    """Inside the version the mark is never pruned, so all readers can share the one shuffle."""
+    return rows.withColumn("version", F.col("version").withField("condensed", F.lit(condensed)))
+
+
+def _judge(placed: DataFrame, condensed: str = "version.condensed") -> DataFrame:
     judged = derive(
         placed,
         is_repeat=f"lag({SNAPSHOT_MONTH}) {IN_ORDER} <=> {SNAPSHOT_MONTH}",
@@ -179,7 +183,8 @@ def _judge(placed: DataFrame) -> DataFrame:
     return project(
         judged.where("NOT (agreed AND is_repeat)"),
         *(name if name in SNAPSHOT_KEY else f"version.{name}" for name in SNAPSHOT),
-        *("sent_unit", "condensed"),
+        "sent_unit",
+        condensed=condensed,
         verdict="if(agreed, 'accepted', 'conflict')",
     )
 

@@ -16,6 +16,7 @@ from pyspark.errors import StreamingQueryException
 
 from loanflow.queries.catalog import statement
 from loanflow.schemas import SNAPSHOT, SOURCE_TABLES, ddl
+from loanflow.sources import folders, tables
 from loanflow.sources.incremental import PartedTable
 
 ARROW_TYPES = {
@@ -68,10 +69,10 @@ def write_rows(path, table, rows):
     pq.write_table(arrow_table(SOURCE_TABLES[table], rows), path)
 
 
-def write_book(folder, **tables):
+def write_book(folder, **given):
     """Write all source tables, empty unless given, and return the folder."""
     for table in SOURCE_TABLES:
-        write_rows(f"{folder}/{table}.parquet", table, tables.get(table, []))
+        write_rows(f"{folder}/{table}.parquet", table, given.get(table, []))
     return str(folder)
 
 
@@ -110,6 +111,25 @@ def assert_as_stated(result, query, book_dir):
     assert_same_table(result.toArrow(), run_sql(book_dir, statement(query)))
 
 
+class Landing:
+    """The input folders of one job, which is started afresh for every run."""
+
+    def __init__(self, spark, folder, job_class, **sizing):
+        self.job = job_class(spark, f"{folder}/out", **sizing)
+        self.folders = {feed: f"{folder}/in/{feed}" for feed in job_class.feeds}
+        self.files = 0
+
+    def land(self, *batches):
+        for (feed, folder), rows in zip(self.folders.items(), batches, strict=True):
+            self.files += 1
+            write_rows(f"{folder}/{self.files}.parquet", feed, rows)
+        return self
+
+    def run(self):
+        self.job.start(*self.folders.values()).awaitTermination()
+        return self.job.result()
+
+
 class Stopped(Exception):
     """A stop that a test causes on purpose."""
 
@@ -132,6 +152,39 @@ def stopping_at(table, part=None):
     assert stop.type is Stopped or "Stopped" in str(stop.value)
 
 
+@contextmanager
+def stopping_in_run(name):
+    """Stop the job once it has begun to write this table of a run, or its commit record."""
+    claim, move = tables.claim, folders.move
+
+    def half_claim(spark, path):
+        if "/runs/" in path and Path(path).name == name:
+            Path(path, "_temporary").mkdir(parents=True)
+            raise Stopped
+        return claim(spark, path)
+
+    def half_move(spark, source, target):
+        if Path(target).name == name:
+            raise Stopped
+        move(spark, source, target)
+
+    with patch.object(tables, "claim", half_claim), patch.object(folders, "move", half_move):
+        with pytest.raises(Stopped):
+            yield
+
+
+@contextmanager
+def unreadable(paths):
+    """Corrupt files on purpose for the length of the block, so that reading any would fail."""
+    contents = {path: path.read_bytes() for path in paths}
+    assert contents
+    for path, content in contents.items():
+        path.write_bytes(bytes(len(content)))
+    yield
+    for path, content in contents.items():
+        path.write_bytes(content)
+
+
 def files_under(folder):
     """Every file with its time of last change, to show that a folder was left alone."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}

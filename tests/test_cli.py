@@ -1,5 +1,7 @@
 """The command line, from arguments to stored results."""
 
+from pathlib import Path
+
 import pytest
 
 from loanflow import cli
@@ -32,6 +34,7 @@ def test_the_ledger_can_carry_columns_and_convert_write_offs(spark, run, tmp_pat
     write_rows(raw, "loan_snapshots", rows)
     write_rows(units, "reporting_units", [{"unit": 10, "wof_basis": "ytd"}])
     run("ledger", raw, output, "--carry", "ccy", "unit", "--units", units)
+    output = run("current", output).strip()
     typed = spark.read.parquet(f"{output}/ledger")
     for ledger in (typed, spark.read.csv(f"{output}/ledger_csv", header=True, inferSchema=True)):
         written_off = ledger.where("bal_type = 'gca' AND m_type = 'm.wof'")
@@ -49,6 +52,25 @@ def test_a_ledger_is_audited_where_it_lies_in_either_format(run, tmp_path):
         assert [line for line in report if ": 0" not in line] == ["category_proof: 1 findings"]
     assert files_under(tmp_path / "out") == before
 
+    run("audit", tmp_path / "out/ledger", tmp_path / "audit", "--fail-on", "blocking")
+    with pytest.raises(SystemExit, match="fails category_proof"):
+        run("audit", tmp_path / "out/ledger", tmp_path / "audit", "--fail-on", "any")
+
+
+def test_a_refused_or_damaged_release_ends_with_a_failure(run, tmp_path):
+    write_rows(tmp_path / "raw.parquet", "loan_snapshots", [snapshot(1), snapshot(2, 60)])
+    assert run("history", tmp_path / "raw.parquet", tmp_path / "history") == "4 versions\n"
+    for day, entries in (("2024-01-09", 0), ("2024-01-10", 4)):
+        assert run("as-known", tmp_path / "history", tmp_path / day, day) == f"{entries} entries\n"
+
+    run("release", tmp_path / "2024-01-10/ledger", tmp_path / "store", "--candidate", "january")
+    with pytest.raises(SystemExit, match="is empty"):
+        run("release", tmp_path / "2024-01-09/ledger", tmp_path / "store")
+    assert run("verify", tmp_path / "store/releases").count("intact") == 3
+    next(Path(run("current", tmp_path / "store/releases").strip()).rglob("*.csv")).unlink()
+    with pytest.raises(SystemExit, match="is damaged"):
+        run("verify", tmp_path / "store/releases")
+
 
 @pytest.mark.parametrize(
     ("last_column", "problem"),

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from loanflow.operators import calendar, validation
 from loanflow.operators.calendar import period_of
 from loanflow.operators.frames import derive, join_on, summarize
 from loanflow.operators.ledger import derive_ledger
@@ -19,7 +20,7 @@ from loanflow.reports.disclosures import roll_forward
 from loanflow.sources import tables, workspace
 from loanflow.sources.servicer_files import parse_lines, read_lines
 from loanflow.sources.tables import store
-from tests.support import HEADER
+from tests.support import HEADER, assert_as_stated
 
 JIT_LIMIT = 8000
 
@@ -66,13 +67,50 @@ def test_the_main_job_shuffles_the_snapshots_by_account_once(
     assert shuffles_by_account(written_plans) == 1
 
 
+def test_huge_and_many_crowded_loans_leave_the_others_their_one_shuffle(
+    spark, messy_book, tmp_path, configure, monkeypatch, plan_of, written_plans
+):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    limits = {"CROWDED_ROWS": 30, "SAMPLED_SHARE": 1, "MAX_LISTED_LOANS": 1, "MAX_LOAN_ROWS": 35}
+    for name, limit in limits.items():
+        monkeypatch.setattr(validation, name, limit)
+    monkeypatch.setattr(workspace, "MAX_BROADCAST_ROWS", 1000)
+    usual, huge = map(plan_of, validation.screen_by_route(read_snapshots(spark, messy_book)))
+    assert (usual.count("Exchange hashpartitioning"), usual.count("SortMergeJoin")) == (1, 0)
+    assert re.search(r"Exchange hashpartitioning\(cust#\w+, unit", huge)
+
+    written_plans.clear()
+    run = run_ledger(spark, f"{messy_book}/loan_snapshots.parquet", str(tmp_path))
+    (booking,) = (plan for plan in written_plans.values() if "Window" in plan)
+    shuffled = re.findall(r"- Exchange hashpartitioning\(cust#\w+, \d.*\n(.*)", booking)
+    assert sum("Aggregate" not in child for child in shuffled) == 1
+    assert "Exchange" not in booking.partition("Union")[0]
+    assert_as_stated(run.ledger, "movement_ledger", messy_book)
+
+
+def test_an_audit_scans_and_shuffles_the_entries_once(spark, sample_book, written_plans):
+    all_queries()["ledger_audit"](spark, sample_book)
+    plan = written_plans["findings"]
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)
+    assert "partial_sum" in plan.partition("Exchange")[2]
+    assert "tran_ccy" not in written_plans["sign_off"]
+
+
+@pytest.mark.parametrize(
+    "job", ["wide_movements", "ledger_run_from_csv", "monthly_close", "unit_move_eliminations"]
+)
+def test_a_job_that_stores_the_book_runs_no_period_scan(spark, sample_book, monkeypatch, job):
+    monkeypatch.setattr(calendar, "summarize", None)
+    assert_as_stated(all_queries()[job](spark, sample_book), job, sample_book)
+
+
 def test_the_main_job_shuffles_no_entry(spark, sample_book, tmp_path, written_plans):
     run_ledger(spark, f"{sample_book}/loan_snapshots.parquet", str(tmp_path))
     assert "Exchange" not in written_plans["unreconciled"]
     above, below = written_plans["ledger"].split("Generate posexplode")
     assert (above.count("Exchange"), below.count("Exchange")) == (0, 1)
-    months = list(tmp_path.glob("ledger/year=*/month=*"))
-    assert len(list(tmp_path.glob("ledger/*/*/*.parquet"))) == len(months) > 1
+    months = list(tmp_path.glob("runs/*/ledger/year=*/month=*"))
+    assert len(list(tmp_path.glob("runs/*/ledger/*/*/*.parquet"))) == len(months) > 1
 
 
 def test_raw_snapshots_become_a_ledger_with_one_scan_and_one_shuffle(spark, sample_book, plan_of):

@@ -10,7 +10,7 @@ from loanflow.schemas import LayoutError
 from loanflow.sources import incremental
 from loanflow.sources.incremental import Buckets, KeyedTable
 from loanflow.sources.workspace import shared_folder
-from tests.support import frame, rows_of
+from tests.support import frame, rows_of, stopping_at
 
 LAYOUT = {"key": "int", "value": "string"}
 
@@ -35,19 +35,46 @@ def test_small_changes_are_folded_without_copying_the_table(spark, tmp_path, mon
     monkeypatch.setattr(incremental, "FOLD", 2)
     layout, buckets = {"cust": "bigint", "value": "int"}, Buckets(3)
     table = KeyedTable(spark, str(tmp_path), layout, ["cust"], max_changes=2, buckets=buckets)
-    table.upsert(0, frame(spark, layout, [(cust, 0) for cust in range(40)]))
+    table.upsert(0, frame(spark, layout, [(cust, 0) for cust in range(120)]))
     for version in range(1, 9):
         table.upsert(version, frame(spark, layout, [(7, version)]))
 
     assert [path.name for path in tmp_path.glob("full/version=*")] == ["version=0"]
-    assert rows_of(table.read(), "value") == {(0,): 39, (8,): 1}
+    assert rows_of(table.read(), "value") == {(0,): 119, (8,): 1}
     assert rows_of(table.read(before=7).where("cust = 7")) == {(7, 6): 1}
     nearby = table.read(within=buckets.touched_by(frame(spark, layout, [(7, 0)])))
-    assert (7, 8) in rows_of(nearby) and nearby.count() < 40
+    assert (7, 8) in rows_of(nearby) and nearby.count() < 120
     # Versions 1 and 8 on their own, 2 to 3 as one fold, and 4 to 7 as another.
     assert sum("/changes" in path for path in table.read().inputFiles()) == 4
 
 
+def test_only_buckets_with_many_changes_are_copied(spark, tmp_path):
+    layout, buckets = {"cust": "bigint", "value": "int"}, Buckets(3)
+    table = KeyedTable(spark, str(tmp_path), layout, ["cust"], max_changes=1, buckets=buckets)
+    placed = spark.range(30).toDF("cust").selectExpr("cust", buckets.of_row()).collect()
+    busy, emptied, quiet = ([cust for cust, at in placed if at == bucket] for bucket in range(3))
+    states = [{}]
+
+    def merge(updated, deleted=()):
+        version, kept = len(states) - 1, states[-1].keys() - deleted
+        states.append({cust: states[-1][cust] for cust in kept} | dict.fromkeys(updated, version))
+        changes = [(cust, version, cust in deleted) for cust in [*updated, *deleted]]
+        table.merge(version, frame(spark, {**layout, "deleted": "boolean"}, changes))
+
+    merge(range(30))
+    merge([*busy, quiet[0]])
+    merge([quiet[1]], deleted=emptied)
+    with stopping_at("full"):
+        merge(busy)
+    merge([emptied[0]])
+
+    complete = [marker.parent for marker in sorted(tmp_path.glob("full/*/_SUCCESS"))]
+    copied = [sorted(int(path.name[-1]) for path in copy.glob("bucket=*")) for copy in complete]
+    assert copied == [[0, 1, 2], [0], [], [0, 1]]
+    for version, state in enumerate(states):
+        assert rows_of(table.read(before=version)) == dict.fromkeys(state.items(), 1)
+
+
 def test_only_differences_become_changes(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), LAYOUT, ["key"])
     stored = frame(spark, LAYOUT, [(None, None), (1, "same"), (2, "old"), (3, None)])

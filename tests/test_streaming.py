@@ -19,11 +19,13 @@ from loanflow.streaming.write_off_match import WriteOffMatch
 from tests.messy_book import messy_tables
 from tests.support import (
     HEADER,
+    Landing,
     assert_as_stated,
     rows_of,
     snapshot,
     snapshots,
     stopping_at,
+    unreadable,
     write_book,
     write_rows,
 )
@@ -32,32 +34,13 @@ from tests.support import (
 JOBS = {
     "stream_correction_upsert": (CurrentCorrections, ["current"]),
     "stream_closing_totals": (ClosingTotals, ["totals"]),
-    "stream_category_changes": (CategoryAlerts, ["received", "alerts"]),
+    "stream_category_changes": (CategoryAlerts, ["received", "alerts", "accounts"]),
     "stream_movement_ledger": (LiveLedger, ["rejected_snapshots", "ledger"]),
     "stream_arrival_monitor": (ArrivalMonitor, ["deliveries"]),
     "stream_write_off_match": (WriteOffMatch, ["events", "matches"]),
 }
 
 
-class Landing:
-    """The input folders of one job, which is started afresh for every run."""
-
-    def __init__(self, spark, folder, job_class, **sizing):
-        self.job = job_class(spark, f"{folder}/out", **sizing)
-        self.folders = {feed: f"{folder}/in/{feed}" for feed in job_class.feeds}
-        self.files = 0
-
-    def land(self, *batches):
-        for (feed, folder), rows in zip(self.folders.items(), batches, strict=True):
-            self.files += 1
-            write_rows(f"{folder}/{self.files}.parquet", feed, rows)
-        return self
-
-    def run(self):
-        self.job.start(*self.folders.values()).awaitTermination()
-        return self.job.result()
-
-
 @pytest.mark.parametrize("query", JOBS)
 def test_shuffled_batches_with_stops(spark, messy_book, tmp_path, query):
     job_class, stops = JOBS[query]
@@ -87,14 +70,14 @@ def test_a_query_resumes_after_a_stop_in_each_delivery(spark, messy_book, tmp_pa
     job_class, stops = JOBS.get(query, (FileLanding, ["lines", "file_log"]))
 
     def run():
-        return getattr(streams, query)(spark, messy_book, str(tmp_path))
+        return getattr(streams, query)(spark, messy_book, str(tmp_path), buckets=3)
 
     for delivery in range(3):
         with stopping_at(stops[delivery % len(stops)], delivery):
             run()
     for _ in range(2):
         assert_as_stated(run(), query, messy_book)
-    job = job_class(spark, str(tmp_path))
+    job = job_class(spark, str(tmp_path), buckets=3)
     if job_class is LiveLedger:
         assert_as_stated(job.quarantine.read(), "rejected_snapshots", messy_book)
     if job_class is FileLanding:
@@ -124,15 +107,9 @@ def test_a_batch_of_one_loan_reads_only_its_bucket(spark, tmp_path, job_class):
 
     (own,) = snapshots(spark, late).selectExpr(landing.job.buckets.of_row()).first()
     stored = tmp_path.glob("out/**/bucket=*/*.parquet")
-    others = {path: path.read_bytes() for path in stored if path.parent.name != f"bucket={own}"}
-    assert others
-    # The other buckets are corrupted on purpose for one batch, so that reading any would fail.
-    for path, content in others.items():
-        path.write_bytes(bytes(len(content)))
-    landing.land(*[late] * len(job_class.feeds))
-    landing.job.start(*landing.folders.values()).awaitTermination()
-    for path, content in others.items():
-        path.write_bytes(content)
+    with unreadable(path for path in stored if path.parent.name != f"bucket={own}"):
+        landing.land(*[late] * len(job_class.feeds))
+        landing.job.start(*landing.folders.values()).awaitTermination()
 
     everything = write_book(tmp_path / "all", **dict.fromkeys(job_class.feeds, book + late))
     query = next(name for name, (job, _) in JOBS.items() if job is job_class)
@@ -206,13 +183,14 @@ def test_each_landed_file_is_loaded_once(spark, tmp_path):
     folder.mkdir()
     for number, table in enumerate(["lines", "file_log"]):
         text = f"{HEADER}\n{number},2024,1,10,eur,term,1,N,5,5,-1,NA,NA,NA\nEND\n"
-        (folder / f"{number}.csv").write_text(text)
+        (folder / f"[{number}] 1+2 100%.csv").write_text(text)
         with stopping_at(table):
             job.start(str(folder)).awaitTermination()
         job.start(str(folder)).awaitTermination()
     assert sorted(rows_of(job.loaded(), "cust").elements()) == [(0,), (1,)]
     assert rows_of(job.rejected(), "line_text", "reason") == {("END", "field_count"): 2}
-    assert rows_of(job.result(), "file_name", "total_lines") == {("0.csv", 3): 1, ("1.csv", 3): 1}
+    logged = rows_of(job.result(), "file_name", "total_lines")
+    assert logged == {(f"[{number}] 1+2 100%.csv", 3): 1 for number in range(2)}
 
 
 def test_replayed_files_give_the_typed_table_of_a_batch_load(spark, messy_book, tmp_path):

@@ -39,16 +39,17 @@ def test_a_missing_unit_is_the_smallest_of_the_earliest_valid_month(spark):
 
 
 @pytest.mark.parametrize("listed", [1000, 1])
-@pytest.mark.parametrize(("loan_rows", "unused"), [(0, "window"), (10_000, "join")])
+@pytest.mark.parametrize(("loan_rows", "routes"), [(0, 2), (35, 2), (10_000, 1)])
 def test_the_routes_for_crowded_loans_give_the_same_book_and_quarantine(
-    spark, messy_book, monkeypatch, listed, loan_rows, unused
+    spark, messy_book, monkeypatch, listed, loan_rows, routes
 ):
     monkeypatch.setattr(validation, "CROWDED_ROWS", 20)
     monkeypatch.setattr(validation, "SAMPLED_SHARE", 0.5)
     monkeypatch.setattr(validation, "MAX_LISTED_LOANS", listed)
     monkeypatch.setattr(validation, "MAX_LOAN_ROWS", loan_rows)
-    monkeypatch.setattr(validation, f"_fill_units_by_{unused}", None)
+    monkeypatch.setattr(validation, "MAX_CROWDED_LOANS", 30)
     raw = read_snapshots(spark, messy_book)
+    assert len(validation.screen_by_route(raw)) == routes
     assert_as_stated(accept(raw), "accepted_snapshots", messy_book)
     assert_as_stated(rejected_rows(raw, screen(raw)), "rejected_snapshots", messy_book)
 

@@ -8,6 +8,7 @@ import pytest
 
 from loanflow.plans.journal import UnbalancedJournal, export_journals
 from loanflow.queries.catalog import all_queries
+from loanflow.sources.runs import Runs
 from tests.support import rows_of, snapshot, write_book
 
 MONTH = "month(date)"
@@ -212,7 +213,7 @@ def test_monthly_write_offs_and_their_ledger(query, tmp_path):
     ledger = query("ledger_with_monthly_write_offs", rows, [tmp_path], reporting_units=YEAR_TO_DATE)
     written_off = ledger.where("m_type = 'm.wof' AND bal_type = 'ecl'")
     assert_rows(written_off, "month tran_ccy", (9, 10), (12, 15), (1, 4), (2, -1))
-    tables = {marker.parent.name for marker in tmp_path.glob("*/_SUCCESS")}
+    tables = {marker.parent.name for marker in tmp_path.glob("runs/*/*/_SUCCESS")}
     assert {"ledger", "ledger_csv", "rejected_snapshots", "unreconciled"} <= tables
 
 
@@ -347,14 +348,14 @@ def test_movement_journal(query, tmp_path):
         *[("allowance", 1, 100, 0, 1), ("allowance", 2, 20, 100 + 120, 3)],
         ("impairment_charge", 2, 120, 20, 2),
     )
-    exported = sorted(tmp_path.glob("journals_csv/*/*.csv"))
+    exported = sorted(tmp_path.glob("runs/*/journals_csv/*/*.csv"))
     assert [path.parent.name for path in exported] == ["month=2025-01", "month=2025-02"]
     assert exported[0].read_text().startswith(",".join(journal.columns))
 
     one_sided = journal.withColumn("debit", journal.debit + Decimal(1))
     with pytest.raises(UnbalancedJournal):
         export_journals(one_sided, f"{tmp_path}/refused")
-    assert not (tmp_path / "refused/journals_csv").exists()
+    assert not list(tmp_path.glob("refused/**/journals_csv"))
 
 
 def test_ledger_audit(query, spark, tmp_path):
@@ -371,4 +372,4 @@ def test_ledger_audit(query, spark, tmp_path):
         *[(3, "continuity", 1, 1), (4, "duplicate", 1, 1), (4, "amount", 2, 1)],
         *[(4, "booking", 1, 1), (4, "transfer_legs", 1, 1), (4, "category_proof", 1, 1)],
     )
-    assert spark.read.parquet(f"{tmp_path}/findings").count() == 7
+    assert Runs(spark, str(tmp_path)).current().read("findings").count() == 7
