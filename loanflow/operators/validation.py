@@ -20,7 +20,7 @@ from loanflow.functions.windows import IN_ORDER, SAME_MONTH
 from loanflow.operators.calendar import NO_MONTHS, Period, period_of, rows_within
 from loanflow.operators.frames import derive, join_on, project, stack_up, summarize
 from loanflow.schemas import ACCOUNT, SNAPSHOT, SNAPSHOT_KEY, SNAPSHOT_VALUES, conform
-from loanflow.sources.workspace import lookup_side, stage
+from loanflow.sources.workspace import lookup_side, small_side, stage
 
 IDENTIFIED = f"(cust IS NOT NULL AND {VALID_MONTH})"
 VERSION = f"struct({', '.join(SNAPSHOT_VALUES)})"
@@ -105,10 +105,10 @@ def screen_by_route(
     usual, many = _set_apart(rows, crowded)
     usual, condensed = _marked(usual, False), _marked(stage(extreme_versions(many)), True)
     sizes = summarize(condensed, ["cust"], size="count(*)")
-    oversized = project(sizes.where(f"size > {MAX_LOAN_ROWS}"), "cust")
+    oversized = stage(project(sizes.where(f"size > {MAX_LOAN_ROWS}"), "cust"))
     if oversized.isEmpty():
         return [_judge(_fill_units_by_window(stack_up(usual, condensed), *hints))]
-    fitting, huge = _set_apart(condensed, lookup_side(oversized))
+    fitting, huge = _set_apart(condensed, small_side(oversized))
     return [
         _judge(_fill_units_by_window(stack_up(usual, fitting), *hints)),
         _judge(_fill_units_by_join(huge, *hints)),
