@@ -2,9 +2,9 @@
 
 After Weninger, Hsu and Han, "CETR: Content Extraction via Tag Ratios" (2010): every line gets its
 ratio of text to tags, the ratios are smoothed with a Gaussian, and a threshold splits them into two
-clusters. Lines are blocks rather than source lines, since pages are often minified, and links, menus
-and forms count as no text. A class name can only lower a ratio. The dense cluster then decides which
-named boxes are text after all, which regions make up the article, and where it ends.
+clusters. Lines are blocks rather than source lines, since pages are often minified, and links,
+menus and forms count as no text. A class name can only lower a ratio. The dense cluster then
+decides which named boxes are text after all, which regions make up the article, and where it ends.
 """
 
 import numpy as np
@@ -23,8 +23,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """Add `text`: the article in each whole `html`, its blocks joined by single spaces.
 
     It is empty for a null or empty page, and for one with only menus and other furniture. Broken
-    markup is read as far as it makes sense. Rows are treated one by one, however long; other columns
-    are kept, and an empty table stays empty.
+    markup is read as far as it makes sense. Rows are treated one by one, however long; other
+    columns are kept, and an empty table stays empty.
     """
 
     def task(batches: Batches):
