@@ -188,7 +188,8 @@ def _probe_headers(lines: DataFrame) -> DataFrame:
     is_first = f"monotonically_increasing_id() % {2**33} = 0 AND starts_file"
     openings = project(lines, opening=f"if({is_first}, {verdict}, NULL)")
     watched, seen = watch(openings, files="to_json(collect_set(opening))")
-    with configured(spark, ONE_TASK_PER_FILE):
+    # Adaptive execution would drop a stage without lines, and its observation with it.
+    with configured(spark, ONE_TASK_PER_FILE | {"spark.sql.adaptive.enabled": "false"}):
         watched.limit(1).write.format("noop").mode("append").save()
     files = F.from_json(F.lit(seen.get["files"]), "array<struct<path: string, headed: boolean>>")
     return spark.range(1, numPartitions=1).select(F.inline(files))

@@ -34,7 +34,7 @@ from tests.support import (
 JOBS = {
     "stream_correction_upsert": (CurrentCorrections, ["current"]),
     "stream_closing_totals": (ClosingTotals, ["totals"]),
-    "stream_category_changes": (CategoryAlerts, ["received", "alerts", "accounts"]),
+    "stream_category_changes": (CategoryAlerts, ["received", "accounts", "alerts"]),
     "stream_movement_ledger": (LiveLedger, ["rejected_snapshots", "ledger"]),
     "stream_arrival_monitor": (ArrivalMonitor, ["deliveries"]),
     "stream_write_off_match": (WriteOffMatch, ["events", "matches"]),
