@@ -20,6 +20,7 @@ from loanflow.llm.phrase_counts import count_extensions, count_pairs, count_word
 from loanflow.llm.shuffles import settle
 from loanflow.operators.frames import derive, measure, project, salted_join, summarize
 from loanflow.operators.ordering import top_rows
+from loanflow.sources.workspace import small_side
 
 PHRASE = ["lang", "phrase"]
 WORDS = "size(split(phrase, ' '))"
@@ -56,7 +57,10 @@ def top_collocations(
     counts, links = vocabulary.where(frequent).union(pairs), sieve_of(pairs)
     nodes, reach = settle(_scored(pairs, counts, max_words)), WIDENING * top
 
-    while not (frontier := settle(_frontier(nodes, top, reach))).isEmpty():
+    while True:
+        contenders = _contenders(nodes, top, reach)
+        if (frontier := contenders.where("bound IS NOT NULL")).isEmpty():
+            break
         grown = settle(_extensions(texts, frontier, links).where(frequent))
         counts, reach = counts.union(grown), WIDENING * reach
         parents = project(frontier, "lang", head="phrase")
@@ -67,8 +71,8 @@ def top_collocations(
             .unionByName(_scored(children, counts.distinct(), max_words))
         )
 
-    ranked = _ranked(nodes.where("bound IS NULL"), top)
-    sized = ranked.join(summarize(vocabulary, ["lang"], n="sum(a)"), "lang")
+    totals = small_side(settle(summarize(vocabulary, ["lang"], n="sum(a)")))
+    sized = _ranked(contenders, top).join(totals, "lang")
     return project(sized, "lang", "bigint(place) AS rank", "phrase", "a", "l", "r", "n", "score")
 
 
@@ -110,8 +114,8 @@ def _scored(phrases: DataFrame, counts: DataFrame, max_words: int) -> DataFrame:
     return project(nodes, *PHRASE, "a", "weakest.l", "weakest.r", "weakest.score", "bound")
 
 
-def _frontier(nodes: DataFrame, top: int, reach: int) -> DataFrame:
-    """The open nodes whose bound reaches the `top`th final score and the `reach`th of all scores.
+def _contenders(nodes: DataFrame, top: int, reach: int) -> DataFrame:
+    """The nodes that can reach both the `top`th final score and the `reach`th of all scores.
 
     The first level prunes for good. The second only postpones, and cannot end the search early:
     were no open bound to reach it, `reach` final scores would, and the first would be as high.
@@ -121,7 +125,8 @@ def _frontier(nodes: DataFrame, top: int, reach: int) -> DataFrame:
     so_far = "OVER (PARTITION BY lang ORDER BY score DESC)"
     filled = derive(histogram, enough=f"sum(final) {so_far} >= {top} OR sum(n) {so_far} >= {reach}")
     levels = summarize(filled, ["lang"], level="max(if(enough, score, 0))")
-    return nodes.join(levels, "lang").where("bound >= level").drop("level")
+    measured = nodes.join(small_side(settle(levels)), "lang")
+    return measured.where("coalesce(bound, score) >= level").drop("level")
 
 
 def _extensions(texts: DataFrame, frontier: DataFrame, links: Broadcast) -> DataFrame:
