@@ -20,6 +20,7 @@ from loanflow.llm.phrase_counts import count_extensions, count_pairs, count_word
 from loanflow.llm.shuffles import settle
 from loanflow.operators.frames import derive, measure, project, salted_join, summarize
 from loanflow.operators.ordering import top_rows
+from loanflow.session import unless_configured
 from loanflow.sources.workspace import small_side
 
 PHRASE = ["lang", "phrase"]
@@ -28,6 +29,8 @@ SCALE = 1_000_000
 # Each step looks this many times further down the ranking, in case many phrases get absorbed.
 WIDENING = 4
 RANKING_HEATS = 64
+# Adding up phrases fills an executor's heap, so the buffers outside it are kept small.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 << 20)}
 
 
 def top_collocations(
@@ -52,8 +55,8 @@ def top_collocations(
         raise ValueError("top and min_count must be at least 1, and max_words at least 2")
     texts = docs.select(F.expr("binary(nvl(lang, 'und')) AS lang"), utf8("text").alias("text"))
     frequent = F.col("a") >= min_count
-    vocabulary = settle(count_words(texts))
-    pairs = settle(count_pairs(texts, sieve_of(vocabulary.where(frequent))).where(frequent))
+    vocabulary = _counted(count_words(texts))
+    pairs = _counted(count_pairs(texts, sieve_of(vocabulary.where(frequent))).where(frequent))
     counts, links = vocabulary.where(frequent).union(pairs), sieve_of(pairs)
     nodes, reach = settle(_scored(pairs, counts, max_words)), WIDENING * top
 
@@ -61,7 +64,7 @@ def top_collocations(
         contenders = _contenders(nodes, top, reach)
         if (frontier := contenders.where("bound IS NOT NULL")).isEmpty():
             break
-        grown = settle(_extensions(texts, frontier, links).where(frequent))
+        grown = _counted(_extensions(texts, frontier, links).where(frequent))
         counts, reach = counts.union(grown), WIDENING * reach
         parents = project(frontier, "lang", head="phrase")
         children = derive(grown, head=_head(f"{WORDS} - 1")).join(parents, ["lang", "head"], "semi")
@@ -82,6 +85,11 @@ def dice(joint: str, left: str, right: str) -> str:
     return f"({2 * SCALE} * {joint} DIV ({left} + {right}))"
 
 
+def _counted(counts: DataFrame) -> DataFrame:
+    with unless_configured(counts.sparkSession, SMALL_BATCHES):
+        return settle(counts)
+
+
 def _head(words: str) -> str:
     return f"substring_index(phrase, ' ', {words})"
 
