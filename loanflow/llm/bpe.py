@@ -138,6 +138,7 @@ def encode(docs: DataFrame, path: str) -> DataFrame:
     """Add `token_ids` for each whole `text`, with no added marks, truncation or padding.
 
     A null text is empty and has no ids. Rows are treated one by one, and other columns are kept.
+    An empty table stays empty.
     """
 
     def task(vocabulary: Vocabulary, batches: Batches):

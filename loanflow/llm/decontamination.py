@@ -59,6 +59,8 @@ def find_contamination(
     Null texts have no words. An item without an id marks words but is not listed. Rows are treated
     one by one, so `doc_id` is not needed, and other columns are kept. The benchmark is measured
     and broadcast about `pass_bytes` at a time, so a larger one takes several passes.
+    Texts of any length are taken whole. An empty table stays empty, and an empty benchmark hits
+    nothing.
     """
     items = benchmark.select(F.col("item_id").cast("string"), utf8("text").alias("text")).distinct()
     items = derive(items, bucket=f"pmod(xxhash64(item_id, text), {BUCKETS})")

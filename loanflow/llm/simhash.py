@@ -56,7 +56,7 @@ def near_duplicate_groups(
     `component_id` is the smallest `doc_id` that a chain of fingerprints, each within
     `max_distance` bits of the next, leads to. Rows without an id are linked like any other, and
     a group of only such rows has a null id. Repeated rows come back repeated. Other columns are
-    ignored.
+    ignored. Texts of any length are taken whole, and an empty table gives no rows.
     """
     rows = docs.select("doc_id", "text", F.xxhash64(utf8("text")).alias("text_hash"))
     return group_fingerprints(settle(fingerprints(rows, shingle_words).drop("text")), max_distance)
