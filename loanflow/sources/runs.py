@@ -129,8 +129,8 @@ class Runs:
 
 def resolve(spark: SparkSession, path: str) -> str:
     """Where `<output folder>/<table>` lies in the current run; any other path as it is."""
-    output_dir, _, name = path.rstrip("/").rpartition("/")
-    run = next(Runs(spark, output_dir or ".").committed(), None)
+    output_dir, slash, name = path.rstrip("/").rpartition("/")
+    run = next(Runs(spark, output_dir if slash else ".").committed(), None)
     return run.path(name) if run and name in run.outputs else path
 
 
