@@ -44,7 +44,7 @@ class Vocabulary:
         longest_first = sorted(self.special, key=len, reverse=True)
         self.special_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         rules = (rule.split(" ") if isinstance(rule, str) else rule for rule in model["merges"])
-        self.merges = Merges.of([(ids[one], ids[two], ids[one + two]) for one, two in rules])
+        self.merges = Merges([(ids[one], ids[two], ids[one + two]) for one, two in rules])
 
         others = sorted(set(range(256)) - set(PRINTABLE))
         byte_of = dict(zip([*PRINTABLE, *range(256, 256 + len(others))], PRINTABLE + others))

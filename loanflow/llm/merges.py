@@ -1,30 +1,41 @@
 """Applying byte-pair merges to many words at once, with contiguous rank arrays."""
 
 import heapq
-from typing import NamedTuple
+from functools import cached_property
 
 import numpy as np
 
-from loanflow.llm.arrays import offsets_of, ranges
+from loanflow.llm.arrays import offsets_of, ranges, sums
 
-SHORT_WORD = 128
+SHORT_WORD = 256
 NO_MERGE = np.iinfo(np.int32).max
 
 
-class Merges(NamedTuple):
-    """Sorted `pairs` of token ids with their `ranks`, and by rank the token that each `makes`."""
+class Merges:
+    """Sorted `pairs` of token ids with their `ranks`, and by rank the token that each `makes`.
 
-    pairs: np.ndarray
-    ranks: np.ndarray
-    makes: np.ndarray
+    Rules are (left, right, merged) ids, best merge first. `bridges` tells for the symbol that ends
+    one token and the symbol that begins the next whether any rule joins two such tokens.
+    """
 
-    @classmethod
-    def of(cls, rules: list[tuple[int, int, int]]) -> "Merges":
-        """From (left, right, merged) ids, best merge first."""
+    def __init__(self, rules: list[tuple[int, int, int]]):
         left, right, makes = np.array(rules, np.int64).reshape(-1, 3).T
         pairs, ranks = np.unique(left << 32 | right, return_index=True)
-        pairs, ranks = np.append(pairs, np.iinfo(np.int64).max), np.append(ranks, NO_MERGE)
-        return cls(pairs, ranks.astype(np.int32), makes.astype(np.int32))
+        self.pairs = np.append(pairs, np.iinfo(np.int64).max)
+        self.ranks, self.makes = np.append(ranks, NO_MERGE).astype(np.int32), makes.astype(np.int32)
+        self.ending, self.beginning = _edges(makes, right, left), _edges(makes, left, right)
+        self.bridges = np.zeros((self.ending.max() + 1, self.beginning.max() + 1), bool)
+        self.bridges[self.ending[left], self.beginning[right]] = True
+
+    @cached_property
+    def rank_of(self) -> dict[int, int]:
+        """The ranks by pair, for looking up one at a time."""
+        return dict(zip(self.pairs.tolist(), self.ranks.tolist()))
+
+    def may_join(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Whether each pair of neighbouring symbols could ever come to lie in one token."""
+        ending = self.ending.take(left, mode="clip")
+        return self.bridges[ending, self.beginning.take(right, mode="clip")]
 
     def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of merging each pair of tokens, or `NO_MERGE`."""
@@ -33,11 +44,45 @@ class Merges(NamedTuple):
         return np.where(self.pairs[place] == pairs, self.ranks[place], NO_MERGE)
 
 
+def _edges(makes: np.ndarray, outer: np.ndarray, facing: np.ndarray) -> np.ndarray:
+    """Number the symbols that tokens have at one edge, which a merge inherits from `outer`.
+
+    Only the edges of `facing` tokens take part in merges; all others, and the last entry, get 0.
+    Rules that give one token two different edges leave all edges alike.
+    """
+    edge = np.arange(np.max([makes, outer, facing], initial=0) + 2)
+    edge[makes] = outer
+    for _ in range(len(edge).bit_length()):
+        edge = edge[edge]
+    number = np.zeros(len(edge), np.int32)
+    if np.array_equal(edge[makes], edge[outer]):
+        used = np.unique(edge[facing])
+        number[used] = np.arange(1, len(used) + 1)
+    return number[edge]
+
+
 def merge_words(
     merges: Merges, symbols: np.ndarray, lengths: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """The tokens of consecutive words of single-symbol ids, and how many each word has.
 
+    Words are first cut where no merge can ever join the two sides. That changes no token, and
+    makes short words of the long runs in scripts that are written without spaces.
+    """
+    offsets = offsets_of(lengths)
+    is_cut = np.ones(len(symbols) + 1, bool)
+    is_cut[1:-1] = ~merges.may_join(symbols[:-1], symbols[1:])
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    tokens, counts = _merge_uncut(merges, symbols, np.diff(cuts))
+    return tokens, sums(counts, np.diff(np.searchsorted(cuts, offsets)))
+
+
+def _merge_uncut(
+    merges: Merges, symbols: np.ndarray, lengths: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Merge each word as a whole.
+
     Short words with equally many parts are the rows of one array, beside one of the ranks of their
     boundaries. Each step scans every row for its lowest rank, deletes that boundary and refreshes
     the ranks on either side. The rows then join the words that are one part shorter.
@@ -85,6 +130,7 @@ def _merge_long(merges: Merges, symbols: np.ndarray) -> list[int]:
     """The same merges in the same order from a heap, since scanning a long word is quadratic."""
     parts, size = symbols.tolist(), len(symbols)
     ranks = [*merges.rank(symbols[:-1], symbols[1:]).tolist(), NO_MERGE]
+    rank_of, made_by = merges.rank_of.get, merges.makes.item
     before, after = list(range(-1, size)), list(range(1, size + 1))
     heap = sorted((rank, left) for left, rank in enumerate(ranks))
     while heap[0][0] != NO_MERGE:
@@ -92,11 +138,11 @@ def _merge_long(merges: Merges, symbols: np.ndarray) -> list[int]:
         if ranks[left] != rank:
             continue
         right = after[left]
-        parts[left], parts[right] = int(merges.makes[rank]), None
+        parts[left], parts[right] = made_by(rank), None
         ranks[left] = ranks[right] = NO_MERGE
         after[left], before[after[right]] = after[right], left
         for at in (before[left], left):
             if at >= 0 and after[at] < size:
-                ranks[at] = int(merges.rank(parts[at], parts[after[at]]))
+                ranks[at] = rank_of(parts[at] << 32 | parts[after[at]], NO_MERGE)
                 heapq.heappush(heap, (ranks[at], at))
     return [part for part in parts if part is not None]

@@ -1,6 +1,7 @@
 """Encoding and decoding against the `tokenizers` package."""
 
 import json
+import random
 import struct
 from pathlib import Path
 
@@ -29,6 +30,14 @@ def test_any_text_encodes_and_decodes_as_in_the_package(name, texts):
     assert list(found) == [package_tokens(name, text) for text in texts]
 
 
+@pytest.mark.parametrize("first, letters", [("一", 3000), ("ぁ", 80), ("ก", 46), ("a", 26)])
+def test_long_runs_without_spaces_encode_as_in_the_package(name, first, letters):
+    chance, alphabet = random.Random(1), [chr(ord(first) + n) for n in range(letters)]
+    texts = ["".join(chance.choices(alphabet, k=size)) for size in (30, 60, 256, 257, 5000)]
+    ids = vocabularies(name)[0].encode(pa.array(texts))
+    assert ids.to_pylist() == [package_tokens(name, text)[0] for text in texts]
+
+
 def test_odd_long_and_repeated_rows_with_clashing_columns(spark, name):
     path = bpe.vocabulary_path(name)
     docs = documents(spark, [(None, text) for text in TEXTS])
