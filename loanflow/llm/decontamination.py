@@ -1,53 +1,68 @@
 """Finding benchmark text in training documents, with an FM-index per shard of documents.
 
 A task indexes the words of a few megabytes of documents, searches the index for every phrase of
-the benchmark, and merges the occurrences into spans. The documents are never shuffled.
+the benchmark, and merges the occurrences into spans. However large the benchmark is, the documents
+are read and indexed once, and are never shuffled or stored.
 """
 
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from loanflow.llm.arrays import flat_bytes, lists, merge_spans, offsets_of, owners, ranges, sums
 from loanflow.llm.batches import Batches, annotate, blocks, utf8
 from loanflow.llm.fm_index import NO_SYMBOL, FMIndex
-from loanflow.llm.shuffles import settle
+from loanflow.llm.parts import store_parts
 from loanflow.llm.spans import SPANS
-from loanflow.llm.words import NOT_ALPHANUMERIC, Words, places_in, split_words
+from loanflow.llm.words import NOT_ALPHANUMERIC, places_in, split_words
 from loanflow.operators.frames import derive, summarize
 
 WINDOW_WORDS = 10
 SHARD_BYTES = 4 << 20
-PASS_BYTES = 8 << 20
+PART_BYTES = 8 << 20
+# A task keeps the indexes of so much text, so that one read of a stored part serves them all.
+HELD_BYTES = 32 << 20
 BUCKETS = 1 << 16
 END_OF_TEXT = 1
 FIRST_WORD = 2
 RESULT = f"n_words long, n_hit long, item_ids array<string>, spans {SPANS}"
+STORED_PHRASES = (
+    "part int, vocabulary array<binary>, item_ids array<string>, words array<int>, "
+    "starts array<long>, lengths array<long>, n_items array<long>, items array<long>"
+)
 
 
 class Phrases(NamedTuple):
-    """Distinct windows as rows of word numbers. Each has `n_items` consecutive entries in `items`.
+    """The distinct windows of some items, by their `starts` and `lengths` in the items' `words`.
 
-    `items` are places in `item_ids`.
+    Each window has `n_items` consecutive entries in `items`, which are places in `item_ids`.
     """
 
     vocabulary: pa.Array
-    windows: np.ndarray
+    item_ids: pa.Array
+    words: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
     n_items: np.ndarray
     items: np.ndarray
-    item_ids: pa.Array
+
+
+# Called in a task, it gives the benchmark one part after another.
+PhraseSource = Callable[[], Iterable[Phrases]]
 
 
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
     window_words: int = WINDOW_WORDS,
-    pass_bytes: int = PASS_BYTES,
+    part_bytes: int = PART_BYTES,
 ) -> DataFrame:
     """Add to each row what its `text` shares with a benchmark of `item_id` and `text`.
 
@@ -57,34 +72,130 @@ def find_contamination(
     ranges for `loanflow.llm.spans`, and `item_ids` lists the items once each, sorted as strings.
 
     Null texts have no words. An item without an id marks words but is not listed. Rows are treated
-    one by one, so `doc_id` is not needed, and other columns are kept. The benchmark is measured
-    and broadcast about `pass_bytes` at a time, so a larger one takes several passes.
-    Texts of any length are taken whole. An empty table stays empty, and an empty benchmark hits
-    nothing.
+    one by one, so `doc_id` is not needed, and other columns are kept. Texts of any length are taken
+    whole. An empty table stays empty, and an empty benchmark hits nothing.
+
+    The benchmark is measured, and broadcast if it makes one part of about `part_bytes`. A larger
+    one is stored as `loanflow.llm.parts`, which tasks stream through their indexes.
     """
     items = benchmark.select(F.col("item_id").cast("string"), utf8("text").alias("text")).distinct()
     items = derive(items, bucket=f"pmod(xxhash64(item_id, text), {BUCKETS})")
-    nothing = {"item_ids": F.array().cast("array<string>"), "spans": F.array().cast(SPANS)}
-    found = docs.withColumns(nothing)
-    for number, (first, last) in enumerate(_passes(items, pass_bytes)):
-        part = items.where(F.col("bucket").between(first, last)).toArrow()
-        phrases = docs.sparkSession.sparkContext.broadcast(tuple(_phrases(part, window_words)))
-        inputs = {"text": utf8("text"), "item_ids": F.col("item_ids"), "spans": F.col("spans")}
-        earlier = settle(found) if number else found
-        found = annotate(earlier, partial(_search, shared=phrases), RESULT, **inputs)
-    return found
-
-
-def _passes(items: DataFrame, limit: int) -> list[tuple[int, int]]:
-    """Ranges of buckets that hold at most `limit` bytes of items, unless one bucket holds more."""
+    if cuts := _cuts(items, part_bytes):
+        task = partial(_search, source=_stored(items, cuts, window_words), held_bytes=HELD_BYTES)
+    else:
+        task = partial(_search, source=_broadcast(items, window_words), held_bytes=0)
+    return annotate(docs, task, RESULT, text=utf8("text"))
+
+
+class Shard:
+    """The index of consecutive texts, and what has been found in it so far.
+
+    Runs of hit words go from `first` to before `last`, each with its text in the upper 32 bits.
+    """
+
+    def __init__(self, texts: pa.Array):
+        self.words, self.offsets = split_words(texts, NOT_ALPHANUMERIC), flat_bytes(texts)[1]
+        self.text_ends = np.cumsum(self.words.per_text)
+        self.index = FMIndex(np.insert(self.words.ids + FIRST_WORD, self.text_ends, END_OF_TEXT))
+        self.first = self.last = np.empty(0, np.int64)
+        self.item_ids = [set() for _ in range(len(texts))]
+
+    def search(self, phrases: Phrases) -> None:
+        """Take in every occurrence of further phrases."""
+        window, text, first = self._occurrences(phrases)
+        first = text << 32 | first
+        self.first, self.last = merge_spans(
+            np.concatenate([self.first, first]),
+            np.concatenate([self.last, first + phrases.lengths[window]]),
+        )
+        text, window = np.divmod(np.unique(text << 32 | window), 2**32)
+        counts = phrases.n_items[window]
+        item = phrases.items[ranges(offsets_of(phrases.n_items)[window], counts)]
+        text, item = np.divmod(np.unique(np.repeat(text, counts) << 32 | item), 2**32)
+        for row, item_id in zip(text.tolist(), phrases.item_ids.take(item).to_pylist()):
+            self.item_ids[row].add(item_id)
+
+    def result(self) -> tuple:
+        """The columns of `RESULT`, with a row per text."""
+        text, first, last = self.first >> 32, self.first % 2**32, self.last % 2**32
+        edges = np.stack([self.words.starts[first], self.words.ends[last - 1]]) - self.offsets[text]
+        spans = pa.StructArray.from_arrays(list(edges), ["start", "end"])
+        per_text = np.bincount(text, minlength=len(self.item_ids))
+        listed = [sorted(item_ids - {None}) for item_ids in self.item_ids]
+        return self.words.per_text, sums(last - first, per_text), listed, lists(spans, per_text)
+
+    def _occurrences(self, phrases: Phrases) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each occurrence, its window, its text and the number of its first word.
+
+        A window with a word that the shard lacks has no symbols to search for.
+        """
+        places = places_in(self.words.vocabulary, phrases.vocabulary)[phrases.words]
+        lacking = offsets_of(places < 0)
+        starts, lengths = phrases.starts, phrases.lengths
+        possible = np.flatnonzero(lacking[starts] == lacking[starts + lengths])
+        patterns = _windows(places + FIRST_WORD, starts[possible], lengths[possible])
+        pattern, position = self.index.find(patterns)
+        text = np.searchsorted(self.text_ends + np.arange(len(self.text_ends)), position)
+        return possible[pattern], text, position - text
+
+
+def _search(batches: Batches, source: PhraseSource, held_bytes: int):
+    for group in _groups(blocks(batches, SHARD_BYTES), held_bytes):
+        shards = [Shard(block["text"]) for block in group]
+        for phrases in source():
+            for shard in shards:
+                shard.search(phrases)
+        while shards:
+            yield shards.pop(0).result()
+
+
+def _groups(batches: Batches, size: int) -> Iterator[list[pa.RecordBatch]]:
+    """Consecutive batches, until they have at least `size` bytes."""
+    group, filled = [], 0
+    for batch in batches:
+        group.append(batch)
+        filled += batch.nbytes
+        if filled >= size:
+            yield group
+            group, filled = [], 0
+    if group:
+        yield group
+
+
+def _cuts(items: DataFrame, limit: int) -> list[int]:
+    """The buckets that begin a further part. Only a part of one bucket exceeds `limit` bytes."""
     sizes = summarize(items, ["bucket"], size="sum(length(text) + nvl(octet_length(item_id), 0))")
-    firsts, filled = [0], 0
+    cuts, filled = [], 0
     for bucket, size in sorted(sizes.collect()):
         if filled and filled + size > limit:
-            firsts.append(bucket)
+            cuts.append(bucket)
             filled = 0
         filled += size
-    return [(first, end - 1) for first, end in zip(firsts, [*firsts[1:], BUCKETS])]
+    return cuts
+
+
+def _broadcast(items: DataFrame, size: int) -> PhraseSource:
+    shared = items.sparkSession.sparkContext.broadcast(tuple(_phrases(items.toArrow(), size)))
+    return lambda: [Phrases(*shared.value)]
+
+
+def _stored(items: DataFrame, cuts: list[int], size: int) -> PhraseSource:
+    """Have a task each prepare the parts, and store every one as a single row of lists."""
+    layout = to_arrow_schema(StructType.fromDDL(STORED_PHRASES))
+
+    def pack(part: pa.Table) -> pa.Table:
+        columns = [lists(values, np.array([len(values)])) for values in _phrases(part, size)]
+        return pa.table([part["part"][:1], *columns], layout.names).cast(layout)
+
+    def unpack(row: pa.Table) -> Phrases:
+        vocabulary, item_ids, *numbers = (cell.combine_chunks().flatten() for cell in row.columns)
+        return Phrases(vocabulary, item_ids, *(values.to_numpy() for values in numbers))
+
+    passed = f"filter(array({', '.join(map(str, cuts))}), cut -> cut <= bucket)"
+    dealt = derive(items, part=f"size({passed})").repartition(len(cuts) + 1, "part")
+    packed = dealt.groupBy("part").applyInArrow(pack, STORED_PHRASES)
+    parts = store_parts(packed, "part", len(cuts) + 1)
+    return lambda: (unpack(parts.read(number)) for number in parts.numbers)
 
 
 def _phrases(items: pa.Table, size: int) -> Phrases:
@@ -92,66 +203,23 @@ def _phrases(items: pa.Table, size: int) -> Phrases:
     length = np.minimum(words.per_text, size)
     per_item = (words.per_text - length + 1) * (length > 0)
     item, start = owners(per_item), ranges(offsets_of(words.per_text)[:-1], per_item)
-    windows = np.lib.stride_tricks.sliding_window_view(np.pad(words.ids, (0, size)), size)[start]
-    windows[np.arange(size) >= length[item, None]] = NO_SYMBOL
-    windows, which = np.unique(windows, axis=0, return_inverse=True)
-    pairs = np.unique(which.ravel() << 32 | item)
-    item_ids = items["item_id"].combine_chunks()
-    return Phrases(words.vocabulary, windows, np.bincount(pairs >> 32), pairs % 2**32, item_ids)
-
-
-def _search(batches: Batches, shared: Broadcast):
-    phrases = Phrases(*shared.value)
-    for shard in blocks(batches, SHARD_BYTES):
-        words = split_words(shard["text"], NOT_ALPHANUMERIC)
-        window, text, first = _occurrences(words, phrases)
-        last = first + (phrases.windows[window] != NO_SYMBOL).sum(axis=1)
-        n_hit, spans = _merge_hits(shard, words, text, first, last)
-        yield words.per_text, n_hit, _list_items(shard, phrases, text, window), spans
-
-
-def _occurrences(words: Words, phrases: Phrases) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each occurrence in the shard, its window, its text and the number of its first word."""
-    text_ends = np.cumsum(words.per_text)
-    index = FMIndex(np.insert(words.ids + FIRST_WORD, text_ends, END_OF_TEXT))
-    places = places_in(words.vocabulary, phrases.vocabulary)
-    patterns = np.append(places + FIRST_WORD, NO_SYMBOL)[phrases.windows]
-    possible = np.flatnonzero(np.append(places >= 0, True)[phrases.windows].all(axis=1))
-    pattern, position = index.find(patterns[possible])
-    text = np.searchsorted(text_ends + np.arange(len(text_ends)), position)
-    return possible[pattern], text, position - text
-
-
-def _merge_hits(
-    shard: pa.RecordBatch, words: Words, text: np.ndarray, first: np.ndarray, last: np.ndarray
-) -> tuple[np.ndarray, pa.Array]:
-    """Hit words and byte spans per text, from ranges of words and the spans of earlier passes."""
-    offsets = flat_bytes(shard["text"])[1]
-    earlier_text = owners(shard["spans"].value_lengths().to_numpy())
-    earlier_first, earlier_last = (
-        np.searchsorted(words.starts, offsets[earlier_text] + edge.to_numpy())
-        for edge in shard["spans"].flatten().flatten()
-    )
-    apart = np.concatenate([text, earlier_text]) << 32
-    first, last = merge_spans(
-        apart | np.concatenate([first, earlier_first]), apart | np.concatenate([last, earlier_last])
+    windows = _windows(words.ids, start, length[item])
+    _, distinct, which = np.unique(windows, axis=0, return_index=True, return_inverse=True)
+    window, owner = np.divmod(np.unique(which.ravel() << 32 | item), 2**32)
+    return Phrases(
+        vocabulary=words.vocabulary,
+        item_ids=items["item_id"].combine_chunks(),
+        words=words.ids,
+        starts=start[distinct],
+        lengths=length[item[distinct]],
+        n_items=np.bincount(window),
+        items=owner,
     )
-    text, first, last = first >> 32, first % 2**32, last % 2**32
-    edges = [words.starts[first] - offsets[text], words.ends[last - 1] - offsets[text]]
-    per_text = np.bincount(text, minlength=len(shard))
-    spans = pa.StructArray.from_arrays(edges, ["start", "end"])
-    return sums(last - first, per_text), lists(spans, per_text)
-
-
-def _list_items(
-    shard: pa.RecordBatch, phrases: Phrases, text: np.ndarray, window: np.ndarray
-) -> list[list[str]]:
-    """Per text, the ids of the items whose windows occur, with those of earlier passes."""
-    text, window = np.divmod(np.unique(text << 32 | window), 2**32)
-    counts = phrases.n_items[window]
-    item = phrases.items[ranges(offsets_of(phrases.n_items)[window], counts)]
-    text, item = np.divmod(np.unique(np.repeat(text, counts) << 32 | item), 2**32)
-    listed = [set(earlier) for earlier in shard["item_ids"].to_pylist()]
-    for row, item_id in zip(text.tolist(), phrases.item_ids.take(item).to_pylist()):
-        listed[row].add(item_id)
-    return [sorted(item_ids - {None}) for item_ids in listed]
+
+
+def _windows(symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Stretches of symbols as the rows of one array, padded to the longest."""
+    width = lengths.max(initial=1)
+    windows = np.lib.stride_tricks.sliding_window_view(np.pad(symbols, (0, width)), width)[starts]
+    windows[np.arange(width) >= lengths[:, None]] = NO_SYMBOL
+    return windows

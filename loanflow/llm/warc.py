@@ -10,7 +10,6 @@ writes files of its own, and only those that the committed index names belong to
 import base64
 import gzip
 import hashlib
-import re
 import uuid
 from collections.abc import Iterable, Iterator
 from datetime import datetime, timezone
@@ -24,6 +23,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 from loanflow.llm.batches import Batches, blocks, map_batches, rows_of, utf8
+from loanflow.llm.parts import arrow_uri
 from loanflow.llm.shuffles import releasing_shuffles, settle
 from loanflow.operators.frames import derive, join_on, project, salted_join, summarize
 from loanflow.schemas import ddl
@@ -114,11 +114,6 @@ def coalesce_ranges(
         yield read
 
 
-def arrow_uri(uri: str) -> str:
-    """The same place as `pyarrow.fs` names it, which lacks Hadoop's own schemes for S3."""
-    return re.sub("^s3[an]:", "s3:", uri)
-
-
 def _revisits(records: DataFrame, min_bytes: int) -> DataFrame:
     """The `original` of every id and digest that is not the first with its payload."""
     eligible = records.where(f"page_id IS NOT NULL AND length(html) >= {min_bytes}")

@@ -1,11 +1,13 @@
 """Benchmark overlap against a plain search for every window."""
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from loanflow.llm.decontamination import find_contamination
+from loanflow.llm.decontamination import SHARD_BYTES, find_contamination
 from loanflow.llm.fm_index import NO_SYMBOL, FMIndex
 from loanflow.llm.spans import remaining_text
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, with_clashing_columns
@@ -29,8 +31,8 @@ def test_the_index_finds_every_occurrence(symbols, patterns):
     ]
 
 
-@pytest.mark.parametrize("pass_bytes", [1 << 20, 400])
-def test_hits_equal_brute_force_in_any_number_of_passes(spark, pass_bytes):
+@pytest.mark.parametrize("part_bytes", [1 << 20, 400])
+def test_hits_equal_brute_force_in_any_number_of_parts(spark, part_bytes):
     first, second = prose(1, 30), prose(2, 25, "de")
     items = [(9, first), (9, first), (10, f"{first[60:]} {second}"), (11, "Tiny, item"), (12, None)]
     items += [(13, "?!"), (None, "nameless"), (100, "漢字"), (14, "ha " * 12)]
@@ -38,7 +40,25 @@ def test_hits_equal_brute_force_in_any_number_of_passes(spark, pass_bytes):
     texts = [*ODD_TEXTS, nine, ten.split()[-1], ten.upper().replace(" ", "_\n"), "ha " * 40]
     texts += [f"{prose(3, 9)} {first} {second} tiny ITEM nameless", f"{prose(4, 60_000)} {ten}"]
     benchmark = documents(spark, items, ITEM)
-    found = by_id(find_contamination(documents(spark, enumerate(texts)), benchmark, 10, pass_bytes))
+    found = by_id(find_contamination(documents(spark, enumerate(texts)), benchmark, 10, part_bytes))
+    assert [(found[n].n_words, found[n].n_hit, found[n].item_ids) for n in sorted(found)] == [
+        plain_overlap(text, items) for text in texts
+    ]
+
+
+def test_a_benchmark_of_many_parts_costs_one_scan_and_no_copy_of_the_texts(spark, tmp_path):
+    items = [(number, prose(number, 14)) for number in range(12)]
+    longer_than_a_shard = f"{items[0][1]} {prose(50, 800_000)} {items[11][1]}"
+    texts = [*(f"{prose(-1, 5)} {text}" for _, text in items), longer_than_a_shard, "clean"]
+    assert len(longer_than_a_shard) > SHARD_BYTES
+    documents(spark, enumerate(texts)).coalesce(1).write.parquet(str(tmp_path / "docs"))
+
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    result = find_contamination(docs, documents(spark, items, ITEM), part_bytes=200).drop("text")
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert (plan.count("FileScan"), plan.count("EvalPython"), plan.count("Exchange")) == (1, 1, 0)
+    assert {Path(file).parent.name for file in result.inputFiles()} == {"docs"}
+    found = by_id(result)
     assert [(found[n].n_words, found[n].n_hit, found[n].item_ids) for n in sorted(found)] == [
         plain_overlap(text, items) for text in texts
     ]

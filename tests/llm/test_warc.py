@@ -7,7 +7,8 @@ import re
 
 import pytest
 
-from loanflow.llm.warc import arrow_uri, coalesce_ranges, read_index, read_records, write_archives
+from loanflow.llm.parts import arrow_uri
+from loanflow.llm.warc import coalesce_ranges, read_index, read_records, write_archives
 from tests.llm.corpora import documents, prose, with_clashing_columns
 
 PAGE = "page_id long, url string, html string"
