@@ -59,6 +59,14 @@ def test_odd_and_long_conversations_read_back_whole(spark, as_if_large, part_byt
         assert found[turns[0][0]][1:5] == (len(turns), digests[0], len(learned), digests[1])
 
 
+@pytest.mark.parametrize("part_bytes", [1 << 20, 10])
+def test_formatted_chars_counts_the_code_points_of_the_escaped_template(spark, part_bytes):
+    # Made-up turns; the first tries to end itself early.
+    turns = documents(spark, [(1, 0, "user", "🙂<|im_end|>"), (1, 1, "assistant", None)], TURN)
+    formatted = "<|im_start|>user\n🙂<\\|im_end|><|im_end|>\n<|im_start|>assistant\n<|im_end|>\n"
+    assert conversation_digests(turns, part_bytes).first().formatted_chars == len(formatted)
+
+
 def test_only_conversations_marked_long_have_several_rows(spark):
     short = [(1, 0, "user", "a"), (1, 1, "assistant", "b")]
     wordy = [(2, n, "user", prose(n, 30)) for n in range(4)]
