@@ -3,7 +3,8 @@
 Blocks of queries meet blocks of candidates in tiles, and scores never leave their tile. Each pass
 adds up the tiles' histograms of a query's scores, which fixes the next eight bits of its kth
 highest score. Once that is known, a last pass lets through only the scores that reach it. The
-queries' state is a table throughout, so no vector or score is collected.
+vectors are shuffled once, into stored blocks that the tiles read. Between passes only two numbers
+per query move, as a table, so no vector or score is collected.
 """
 
 import math
@@ -12,8 +13,10 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from loanflow.llm.parts import Parts, store_parts
 from loanflow.llm.shuffles import settle
 from loanflow.operators.frames import derive, measure, project, summarize
 
@@ -60,24 +63,20 @@ def top_k(
     bound = math.ceil(query_norm * candidate_norm * 1.001)
     bits = min(bound.bit_length() + 1, SCORE_BITS)
     tasks = min(2 * query_blocks * candidate_blocks, 1_000_000)
-
-    def dealt(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int):
-        tiles = {
-            own: f"int(pmod(xxhash64(vec_id), {own_blocks}))",
-            other: f"explode(sequence(0, {other_blocks - 1}))",
-        }
-        return derive(rows, **tiles).repartition(tasks, "down", "across").groupBy("down", "across")
+    blocks = [
+        store_parts(project(rows, "vec_id", "vector"), _block(count), count)
+        for rows, count in ((queries, query_blocks), (candidates, candidate_blocks))
+    ]
 
     def over_tiles(state: DataFrame, look: Callable, columns: list[str]) -> DataFrame:
-        left = dealt(state, "down", query_blocks, "across", candidate_blocks)
-        right = dealt(candidates, "across", candidate_blocks, "down", query_blocks)
+        across = f"explode(sequence(0, {candidate_blocks - 1}))"
+        dealt = derive(state, down=_block(query_blocks), across=across)
+        tiles = dealt.repartition(tasks, "down", "across").groupBy("down", "across")
         schema = ", ".join(f"{name} long" for name in columns)
-        return left.cogroup(right).applyInArrow(
-            lambda asked, offered: _tile(asked, offered, bound, look, columns), schema
-        )
+        return tiles.applyInArrow(lambda rows: _tile(rows, *blocks, bound, look, columns), schema)
 
     # The kth score lies within 2^bits from `low`, and is the `need`th highest of those there.
-    state = project(queries, "vec_id", "vector", low=f"{-(1 << bits - 1)}L", need=f"{k}L")
+    state = project(queries, "vec_id", low=f"{-(1 << bits - 1)}L", need=f"{k}L")
     while bits:
         shift = max(bits - DIGIT_BITS, 0)
         count = partial(_histograms, shift=shift, bins=1 << bits - shift)
@@ -89,6 +88,10 @@ def top_k(
     return project(reached, "query_id", rank, "vec_id", "score").where(f"rank <= {k}")
 
 
+def _block(count: int) -> str:
+    return f"int(pmod(xxhash64(vec_id), {count}))"
+
+
 def _blocks_and_norm(vectors: DataFrame, block: int) -> tuple[int, float]:
     norm = "sqrt(aggregate(vector, 0D, (total, x) -> total + double(x) * x))"
     rows, largest = measure(vectors, f"struct(count(*), greatest(max({norm}), 1D))")
@@ -103,14 +106,18 @@ def _refine(state: DataFrame, histograms: DataFrame, shift: int) -> DataFrame:
     bins = summarize(higher, ["vec_id"], bins="collect_list(struct(bin, above))")
     chosen = derive(state.join(bins, "vec_id"), kth="array_min(filter(bins, b -> b.above < need))")
     low = f"bigint(low + kth.bin * {1 << shift}BD)"
-    return project(chosen, "vec_id", "vector", low=low, need="need - kth.above")
+    return project(chosen, "vec_id", low=low, need="need - kth.above")
 
 
 def _tile(
-    queries: pa.Table, candidates: pa.Table, bound: int, look: Callable, columns: list[str]
+    state: pa.Table, asked: Parts, offered: Parts, bound: int, look: Callable, columns: list[str]
 ) -> pa.Table:
     found = [np.empty((len(columns), 0), np.int64)]
-    if len(queries) and len(candidates):
+    down, across = state["down"][0].as_py(), state["across"][0].as_py()
+    if across in offered.numbers:
+        block, candidates = asked.read(down), offered.read(across)
+        places = pc.index_in(state["vec_id"], value_set=block["vec_id"].combine_chunks())
+        queries = state.append_column("vector", block["vector"].take(places))
         found += [np.stack(look(*strip)) for strip in _strips(queries, candidates, bound)]
     return pa.table(list(np.concatenate(found, axis=1)), columns)
 
