@@ -8,11 +8,11 @@ text. Unknown words are one outcome with a fixed, smoothed share. The rest is di
 The most frequent words have a slot each. The others share slots by their ending and divide them
 by their smoothed counts, which stay in a Spark table because the vocabulary has no bound.
 
-Training is iterative parameter mixing (McDonald, Hall and Mann, 2010): every task takes gradient
-steps through its own texts, and Spark averages the tasks' changes to the weights.
+Training is synchronous gradient ascent. The texts are stored once as slots, in one share per step.
+Tasks take the gradient of a share at the same weights, and Spark adds up the rows that they used.
+Sums do not depend on how texts are dealt out, so more tasks learn the same model sooner.
 """
 
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -26,9 +26,11 @@ from pyspark.sql import functions as F
 from loanflow.llm.arrays import flat_bytes, lists, sums
 from loanflow.llm.batches import Batches, annotate, blocks, gathered, map_batches, utf8
 from loanflow.llm.shuffles import releasing_shuffles, settle
-from loanflow.llm.softmax import BOUNDARY, Architecture, FactoredSoftmax
+from loanflow.llm.softmax import BOUNDARY, Architecture, Ascent, FactoredSoftmax
 from loanflow.llm.words import WHITE_SPACE, Words, places_in, split_words
 from loanflow.operators.frames import derive, join_on, measure, project, summarize
+from loanflow.sources.tables import store
+from loanflow.sources.workspace import scratch_folder
 
 SMOOTHING = 0.1
 # A common word makes up more than one in so many tokens for every `WORD_BYTES` of its length. So
@@ -37,9 +39,13 @@ MAX_COMMON_WORDS = 1 << 22
 WORD_BYTES = 24
 BLOCK_BYTES = 4 << 20
 COUNTS_AT_ONCE = 1_000_000
-CHUNKS = 1024
+STEPS = 8
+# The tokens that make a task's tallies worth sending, and the most that it should be given.
+MIN_TASK_TOKENS = 1 << 19
+MAX_TASK_TOKENS = 1 << 24
+CHUNK_ROWS = 512
 TEAM_SIZE = 1024
-CHANGE = "chunk int, team int, tokens long, change binary"
+TALLIES = "chunk int, team int, rows binary, tallies binary"
 PARTIAL_SCORE = (
     "n_tokens long, n_common long, base double, gain double, "
     "rare array<struct<word: binary, gain: float>>"
@@ -62,11 +68,14 @@ class LanguageModel:
     weights: np.ndarray
 
 
-def train(docs: DataFrame, shape: Architecture = Architecture(), mixes: int = 2) -> LanguageModel:
-    """Learn from the `text` of every row once, averaging the weights `mixes` times on the way.
+def train(
+    docs: DataFrame, shape: Architecture = Architecture(), steps: int = STEPS
+) -> LanguageModel:
+    """Learn from the whole `text` of every row once, in `steps` updates of the weights.
 
-    A null text is empty, and repeated rows count each time. The counts are exact; the weights also
-    depend on how the rows are partitioned. Without rows, every token is unknown.
+    A null text is empty, and repeated rows count each time. The counts are exact, and the weights
+    depend on the order and partitioning of the rows only by rounding. Without rows, every token is
+    unknown.
     """
     texts = docs.select(utf8("text").alias("text"))
     partial_counts = map_batches(texts, _count_words, "word binary, count long")
@@ -81,14 +90,15 @@ def train(docs: DataFrame, shape: Architecture = Architecture(), mixes: int = 2)
 
     masses = _slot_masses(counts, shortlist, shape)
     masses[BOUNDARY] = n_texts + SMOOTHING if n_texts else 0
-    weights = shape.zero_weights()
-    for mix in range(mixes):
-        start = docs.sparkSession.sparkContext.broadcast(weights)
-        task = partial(_descend, shape=shape, shortlist=shortlist, masses=masses, start=start)
-        share = texts.where(f"pmod(xxhash64(text), {mixes}) = {mix}")
-        weights = weights + _mean_change(map_batches(share, task, CHANGE), shape)
-        start.destroy()
-    return LanguageModel(shape, counts, common, n_texts, tokens, masses, weights)
+    dealt = derive(texts, step=f"int(pmod(xxhash64(text), {steps}))")
+    encode = partial(_encode, shape=shape, shortlist=shortlist)
+    encoded = map_batches(dealt, encode, "step int, slots binary")
+    shares = store(encoded, scratch_folder(docs.sparkSession), ["step"])
+    ascent = Ascent(shape)
+    for step in range(steps):
+        share = shares.where(f"step = {step}").select("slots")
+        ascent.step(_total_tallies(share, tokens // steps, shape, masses, ascent.weights))
+    return LanguageModel(shape, counts, common, n_texts, tokens, masses, ascent.weights)
 
 
 def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -169,45 +179,67 @@ def _slot_masses(counts: DataFrame, shortlist: pa.Array, shape: Architecture) ->
     return masses
 
 
-def _descend(
-    batches: Batches, shape: Architecture, shortlist: pa.Array, masses: np.ndarray, start: Broadcast
-):
-    """Train on one partition, and report the chunks of weights that changed."""
-    softmax, tokens = None, 0
+def _encode(batches: Batches, shape: Architecture, shortlist: pa.Array):
+    """Per block and step, the slots of its texts one after another, each with its end mark."""
     for block in blocks(batches, BLOCK_BYTES):
-        softmax = softmax or FactoredSoftmax(shape, masses, start.value.copy())
         words = split_words(block["text"], WHITE_SPACE)
         slots = _word_slots(words.vocabulary, places_in(shortlist, words.vocabulary), shape)
-        softmax.learn(_with_ends(slots, words, BOUNDARY), words.per_text + 1)
-        tokens += len(words.ids) + len(block)
-    if softmax:
-        change = (softmax.weights - start.value).astype(np.float16)
-        chunks = [part.tobytes() for part in np.array_split(change.ravel(), CHUNKS)]
-        team = TaskContext.get().partitionId() // TEAM_SIZE
-        yield range(CHUNKS), [team] * CHUNKS, [tokens] * CHUNKS, chunks
-
-
-def _mean_change(changes: DataFrame, shape: Architecture) -> np.ndarray:
-    """Average the tasks' changes by their tokens: within teams of tasks, then over the teams."""
-    by_team = map_batches(changes.repartition("chunk", "team"), _average, CHANGE)
-    overall = map_batches(by_team.repartition("chunk"), _average, CHANGE)
-    mean = shape.zero_weights()
-    chunks = np.array_split(mean.ravel(), CHUNKS)
-    with releasing_shuffles(changes.sparkSession):
-        for row in overall.collect():
-            chunks[row.chunk][:] = np.frombuffer(row.change, np.float16)
-    return mean
-
-
-def _average(batches: Batches):
-    totals, tokens = defaultdict(float), defaultdict(int)
+        slots = _with_ends(slots, words, BOUNDARY).astype(np.min_scalar_type(shape.slots))
+        of_text = block["step"].to_numpy()
+        steps, of_token = np.unique(of_text), np.repeat(of_text, words.per_text + 1)
+        yield steps, [slots[of_token == step].tobytes() for step in steps]
+
+
+def _total_tallies(
+    share: DataFrame, tokens: int, shape: Architecture, masses: np.ndarray, weights: np.ndarray
+) -> np.ndarray:
+    """Tally about so many `tokens`. Of very many tasks, those of a team are added up first."""
+    context = share.sparkSession.sparkContext
+    tasks = min(context.defaultParallelism, tokens // MIN_TASK_TOKENS)
+    tasks = max(tasks, tokens // MAX_TASK_TOKENS + 1)
+    shared = context.broadcast(weights)
+    tally = partial(_tally, shape=shape, masses=masses, weights=shared)
+    chunks = map_batches(share.coalesce(tasks), tally, TALLIES)
+    for keys in [["chunk", "team"], ["chunk"]] if tasks > TEAM_SIZE else [["chunk"]]:
+        dealt = chunks.repartition(*keys)
+        chunks = map_batches(dealt, lambda batches: _chunks(_added(batches, shape)), TALLIES)
+    with releasing_shuffles(share.sparkSession):
+        totals = _added(chunks.toArrow().to_batches(), shape)
+    shared.destroy()
+    return totals
+
+
+def _tally(batches: Batches, shape: Architecture, masses: np.ndarray, weights: Broadcast):
+    """Blocks are tallied apart, since a single-precision count stops growing at 2^24."""
+    softmax, totals = FactoredSoftmax(shape, masses, weights.value), shape.zero_tallies()
+    for block in blocks(batches, BLOCK_BYTES // 2, "slots"):
+        slots = np.frombuffer(flat_bytes(block["slots"])[0], np.min_scalar_type(shape.slots))
+        tallies, ends = shape.zero_tallies(), np.flatnonzero(slots == BOUNDARY)
+        softmax.tally(slots.astype(np.int64), np.diff(ends, prepend=-1), tallies)
+        totals += tallies
+    return _chunks(totals)
+
+
+def _chunks(tallies: np.ndarray):
+    """The rows in use with their tallies, as `TALLIES`."""
+    used = np.flatnonzero(tallies[:, 0].any(axis=1))
+    numbers, firsts = np.unique(used // CHUNK_ROWS, return_index=True)
+    parts = np.split(used.astype(np.int32), firsts)[1:]
+    yield (
+        numbers,
+        [TaskContext.get().partitionId() // TEAM_SIZE] * len(parts),
+        [rows.tobytes() for rows in parts],
+        [tallies[rows].tobytes() for rows in parts],
+    )
+
+
+def _added(batches: Batches, shape: Architecture) -> np.ndarray:
+    totals = shape.zero_tallies()
     for batch in batches:
-        for row in batch.to_pylist():
-            change = np.frombuffer(row["change"], np.float16).astype(np.float64)
-            totals[row["chunk"]] += change * row["tokens"]
-            tokens[row["chunk"]] += row["tokens"]
-    means = [(totals[chunk] / tokens[chunk]).astype(np.float16).tobytes() for chunk in tokens]
-    yield list(tokens), [0] * len(tokens), list(tokens.values()), means
+        for rows, tallies in zip(batch["rows"], batch["tallies"]):
+            values = np.frombuffer(tallies.as_buffer(), np.float32).reshape(-1, 2, shape.width)
+            totals[np.frombuffer(rows.as_buffer(), np.int32)] += values
+    return totals
 
 
 def _score(batches: Batches, shape: Architecture, parts: Broadcast):

@@ -14,12 +14,14 @@ from loanflow.llm.arrays import ranges
 
 # The slot that ends a text, and stands for the context before its start.
 BOUNDARY = 0
-BATCH_TOKENS = 1024
+BATCH_TOKENS = 2048
 MAX_LOGIT = 40
 EMPTY_SLOT = 1e-30
+# The share of a step that all templates take together. Each alone takes at most a whole one.
 LEARNING_RATE = 1.5
-PRIOR_USES = 100
-MAX_BATCH_STEP = 2
+# A weight is held in place by so many imagined tokens, and by a share of those it has learned from.
+PRIOR_TOKENS = 0.4
+MEMORY = 0.5
 
 
 @dataclass(frozen=True)
@@ -45,55 +47,48 @@ class Architecture:
     def zero_weights(self) -> np.ndarray:
         return np.zeros((self.rows * len(self.templates), self.width), np.float32)
 
+    def zero_tallies(self) -> np.ndarray:
+        """For each row of weights, how often its outcomes were observed, and how often expected."""
+        return np.zeros((self.rows * len(self.templates), 2, self.width), np.float32)
+
 
 class FactoredSoftmax:
-    """P(slot | context). With zero weights it is `prior`, each slot's share of the `masses`."""
+    """P(slot | context). With zero weights it is `prior`, each slot's share of the `masses`.
+
+    The weights stand still here, so each is exponentiated once and the odds are products.
+    """
 
     def __init__(self, shape: Architecture, masses: np.ndarray, weights: np.ndarray):
-        self.shape, self.weights = shape, weights
-        self.uses = np.full(len(weights), PRIOR_USES, np.float64)
+        self.shape = shape
+        limit = MAX_LOGIT / len(shape.templates)
+        self.factors = np.exp(weights.clip(-limit, limit))
         masses = np.maximum(masses, EMPTY_SLOT)
         self.prior = masses / masses.sum()
         shares = self.prior.reshape(shape.width, shape.width)
         classes = shares.sum(axis=1)
-        self.bias = np.log(np.vstack([classes, shares / classes[:, None]])).astype(np.float32)
+        odds = np.vstack([classes, shares / classes[:, None]])
+        self.prior_odds = odds.clip(np.exp(-MAX_LOGIT)).astype(np.float32)
 
     def log10_probabilities(self, slots: np.ndarray, per_text: np.ndarray) -> np.ndarray:
-        """For the slots of consecutive texts, the log10 probability of each in its context.
-
-        The weights stand still here, so each is exponentiated once and the odds are products.
-        """
-        limit = MAX_LOGIT / len(self.shape.templates)
-        factors = np.exp(self.weights.clip(-limit, limit))
-        prior_odds = np.exp(self.bias.clip(-MAX_LOGIT))
+        """For the slots of consecutive texts, the log10 probability of each in its context."""
         scores = []
         for step, rows, chosen in self._batches(slots, per_text):
-            odds = prior_odds.take(step, axis=0)
-            for row in rows:
-                odds *= factors.take(row, axis=0)
-            chances = np.divide(odds.take(chosen), np.einsum("ij->i", odds), dtype=np.float64)
+            odds, total = self._odds(step, rows)
+            chances = np.divide(odds.take(chosen), total, dtype=np.float64)
             of_class, within_class = chances.reshape(2, -1)
             scores.append(np.log10(of_class * within_class))
         return np.concatenate(scores)
 
-    def learn(self, slots: np.ndarray, per_text: np.ndarray) -> None:
-        """Take a step up the gradient of the log-likelihood for each batch of tokens.
-
-        A row's rate falls with its uses so far, and is held down where a batch uses it very often.
-        """
-        whole_rows = self.weights.view(f"V{self.weights[0].nbytes}").ravel()
-        scratch = np.empty(len(self.weights), np.int32)
+    def tally(self, slots: np.ndarray, per_text: np.ndarray, tallies: np.ndarray) -> None:
+        """Add the tokens to `tallies`. Observed less expected is the log-likelihood's gradient."""
+        width, scratch = self.shape.width, np.empty(len(tallies), np.int32)
         for step, rows, chosen in self._batches(slots, per_text):
-            gradient, total = self._odds(step, rows)
-            gradient *= (-1 / total)[:, None]
-            gradient.ravel()[chosen] += 1
+            np.add.at(tallies.ravel(), (rows * 2 * width + chosen % width).ravel(), np.float32(1))
+            chances, total = self._odds(step, rows)
+            chances /= total[:, None]
             for template_rows in rows:
-                row, times, change = _sum_by_row(template_rows, gradient, scratch)
-                self.uses[row] = uses = self.uses.take(row) + times
-                rate = np.minimum(LEARNING_RATE / np.sqrt(uses), MAX_BATCH_STEP / times)
-                change *= rate.astype(np.float32)[:, None]
-                change += self.weights.take(row, axis=0)
-                whole_rows.put(row, change.view(whole_rows.dtype))
+                row, expected = _sum_by_row(template_rows, chances, scratch)
+                tallies[row, 1] += expected
 
     def _batches(self, slots: np.ndarray, per_text: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Two decisions per token: the softmax of each, its rows of weights, and its outcome.
@@ -125,17 +120,35 @@ class FactoredSoftmax:
         return features
 
     def _odds(self, step: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        logits = self.bias.take(step, axis=0)
+        odds = self.prior_odds.take(step, axis=0)
         for row in rows:
-            logits += self.weights.take(row, axis=0)
-        odds = np.exp(logits.clip(-MAX_LOGIT, MAX_LOGIT, out=logits), out=logits)
+            odds *= self.factors.take(row, axis=0)
         return odds, np.einsum("ij->i", odds)
 
 
+class Ascent:
+    """Weights that climb the log-likelihood, in one step for each batch of tallies.
+
+    A gradient is divided by its weight's expected count, which bounds the curvature, and goes
+    through a logarithm as in iterative scaling (Darroch and Ratcliff, 1972). So a step has the
+    right length for rare and frequent features, and for batches of any size.
+    """
+
+    def __init__(self, shape: Architecture):
+        self.weights, self.seen = shape.zero_weights(), shape.zero_weights()
+        self.rate = min(LEARNING_RATE / len(shape.templates), 1)
+
+    def step(self, tallies: np.ndarray) -> None:
+        observed, expected = tallies[:, 0], tallies[:, 1]
+        inertia = PRIOR_TOKENS + MEMORY * self.seen
+        self.weights += self.rate * np.log((observed + inertia) / (expected + inertia))
+        self.seen += (observed + expected) / 2
+
+
 def _sum_by_row(
-    rows: np.ndarray, gradient: np.ndarray, scratch: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct rows, how often each is used, and the sum of its gradients.
+    rows: np.ndarray, values: np.ndarray, scratch: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows, and for each the sum of the values of its uses.
 
     Every use writes its number to its row's cell of `scratch`, and the one that stays there leads.
     Only the others go through np.add.at, which is paid by the element.
@@ -144,11 +157,11 @@ def _sum_by_row(
     scratch[rows] = numbers
     leads = scratch.take(rows) == numbers
     leaders, followers = np.flatnonzero(leads), np.flatnonzero(~leads)
-    distinct, summed = rows.take(leaders), gradient.take(leaders, axis=0)
+    distinct, summed = rows.take(leaders), values.take(leaders, axis=0)
     scratch[distinct] = numbers[: len(distinct)]
     place = scratch.take(rows.take(followers)).astype(np.intp)
     # Neighbouring weights go as one complex number, which halves the elements.
-    pairs, more = summed.view(np.complex64), gradient.take(followers, axis=0).view(np.complex64)
+    pairs, more = summed.view(np.complex64), values.take(followers, axis=0).view(np.complex64)
     cells = place[:, None] * pairs.shape[1] + np.arange(pairs.shape[1])
     np.add.at(pairs.ravel(), cells.ravel(), more.ravel())
-    return distinct, np.bincount(place, minlength=len(distinct)) + 1, summed
+    return distinct, summed

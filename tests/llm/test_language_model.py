@@ -7,8 +7,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from loanflow.llm import language_model
 from loanflow.llm.language_model import score, train
-from loanflow.llm.softmax import BOUNDARY, Architecture, FactoredSoftmax
+from loanflow.llm.softmax import BOUNDARY, Architecture, Ascent, FactoredSoftmax
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, with_clashing_columns
 
 
@@ -80,10 +81,14 @@ def test_any_weights_give_a_distribution_over_slots(spread):
 
 def test_one_gradient_step_equals_the_step_worked_by_hand():
     shape = Architecture(width=4, rows=211)
-    softmax = FactoredSoftmax(shape, np.ones(shape.slots), shape.zero_weights())
-    softmax.learn(np.full(2, BOUNDARY), np.ones(2, np.int64))
-    # Two equal tokens use the same three rows per decision, each at the rate of its 102nd use.
-    lead = 2 * 3 * 1.5 / math.sqrt(102)
+    masses, tallies, ascent = np.ones(shape.slots), shape.zero_tallies(), Ascent(shape)
+    untrained = FactoredSoftmax(shape, masses, ascent.weights)
+    untrained.tally(np.full(2, BOUNDARY), np.ones(2, np.int64), tallies)
+    ascent.step(tallies)
+    softmax = FactoredSoftmax(shape, masses, ascent.weights)
+    # Two equal tokens use the same three rows per decision. All outcomes were expected alike, and
+    # one was observed twice.
+    lead = 3 * 0.5 * math.log((2 + 0.4) / (0 + 0.4))
     chances = np.array([math.exp(lead), 1, 1, 1]) / (math.exp(lead) + 3)
     expected = [*chances[0] * chances, *np.repeat(chances[1:] / 4, 4)]
     assert 10 ** next_slot_scores(softmax, []) == pytest.approx(expected, rel=1e-5)
@@ -99,6 +104,61 @@ def test_held_out_text_beats_the_counts_and_its_own_shuffle(spark, skip):
     assert found[1].score < found[1].base_score
 
 
+def test_many_tasks_in_teams_learn_what_one_task_learns(spark, monkeypatch):
+    docs = documents(spark, ((n, " ".join(chain(n, 2))) for n in range(300)))
+    shape = Architecture(width=8, rows=1009)
+    alone = train(docs.coalesce(1), shape, steps=3)
+    monkeypatch.setattr(language_model, "MAX_TASK_TOKENS", 500)
+    monkeypatch.setattr(language_model, "TEAM_SIZE", 2)
+    together = train(docs.repartition(32), shape, steps=3)
+    assert np.abs(alone.weights).max() > 1
+    np.testing.assert_allclose(together.weights, alone.weights, atol=1e-4)
+
+
+def plain_score(text, training, model):
+    """The model's definition, worked one token at a time from its weights and plain counts."""
+    shape, counts = model.shape, Counter(t for sample in training for t in tokens_of(sample))
+    width, own = shape.width, shape.slots * 3 // 4 - 1
+    shortlist = sorted((w for w in counts if w and counts[w] > 1), key=lambda w: (-counts[w], w))
+
+    def slot_of(word):
+        if word is None:
+            return BOUNDARY
+        if word in shortlist[:own]:
+            return 1 + shortlist.index(word)
+        return 1 + own + (word[-1] + 31 * word[-2:][0]) % (shape.slots // 4)
+
+    def chance(outcome, shares, rows):
+        odds = shares * np.exp(model.weights[rows].astype(float).sum(axis=0))
+        return odds[outcome] / odds.sum()
+
+    masses = np.zeros((width, width))
+    for word, count in counts.items():
+        masses[divmod(slot_of(word), width)] += count + 0.1
+    unknown, total, earlier = 0.1 / (masses.sum() + 0.1), 0, [BOUNDARY, BOUNDARY]
+    for token in tokens_of(text):
+        contexts = [earlier[-1], earlier[-1] * shape.slots + earlier[-2], earlier[-2]]
+        rows = np.array(contexts) * (1 + width) % (shape.rows - width) + np.arange(3) * shape.rows
+        group, member = divmod(slot_of(token), width)
+        likelihood = unknown
+        if token in counts:
+            likelihood = (1 - unknown) * chance(group, masses.sum(axis=1), rows)
+            likelihood *= chance(member, masses[group], rows + 1 + group)
+            likelihood *= (counts[token] + 0.1) / masses[group, member]
+        total += math.log10(likelihood)
+        earlier.append(slot_of(token))
+    return total
+
+
+def test_scores_equal_the_model_worked_token_by_token(spark):
+    training = [*ODD_TEXTS, *(prose(seed, 80) for seed in range(40))]
+    texts = [*training[:9], prose(99, 200), prose(9, 20, "de")]
+    model = train(documents(spark, enumerate(training)), Architecture(width=8, rows=1009), steps=2)
+    found = by_id(score(documents(spark, enumerate(texts)), model))
+    expected = [plain_score(text, training, model) for text in texts]
+    assert [found[number].score for number in sorted(found)] == pytest.approx(expected, rel=1e-5)
+
+
 def test_empty_tables_repeated_rows_and_missing_ids(spark):
     model = train(documents(spark, []))
     assert score(documents(spark, []), model).collect() == []
