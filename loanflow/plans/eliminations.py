@@ -12,12 +12,12 @@ from loanflow.operators.frames import derive, join_on, project, summarize
 from loanflow.operators.ledger import derive_ledger
 from loanflow.reports.submissions import unit_moves
 from loanflow.schemas import ACCOUNT, ENTRY
-from loanflow.sources.tables import store, write_table
+from loanflow.sources.runs import Runs
 from loanflow.sources.workspace import lookup_side, stage
 
 
 def run_eliminations(book: DataFrame, period: Period, output_dir: str) -> DataFrame:
-    """Write and return the `eliminations` of a stored book, and write its `ambiguous_moves`.
+    """Publish and return the `eliminations` of a stored book, beside its `ambiguous_moves`.
 
     Several moves of one `cust` in one month are ambiguous, and are not eliminated.
     """
@@ -26,9 +26,14 @@ def run_eliminations(book: DataFrame, period: Period, output_dir: str) -> DataFr
         moves, occasion, moves="count(*)", from_unit="min(from_unit)", to_unit="min(to_unit)"
     )
     ambiguous = join_on(moves, project(occasions.where("moves > 1"), *occasion), occasion, "semi")
-    write_table(ambiguous, f"{output_dir}/ambiguous_moves")
+    eliminations = _eliminations(book, period, occasions.where("moves = 1"))
+    with Runs(book.sparkSession, output_dir).begin() as run:
+        run.store("ambiguous_moves", ambiguous)
+        return run.store("eliminations", eliminations)
 
-    accounts = lookup_side(_linked_accounts(occasions.where("moves = 1")))
+
+def _eliminations(book: DataFrame, period: Period, moves: DataFrame) -> DataFrame:
+    accounts = lookup_side(_linked_accounts(moves))
     rows = stage(derive(join_on(book, accounts, ACCOUNT, "inner"), loan="cust"))
     carry = ["loan", "first_unit", "ccy"]
     by_unit = derive(derive_ledger(rows, period, carry), merged="false")
@@ -40,7 +45,7 @@ def run_eliminations(book: DataFrame, period: Period, output_dir: str) -> DataFr
         group_amount=total("tran_ccy", "merged", ENTRY),
     )
     differences = derive(compared, elimination=f"CAST(group_amount - booked AS {ENTRY})")
-    return store(differences.where("elimination <> 0"), f"{output_dir}/eliminations")
+    return differences.where("elimination <> 0")
 
 
 def _linked_accounts(moves: DataFrame) -> DataFrame:

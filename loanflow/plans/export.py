@@ -8,18 +8,16 @@ from loanflow.operators.ledger import ledger_entries
 from loanflow.operators.movements import with_movements
 from loanflow.operators.ordering import fix_order, number_rows
 from loanflow.operators.panel import POSITION, active_months
-from loanflow.schemas import LEDGER
-from loanflow.sources.tables import read_csv, write_csv
+from loanflow.sources.runs import Runs
 
 
 def export_sorted(book: DataFrame, period: Period, output_dir: str) -> DataFrame:
-    """Write `sorted_ledger`, whose files in name order hold the entries in `row_no` order.
+    """Publish `sorted_ledger`, whose files in name order hold the entries in `row_no` order.
 
     The order is by account label as text, month, balance and measure. Only the account-months are
     sorted, since each of them yields its entries in order.
     """
     months = fix_order(project(active_months(book, period), *POSITION), ["account", "month_id"])
     numbered = number_rows(ledger_entries(with_movements(months)), "row_no")
-    path = f"{output_dir}/sorted_ledger"
-    write_csv(numbered, path)
-    return read_csv(book.sparkSession, path, {"row_no": "bigint", **LEDGER})
+    with Runs(book.sparkSession, output_dir).begin() as run:
+        return run.store_csv("sorted_ledger", numbered)

@@ -1,4 +1,8 @@
-"""Bring snapshots in: load servicer files, and split raw rows into the book and a quarantine."""
+"""Bring snapshots in: load servicer files, and split raw rows into the book and a quarantine.
+
+Each step either publishes a run of its own (see `sources.runs`) or adds its tables to the run of a
+longer job. Later jobs book an absent account as repaid, so they must never see half a book.
+"""
 
 from typing import NamedTuple
 
@@ -7,9 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from loanflow.functions.months import SNAPSHOT_MONTH
 from loanflow.operators.calendar import Period, store_with_period
 from loanflow.operators.validation import accepted_rows, rejected_rows, screen
-from loanflow.schemas import SNAPSHOT
 from loanflow.sources import servicer_files
-from loanflow.sources.tables import read_table, store
+from loanflow.sources.runs import NothingPublished, Run, Runs
 
 
 class Intake(NamedTuple):
@@ -27,38 +30,49 @@ class Validated(NamedTuple):
     period: Period
 
 
-def load_files(
-    spark: SparkSession, input_dir: str, output_dir: str, names_dir: str | None = None
-) -> Intake:
-    """Load a folder of CSV snapshot files into `lines`.
+def load_files(spark: SparkSession, input_dir: str, output_dir: str) -> Intake:
+    """Publish the `lines` of a folder of CSV snapshot files."""
+    with Runs(spark, output_dir).begin() as run:
+        return load_into(run, input_dir, names_dir=output_dir)
+
+
+def load_into(run: Run, input_dir: str, names_dir: str) -> Intake:
+    """Add the `lines` of a folder of CSV snapshot files to a run.
 
     One pass writes the typed table (`outcome=loaded`) and the quarantine (`outcome=rejected`).
-    The names of restored files are looked up under `names_dir`, by default the output folder.
+    The names of restored files are looked up under `names_dir`.
     """
-    lines = servicer_files.read_lines(spark.read, input_dir)
-    parsed = servicer_files.parse_lines(lines, names_dir or output_dir)
-    stored = store(parsed, f"{output_dir}/lines", ["outcome"])
+    lines = servicer_files.read_lines(run.spark.read, input_dir)
+    stored = run.store("lines", servicer_files.parse_lines(lines, names_dir), ["outcome"])
     return Intake(servicer_files.loaded_lines(stored), servicer_files.rejected_lines(stored))
 
 
 def validate_snapshots(
     snapshots: DataFrame, output_dir: str, *, by_month: bool = False
 ) -> Validated:
-    """Write the book to `snapshots/verdict=accepted` and the rest to `rejected_snapshots`.
+    """Publish the book and its quarantine together."""
+    with Runs(snapshots.sparkSession, output_dir).begin() as run:
+        return validate_into(run, snapshots, by_month=by_month)
+
+
+def validate_into(run: Run, snapshots: DataFrame, *, by_month: bool = False) -> Validated:
+    """Add the book to a run as `snapshots/verdict=accepted`, and the rest as `rejected_snapshots`.
 
     `by_month` splits the book by year and month, for jobs that read only some of them.
     """
     levels = ["verdict", "year", "mth"] if by_month else ["verdict"]
     screened, period = store_with_period(
         screen(snapshots),
-        lambda rows: store(rows, f"{output_dir}/snapshots", levels),
+        lambda rows: run.store("snapshots", rows, levels),
         month=f"if(verdict = 'accepted', {SNAPSHOT_MONTH}, NULL)",
     )
-    rejected = store(rejected_rows(snapshots, screened), f"{output_dir}/rejected_snapshots")
+    rejected = run.store("rejected_snapshots", rejected_rows(snapshots, screened))
     return Validated(accepted_rows(screened), rejected, period)
 
 
 def stored_book(spark: SparkSession, validated_dir: str) -> DataFrame:
-    """The book that `validate_snapshots` wrote under a folder."""
-    layout = {**SNAPSHOT, "verdict": "string"}
-    return accepted_rows(read_table(spark, f"{validated_dir}/snapshots", layout))
+    """The book of a folder's current run, which stays readable when a later one is published."""
+    run = Runs(spark, validated_dir).current()
+    if "snapshots" not in run.outputs:
+        raise NothingPublished(f"{run.folder} holds no validated book")
+    return accepted_rows(run.read("snapshots"))

@@ -16,11 +16,10 @@ from loanflow.operators.movements import unreconciled, wide_table, with_movement
 from loanflow.operators.panel import POSITION, active_months, all_months
 from loanflow.operators.replication import replicate
 from loanflow.operators.write_offs import on_monthly_basis
-from loanflow.plans.intake import load_files, validate_snapshots
+from loanflow.plans.intake import load_into, validate_into
 from loanflow.reports.ledger_audits import continuity_breaks
 from loanflow.session import unless_configured
 from loanflow.sources.runs import Run, Runs
-from loanflow.sources.tables import store
 from loanflow.sources.workspace import stage
 
 CARRIABLE = ("ccy", "unit")
@@ -90,8 +89,8 @@ def run_ledger_from_files(
     `units` are as for `run_ledger`.
     """
     with Runs(spark, output_dir).begin() as run:
-        loaded = load_files(spark, input_dir, run.folder, names_dir=output_dir).accepted
-        book, rejected, period = validate_snapshots(loaded, run.folder)
+        loaded = load_into(run, input_dir, names_dir=output_dir).accepted
+        book, rejected, period = validate_into(run, loaded)
         copied = replicate(book, copies)
         if units is not None:
             copied = on_monthly_basis(copied, units)
@@ -101,10 +100,10 @@ def run_ledger_from_files(
 
 
 def run_wide_table(snapshots: DataFrame, output_dir: str) -> DataFrame:
-    """Validate raw snapshots and write `wide_movements`, a row for every account and month."""
-    book, _, period = validate_snapshots(snapshots, output_dir)
-    movements = with_movements(all_months(book, period))
-    return store(wide_table(movements), f"{output_dir}/wide_movements")
+    """Validate raw snapshots and publish `wide_movements`, a row for every account and month."""
+    with Runs(snapshots.sparkSession, output_dir).begin() as run:
+        book, _, period = validate_into(run, snapshots)
+        return run.store("wide_movements", wide_table(with_movements(all_months(book, period))))
 
 
 def _book(run: Run, positions: DataFrame, carry: Sequence[str]) -> tuple[DataFrame, DataFrame]:

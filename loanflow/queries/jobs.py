@@ -17,6 +17,7 @@ from loanflow.plans.release import ReleaseRefused, ReleaseStore
 from loanflow.plans.restatement import CorrectedBook, RestatedLedger, effect_of_corrections
 from loanflow.plans.version_history import write_history
 from loanflow.queries.inputs import book_and_period, read_book, read_snapshots
+from loanflow.sources.runs import Runs
 from loanflow.sources.servicer_files import lay_out_files
 from loanflow.sources.tables import read_source, source_path, store, write_table
 from loanflow.sources.workspace import run_folder, scratch_folder, stage
@@ -77,18 +78,18 @@ def accepted_snapshots(spark: SparkSession, book_dir: str, output_dir: str = "")
 
 def rejected_snapshots(spark: SparkSession, book_dir: str, output_dir: str = "") -> DataFrame:
     """The snapshots kept out of the book, with their reasons, for the senders to fix."""
-    output_dir = output_dir or run_folder(spark, "quarantine")
     snapshots = read_snapshots(spark, book_dir)
-    return store(rejected_rows(snapshots, screen(snapshots)), f"{output_dir}/rejected_snapshots")
+    with Runs(spark, output_dir or run_folder(spark, "quarantine")).begin() as run:
+        return run.store("rejected_snapshots", rejected_rows(snapshots, screen(snapshots)))
 
 
 def replicated_book(
     spark: SparkSession, book_dir: str, output_dir: str = "", copies: int = VOLUME_COPIES
 ) -> DataFrame:
     """The book copied under fresh account ids, for volume runs."""
-    output_dir = output_dir or run_folder(spark, "replication")
-    book = store(read_book(spark, book_dir), f"{output_dir}/book")
-    return store(replicate(book, copies), f"{output_dir}/replicated_book")
+    book = stage(read_book(spark, book_dir))
+    with Runs(spark, output_dir or run_folder(spark, "replication")).begin() as run:
+        return run.store("replicated_book", replicate(book, copies))
 
 
 def monthly_close(spark: SparkSession, book_dir: str, output_dir: str = "") -> DataFrame:

@@ -7,9 +7,10 @@ that has begun on one run can finish on it. Superseded runs are left to the stor
 """
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -47,11 +48,12 @@ class Run:
         Its control totals are taken while it is written: the number of rows, a checksum that does
         not depend on their order, and the sum of each column in `sums`.
         """
-        layout = dict(rows.dtypes)
-        watched, totals = watch(_hashed(rows, layout), **_control_totals(sums))
-        tables.write_table(project(watched, *layout), self.path(name), partition_by)
-        self.outputs[name] = dict(format="parquet", layout=layout, sums=sums, totals=totals.get)
-        return self.read(name)
+        write = partial(tables.write_table, partition_by=partition_by)
+        return self._write(name, rows, "parquet", write, sums)
+
+    def store_csv(self, name: str, rows: DataFrame, sums: Sequence[str] = ()) -> DataFrame:
+        """Like `store`, as one CSV file per partition with the rows in their order."""
+        return self._write(name, rows, "csv", tables.write_csv, sums)
 
     def export(self, name: str, table: str, **levels: str) -> DataFrame:
         """Write one of the run's tables as CSV, which must then meet the same control totals.
@@ -80,6 +82,15 @@ class Run:
         problems = {name: self._problem(name, output) for name, output in self.outputs.items()}
         return {name: problem for name, problem in problems.items() if problem}
 
+    def _write(
+        self, name: str, rows: DataFrame, kind: str, write: Callable, sums: Sequence[str]
+    ) -> DataFrame:
+        layout = dict(rows.dtypes)
+        watched, totals = watch(_hashed(rows, layout), **_control_totals(sums))
+        write(project(watched, *layout), self.path(name))
+        self.outputs[name] = dict(format=kind, layout=layout, sums=sums, totals=totals.get)
+        return self.read(name)
+
     def _problem(self, name: str, output: dict) -> str:
         try:
             rows = _hashed(self.read(name, multiLine=True), output["layout"])

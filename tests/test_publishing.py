@@ -7,14 +7,26 @@ from pathlib import Path
 import pytest
 
 from loanflow.plans.audit import run_audit
+from loanflow.plans.intake import stored_book, validate_snapshots
 from loanflow.plans.journal import UnbalancedJournal, export_journals
 from loanflow.plans.ledger_run import run_ledger
 from loanflow.plans.release import NameTaken, ReleaseRefused, ReleaseStore
+from loanflow.queries.catalog import all_queries
 from loanflow.reports import ledger_audits
 from loanflow.schemas import ENTRY_TOTAL
 from loanflow.sources.runs import RECORD, NothingPublished, Runs
 from loanflow.sources.tables import IncompleteTable
-from tests.support import files_under, frame, rows_of, snapshot, stopping_in_run, write_rows
+from tests.support import (
+    HEADER,
+    assert_as_stated,
+    files_under,
+    frame,
+    rows_of,
+    snapshot,
+    stopping_in_run,
+    write_book,
+    write_rows,
+)
 
 LINE = {"unit": "bigint", "ccy": "string", "date": "date", "postings": "bigint"}
 LINE |= {"debit": ENTRY_TOTAL, "credit": ENTRY_TOTAL}
@@ -55,6 +67,58 @@ def test_a_rerun_stopped_at_any_write_leaves_the_earlier_outputs(spark, tmp_path
         assert all(rows_of(run.read(name), amounts[name]) == {(bal,): 1} for name in amounts)
 
 
+@pytest.mark.parametrize(
+    ("job", "outputs"),
+    [
+        ("wide_movements", "snapshots rejected_snapshots wide_movements"),
+        ("sorted_ledger_export", "sorted_ledger"),
+        ("unit_move_eliminations", "ambiguous_moves eliminations"),
+        ("snapshot_csv_load", "lines"),
+        ("rejected_snapshots", "rejected_snapshots"),
+        ("replicated_book", "replicated_book"),
+        (
+            "ledger_run_from_csv",
+            "lines snapshots rejected_snapshots ledger ledger_csv continuity_breaks",
+        ),
+    ],
+)
+def test_a_job_commits_all_its_tables_or_none(spark, tmp_path, job, outputs):
+    rows = [snapshot(1), snapshot(2, 90, unit=20), snapshot(2, cust=None)]
+    texts = [HEADER, "1,2024,1,10,eur,term,1,N,5,5,-1,NA,NA,NA", "too,short"]
+    lines = [{"file_name": "a.csv", "line_no": n, "line_text": t} for n, t in enumerate(texts, 1)]
+    book_dir = write_book(tmp_path / "book", loan_snapshots=rows, snapshot_lines=lines)
+    output, runs = str(tmp_path / "out"), Runs(spark, str(tmp_path / "out"))
+    result, good = all_queries()[job](spark, book_dir, output), runs.current()
+    assert list(good.outputs) == outputs.split()
+
+    with stopping_in_run(outputs.split()[-1]):
+        all_queries()[job](spark, book_dir, output)
+    assert runs.current() == good and good.verify() == {}
+    assert_as_stated(result, job, book_dir)
+
+
+def test_later_jobs_never_see_a_book_whose_validation_has_not_finished(spark, tmp_path):
+    output = str(tmp_path / "valid")
+
+    def validate(bal):
+        write_rows(tmp_path / f"raw{bal}", "loan_snapshots", [snapshot(1, bal)])
+        validate_snapshots(spark.read.parquet(f"{tmp_path}/raw{bal}"), output, by_month=True)
+
+    with stopping_in_run("rejected_snapshots"):
+        validate(10)
+    with pytest.raises(NothingPublished):
+        stored_book(spark, output)
+
+    validate(20)
+    with stopping_in_run("snapshots"):
+        validate(30)
+    being_read = stored_book(spark, output)
+    validate(40)
+    assert rows_of(being_read, "bal") == {(20,): 1}
+    assert rows_of(stored_book(spark, output), "bal") == {(40,): 1}
+    assert Runs(spark, output).current().verify() == {}
+
+
 def test_a_refused_export_leaves_the_earlier_journals_and_their_csv(spark, tmp_path):
     export_journals(journal(spark, 5), str(tmp_path))
     with pytest.raises(UnbalancedJournal):

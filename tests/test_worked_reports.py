@@ -177,7 +177,8 @@ def test_unit_moves_and_their_eliminations(query, spark, tmp_path):
         *[(1, 10, 2, "m.rd.t.f", 100), (1, 10, 2, "m.dd.t", -90), (1, 10, 2, "m.rd.t", -10)],
         *[(1, 10, 3, "m.rd.t.f", 90), (1, 10, 3, "m.dd.t", -90)],
     )
-    assert_rows(spark.read.parquet(f"{tmp_path}/ambiguous_moves"), "cust to_unit", (2, 20), (2, 30))
+    ambiguous = Runs(spark, str(tmp_path)).current().read("ambiguous_moves")
+    assert_rows(ambiguous, "cust to_unit", (2, 20), (2, 30))
 
 
 @pytest.mark.parametrize(
