@@ -13,6 +13,7 @@ Tasks take the gradient of a share at the same weights, and Spark adds up the ro
 Sums do not depend on how texts are dealt out, so more tasks learn the same model sooner.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanflow.llm.arrays import flat_bytes, lists, sums
-from loanflow.llm.batches import Batches, annotate, blocks, gathered, map_batches, utf8
+from loanflow.llm.batches import Batches, annotate, blocks, gathered, in_batches, map_batches, utf8
 from loanflow.llm.shuffles import releasing_shuffles, settle
 from loanflow.llm.softmax import BOUNDARY, Architecture, Ascent, FactoredSoftmax
 from loanflow.llm.words import WHITE_SPACE, Words, places_in, split_words
@@ -44,6 +45,7 @@ STEPS = 8
 MIN_TASK_TOKENS = 1 << 19
 MAX_TASK_TOKENS = 1 << 24
 CHUNK_ROWS = 512
+CHUNKS_AT_ONCE = 16
 TEAM_SIZE = 1024
 TALLIES = "chunk int, team int, rows binary, tallies binary"
 PARTIAL_SCORE = (
@@ -202,11 +204,11 @@ def _total_tallies(
     chunks = map_batches(share.coalesce(tasks), tally, TALLIES)
     for keys in [["chunk", "team"], ["chunk"]] if tasks > TEAM_SIZE else [["chunk"]]:
         dealt = chunks.repartition(*keys)
-        chunks = map_batches(dealt, lambda batches: _chunks(_added(batches, shape)), TALLIES)
+        chunks = map_batches(dealt, lambda batches: _sparse(_added(batches, shape)), TALLIES)
     with releasing_shuffles(share.sparkSession):
-        totals = _added(chunks.toArrow().to_batches(), shape)
+        added = _added(chunks.toArrow().to_batches(), shape)
     shared.destroy()
-    return totals
+    return np.concatenate([added[first] for first in _chunks(weights)])[: len(weights)]
 
 
 def _tally(batches: Batches, shape: Architecture, masses: np.ndarray, weights: Broadcast):
@@ -217,28 +219,34 @@ def _tally(batches: Batches, shape: Architecture, masses: np.ndarray, weights: B
         tallies, ends = shape.zero_tallies(), np.flatnonzero(slots == BOUNDARY)
         softmax.tally(slots.astype(np.int64), np.diff(ends, prepend=-1), tallies)
         totals += tallies
-    return _chunks(totals)
-
-
-def _chunks(tallies: np.ndarray):
-    """The rows in use with their tallies, as `TALLIES`."""
-    used = np.flatnonzero(tallies[:, 0].any(axis=1))
-    numbers, firsts = np.unique(used // CHUNK_ROWS, return_index=True)
-    parts = np.split(used.astype(np.int32), firsts)[1:]
-    yield (
-        numbers,
-        [TaskContext.get().partitionId() // TEAM_SIZE] * len(parts),
-        [rows.tobytes() for rows in parts],
-        [tallies[rows].tobytes() for rows in parts],
-    )
+    return _sparse(_chunks(totals))
+
+
+def _chunks(table: np.ndarray) -> dict[int, np.ndarray]:
+    """The rows in chunks, each known by its first row."""
+    return {first: table[first : first + CHUNK_ROWS] for first in range(0, len(table), CHUNK_ROWS)}
+
+
+def _sparse(chunks: dict[int, np.ndarray]):
+    """The rows in use of each chunk of tallies, as `TALLIES`."""
+    team = TaskContext.get().partitionId() // TEAM_SIZE
+
+    def in_use() -> Iterator[tuple]:
+        for first, tallies in chunks.items():
+            rows = np.flatnonzero(tallies[:, 0].any(axis=1)).astype(np.int16)
+            if len(rows):
+                yield first, team, rows.tobytes(), tallies[rows].tobytes()
+
+    return in_batches(in_use(), CHUNKS_AT_ONCE)
 
 
-def _added(batches: Batches, shape: Architecture) -> np.ndarray:
-    totals = shape.zero_tallies()
+def _added(batches: Batches, shape: Architecture) -> dict[int, np.ndarray]:
+    """The sum of `TALLIES` by chunk, which is zero for a chunk that none of them has."""
+    totals = defaultdict(lambda: np.zeros((CHUNK_ROWS, 2, shape.width), np.float32))
     for batch in batches:
-        for rows, tallies in zip(batch["rows"], batch["tallies"]):
+        for first, rows, tallies in zip(batch["chunk"], batch["rows"], batch["tallies"]):
             values = np.frombuffer(tallies.as_buffer(), np.float32).reshape(-1, 2, shape.width)
-            totals[np.frombuffer(rows.as_buffer(), np.int32)] += values
+            totals[first.as_py()][np.frombuffer(rows.as_buffer(), np.int16)] += values
     return totals
 
 
