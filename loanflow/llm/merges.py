@@ -1,7 +1,6 @@
 """Applying byte-pair merges to many words at once, with contiguous rank arrays."""
 
 import heapq
-from functools import cached_property
 
 import numpy as np
 
@@ -23,15 +22,11 @@ class Merges:
         pairs, ranks = np.unique(left << 32 | right, return_index=True)
         self.pairs = np.append(pairs, np.iinfo(np.int64).max)
         self.ranks, self.makes = np.append(ranks, NO_MERGE).astype(np.int32), makes.astype(np.int32)
+        self.rank_of = dict(zip(pairs.tolist(), ranks.tolist()))
         self.ending, self.beginning = _edges(makes, right, left), _edges(makes, left, right)
         self.bridges = np.zeros((self.ending.max() + 1, self.beginning.max() + 1), bool)
         self.bridges[self.ending[left], self.beginning[right]] = True
 
-    @cached_property
-    def rank_of(self) -> dict[int, int]:
-        """The ranks by pair, for looking up one at a time."""
-        return dict(zip(self.pairs.tolist(), self.ranks.tolist()))
-
     def may_join(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Whether each pair of neighbouring symbols could ever come to lie in one token."""
         ending = self.ending.take(left, mode="clip")
