@@ -195,7 +195,10 @@ def _encode(batches: Batches, shape: Architecture, shortlist: pa.Array):
 def _total_tallies(
     share: DataFrame, tokens: int, shape: Architecture, masses: np.ndarray, weights: np.ndarray
 ) -> np.ndarray:
-    """Tally about so many `tokens`. Of very many tasks, those of a team are added up first."""
+    """Tally about so many `tokens`. Of very many tasks, those of a team are added up first.
+
+    A task sends at most one table, so adding them up needs no more tasks than made them.
+    """
     context = share.sparkSession.sparkContext
     tasks = min(context.defaultParallelism, tokens // MIN_TASK_TOKENS)
     tasks = max(tasks, tokens // MAX_TASK_TOKENS + 1)
@@ -203,7 +206,7 @@ def _total_tallies(
     tally = partial(_tally, shape=shape, masses=masses, weights=shared)
     chunks = map_batches(share.coalesce(tasks), tally, TALLIES)
     for keys in [["chunk", "team"], ["chunk"]] if tasks > TEAM_SIZE else [["chunk"]]:
-        dealt = chunks.repartition(*keys)
+        dealt = chunks.repartition(*keys).coalesce(tasks)
         chunks = map_batches(dealt, lambda batches: _sparse(_added(batches, shape)), TALLIES)
     with releasing_shuffles(share.sparkSession):
         added = _added(chunks.toArrow().to_batches(), shape)
