@@ -10,11 +10,12 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from loanflow.llm.arrays import ranges
+from loanflow.llm.arrays import ranges, run_heads
 
 # The slot that ends a text, and stands for the context before its start.
 BOUNDARY = 0
 BATCH_TOKENS = 2048
+BATCH_DECISIONS = 32 * BATCH_TOKENS
 MAX_LOGIT = 40
 EMPTY_SLOT = 1e-30
 # The share of a step that all templates take together. Each alone takes at most a whole one.
@@ -39,11 +40,18 @@ class Architecture:
     def __post_init__(self) -> None:
         if self.width < 4 or self.width % 2:
             raise ValueError("the width must be even and at least 4")
+        if self.slots ** (len(self.distances) + 1) >= 1 << 63:
+            raise ValueError("the slots of a token and its context must fit 63 bits together")
 
     @property
     def slots(self) -> int:
         return self.width**2
 
+    @property
+    def distances(self) -> list[int]:
+        """How far back the tokens of a context lie."""
+        return sorted({distance for template in self.templates for distance in template})
+
     def zero_weights(self) -> np.ndarray:
         return np.zeros((self.rows * len(self.templates), self.width), np.float32)
 
@@ -80,43 +88,83 @@ class FactoredSoftmax:
         return np.concatenate(scores)
 
     def tally(self, slots: np.ndarray, per_text: np.ndarray, tallies: np.ndarray) -> None:
-        """Add the tokens to `tallies`. Observed less expected is the log-likelihood's gradient."""
-        width, scratch = self.shape.width, np.empty(len(tallies), np.int32)
-        for step, rows, chosen in self._batches(slots, per_text):
-            np.add.at(tallies.ravel(), (rows * 2 * width + chosen % width).ravel(), np.float32(1))
-            chances, total = self._odds(step, rows)
-            chances /= total[:, None]
+        """Add the tokens to `tallies`. Observed less expected is the log-likelihood's gradient.
+
+        One sort by context, class and slot brings equal decisions together, and each is worked
+        out once: first those within a class, then those between the classes.
+        """
+        width = self.shape.width
+        events = np.sort(self._contexts(slots, per_text) * self.shape.slots + slots)
+        events, counts = _folded(events, np.ones(len(events)))
+        for within_class in (True, False):
+            decisions, chosen = np.divmod(events, width)
+            events, uses = _folded(decisions, counts)
+            step = 1 + events % width if within_class else np.zeros_like(events)
+            rows = self._features(events // width if within_class else events) + step
+            place = np.cumsum(run_heads(decisions)) - 1
             for template_rows in rows:
-                row, expected = _sum_by_row(template_rows, chances, scratch)
-                tallies[row, 1] += expected
+                cells = (template_rows * 2 * width).take(place) + chosen
+                np.add.at(tallies.ravel(), cells, counts.astype(tallies.dtype))
+            tallies[:, 1] += self._expected(step, rows, uses).T
+            counts = uses
+
+    def _expected(self, step: np.ndarray, rows: np.ndarray, uses: np.ndarray) -> np.ndarray:
+        """Per outcome and row of weights, its expected count in decisions with so many `uses`.
+
+        Outcomes are added up one at a time, because the counts of one fit the processor's cache.
+        """
+        expected = np.zeros(self.factors.T.shape, np.float32)
+        # The padding keeps the outcomes from competing for the same cache lines.
+        chances = np.empty((self.shape.width, BATCH_DECISIONS + 16), np.float32)
+        for first in range(0, len(step), BATCH_DECISIONS):
+            batch = rows[:, first : first + BATCH_DECISIONS]
+            size = batch.shape[1]
+            for start in range(0, size, BATCH_TOKENS):
+                part = slice(first + start, first + start + BATCH_TOKENS)
+                odds, total = self._odds(step[part], rows[:, part])
+                scale = (uses[part] / total).astype(np.float32)
+                np.multiply(odds.T, scale, out=chances[:, start : start + len(odds)])
+            for sums, shares in zip(expected, chances[:, :size]):
+                for template_rows in batch:
+                    np.add.at(sums, template_rows, shares)
+        return expected
 
     def _batches(self, slots: np.ndarray, per_text: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Two decisions per token: the softmax of each, its rows of weights, and its outcome.
 
         Softmax 0 chooses the class, and softmax `1 + c` the slot within class `c`.
         """
-        width, size = self.shape.width, self.shape.rows
-        features = self._features(slots, per_text)
-        tables = np.arange(len(features))[:, None] * size
+        width, contexts = self.shape.width, self._contexts(slots, per_text)
         for first in range(0, len(slots), BATCH_TOKENS):
             group, member = np.divmod(slots[first : first + BATCH_TOKENS], width)
-            class_rows = features[:, first : first + BATCH_TOKENS] + tables
+            class_rows = self._features(contexts[first : first + BATCH_TOKENS])
             step = np.concatenate([np.zeros_like(group), 1 + group])
             rows = np.hstack([class_rows, class_rows + 1 + group])
             yield step, rows, np.arange(len(step)) * width + np.concatenate([group, member])
 
-    def _features(self, slots: np.ndarray, per_text: np.ndarray) -> np.ndarray:
-        """Per template and token, the first of the `1 + width` rows that its context hashes to."""
-        shape = self.shape
+    def _contexts(self, slots: np.ndarray, per_text: np.ndarray) -> np.ndarray:
+        """Per token, the earlier slots that the templates look at, as the digits of one number."""
         starts = np.cumsum(per_text) - per_text
-        features = np.zeros((len(shape.templates), len(slots)), np.int64)
-        for feature, template in zip(features, shape.templates):
+        contexts = np.zeros(len(slots), np.int64)
+        for distance in reversed(self.shape.distances):
+            earlier = np.roll(slots, distance)
+            earlier[ranges(starts, np.minimum(per_text, distance))] = BOUNDARY
+            contexts *= self.shape.slots
+            contexts += earlier
+        return contexts
+
+    def _features(self, contexts: np.ndarray) -> np.ndarray:
+        """Per template and context, the first of the `1 + width` rows that it hashes to."""
+        shape, earlier = self.shape, {}
+        for distance in shape.distances:
+            contexts, earlier[distance] = np.divmod(contexts, shape.slots)
+        features = np.zeros((len(shape.templates), len(contexts)), np.int64)
+        for table, (feature, template) in enumerate(zip(features, shape.templates)):
             for distance in template:
-                earlier = np.roll(slots, distance)
-                earlier[ranges(starts, np.minimum(per_text, distance))] = BOUNDARY
                 feature *= shape.slots
-                feature += earlier * (1 + shape.width)
+                feature += earlier[distance] * (1 + shape.width)
                 feature %= shape.rows - shape.width
+            feature += table * shape.rows
         return features
 
     def _odds(self, step: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -145,23 +193,7 @@ class Ascent:
         self.seen += (observed + expected) / 2
 
 
-def _sum_by_row(
-    rows: np.ndarray, values: np.ndarray, scratch: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct rows, and for each the sum of the values of its uses.
-
-    Every use writes its number to its row's cell of `scratch`, and the one that stays there leads.
-    Only the others go through np.add.at, which is paid by the element.
-    """
-    numbers = np.arange(len(rows), dtype=scratch.dtype)
-    scratch[rows] = numbers
-    leads = scratch.take(rows) == numbers
-    leaders, followers = np.flatnonzero(leads), np.flatnonzero(~leads)
-    distinct, summed = rows.take(leaders), values.take(leaders, axis=0)
-    scratch[distinct] = numbers[: len(distinct)]
-    place = scratch.take(rows.take(followers)).astype(np.intp)
-    # Neighbouring weights go as one complex number, which halves the elements.
-    pairs, more = summed.view(np.complex64), values.take(followers, axis=0).view(np.complex64)
-    cells = place[:, None] * pairs.shape[1] + np.arange(pairs.shape[1])
-    np.add.at(pairs.ravel(), cells.ravel(), more.ravel())
-    return distinct, summed
+def _folded(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ones of some sorted keys, and the sum of the counts of each."""
+    heads = np.flatnonzero(run_heads(keys))
+    return keys.take(heads), np.add.reduceat(counts, heads)
