@@ -42,11 +42,12 @@ BLOCK_BYTES = 4 << 20
 COUNTS_AT_ONCE = 1_000_000
 STEPS = 8
 # The tokens that make a task's tallies worth sending, and the most that it should be given.
-MIN_TASK_TOKENS = 1 << 19
+MIN_TASK_TOKENS = 1 << 21
 MAX_TASK_TOKENS = 1 << 24
 CHUNK_ROWS = 512
 CHUNKS_AT_ONCE = 16
 TEAM_SIZE = 1024
+CODEC = "zstd"
 TALLIES = "chunk int, team int, rows binary, tallies binary"
 PARTIAL_SCORE = (
     "n_tokens long, n_common long, base double, gain double, "
@@ -231,14 +232,15 @@ def _chunks(table: np.ndarray) -> dict[int, np.ndarray]:
 
 
 def _sparse(chunks: dict[int, np.ndarray]):
-    """The rows in use of each chunk of tallies, as `TALLIES`."""
+    """The rows in use of each chunk, as `TALLIES`. Most observed counts are zero and compress."""
     team = TaskContext.get().partitionId() // TEAM_SIZE
 
     def in_use() -> Iterator[tuple]:
         for first, tallies in chunks.items():
             rows = np.flatnonzero(tallies[:, 0].any(axis=1)).astype(np.int16)
             if len(rows):
-                yield first, team, rows.tobytes(), tallies[rows].tobytes()
+                packed = pa.compress(tallies[rows].tobytes(), CODEC, asbytes=True)
+                yield first, team, rows.tobytes(), packed
 
     return in_batches(in_use(), CHUNKS_AT_ONCE)
 
@@ -248,8 +250,9 @@ def _added(batches: Batches, shape: Architecture) -> dict[int, np.ndarray]:
     totals = defaultdict(lambda: np.zeros((CHUNK_ROWS, 2, shape.width), np.float32))
     for batch in batches:
         for first, rows, tallies in zip(batch["chunk"], batch["rows"], batch["tallies"]):
-            values = np.frombuffer(tallies.as_buffer(), np.float32).reshape(-1, 2, shape.width)
-            totals[first.as_py()][np.frombuffer(rows.as_buffer(), np.int16)] += values
+            chunk, used = totals[first.as_py()], np.frombuffer(rows.as_buffer(), np.int16)
+            values = pa.decompress(tallies.as_buffer(), len(used) * chunk[0].nbytes, CODEC)
+            chunk[used] += np.frombuffer(values, np.float32).reshape(-1, 2, shape.width)
     return totals
 
 
