@@ -216,13 +216,10 @@ def _total_tallies(
 
 
 def _tally(batches: Batches, shape: Architecture, masses: np.ndarray, weights: Broadcast):
-    """Blocks are tallied apart, since a single-precision count stops growing at 2^24."""
     softmax, totals = FactoredSoftmax(shape, masses, weights.value), shape.zero_tallies()
     for block in blocks(batches, BLOCK_BYTES // 2, "slots"):
         slots = np.frombuffer(flat_bytes(block["slots"])[0], np.min_scalar_type(shape.slots))
-        tallies, ends = shape.zero_tallies(), np.flatnonzero(slots == BOUNDARY)
-        softmax.tally(slots.astype(np.int64), np.diff(ends, prepend=-1), tallies)
-        totals += tallies
+        softmax.tally(slots, np.diff(np.flatnonzero(slots == BOUNDARY), prepend=-1), totals)
     return _sparse(_chunks(totals))
 
 

@@ -7,6 +7,7 @@ selects one row of weights per step, by a hash that needs no feature dictionary.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -15,7 +16,7 @@ from loanflow.llm.arrays import ranges, run_heads
 # The slot that ends a text, and stands for the context before its start.
 BOUNDARY = 0
 BATCH_TOKENS = 2048
-BATCH_DECISIONS = 32 * BATCH_TOKENS
+FOLD_TOKENS = 1 << 16
 MAX_LOGIT = 40
 EMPTY_SLOT = 1e-30
 # The share of a step that all templates take together. Each alone takes at most a whole one.
@@ -69,7 +70,8 @@ class FactoredSoftmax:
     def __init__(self, shape: Architecture, masses: np.ndarray, weights: np.ndarray):
         self.shape = shape
         limit = MAX_LOGIT / len(shape.templates)
-        self.factors = np.exp(weights.clip(-limit, limit))
+        self.factors = weights.clip(-limit, limit)
+        np.exp(self.factors, out=self.factors)
         masses = np.maximum(masses, EMPTY_SLOT)
         self.prior = masses / masses.sum()
         shares = self.prior.reshape(shape.width, shape.width)
@@ -90,44 +92,54 @@ class FactoredSoftmax:
     def tally(self, slots: np.ndarray, per_text: np.ndarray, tallies: np.ndarray) -> None:
         """Add the tokens to `tallies`. Observed less expected is the log-likelihood's gradient.
 
-        One sort by context, class and slot brings equal decisions together, and each is worked
-        out once: first those within a class, then those between the classes.
+        One sort by context, class and slot brings equal decisions together, to be worked out once.
+        They are summed apart from `tallies`, since a single-precision count stops growing at 2^24.
         """
-        width = self.shape.width
-        events = np.sort(self._contexts(slots, per_text) * self.shape.slots + slots)
-        events, counts = _folded(events, np.ones(len(events)))
-        for within_class in (True, False):
-            decisions, chosen = np.divmod(events, width)
-            events, uses = _folded(decisions, counts)
-            step = 1 + events % width if within_class else np.zeros_like(events)
-            rows = self._features(events // width if within_class else events) + step
-            place = np.cumsum(run_heads(decisions)) - 1
+        events = self._contexts(slots, per_text)
+        events *= self.shape.slots
+        events += slots
+        events.sort()
+        self._sums.fill(0)
+        for first in range(0, len(events), FOLD_TOKENS):
+            part = events[first : first + FOLD_TOKENS]
+            by_slot = _folded(part, np.ones(len(part), np.float32))
+            by_class = self._add_decisions(*by_slot, within_class=True)
+            self._add_decisions(*by_class, within_class=False)
+        tallies += self._sums.transpose(2, 0, 1)
+
+    @cached_property
+    def _sums(self) -> np.ndarray:
+        """Reused room for tallies, laid out by outcome, so that those of one fit the cache."""
+        return np.empty((2, *self.factors.T.shape), np.float32)
+
+    @cached_property
+    def _chances(self) -> np.ndarray:
+        """Reused room by outcome and decision. The padding spreads outcomes over cache lines."""
+        return np.empty((self.shape.width, FOLD_TOKENS + 16), np.float32)
+
+    def _add_decisions(
+        self, events: np.ndarray, counts: np.ndarray, within_class: bool
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Tally sorted events whose last digit is an outcome, and return them folded without it."""
+        width, (observed, expected) = self.shape.width, self._sums
+        prefixes, chosen = np.divmod(events, width)
+        decisions, uses = _folded(prefixes, counts)
+        step = 1 + decisions % width if within_class else np.zeros_like(decisions)
+        rows = self._features(decisions // width if within_class else decisions) + step
+
+        cells = rows[:, np.cumsum(run_heads(prefixes)) - 1] + chosen * len(self.factors)
+        for template_cells in cells:
+            np.add.at(observed.ravel(), template_cells, counts)
+
+        chances = self._chances[:, : len(decisions)]
+        for first in range(0, len(decisions), BATCH_TOKENS):
+            batch = slice(first, first + BATCH_TOKENS)
+            odds, total = self._odds(step[batch], rows[:, batch])
+            np.multiply(odds.T, uses[batch] / total, out=chances[:, batch])
+        for sums, shares in zip(expected, chances):
             for template_rows in rows:
-                cells = (template_rows * 2 * width).take(place) + chosen
-                np.add.at(tallies.ravel(), cells, counts.astype(tallies.dtype))
-            tallies[:, 1] += self._expected(step, rows, uses).T
-            counts = uses
-
-    def _expected(self, step: np.ndarray, rows: np.ndarray, uses: np.ndarray) -> np.ndarray:
-        """Per outcome and row of weights, its expected count in decisions with so many `uses`.
-
-        Outcomes are added up one at a time, because the counts of one fit the processor's cache.
-        """
-        expected = np.zeros(self.factors.T.shape, np.float32)
-        # The padding keeps the outcomes from competing for the same cache lines.
-        chances = np.empty((self.shape.width, BATCH_DECISIONS + 16), np.float32)
-        for first in range(0, len(step), BATCH_DECISIONS):
-            batch = rows[:, first : first + BATCH_DECISIONS]
-            size = batch.shape[1]
-            for start in range(0, size, BATCH_TOKENS):
-                part = slice(first + start, first + start + BATCH_TOKENS)
-                odds, total = self._odds(step[part], rows[:, part])
-                scale = (uses[part] / total).astype(np.float32)
-                np.multiply(odds.T, scale, out=chances[:, start : start + len(odds)])
-            for sums, shares in zip(expected, chances[:, :size]):
-                for template_rows in batch:
-                    np.add.at(sums, template_rows, shares)
-        return expected
+                np.add.at(sums, template_rows, shares)
+        return decisions, uses
 
     def _batches(self, slots: np.ndarray, per_text: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Two decisions per token: the softmax of each, its rows of weights, and its outcome.

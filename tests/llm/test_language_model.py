@@ -164,3 +164,35 @@ def test_empty_tables_repeated_rows_and_missing_ids(spark):
     assert score(documents(spark, []), model).collect() == []
     rows = score(documents(spark, [(None, "a b"), (None, "a b")]), model).collect()
     assert [tuple(row) for row in rows] == [(None, 3, 0, 0, 0, 1)] * 2
+
+
+@pytest.mark.parametrize("fold_tokens", [7, 1 << 16])
+def test_folded_tallies_equal_those_taken_token_by_token(monkeypatch, fold_tokens):
+    monkeypatch.setattr("loanflow.llm.softmax.FOLD_TOKENS", fold_tokens)
+    monkeypatch.setattr("loanflow.llm.softmax.BATCH_TOKENS", 5)
+    shape, chance = Architecture(width=4, rows=211), np.random.default_rng(3)
+    weights = chance.normal(size=shape.zero_weights().shape).astype(np.float32)
+    texts = [[*chance.integers(1, shape.slots, size), BOUNDARY] for size in (0, 1, 40, 300)] * 2
+
+    plain = np.zeros(shape.zero_tallies().shape)
+    for text in texts:
+        for place, slot in enumerate(text):
+            firsts = []
+            for table, template in enumerate(shape.templates):
+                code = 0
+                for back in template:
+                    code = code * shape.slots + (text[place - back] if back <= place else BOUNDARY)
+                hashed = code * (1 + shape.width) % (shape.rows - shape.width)
+                firsts.append(table * shape.rows + hashed)
+            group, member = divmod(slot, shape.width)
+            for step, outcome in ((0, group), (1 + group, member)):
+                rows = np.add(firsts, step)
+                odds = np.exp(weights[rows].sum(axis=0))
+                plain[rows, 0, outcome] += 1
+                plain[rows, 1] += odds / odds.sum()
+
+    folding, tallies = FactoredSoftmax(shape, np.ones(shape.slots), weights), shape.zero_tallies()
+    for block in (texts[:2], texts[2:]):
+        lengths = np.array([len(text) for text in block])
+        folding.tally(np.concatenate(block).astype(np.uint16), lengths, tallies)
+    np.testing.assert_allclose(tallies, plain, rtol=1e-4)
