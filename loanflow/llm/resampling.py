@@ -21,10 +21,10 @@ from pyspark.sql import DataFrame
 from loanflow.llm.arrays import owners, sums
 from loanflow.llm.batches import Batches, annotate, blocks, map_batches, utf8
 from loanflow.llm.shuffles import settle
+from loanflow.llm.words import NOT_ALPHANUMERIC, Words, split_words
 from loanflow.operators.frames import derive, project, summarize
 from loanflow.operators.ordering import fix_order, number_rows
 
-SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 BLOCK_BYTES = 4 << 20
 # Logarithms are kept as whole thousandths, so that sums do not depend on their order.
 SCALE = 1000
@@ -80,12 +80,12 @@ def weigh(docs: DataFrame, gains: Gains) -> DataFrame:
 
     def task(batches: Batches):
         for block in blocks(batches, BLOCK_BYTES):
-            words, n_words = _words(block["text"])
+            words = split_words(block["text"], NOT_ALPHANUMERIC)
             n_features, weight = np.zeros((2, len(block)), np.int64)
-            for buckets, grams, per_text in _grams(words, n_words, features):
+            for buckets, grams, per_text in _grams(words, features):
                 n_features += per_text
                 weight += sums(pc.take(shared.value[buckets], grams).to_numpy(), per_text)
-            yield n_words, n_features, weight
+            yield words.per_text, n_features, weight
 
     return annotate(docs, task, "n_words long, n_features long, weight long", text=utf8("text"))
 
@@ -114,7 +114,8 @@ def _bucket_counts(texts: DataFrame, features: Features) -> np.ndarray:
     def task(batches: Batches):
         counts = np.zeros(features.buckets, np.int64)
         for block in blocks(batches, BLOCK_BYTES):
-            for buckets, grams, _ in _grams(*_words(block["text"]), features):
+            words = split_words(block["text"], NOT_ALPHANUMERIC)
+            for buckets, grams, _ in _grams(words, features):
                 np.add.at(counts, buckets, np.bincount(grams, minlength=len(buckets)))
         yield np.flatnonzero(counts), counts[counts > 0]
 
@@ -125,27 +126,15 @@ def _bucket_counts(texts: DataFrame, features: Features) -> np.ndarray:
     return counts
 
 
-def _words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """The words of all texts in order, and how many each text has."""
-    lowered = pc.ascii_lower(texts.cast(pa.large_binary()).view(pa.large_string()))
-    pieces = pc.split_pattern_regex(lowered.view(pa.large_binary()), SEPARATORS)
-    flat = pc.list_flatten(pieces)
-    is_word = pc.binary_length(flat).to_numpy() > 0
-    per_text = sums(is_word, pieces.value_lengths().to_numpy())
-    return pc.dictionary_encode(flat.filter(is_word)), per_text
-
-
-def _grams(
-    words: pa.DictionaryArray, n_words: np.ndarray, features: Features
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def _grams(words: Words, features: Features) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Per length: each distinct n-gram's bucket, the n-grams in order, and their number per text.
 
     An n-gram is a pair of indices, of the one before its last word and of that word. Only the
     distinct pairs are spelled out and hashed.
     """
-    ids = words.indices.to_numpy().astype(np.int64)
+    ids, n_words = words.ids.astype(np.int64), words.per_text
     text_ends = np.cumsum(n_words)[owners(n_words)]
-    spelled, grams, starts = words.dictionary, ids, np.arange(len(ids))
+    spelled, grams, starts = words.vocabulary, ids, np.arange(len(ids))
     for shift in range(features.longest):
         if shift:
             fits = starts + shift < text_ends[starts]
@@ -154,7 +143,7 @@ def _grams(
             heads, tails = np.divmod(pairs.dictionary.to_numpy(), 2**32)
             space = pa.scalar(b" ", spelled.type)
             spelled = pc.binary_join_element_wise(
-                spelled.take(heads), words.dictionary.take(tails), space
+                spelled.take(heads), words.vocabulary.take(tails), space
             )
             grams = pairs.indices.to_numpy().astype(np.int64)
         if shift + 1 >= features.shortest:

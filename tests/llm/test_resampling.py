@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from loanflow.llm.resampling import Features, draw, learn_gains, resample, weigh
+from loanflow.llm.resampling import BLOCK_BYTES, Features, draw, learn_gains, resample, weigh
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.llm.plain import plain_draw
 
@@ -28,6 +28,14 @@ def test_odd_long_and_repeated_rows_equal_brute_force(spark, features):
     assert drawn(spark, rows, TARGET, features, percent=45) == expected
 
 
+def test_texts_after_the_first_block_of_a_batch_equal_brute_force(spark):
+    rows = [*MIXED[:50], (500, prose(4, 30) + " " * BLOCK_BYTES), *MIXED[50:]]
+    docs, features = documents(spark, rows).coalesce(1), Features(1, 1)
+    gains = learn_gains(docs, documents(spark, enumerate(TARGET)), features)
+    result = draw(weigh(docs, gains), seed=2024).drop("n_words")
+    assert Counter(map(tuple, result.collect())) == plain_draw(rows, TARGET, features)
+
+
 def test_equal_scores_go_to_the_smaller_id(spark):
     figures = "doc_id long, n_words long, n_features long, weight long"
     noise = draw(documents(spark, [(n, 20, 20, 0) for n in range(10)], figures)).collect()
