@@ -1,5 +1,7 @@
 """A job's outputs appear together, outlast a stopped rerun, and can be verified."""
 
+import gzip
+import json
 import shutil
 from datetime import date
 from pathlib import Path
@@ -14,6 +16,7 @@ from loanflow.plans.release import NameTaken, ReleaseRefused, ReleaseStore
 from loanflow.queries.catalog import all_queries
 from loanflow.reports import ledger_audits
 from loanflow.schemas import ENTRY_TOTAL
+from loanflow.sources import tables
 from loanflow.sources.runs import RECORD, NothingPublished, Runs
 from loanflow.sources.tables import IncompleteTable
 from tests.support import (
@@ -221,3 +224,32 @@ def test_a_ledger_that_changes_after_its_audit_is_refused(spark, tmp_path, monke
     with pytest.raises(ReleaseRefused, match="changed since it was audited"):
         store.offer(path)
     assert not list(store.releases.committed())
+
+
+def test_a_large_release_has_compressed_csv_that_can_be_offered_again(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_PLAIN_CSV_ROWS", 2)
+    store = ReleaseStore(spark, str(tmp_path / "store"))
+    release = store.offer(ledger_at(tmp_path / "ledger", 5))
+    files = Path(release.path("ledger_csv")).glob("part-*")
+    texts = [gzip.decompress(file.read_bytes()).decode() for file in files]
+    assert texts and all(text.startswith("date,year,month,cust,") for text in texts)
+    assert store.verify() == {}
+    assert store.offer(release.path("ledger_csv")).folder == release.folder
+
+
+def test_duplicates_are_found_under_every_label(spark, tmp_path):
+    labels = [*ledger_audits.TALLIED, "tfr.1.2", "other", None]
+    copies = {(label, ctgy): n + 2 for n, label in enumerate(labels) for ctgy in (1, None)}
+    entries = copies | {(label, 2): 1 for label in labels} | {("op", 1): 1}
+    rows = [
+        (date(2021, 1, 1), 2021, 1, "1_1", 1, 1, ctgy, "gca", label, 5)
+        for (label, ctgy), count in entries.items()
+        for _ in range(count)
+    ]
+    write_rows(tmp_path / "ledger", "ledger_archive", rows)
+    run_audit(spark, str(tmp_path / "ledger"), str(tmp_path / "audit"))
+    findings = Runs(spark, str(tmp_path / "audit")).current().read("findings")
+    found = [json.loads(row.detail) for row in findings.where("check_name = 'duplicate'").collect()]
+    del copies["op", 1]
+    assert len(found) == len(copies)
+    assert {(it.get("m_type"), it.get("ctgy")): it["copies"] for it in found} == copies
