@@ -19,13 +19,15 @@ from loanflow.operators.frames import derive, project, summarize
 from loanflow.operators.ledger import ledger_entries
 from loanflow.operators.movements import with_movements
 from loanflow.operators.panel import POSITION, reported_months, spread
-from loanflow.operators.validation import IDENTIFIED, VERSION, extreme_versions
+from loanflow.operators.sizing import dealt_by
+from loanflow.operators.validation import IDENTIFIED, VERSION, extreme_versions, probe
 from loanflow.schemas import LEDGER, SNAPSHOT_KEY
 from loanflow.sources.workspace import stage
 
 NEVER = 2**31 - 1
 NEXT_CLOSE = f"{month_of('loaded_at')} + int(day(loaded_at) >= {DEADLINE_DAY})"
 KNOWN = ("known_from", "known_to")
+USUAL_ENTRIES_PER_MONTH = 8
 
 # The closes that changed the period, ascending, each with the period from then on.
 Calendars = list[tuple[int, Period]]
@@ -36,11 +38,20 @@ def ledger_versions(snapshots: DataFrame) -> DataFrame:
 
     `known_from` is the day of the run's first close, and `known_to` that of the first close after
     it, or null. `prior_period` marks an entry for a month that the close before had covered.
+    A partition of the result holds the entries of only a few values of `known_from`.
+
+    Only the entries of a revised account-month can outlast its version, so only they are compared.
+    All others are made after the last shuffle.
     """
     book = stage(_accepted_by_span(snapshots))
     calendars = _calendars(book)
-    positions = _join_runs(_positions(book, calendars).repartition("account"))
-    entries = _join_runs(ledger_entries(with_movements(positions), KNOWN))
+    positions = stage(_distinct_versions(_positions(book, calendars)))
+    lone = positions.where("NOT revised").hint("rebalance", "known_from")
+    revised = positions.where("revised")
+    revised = dealt_by(revised, ["account"], USUAL_ENTRIES_PER_MONTH * revised.count())
+    compared = _join_runs(ledger_entries(with_movements(revised), KNOWN))
+    entries = ledger_entries(with_movements(lone), KNOWN)
+    entries = entries.unionByName(compared.hint("rebalance", "known_from"))
     closed = _first_of({f"known_from > {close}": last for close, (_, last) in calendars[::-1]}, -1)
     return project(
         entries,
@@ -55,11 +66,12 @@ def _accepted_by_span(snapshots: DataFrame) -> DataFrame:
     """The accepted snapshots of each loan and span, with the close at which they became `known`.
 
     A span ends when a row comes for a month that the loan has reached, or brings its first unit.
-    Rows are condensed first, so a loan has at most two for each unit, month and close.
+    If any loan is crowded, rows are first condensed to at most two per unit, month and close.
     """
     rows = project(snapshots.where(IDENTIFIED), *SNAPSHOT_KEY, known=NEXT_CLOSE, version=VERSION)
-    by_loan = extreme_versions(rows).repartition("cust")
-    rows = summarize(by_loan, [*SNAPSHOT_KEY, "version"], known="min(known)")
+    if probe(snapshots).crowded is not None:
+        rows = extreme_versions(rows)
+    rows = summarize(rows.repartition("cust"), [*SNAPSHOT_KEY, "version"], known="min(known)")
     past = "(PARTITION BY cust ORDER BY known RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     late = f"{SNAPSHOT_MONTH} <= max({SNAPSHOT_MONTH}) OVER {past}"
     rows = derive(rows, restates=f"{late} OR unit IS NOT NULL AND count(unit) OVER {past} = 0")
@@ -97,17 +109,20 @@ def _positions(book: DataFrame, calendars: Calendars) -> DataFrame:
     Spans are cut further where an account gets its first loan type, and for all accounts where the
     period does anything but grow at its end. The month after a reported one is a month at zero from
     the close whose period reaches it to the close that brings its own row.
+
+    The account's label stands in for `cust` and its span for `unit`, so one shuffle serves all
+    windows, here and over the result.
     """
     upheavals = {
         close: now
         for (_, was), (close, now) in pairwise([(None, NO_MONTHS), *calendars])
         if now.first != was.first or now.last < was.last
     }
-    typed = "min(if(type IS NULL, NULL, known)) OVER (PARTITION BY cust, unit, since)"
+    typed = "min(if(type IS NULL, NULL, known)) OVER (PARTITION BY cust, since)"
+    accounts = derive(book, cust=ACCOUNT_LABEL).repartition("cust")
     spans = derive(
-        _split(derive(book, cuts=f"array({', '.join([typed, *map(str, upheavals)])})")),
-        label=ACCOUNT_LABEL,
-        cust="struct(cust, since)",
+        _split(derive(accounts, cuts=f"array({', '.join([typed, *map(str, upheavals)])})")),
+        unit="since",
         known="greatest(known, since)",
         base=_first_of({f"since >= {at}": now.first for at, now in reversed(upheavals.items())}, 0),
     )
@@ -117,18 +132,50 @@ def _positions(book: DataFrame, calendars: Calendars) -> DataFrame:
     }
     months = derive(
         reported_months(spans),
-        account="label",
+        account="cust",
         gap_from=f"greatest(known, {_first_of(reaching, NEVER)})",
         gap_to=f"if(month_after = month_id + 1, lead(known) {IN_ORDER}, until)",
     )
     return project(
         spread(months, "base", "reported_in", "reported_in + int(gap_from < gap_to)"),
+        "cust",
         *POSITION,
         known_from="if(observed, known, gap_from)",
         known_to="if(observed, until, gap_to)",
     )
 
 
+def _distinct_versions(positions: DataFrame) -> DataFrame:
+    """Join the equal versions of an account-month that follow each other at once.
+
+    A version is `revised` if a different one ends where it begins, or begins where it ends.
+    """
+    order = "PARTITION BY cust ORDER BY month_id, known_from"
+
+    def adjoins(neighbour: str, its_end: str, own_end: str) -> str:
+        same_month = f"{neighbour}(month_id) OVER ({order}) <=> month_id"
+        return f"{same_month} AND {neighbour}({its_end}) OVER ({order}) <=> {own_end}"
+
+    follows, followed = adjoins("lag", *KNOWN[::-1]), adjoins("lead", *KNOWN)
+    rows = derive(
+        project(positions, "cust", "month_id", *KNOWN, held=f"struct({', '.join(POSITION)})"),
+        follows=follows,
+        followed=followed,
+        repeats=f"{follows} AND lag(held) OVER ({order}) <=> held",
+    )
+    so_far = f"OVER ({order} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+    rows = derive(
+        rows,
+        start=f"last(if(repeats, NULL, struct(known_from, follows)), true) {so_far}",
+        repeated=f"lead(repeats, 1, false) OVER ({order})",
+    )
+    return project(
+        rows.where("NOT repeated"),
+        *("held.*", "start.known_from", "known_to"),
+        revised="start.follows OR followed",
+    )
+
+
 def _split(rows: DataFrame) -> DataFrame:
     """Cut each row's span at those of its `cuts` that lie inside; keep the parts that know it."""
     inside = "filter(cuts, cut -> cut > since AND cut < until)"

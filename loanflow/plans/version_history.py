@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from loanflow.operators.frames import project
+from loanflow.operators.sizing import sized_for
 from loanflow.operators.versions import ledger_versions
 from loanflow.schemas import LEDGER
 from loanflow.sources.runs import Runs
@@ -12,9 +13,9 @@ from loanflow.sources.runs import Runs
 
 def write_history(snapshots: DataFrame, output_dir: str) -> DataFrame:
     """Publish the `ledger_history` of raw snapshots, split by the close that brought each entry."""
-    with Runs(snapshots.sparkSession, output_dir).begin() as run:
-        versions = ledger_versions(snapshots).hint("rebalance", "known_from")
-        return run.store("ledger_history", versions, ["known_from"])
+    spark = snapshots.sparkSession
+    with sized_for(spark, snapshots.count()), Runs(spark, output_dir).begin() as run:
+        return run.store("ledger_history", ledger_versions(snapshots), ["known_from"])
 
 
 def ledger_as_known(spark: SparkSession, output_dir: str, day: date) -> DataFrame:

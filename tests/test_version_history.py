@@ -6,6 +6,7 @@ from datetime import date, datetime
 import duckdb
 import pytest
 
+from loanflow.operators import versions as versioning
 from loanflow.plans.version_history import ledger_as_known
 from loanflow.queries.catalog import statement
 from loanflow.queries.jobs import ledger_version_history
@@ -68,3 +69,14 @@ def test_a_calendar_that_shrinks_empties_and_gets_an_earlier_base(spark, tmp_pat
     assert set(runs) == {(5, 6, False), (7, None, False)}
     for day, entries, _ in ledgers_by_close(book_dir):
         assert set(rows_of(ledger_as_known(spark, output, day))) == entries
+
+
+def test_only_the_entries_of_revised_months_are_compared(spark, tmp_path, monkeypatch):
+    rows = [sent(mth + 1, mth) for mth in (1, 2, 3)]
+    rows += [sent(2, 1, cust=2), sent(4, 2, 90, cust=2), sent(4, 3, cust=2)]
+    compared, join = [], versioning._join_runs
+    monkeypatch.setattr(versioning, "_join_runs", lambda it: compared.append(it) or join(it))
+    book_dir = write_book(tmp_path / "book", loan_snapshots=rows)
+    history = ledger_version_history(spark, book_dir, str(tmp_path / "out"))
+    assert rows_of(history) == brute_force(book_dir)
+    assert set(rows_of(compared[-1], "cust", "month")) == {("2_10", 2)}
