@@ -6,8 +6,9 @@ from unittest.mock import Mock
 
 import pytest
 
+from loanflow.operators import sieve
 from loanflow.schemas import LayoutError
-from loanflow.sources import incremental
+from loanflow.sources import incremental, workspace
 from loanflow.sources.incremental import Buckets, KeyedTable
 from loanflow.sources.workspace import shared_folder
 from tests.support import frame, rows_of, stopping_at
@@ -109,3 +110,19 @@ def test_a_local_session_without_the_setting_gets_a_folder():
     session = session_on("local[2]", {})
     folder = shared_folder(session)
     session.sparkContext.setCheckpointDir.assert_called_once_with(folder)
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(("words", "most_joined"), [(1, 1100), (1000, 220)])
+def test_many_changes_leave_other_rows_unshuffled(spark, tmp_path, monkeypatch, words, most_joined):
+    joined, join = [], sieve.join_on
+    monkeypatch.setattr(workspace, "MAX_BROADCAST_ROWS", 10)
+    monkeypatch.setattr(sieve, "SIEVE_WORDS", words)
+    monkeypatch.setattr(sieve, "join_on", lambda *it: joined.append(it[0]) or join(*it))
+    old = dict.fromkeys([None, *range(999)], "old")
+    new = dict.fromkeys([None, *range(99)], "new")
+    table = KeyedTable(spark, str(tmp_path), LAYOUT, ["key"])
+    for version, rows in enumerate([old, new]):
+        table.upsert(version, frame(spark, LAYOUT, rows.items()))
+    assert rows_of(table.read()) == dict.fromkeys((old | new).items(), 1)
+    assert 200 <= joined[-1].count() <= most_joined
