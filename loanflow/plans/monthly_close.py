@@ -14,7 +14,8 @@ from loanflow.operators.calendar import Period, rows_within
 from loanflow.operators.frames import derive, project
 from loanflow.operators.ledger import ledger_entries
 from loanflow.operators.movements import with_movements
-from loanflow.operators.panel import BALANCES, active_months, reported_months
+from loanflow.operators.panel import BALANCES, POSITION, active_months, reported_months
+from loanflow.operators.sizing import sized_for
 from loanflow.schemas import ACCOUNT, FLOW, LEDGER, MONEY, SNAPSHOT, Layout
 from loanflow.sources.incremental import PartedTable
 
@@ -69,16 +70,17 @@ class MonthlyClose:
         if still_open.first > still_open.last:
             return
         rows = project(rows_within(book, still_open), *SNAPSHOT)
-        if closed is None:
-            self._run(rows, still_open, base=months.first)
-        else:
+        if closed is not None:
             history = _brought_forward(self.states.read([closed]), closed)
             rows = rows.unionByName(history, allowMissingColumns=True)
-            self._run(rows, still_open, base=closed - 1)
+        with sized_for(book.sparkSession, rows.count()):
+            self._run(rows, still_open, base=months.first if closed is None else closed - 1)
 
     def _run(self, rows: DataFrame, months: Period, base: int) -> None:
+        """Account-months are dealt out by month, so that their entries need no sorting."""
         panel = active_months(rows, Period(base, months.last), look_ahead=False)
-        closing = panel.where(f"month_id >= {months.first}")
+        closing = project(panel.where(f"month_id >= {months.first}"), *POSITION)
+        closing = closing.hint("rebalance", "month_id")
         self.runs.write(self.last_closed() or 0, ledger_entries(with_movements(closing)))
         state = derive(
             reported_months(rows, look_ahead=False).where("month_after IS NULL"),
