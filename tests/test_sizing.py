@@ -34,6 +34,19 @@ def test_the_settings_of_a_sized_block_do_not_outlast_it(spark):
     assert spark.conf.getAll == before
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        "movement_ledger",
+    ],
+)
+def test_a_large_ledger_is_stored_compressed(spark, large_book, tmp_path, query):
+    result = all_queries()[query](spark, large_book, str(tmp_path / "out"))
+    assert_as_stated(result, query, large_book)
+    files = [path.name for path in tmp_path.glob("out/**/part-*")]
+    assert files and all(name.endswith((".csv.gz", ".zstd.parquet")) for name in files)
+
+
 @pytest.mark.parametrize(
     ("query", "key"),
     [
