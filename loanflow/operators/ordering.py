@@ -38,14 +38,19 @@ def fix_order(frame: DataFrame, order: Order) -> DataFrame:
     return checkpoint(ranged.sortWithinPartitions(*order))
 
 
-def number_rows(ordered: DataFrame, name: str) -> DataFrame:
+def partition_sizes(ordered: DataFrame) -> dict[int, int]:
+    """The number of rows in each partition that has any."""
+    parts = project(ordered, part="spark_partition_id()")
+    return dict(summarize(parts, ["part"], size="count(*)").collect())
+
+
+def number_rows(ordered: DataFrame, name: str, sizes: dict[int, int] | None = None) -> DataFrame:
     """Number from 1 the rows of `fix_order`, or rows derived from them without a shuffle.
 
     Each partition numbers its own rows and adds the size of the partitions before it. Only those
-    sizes, one number per partition, leave the executors.
+    `sizes`, one number per partition, leave the executors. They are counted unless they are given.
     """
-    parts = project(ordered, part="spark_partition_id()")
-    sizes = dict(summarize(parts, ["part"], size="count(*)").collect())
+    sizes = partition_sizes(ordered) if sizes is None else sizes
     starts = accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0))), initial=1)
     start = f"array({', '.join(f'{first}L' for first in starts)})[spark_partition_id()]"
     position = f"(monotonically_increasing_id() & {POSITION_MASK})"

@@ -6,18 +6,23 @@ from loanflow.operators.calendar import Period
 from loanflow.operators.frames import project
 from loanflow.operators.ledger import ledger_entries
 from loanflow.operators.movements import with_movements
-from loanflow.operators.ordering import fix_order, number_rows
+from loanflow.operators.ordering import fix_order, number_rows, partition_sizes
 from loanflow.operators.panel import POSITION, active_months
+from loanflow.operators.sizing import sized_for
 from loanflow.sources.runs import Runs
+from loanflow.sources.workspace import stage
 
 
 def export_sorted(book: DataFrame, period: Period, output_dir: str) -> DataFrame:
     """Publish `sorted_ledger`, whose files in name order hold the entries in `row_no` order.
 
     The order is by account label as text, month, balance and measure. Only the account-months are
-    sorted, since each of them yields its entries in order.
+    sorted, since each of them yields its entries in order. They are stored first, because a sort
+    reads its input twice.
     """
-    months = fix_order(project(active_months(book, period), *POSITION), ["account", "month_id"])
-    numbered = number_rows(ledger_entries(with_movements(months)), "row_no")
-    with Runs(book.sparkSession, output_dir).begin() as run:
-        return run.store_csv("sorted_ledger", numbered)
+    spark, months = book.sparkSession, stage(project(active_months(book, period), *POSITION))
+    with sized_for(spark, months.count()), Runs(spark, output_dir).begin() as run:
+        entries = ledger_entries(with_movements(fix_order(months, ["account", "month_id"])))
+        sizes = partition_sizes(entries)
+        numbered = number_rows(entries, "row_no", sizes)
+        return run.store_csv("sorted_ledger", numbered, size=sum(sizes.values()))

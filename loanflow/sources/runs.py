@@ -51,9 +51,14 @@ class Run:
         write = partial(tables.write_table, partition_by=partition_by)
         return self._write(name, rows, "parquet", write, sums)
 
-    def store_csv(self, name: str, rows: DataFrame, sums: Sequence[str] = ()) -> DataFrame:
-        """Like `store`, as one CSV file per partition with the rows in their order."""
-        return self._write(name, rows, "csv", tables.write_csv, sums)
+    def store_csv(
+        self, name: str, rows: DataFrame, sums: Sequence[str] = (), size: int = 0
+    ) -> DataFrame:
+        """Like `store`, as one CSV file per partition with the rows in their order.
+
+        `size`, the number of rows, decides whether the files are compressed.
+        """
+        return self._write(name, rows, "csv", partial(tables.write_csv, size=size), sums)
 
     def export(self, name: str, table: str, **levels: str) -> DataFrame:
         """Write one of the run's tables as CSV, which must then meet the same control totals.

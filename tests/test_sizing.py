@@ -39,6 +39,7 @@ def test_the_settings_of_a_sized_block_do_not_outlast_it(spark):
     [
         "movement_ledger",
         "ledger_with_monthly_write_offs",
+        "sorted_ledger_export",
     ],
 )
 def test_a_large_ledger_is_stored_compressed(spark, large_book, tmp_path, query):
