@@ -53,6 +53,7 @@ def test_a_large_ledger_is_stored_compressed(spark, large_book, tmp_path, query)
     ("query", "key"),
     [
         ("monthly_close", BY_ACCOUNT),
+        ("wide_movements", BY_ACCOUNT),
     ],
 )
 def test_shuffles_of_the_book_grow_with_it(spark, large_book, monkeypatch, capsys, query, key):
