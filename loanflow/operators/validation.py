@@ -19,6 +19,7 @@ from loanflow.functions.months import MAX_MONTHS, SNAPSHOT_MONTH, VALID_MONTH
 from loanflow.functions.windows import IN_ORDER, SAME_MONTH
 from loanflow.operators.calendar import NO_MONTHS, Period, period_of, rows_within
 from loanflow.operators.frames import derive, join_on, project, stack_up, summarize
+from loanflow.operators.sizing import dealt_by
 from loanflow.schemas import ACCOUNT, SNAPSHOT, SNAPSHOT_KEY, SNAPSHOT_VALUES, conform
 from loanflow.sources.workspace import lookup_side, small_side, stage
 
@@ -38,13 +39,14 @@ MAX_LOAN_ROWS = 1_000_000
 
 
 class Probe(NamedTuple):
-    """The `crowded` loans, if any, and the book's `period`, if proven.
+    """The `crowded` loans, if any, the book's `period`, if proven, and its most `rows`.
 
     A few loans are a list, by which a scan can skip rows. More are a table of `cust` to broadcast.
     """
 
     crowded: list[int] | DataFrame | None
     period: Period | None
+    rows: int
 
 
 def probe(snapshots: DataFrame) -> Probe:
@@ -63,7 +65,7 @@ def probe(snapshots: DataFrame) -> Probe:
     counts = rows.groupingSets([["month_id", "cell"], ["sampled"]], *rows.columns).count()
     is_crowded = f"sampled IS NOT NULL AND count >= {CROWDED_ROWS * SAMPLED_SHARE}"
     telling = counts.where(f"month_id IS NOT NULL OR {is_crowded}")
-    facts = summarize(telling, ["sampled", "month_id"], proven="bool_or(count = 1)")
+    facts = summarize(telling, ["sampled", "month_id"], proven="bool_or(count = 1)", n="sum(count)")
     found = facts.orderBy("sampled", "month_id").take(MAX_MONTHS + MAX_LISTED_LOANS + 1)
 
     crowded = [row.sampled for row in found if row.sampled is not None] or None
@@ -74,7 +76,7 @@ def probe(snapshots: DataFrame) -> Probe:
     if months := [row for row in found if row.sampled is None]:
         first, last = months[0], months[-1]
         period = Period(first.month_id, last.month_id) if first.proven and last.proven else None
-    return Probe(crowded, period)
+    return Probe(crowded, period, sum(month.n for month in months))
 
 
 def screen(
@@ -98,19 +100,23 @@ def screen_by_route(
     conform(snapshots, SNAPSHOT, "snapshots")
     hints = [known_unit] if known_unit else []
     rows = project(snapshots.where(IDENTIFIED), *SNAPSHOT_KEY, *hints, version=VERSION)
-    crowded = (probed or probe(snapshots)).crowded
+    crowded, _, size = probed or probe(snapshots)
+
+    def by_loan(rows: DataFrame) -> DataFrame:
+        return _fill_units_by_window(dealt_by(rows, ["cust"], size), *hints)
+
     if crowded is None:
-        return [_judge(_fill_units_by_window(rows, *hints), condensed="false")]
+        return [_judge(by_loan(rows), condensed="false")]
 
     usual, many = _set_apart(rows, crowded)
     usual, condensed = _marked(usual, False), _marked(stage(extreme_versions(many)), True)
     sizes = summarize(condensed, ["cust"], size="count(*)")
     oversized = stage(project(sizes.where(f"size > {MAX_LOAN_ROWS}"), "cust"))
     if oversized.isEmpty():
-        return [_judge(_fill_units_by_window(stack_up(usual, condensed), *hints))]
+        return [_judge(by_loan(stack_up(usual, condensed)))]
     fitting, huge = _set_apart(condensed, small_side(oversized))
     return [
-        _judge(_fill_units_by_window(stack_up(usual, fitting), *hints)),
+        _judge(by_loan(stack_up(usual, fitting))),
         _judge(_fill_units_by_join(huge, *hints)),
     ]
 
