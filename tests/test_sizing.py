@@ -56,6 +56,7 @@ def test_a_large_ledger_is_stored_compressed(spark, large_book, tmp_path, query)
         ("wide_movements", BY_ACCOUNT),
         ("top_ecl_movers", BY_LOAN),
         ("stage_change_since_year_start", BY_LOAN),
+        ("final_repayment_model", BY_LOAN),
     ],
 )
 def test_shuffles_of_the_book_grow_with_it(spark, large_book, monkeypatch, capsys, query, key):
