@@ -31,7 +31,8 @@ def allowance_backtest(spark: SparkSession, book_dir: str) -> DataFrame:
 def borrower_concentration(spark: SparkSession, book_dir: str) -> DataFrame:
     """How strongly each month's carrying amount rests on a few borrowers."""
     accounts = read_source(spark, book_dir, "loan_accounts")
-    return concentration.borrower_concentration(read_book(spark, book_dir), accounts)
+    size = read_snapshots(spark, book_dir).count()
+    return concentration.borrower_concentration(read_book(spark, book_dir), accounts, size)
 
 
 def revolver_gross_versus_net(spark: SparkSession, book_dir: str) -> DataFrame:

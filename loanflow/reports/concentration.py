@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from loanflow.functions.amounts import ratio, total
 from loanflow.operators.calendar import with_month
 from loanflow.operators.frames import derive, join_on, project, summarize
+from loanflow.operators.sizing import dealt_by
 from loanflow.sources.workspace import lookup_side, stage
 
 GROUP = ("date", "ccy")
@@ -20,9 +21,12 @@ BAND = "floor(1000 * ln(exposure))"
 HOLDS_HALFWAY = "2 * amount_above < gca AND gca <= 2 * (amount_above + amount)"
 
 
-def borrower_concentration(book: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Per month and currency: top-ten share, Herfindahl index and the fewest borrowers for half."""
-    exposures = stage(derive(_exposures(book, accounts), band=BAND))
+def borrower_concentration(book: DataFrame, accounts: DataFrame, size: int = 0) -> DataFrame:
+    """Per month and currency: top-ten share, Herfindahl index and the fewest borrowers for half.
+
+    `size`, about the number of rows in the book, decides how many tasks add up the exposures.
+    """
+    exposures = stage(derive(_exposures(book, accounts, size), band=BAND))
     bands = _tiers(derive(exposures, level="0"))
     decisive = bands.where(f"borrowers_above < {LARGEST} OR {HOLDS_HALFWAY}")
     decisive = lookup_side(project(decisive, *GROUP, "band", decisive="true"))
@@ -42,14 +46,15 @@ def borrower_concentration(book: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
-def _exposures(book: DataFrame, accounts: DataFrame) -> DataFrame:
+def _exposures(book: DataFrame, accounts: DataFrame, size: int) -> DataFrame:
     """Each borrower's positive carrying amounts. A loan without a known borrower is its own."""
     owners = project(accounts, "cust", "borrower_id")
     loans = derive(
         with_month(book).where("gca > 0").join(owners, "cust", "left"),
         lone_loan="if(borrower_id IS NULL, cust, NULL)",
     )
-    borrowers = summarize(loans, [*GROUP, "borrower_id", "lone_loan"], exposure="sum(gca)")
+    key = [*GROUP, "borrower_id", "lone_loan"]
+    borrowers = summarize(dealt_by(loans, key, size), key, exposure="sum(gca)")
     return project(borrowers, *GROUP, "exposure")
 
 
