@@ -1,6 +1,7 @@
 """Load servicer files as they land, each exactly once."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from loanflow.sources import servicer_files
 from loanflow.sources.incremental import PartedTable
@@ -40,6 +41,10 @@ class FileLanding(StreamJob):
     def result(self) -> DataFrame:
         return self.log.read()
 
+    def start(self, *inputs: str, every: str | None = None) -> StreamingQuery:
+        with servicer_files.packing_small_files(self.spark):
+            return super().start(*inputs, every=every)
+
     def loaded(self) -> DataFrame:
         """The typed snapshots of all files so far."""
         return servicer_files.loaded_lines(self.lines.read())
