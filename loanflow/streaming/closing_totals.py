@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from loanflow.functions.amounts import total
 from loanflow.operators.calendar import with_month
 from loanflow.operators.frames import derive, join_on, project, summarize
+from loanflow.operators.sizing import TASK_BYTES
 from loanflow.operators.validation import IDENTIFIED
 from loanflow.schemas import MONEY_TOTAL, SNAPSHOT, Layout
 from loanflow.session import configured, unless_configured
@@ -22,7 +23,11 @@ STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows would cost a second lookup for each one that is written.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# A state partition aggregates its whole share of a batch, and would have to sort a larger one.
+BATCH_BYTES_PER_BUCKET = TASK_BYTES
 
 
 class ClosingTotals(StreamJob):
@@ -36,6 +41,8 @@ class ClosingTotals(StreamJob):
 
     def __init__(self, spark: SparkSession, output_dir: str, **sizing):
         super().__init__(spark, output_dir, **sizing)
+        fitting = self.buckets.count * BATCH_BYTES_PER_BUCKET
+        self.max_batch_bytes = min(self.max_batch_bytes, fitting)
         self.totals = KeyedTable(spark, f"{output_dir}/totals", {**GROUP, **FIGURES}, list(GROUP))
 
     def source(self, folder: str) -> DataFrame:

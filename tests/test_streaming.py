@@ -7,6 +7,7 @@ import pytest
 
 from loanflow.queries import streams
 from loanflow.sources.tables import read_source
+from loanflow.streaming import closing_totals
 from loanflow.streaming.arrivals import ArrivalMonitor
 from loanflow.streaming.category_alerts import CategoryAlerts
 from loanflow.streaming.closing_totals import ClosingTotals
@@ -198,3 +199,11 @@ def test_replayed_files_give_the_typed_table_of_a_batch_load(spark, messy_book,
     Replay(job, deliveries=4).add_files(read_source(spark, messy_book, "snapshot_lines")).run()
     assert len(job.lines.finished()) > 1
     assert_as_stated(job.loaded(), "snapshot_csv_load", messy_book)
+
+
+def test_a_backlog_is_totalled_in_batches_that_fit_the_buckets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(closing_totals, "BATCH_BYTES_PER_BUCKET", 1)
+    landing = Landing(spark, tmp_path, ClosingTotals, buckets=2)
+    totals = landing.land([snapshot(1)]).land([snapshot(1), snapshot(1, 30)]).run()
+    assert rows_of(totals, "snapshots", "gca") == {(2, 130): 1}
+    assert landing.job.totals.version() == 1
