@@ -42,8 +42,9 @@ def load_into(run: Run, input_dir: str, names_dir: str) -> Intake:
     One pass writes the typed table (`outcome=loaded`) and the quarantine (`outcome=rejected`).
     The names of restored files are looked up under `names_dir`.
     """
-    lines = servicer_files.read_lines(run.spark.read, input_dir)
-    stored = run.store("lines", servicer_files.parse_lines(lines, names_dir), ["outcome"])
+    with servicer_files.packing_small_files(run.spark):
+        lines = servicer_files.read_lines(run.spark.read, input_dir)
+        stored = run.store("lines", servicer_files.parse_lines(lines, names_dir), ["outcome"])
     return Intake(servicer_files.loaded_lines(stored), servicer_files.rejected_lines(stored))
 
 
