@@ -62,6 +62,7 @@ def test_a_large_ledger_is_stored_compressed(spark, large_book, tmp_path, query)
         ("accepted_snapshots", BY_LOAN),
         ("regulatory_allowance_return", BY_LOAN),
         ("impairment_model", BY_LOAN),
+        ("account_count_roll_forward", BY_LOAN),
     ],
 )
 def test_shuffles_of_the_book_grow_with_it(spark, large_book, monkeypatch, capsys, query, key):
