@@ -14,6 +14,7 @@ from loanflow.functions.months import month_id
 from loanflow.operators.calendar import Period, rows_within, with_month
 from loanflow.operators.frames import content_digest, summarize
 from loanflow.operators.ledger import derive_ledger
+from loanflow.operators.sizing import sized_for
 from loanflow.schemas import LEDGER, SNAPSHOT
 from loanflow.sources import folders
 from loanflow.sources.incremental import PartedTable
@@ -34,8 +35,9 @@ def backfill(
     """
     spark = book.sparkSession
     ledger = yearly_ledger(spark, output_dir)
-    digests = summarize(with_month(book), ["month_id"], digest=content_digest(SNAPSHOT))
-    digests = dict(sorted(digests.collect()))
+    figures = {"digest": content_digest(SNAPSHOT), "size": "count(*)"}
+    months = sorted(summarize(with_month(book), ["month_id"], **figures).collect())
+    digests, sizes = ({month.month_id: month[name] for month in months} for name in figures)
     reported, written = {month // 12 for month in digests}, []
     for year in sorted(reported if years is None else reported.intersection(years)):
         used = [month for month in digests if 0 <= month - month_id(year - 1, 12) <= 12]
@@ -44,7 +46,8 @@ def backfill(
         if redo or not (ledger.has(year) and folders.exists(spark, mark)):
             period = Period(used[0], used[-1])
             entries = derive_ledger(rows_within(book, period), period)
-            ledger.write(year, entries.where(f"year = {year}"))
+            with sized_for(spark, sum(map(sizes.get, used))):
+                ledger.write(year, entries.where(f"year = {year}"))
             folders.create(spark, mark)
             written.append(year)
     return written

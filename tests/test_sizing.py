@@ -63,6 +63,7 @@ def test_a_large_ledger_is_stored_compressed(spark, large_book, tmp_path, query)
         ("regulatory_allowance_return", BY_LOAN),
         ("impairment_model", BY_LOAN),
         ("account_count_roll_forward", BY_LOAN),
+        ("ledger_by_financial_year", BY_ACCOUNT),
     ],
 )
 def test_shuffles_of_the_book_grow_with_it(spark, large_book, monkeypatch, capsys, query, key):
