@@ -22,6 +22,10 @@ class Period(NamedTuple):
         until = f"year < {last_year} OR year = {last_year} AND mth <= {last_mth + 1}"
         return f"(({since}) AND ({until}))"
 
+    def years(self) -> range:
+        """The calendar years that the period touches."""
+        return range(self.first // 12, self.last // 12 + 1)
+
 
 NO_MONTHS = Period(first=0, last=-1)
 

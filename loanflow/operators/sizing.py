@@ -6,7 +6,7 @@ Snapshots and entries compress so well that a task then gets gigabytes of them t
 
 import math
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +17,8 @@ ROWS_PER_TASK = 250_000
 TASK_BYTES = 8 << 20
 # A task that writes to no more folders keeps a file open for each rather than sort its rows.
 OPEN_FILES = 16
+# A task that only passes rows from files to files holds none, so it may take so many times more.
+SCAN_FACTOR = 4
 
 PARTITIONS = "spark.sql.shuffle.partitions"
 SPARING_DISK = {
@@ -50,6 +52,16 @@ def sized_for(spark: SparkSession, rows: int) -> Iterator[None]:
             yield
 
 
+def long_scans(spark: SparkSession) -> AbstractContextManager:
+    """Give each task within the block more to scan, so that it writes fewer and larger files."""
+    return configured(spark, {"spark.sql.files.maxPartitionBytes": str(SCAN_FACTOR * TASK_BYTES)})
+
+
+def fits_one_scan(rows: int) -> bool:
+    """Whether so many `rows` are no more than one task of `long_scans` takes."""
+    return rows <= SCAN_FACTOR * ROWS_PER_TASK
+
+
 def _tasks(spark: SparkSession, rows: int) -> int:
     """A multiple of the cores, so that none idles while the last tasks run."""
     cores = spark.sparkContext.defaultParallelism

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,9 +38,9 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/loanflow/scratch/{uuid.uuid4().hex}"
 
 
-def stage(frame: DataFrame) -> DataFrame:
+def stage(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute a large frame once and keep it in the shared folder as a compact Parquet table."""
-    return store(frame, scratch_folder(frame.sparkSession))
+    return store(frame, scratch_folder(frame.sparkSession), partition_by)
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from loanflow.operators import panel, sizing
+from loanflow.plans.ledger_run import run_ledger
 from loanflow.queries.catalog import all_queries, has_statement
 from loanflow.sources import tables
 from tests.support import assert_as_stated, snapshot, write_book
@@ -49,6 +50,36 @@ def test_a_large_ledger_is_stored_compressed(spark, large_book, tmp_path, query)
     assert files and all(name.endswith((".csv.gz", ".zstd.parquet")) for name in files)
 
 
+@pytest.mark.parametrize("query", ["ledger_with_monthly_write_offs", "ledger_run_from_csv"])
+def test_a_large_ledger_is_booked_year_by_year_without_a_shuffle(
+    spark, messy_book, tmp_path, monkeypatch, capsys, query
+):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", ROWS_PER_TASK)
+    write_table = tables.write_table
+
+    def explaining(rows, path, *args, **options):
+        if path.endswith("/ledger"):
+            rows.explain()
+        write_table(rows, path, *args, **options)
+
+    monkeypatch.setattr(tables, "write_table", explaining)
+    result = all_queries()[query](spark, messy_book, str(tmp_path))
+    plan = capsys.readouterr().out
+    assert "Generate posexplode" in plan and "Exchange" not in plan
+    assert_as_stated(result, query, messy_book)
+
+    files = tmp_path.glob("runs/*/ledger/year=*/month=*/part-*")
+    tasks, years = zip(*{(path.name.split("-")[1], path.parts[-3]) for path in files}, strict=True)
+    assert len(set(tasks)) == len(tasks) and len(set(years)) > 1
+
+
+def test_a_large_book_without_an_accepted_row_has_an_empty_ledger(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 1)
+    book = write_book(tmp_path / "book", loan_snapshots=[snapshot(1, bal) for bal in range(6)])
+    run = run_ledger(spark, tables.source_path(book, "loan_snapshots"), str(tmp_path / "out"))
+    assert (run.ledger.count(), run.rejected.count()) == (0, 6)
+
+
 @pytest.mark.parametrize(
     ("query", "key"),
     [
